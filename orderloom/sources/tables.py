@@ -12,14 +12,16 @@ a retention job what may go. Each table expects one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.sources.files import Folder
@@ -184,9 +186,14 @@ def is_among(column: str, values: Collection) -> Column:
     return F.col(column).isNull() | known if None in values else F.col(column).isNotNull() & known
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer can see is empty."""
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows held in the plan itself. A plain list would start Python workers to be read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer can see is empty."""
+    return small_table(spark, [], schema)
