@@ -41,11 +41,12 @@ def _ingest_dataset(landing_root: str, warehouse: Warehouse, dataset: Dataset) -
     landing = Folder(spark, landing_root)
     if not landing.has(""):
         raise FileNotFoundError(landing.path)
-    places = [f"{landing.path}/{name}" for name in landing.names(f"{dataset.name}{{,.csv}}")]
-    waiting = _not_loaded(list_files(spark, places), table).collect() if places else []
+    places = landing.names(f"{dataset.name}{{,.csv}}")
+    landed = {uri for name in places for uri in list_files(spark, f"{landing.path}/{name}")}
+    waiting = sorted(landed - table.sources())
     if waiting or not table.exists():
-        rows = read_by_header(spark, [uri for (uri,) in waiting], dataset.csv_columns)
-        table.append(with_load_time(rows.withColumn(EXPORT_DATE, folder_date())))
+        rows = read_by_header(spark, waiting, dataset.csv_columns)
+        table.append(with_load_time(rows.withColumn(EXPORT_DATE, folder_date())), sources=waiting)
     return len(waiting)
 
 

@@ -29,6 +29,7 @@ from orderloom.sources.files import Folder
 Notes = Mapping[str, Any]
 
 _PUBLISHED = "_published"
+_SOURCES = "_sources.json"
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -108,9 +109,20 @@ class Table:
         """Make ``rows`` the whole table. No row, column, partition or note of the old one remains."""
         self._write(rows, Version(self.version().number), notes)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows without touching stored files. A new column is null in the older rows."""
-        self._write(rows, self.version(), notes)
+    def append(
+        self, rows: DataFrame, notes: Notes | None = None, sources: Sequence[str] = ()
+    ) -> None:
+        """Add rows without touching stored files. A new column is null in the older rows.
+
+        ``sources`` names the files that the rows came from, for :meth:`sources`.
+        """
+        self._write(rows, self.version(), notes, sources)
+
+    def sources(self) -> set[str]:
+        """The files named by the appends that are part of the table."""
+        lists = {f"{name.partition('/')[0]}/{_SOURCES}" for name in self.version().folders}
+        texts = (self._folder.read_text(name) for name in lists if self._folder.has(name))
+        return {source for text in texts for source in json.loads(text)}
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection, notes: Notes | None = None
@@ -140,7 +152,9 @@ class Table:
         """The single step that makes a write visible."""
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
-    def _write(self, rows: DataFrame, base: Version, notes: Notes | None) -> None:
+    def _write(
+        self, rows: DataFrame, base: Version, notes: Notes | None, sources: Sequence[str] = ()
+    ) -> None:
         """Publish the folders of ``base`` plus a new one holding ``rows``."""
         schema = _widened(base, rows.schema)
         number = base.number + 1
@@ -149,6 +163,8 @@ class Table:
             # Rebalancing merges small partitions into few files and splits a large one over tasks.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        if sources:
+            self._folder.create_text(f"{write}/{_SOURCES}", json.dumps(sources))
         folders = [*base.folders, *self._data_folders(write)]
         self.publish(Version(number, schema.jsonValue(), folders, {**base.notes, **(notes or {})}))
 
