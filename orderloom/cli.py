@@ -1,14 +1,15 @@
-"""Run the warehouse jobs and reports from the command line."""
+"""Run the warehouse jobs, streams and reports from the command line."""
 
 import argparse
 import inspect
+import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.datasets import DATASETS
-from orderloom.plans import queries as warehouse_queries
+from orderloom.named_jobs import named_queries, parse_settings
 from orderloom.plans.bronze import ingest
 from orderloom.plans.catalog import publish_views
 from orderloom.plans.gold import build_gold, build_marts
@@ -16,32 +17,25 @@ from orderloom.plans.publish import publish_passing_months
 from orderloom.plans.run import run_warehouse
 from orderloom.plans.silver import build_silver
 from orderloom.plans.warehouse import Warehouse
-from orderloom.predictions import queries as prediction_queries
-from orderloom.quality import queries as quality_queries
 from orderloom.quality.checks import QualityError, enforce, store_gold_checks
-from orderloom.reports import queries as report_queries
 from orderloom.session import build_session
+from orderloom.sources.csv_files import HeaderError
+from orderloom.sources.tables import SchemaConflictError
+from orderloom.streaming.launch import STREAMS, open_stream
 
-Query = Callable[[SparkSession, str], DataFrame]
-
-
-def named_queries() -> dict[str, Query]:
-    """Every job that runs on an archive of exports, by name."""
-    return {
-        name: function
-        for module in (warehouse_queries, quality_queries, report_queries, prediction_queries)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+_DATASETS = {dataset.name: dataset for dataset in DATASETS}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.set_defaults(enforce=False, output=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, *arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, purpose: str, *arguments: str, choices=None) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
+        if choices:
+            added.add_argument("name", choices=choices, metavar="name", help=", ".join(choices))
         for argument in arguments:
             added.add_argument(argument)
         return added
@@ -49,34 +43,50 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", "landing files to checked gold tables", "landing", "warehouse")
     run.add_argument("--incremental", action="store_true", help="rewrite only what has changed")
     load = command("ingest", "append new landing files to bronze", "landing", "warehouse")
-    load.add_argument("--dataset", action="append", choices=[each.name for each in DATASETS])
+    load.add_argument("--dataset", action="append", choices=_DATASETS)
     command("silver", "build silver from bronze", "warehouse")
     command("gold", "build the star schema from silver", "warehouse")
     check = command("check", "run the eight quality checks on gold", "warehouse")
     publish = command("publish", "publish the fact months that pass the gate", "warehouse")
     sql = command("sql", "query the gold_ tables and gold_vw_ views", "warehouse", "statement")
-    query = command("query", "run a named job on an archive of exports")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("exports")
+    command("unused", "list the folders of superseded and unfinished writes", "warehouse")
+
+    stream = command("stream", "follow the landing files", "landing", "warehouse", choices=STREAMS)
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--batch-bytes", type=int, help="read about this much per batch")
+
     command("list", "show the named jobs")
+    query = command("query", "run a named job", "folder", choices=named_queries())
+    query.add_argument("--set", action="append", default=[], metavar="SETTING=VALUE")
 
-    parser.set_defaults(enforce=False, output=None)
     for each in (run, check):
         each.add_argument("--enforce", action="store_true", help="exit with 1 if a check fails")
-    for each in (run, check, publish, sql, query):
-        each.add_argument("--output", help="write the result to this new Parquet folder")
+    for each in (run, check, publish, sql, stream, query):
+        each.add_argument("--output", help="write the whole result to this new Parquet folder")
+        each.add_argument("--show", type=int, default=40, help="rows to print otherwise")
     return parser
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    limit = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
+    job, stream = open_stream(options.name, options.landing, warehouse, **limit)
+    if options.every:
+        job.start(stream, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(stream)
+    return job.result()
+
+
 def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.command == "query":
-        return named_queries()[options.name](spark, options.exports)
+        return named_queries()[options.name](spark, options.folder, **options.settings)
     warehouse = Warehouse(spark, options.warehouse)
     match options.command:
         case "run":
-            return run_warehouse(options.landing, warehouse, options.incremental)
+            report = run_warehouse(options.landing, warehouse, options.incremental)
+            return report.orderBy("check_id")
         case "ingest":
-            chosen = [each for each in DATASETS if not options.dataset or each.name in options.dataset]
+            chosen = [_DATASETS[name] for name in dict.fromkeys(options.dataset or _DATASETS)]
             for name, files in ingest(options.landing, warehouse, chosen).items():
                 print(f"{name}: {files} new files")
         case "silver":
@@ -85,31 +95,46 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
             build_gold(warehouse)
             build_marts(warehouse)
         case "check":
-            return store_gold_checks(warehouse)
+            return store_gold_checks(warehouse).orderBy("check_id")
         case "publish":
             return publish_passing_months(warehouse.gold("fact_sales").read(), warehouse)
         case "sql":
             publish_views(warehouse)
             return spark.sql(options.statement)
+        case "unused":
+            for table in warehouse.tables():
+                for folder in table.unused_folders():
+                    print(folder)
+        case "stream":
+            return _stream(warehouse, options)
     return None
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    """Run one command. The exit status is 1 if the data is at fault and 2 if the arguments are."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, function in sorted(named_queries().items()):
             print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
         return 0
-    result = _execute(build_session(options.master), options)
-    if options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(truncate=False)
-    if options.enforce:
+    if options.command == "query":
         try:
+            options.settings = parse_settings(named_queries()[options.name], options.set)
+        except ValueError as problem:
+            parser.error(str(problem))
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
+    try:
+        result = _execute(build_session(options.master), options)
+        if options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(options.show, truncate=False)
+        if options.enforce:
             enforce(result)
-        except QualityError as failure:
-            print(failure, file=sys.stderr)
-            return 1
+    except (QualityError, HeaderError, SchemaConflictError, FileNotFoundError) as failure:
+        print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
+        return 1
     return 0

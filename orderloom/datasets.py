@@ -64,7 +64,7 @@ class Dataset:
         return StructType([*text, StructField(EXPORT_DATE, DateType())])
 
     def typed(self, raw: DataFrame, *keep: str) -> DataFrame:
-        """Type and rename ``raw`` row for row. Of its other columns only ``keep`` and the date stay."""
+        """Type and rename ``raw`` row for row. Of its other columns, ``keep`` and the date stay."""
         values = [field.value().alias(field.name) for field in self.fields]
         return raw.select(*values, *keep, EXPORT_DATE)
 

@@ -1,6 +1,6 @@
 """Business definitions that several jobs must agree on.
 
-Each predicate is null when a value it needs is missing, so it neither counts as a hit nor as a miss.
+Each predicate is null when a value it needs is missing, so it counts as neither a hit nor a miss.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ def item_value() -> Column:
 
 
 def is_late() -> Column:
-    """Delivered strictly after the promise. Promises are at midnight, so that day is already late."""
+    """Delivered strictly after the promise. Promises are at midnight, so that day is late too."""
     return F.col("delivered_at") > F.col("est_delivery_date")
 
 

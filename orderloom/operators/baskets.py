@@ -26,8 +26,9 @@ def frequent_pairs(baskets: DataFrame, min_orders: int) -> DataFrame:
     """``product_a < product_b`` with ``pair_orders``, for pairs in at least ``min_orders`` baskets.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each product sets aside its
-    ``min_orders - 1`` largest baskets. The smallest basket of a frequent pair is set aside by neither
-    product, so the pair is found there, and the baskets set aside are only probed to finish its count.
+    ``min_orders - 1`` largest baskets. The smallest basket of a frequent pair is set aside by
+    neither product, so the pair is found there, and the baskets set aside are only probed to finish
+    its count.
     """
     basket = F.struct("basket_size", "order_id")
     shared = baskets.where(F.col("basket_size") > 1)
@@ -44,7 +45,8 @@ def frequent_pairs(baskets: DataFrame, min_orders: int) -> DataFrame:
         )
     )
     products = materialize(products)
-    searched = lookup(shared, products, "product_id", "inner").where(basket <= F.col("last_searched"))
+    is_searched = basket <= F.col("last_searched")
+    searched = lookup(shared, products, "product_id", "inner").where(is_searched)
     candidates = _count_meetings(searched)
 
     for side in "ab":
@@ -70,7 +72,7 @@ def frequent_pairs(baskets: DataFrame, min_orders: int) -> DataFrame:
 
 
 def _count_meetings(members: DataFrame) -> DataFrame:
-    """How often two candidates meet. A long list of partners is cut into blocks for separate tasks."""
+    """How often two candidates meet. A long list of partners is cut into blocks for many tasks."""
     blocks = F.ceil(F.col("basket_size") / _PARTNERS_PER_BLOCK)
     visitors = members.select(
         "order_id",
@@ -136,7 +138,8 @@ def page_rank(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
         )
     )
     even_share = 1 / max(count, 1)
-    in_baskets = shared.select("product_id", F.col("order_id").alias("pool"), F.lit(1).alias("factor"))
+    in_baskets = shared.select("product_id", F.col("order_id").alias("pool"))
+    in_baskets = in_baskets.withColumn("factor", F.lit(1))
     private = products.select("product_id", F.col("product_id").alias("pool"), -F.col("baskets"))
     channels, pool = in_baskets.union(private), ["pool", "factor"]
 

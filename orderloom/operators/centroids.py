@@ -4,15 +4,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, stack
-from orderloom.sources.scratch import materialize, materialize_and_count
+from orderloom.operators.skew import split_large_groups
+from orderloom.sources.scratch import materialize_and_count
 
 # A point exactly on the limit stays; this margin keeps floating-point error from dropping it.
 _MARGIN = 1 + 1e-11
 
+# Two doubles a point, so that a group of this size is some tens of megabytes in a Python worker.
+_POINTS_PER_TASK = 2_000_000
+
+# Three doubles a circle. Beyond this many, the points are shuffled to their circles instead.
+_BROADCAST_CIRCLES = 1_000_000
+
 
 @dataclass(frozen=True)
 class TrimRule:
@@ -23,63 +30,93 @@ class TrimRule:
 
 
 def trimmed_centroids(
-    points: DataFrame, group: str, rule: TrimRule, points_per_task: int = 1_000_000
+    points: DataFrame, group: str, rule: TrimRule, points_per_task: int = _POINTS_PER_TASK
 ) -> DataFrame:
-    """Per ``group``, drop strays and take the mean again until none is left.
+    """Per non-null ``group``, drop strays and take the mean again until none is left.
 
     Returns ``latitude``, ``longitude``, ``kept_points`` and ``dropped_points``. A group of at most
-    ``points_per_task`` points settles inside one task. Larger groups are trimmed across the cluster,
-    with the same result.
+    ``points_per_task`` points settles inside one task. Larger groups are trimmed across the
+    cluster, with the same result.
     """
-    points = materialize(points.select(group, "latitude", "longitude"))
-    sizes = points.groupBy(group).agg(F.count("*").alias("all_points"))
-    large = sizes.where(F.col("all_points") > points_per_task).select(group)
-    if large.isEmpty():
-        settled = _settle_in_tasks(points, group, rule)
-    else:
-        small = _settle_in_tasks(lookup(points, large, group, "left_anti"), group, rule)
-        settled = stack([small, _settle_across(lookup(points, large, group, "left_semi"), group, rule)])
-    dropped = F.col("all_points") - F.col("kept_points")
-    return settled.join(sizes, group).withColumn("dropped_points", dropped).drop("all_points")
+    points = points.select(group, "latitude", "longitude").where(F.col(group).isNotNull())
+    small, large = split_large_groups(points, group, points_per_task)
+    settled = _settle_in_tasks(small, group, rule)
+    return settled if large is None else settled.unionByName(_settle_across(large, group, rule))
 
 
 def _settle_in_tasks(points: DataFrame, group: str, rule: TrimRule) -> DataFrame:
     floor, factor = rule.min_radius**2 * _MARGIN, rule.spread**2 * _MARGIN
 
     def settle(rows: pa.Table) -> pa.Table:
-        latitude, longitude = rows["latitude"].to_numpy(), rows["longitude"].to_numpy()
+        north, east = rows["latitude"].to_numpy(), rows["longitude"].to_numpy()
         while True:
-            squares = np.square(latitude - latitude.mean()) + np.square(longitude - longitude.mean())
+            squares = np.square(north - north.mean()) + np.square(east - east.mean())
             stays = squares <= max(floor, factor * squares.mean())
             if stays.all():
                 break
-            latitude, longitude = latitude[stays], longitude[stays]
-        centre = {"latitude": [latitude.mean()], "longitude": [longitude.mean()]}
-        return pa.table({group: rows[group][:1], **centre, "kept_points": [len(latitude)]})
+            north, east = north[stays], east[stays]
+        return pa.table(
+            {
+                group: rows[group][:1],
+                "latitude": [north.mean()],
+                "longitude": [east.mean()],
+                "kept_points": [len(north)],
+                "dropped_points": [len(rows) - len(north)],
+            }
+        )
 
-    return points.groupBy(group).applyInArrow(settle, _centres(points, group).drop("variance").schema)
+    counts = dict.fromkeys(("kept_points", "dropped_points"), F.lit(None).cast("long"))
+    return points.groupBy(group).applyInArrow(settle, points.withColumns(counts).schema)
 
 
 def _settle_across(points: DataFrame, group: str, rule: TrimRule) -> DataFrame:
-    """Trim by repeated aggregation. A settled group loses nothing more while the others go on."""
-    square = (F.col("latitude") - F.col("mid_lat")) ** 2 + (F.col("longitude") - F.col("mid_lng")) ** 2
-    limit = F.greatest(F.lit(rule.min_radius**2), rule.spread**2 * F.col("variance")) * _MARGIN
-    while True:
-        centres = _centres(points, group)
-        middles = centres.drop("kept_points").toDF(group, "mid_lat", "mid_lng", "variance")
-        marked = lookup(points, middles, group, "inner").select(
-            group, "latitude", "longitude", (square > limit).alias("is_stray")
+    """Trim by repeated aggregation, without ever writing the points again.
+
+    Each pass draws a circle around a group's kept points, and a point is kept as long as it lies in
+    all circles so far. Only the circles are stored between passes, and a settled group leaves.
+    """
+
+    def encloses(circle: Column) -> Column:
+        north = F.col("latitude") - circle["latitude"]
+        east = F.col("longitude") - circle["longitude"]
+        return north * north + east * east <= circle["reach"]
+
+    variance = F.var_pop("latitude") + F.var_pop("longitude")
+    reach = F.greatest(F.lit(rule.min_radius**2), rule.spread**2 * variance) * _MARGIN
+    centre = [F.avg(axis).alias(axis) for axis in ("latitude", "longitude")]
+    figures = [F.struct(*centre, reach.alias("reach")).alias("circle"), F.count("*").alias("kept")]
+
+    first = points.groupBy(group).agg(*figures)
+    unsettled, still_moving = materialize_and_count(
+        first.select(
+            group,
+            F.array("circle").alias("circles"),
+            F.col("kept").alias("at_first"),
+            F.col("kept").alias("before"),
         )
-        marked, strays = materialize_and_count(marked, F.col("is_stray"))
-        if strays == 0:
-            return centres.drop("variance")
-        points = marked.where(~F.col("is_stray")).drop("is_stray")
-
-
-def _centres(points: DataFrame, group: str) -> DataFrame:
-    return points.groupBy(group).agg(
-        F.avg("latitude").alias("latitude"),
-        F.avg("longitude").alias("longitude"),
-        F.count("*").alias("kept_points"),
-        (F.var_pop("latitude") + F.var_pop("longitude")).alias("variance"),
     )
+    lost_points = F.col("kept") < F.col("before")
+    results = []
+    while True:
+        are_few = still_moving * (len(results) + 1) <= _BROADCAST_CIRCLES
+        circles = F.broadcast(unsettled) if are_few else unsettled
+        inside = lookup(points, circles, group, "inner").where(F.forall("circles", encloses))
+        measured = inside.groupBy(group).agg(*figures).join(unsettled, group)
+        measured, still_moving = materialize_and_count(measured, lost_points)
+        results.append(
+            measured.where(~lost_points).select(
+                group,
+                "circle.latitude",
+                "circle.longitude",
+                F.col("kept").alias("kept_points"),
+                (F.col("at_first") - F.col("kept")).alias("dropped_points"),
+            )
+        )
+        if not still_moving:
+            return stack(results)
+        unsettled = measured.where(lost_points).select(
+            group,
+            F.array_prepend("circles", F.col("circle")).alias("circles"),
+            "at_first",
+            F.col("kept").alias("before"),
+        )

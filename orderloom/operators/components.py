@@ -28,7 +28,7 @@ def clusters_by_shared_value(rows: DataFrame, node: str, shared: Sequence[str])
 
 
 def collapse_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire distinct links ``high > low`` until each leads to the smallest node of its component."""
+    """Rewire distinct links ``high > low`` until each leads to its component's smallest node."""
     links = materialize(links)
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
@@ -53,5 +53,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("links")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()

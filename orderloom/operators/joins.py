@@ -26,6 +26,9 @@ def lookup(
     the key's hash as well gives the join shuffles of its own, so it can always be split.
     """
     names = _names(key)
+    for name in names:
+        if rows.schema[name].dataType != table.schema[name].dataType:
+            raise TypeError(f"{name} must have one type on both sides, or its hashes would differ")
     key_hash = F.hash(*names)
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *names], how).drop(_KEY_HASH)

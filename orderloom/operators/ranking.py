@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, lookup_null_safe
+from orderloom.operators.joins import lookup_null_safe
 from orderloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -30,7 +30,7 @@ def running_totals(
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
 ) -> DataFrame:
-    """Add a cumulative sum of each of ``amounts`` within ``group``, or over all rows if it is empty.
+    """Add a cumulative sum of each of ``amounts`` within ``group``, or over all rows without one.
 
     ``order`` must leave no ties and the amounts must not be null; summing 1 gives row numbers. A
     plain window would pull a whole group through one task. Here the sorted rows are cut into even
@@ -71,23 +71,31 @@ def exact_quantile(
     return upper_tail.groupBy(*group).agg(F.min(value).alias(result))
 
 
-def apportion(
-    rows: DataFrame, group: str, units: str, weight: str, tie_break: Column, result: str
-) -> DataFrame:
-    """Split each group's whole number of ``units`` over its rows by the largest remainder method.
+def quantile_bands(rows: DataFrame, measures: Mapping[str, Column], bands: int) -> DataFrame:
+    """Add each row's band, from 1 to ``bands``, in every one of the whole-number ``measures``.
 
-    ``units`` repeats on every row of a group. It and ``weight`` are whole numbers of at least 0; a
-    group without any weight is split evenly. The shares in ``result`` add up to ``units`` exactly.
+    Unlike ``ntile`` this sorts nothing through a single task, and equal values share a band: that
+    of the first of them. ``rows`` is read several times, so it should be stored.
     """
-    whole = "decimal(38,0)"
-    totals = rows.groupBy(group).agg(F.sum(weight).alias("_weight"), F.count("*").alias("_rows"))
-    weighted = F.col("_weight") > 0
-    claim = F.col(units).cast(whole) * F.when(weighted, F.col(weight)).otherwise(1).cast(whole)
-    divisor = F.when(weighted, F.col("_weight")).otherwise(F.col("_rows")).cast(whole)
-    shares = lookup(rows, totals, group, "inner").withColumns(
-        {"_remainder": claim % divisor, "_floor": ((claim - claim % divisor) / divisor).cast(whole)}
+    values = {name: measure.cast("decimal(38,0)") for name, measure in measures.items()}
+    cells = rows.withColumns(values).unpivot([], list(values), "_measure", "_value")
+    tally = cells.groupBy("_measure", "_value").count()
+    ranked = running_totals(tally, ["_measure"], ["_value"], {"_reached": F.col("count")})
+    row_count = rows.agg(F.count("*")).scalar()
+    band = F.floor((F.col("_reached") - F.col("count")) * bands / row_count) + 1
+    # A single row that lists, for each measure, where each of its bands begins.
+    starts = (
+        ranked.withColumn("band", band.cast("int"))
+        .groupBy("_measure", "band")
+        .agg(F.min("_value").alias("lowest"))
+        .agg(F.collect_list(F.struct("_measure", "band", "lowest")))
     )
-    queue = running_totals(shares, [group], [F.desc("_remainder"), tie_break], {"_turn": F.lit(1)})
-    leftovers = queue.groupBy(group).agg((F.max(units) - F.sum("_floor")).alias("_left"))
-    share = F.col("_floor") + (F.col("_turn") <= F.col("_left")).cast("int")
-    return lookup(queue, leftovers, group, "inner").select(*rows.columns, share.alias(result))
+
+    def band_in(name: str) -> Column:
+        def is_reached(start: Column) -> Column:
+            return (start["_measure"] == name) & (start["lowest"] <= values[name])
+
+        return F.array_max(F.filter("_starts", is_reached)["band"])
+
+    banded = rows.withColumn("_starts", starts.scalar())
+    return banded.withColumns({name: band_in(name) for name in measures}).drop("_starts")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup_null_safe
+from orderloom.functions.measures import names_that_hold
+from orderloom.operators.joins import lookup, lookup_null_safe
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], rank: Column | None = None) -> DataFrame:
@@ -57,3 +58,41 @@ def validity_periods(
         F.col(dated_by).alias("valid_from"),
         F.lead(dated_by).over(timeline).alias("valid_to"),
     )
+
+
+def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
+    """Add the period of ``history`` (see :func:`validity_periods`) that covers each row's ``day``.
+
+    A day before a key's first period takes that period, as the best that is known. An unknown key
+    gives nulls. Each row meets at most one period per export, and a hot key can be split like that
+    of any other lookup.
+    """
+    has_begun = (F.col("valid_from") <= F.col(day)) | (F.col("version_no") == 1)
+    still_holds = F.isnull("valid_to") | (F.col(day) < F.col("valid_to"))
+    return lookup(rows, history, key).where(F.isnull("version_no") | (has_begun & still_holds))
+
+
+def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose row is not the same in two states of a table, each with one row per key.
+
+    ``change`` is ``inserted``, ``deleted`` or ``updated``. For an update, ``changed_columns`` names
+    the columns that differ, separated by commas. Null equals null, in keys too.
+    """
+    values = [name for name in after.columns if name not in key]
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(F.struct(*key).alias("_key"), F.struct(*values).alias(side))
+
+    old, new = F.col("_old"), F.col("_new")
+    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    changed = names_that_hold({name: ~old[name].eqNullSafe(new[name]) for name in values})
+    return (
+        packed(before, "_old")
+        .join(packed(after, "_new"), "_key", "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            "_key.*",
+            change.alias("change"),
+            F.when(change == "updated", F.array_join(changed, ",")).alias("changed_columns"),
+        )
+    )

@@ -6,17 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.datasets import DATASETS, EXPORT_DATE, Dataset
+from orderloom.datasets import DATASETS, Dataset
 from orderloom.operators.joins import lookup
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import in_parallel
-from orderloom.sources.csv_files import (
-    SOURCE_FILE,
-    folder_date,
-    list_files,
-    read_by_header,
-    with_load_time,
-)
+from orderloom.sources.csv_files import SOURCE_FILE, list_deliveries, read_by_header, with_load_time
 from orderloom.sources.csv_lines import LOADED, MALFORMED, parse_lines
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import materialize
@@ -29,8 +23,9 @@ def ingest(
     """Append the CSV files that bronze does not have yet, and return their number per dataset.
 
     A dataset's files lie under ``<landing_root>/<dataset>/``, in one folder per export that ends in
-    its date (``export_date=2024-06-01``). A file elsewhere, or ``<landing_root>/<dataset>.csv``,
-    counts as exported on the day it is loaded. Files must not change once they have landed.
+    its date (``export_date=2024-06-01``). Each is loaded once and must not change afterwards. Any
+    other file, such as ``<landing_root>/<dataset>.csv``, counts as exported on the day it was
+    written, and is loaded again whenever a new export overwrites it.
     """
     jobs = [partial(_ingest_dataset, landing_root, warehouse, dataset) for dataset in datasets]
     return dict(zip((dataset.name for dataset in datasets), in_parallel(warehouse.spark, jobs)))
@@ -41,17 +36,18 @@ def _ingest_dataset(landing_root: str, warehouse: Warehouse, dataset: Dataset) -
     landing = Folder(spark, landing_root)
     if not landing.has(""):
         raise FileNotFoundError(landing.path)
-    places = landing.names(f"{dataset.name}{{,.csv}}")
-    landed = {uri for name in places for uri in list_files(spark, f"{landing.path}/{name}")}
-    waiting = sorted(landed - table.sources())
+    landed = {}
+    for name in landing.names(f"{dataset.name}{{,.csv,.csv.gz,.csv.bz2}}"):
+        landed |= list_deliveries(spark, f"{landing.path}/{name}")
+    waiting = sorted(landed.keys() - table.sources())
     if waiting or not table.exists():
-        rows = read_by_header(spark, waiting, dataset.csv_columns)
-        table.append(with_load_time(rows.withColumn(EXPORT_DATE, folder_date())), sources=waiting)
+        rows = read_by_header(spark, [landed[name] for name in waiting], dataset.csv_columns)
+        table.append(with_load_time(rows), sources=waiting)
     return len(waiting)
 
 
 def _not_loaded(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows from files that ``table`` has not seen. Its own rows are the record of what it has."""
+    """The rows from files that ``table`` has not seen, going by the rows that it holds."""
     if not table.exists():
         return rows
     return lookup(rows, table.read().select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti")
@@ -62,8 +58,8 @@ def ingest_lines(
 ) -> DataFrame:
     """Load files of drifting or damaged layout line by line, and return each line's outcome.
 
-    Good lines go to ``bronze`` and malformed ones, as written, to ``quarantine``. Neither table takes
-    a file twice. See :func:`~orderloom.sources.csv_lines.parse_lines` for the rules.
+    Good lines go to ``bronze`` and malformed ones, as written, to ``quarantine``. Neither table
+    takes a file twice. See :func:`~orderloom.sources.csv_lines.parse_lines` for the rules.
     """
     parsed = materialize(parse_lines(lines, columns))
     stamped = with_load_time(parsed.withColumn(SOURCE_FILE, F.col("file_name")))

@@ -13,8 +13,8 @@ STAR_TABLES = ("fact_order_item", "dim_customer", "dim_seller", "dim_product", "
 def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     """Register the keyed star as ``gold_<table>`` and the business views as ``gold_vw_<view>``.
 
-    The business views are stored as SQL over those names. They hold no rows, and they follow a table
-    that is registered again.
+    The business views are stored as SQL over those names. They hold no rows, and they follow a
+    table that is registered again.
     """
     names = {table: f"gold_{table}" for table in STAR_TABLES}
     for table, name in names.items():

@@ -183,5 +183,6 @@ def view_totals(spark: SparkSession) -> DataFrame:
         ),
         "anomalous_order_values": ("count(*) AS anomalous_items",),
     }
-    rows = stack([spark.table(f"gold_vw_{view}").selectExpr(*each) for view, each in totals.items()])
+    parts = [spark.table(f"gold_vw_{view}").selectExpr(*each) for view, each in totals.items()]
+    rows = stack(parts)
     return rows.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in rows.columns))

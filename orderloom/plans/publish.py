@@ -21,10 +21,10 @@ from orderloom.sources.tables import is_among
 def publish_passing_months(candidates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish the sound rows of sound months to ``published_sales``; return the verdict per month.
 
-    A row with a negative price or no positive value goes to ``quarantined_sales``. A month passes if
-    under 1% of its other rows have excessive freight; otherwise they go to ``held_sales``, and what
-    was published for that month before stays as it is. Both side tables give each row's ``reason``.
-    The candidates are stored first, so the rows that become visible are the ones that were judged.
+    A row with a negative price or no positive value goes to ``quarantined_sales``. A month passes
+    if under 1% of its other rows have excessive freight; otherwise they go to ``held_sales``, and
+    what was published for that month before stays as it is. Both side tables give each row's
+    ``reason``. The candidates are stored first, so the rows that become visible are those judged.
     """
     fault = F.when(has_negative_price(), "negative_price").when(
         has_non_positive_value(), "non_positive_value"
@@ -45,7 +45,8 @@ def publish_passing_months(candidates: DataFrame, warehouse: Warehouse) -> DataF
     months = [row[MONTH] for row in verdicts.where("published").collect()]
 
     in_passing_month = is_among(MONTH, months)
-    hold_reason = F.when(F.col(MONTH).isNull(), "unknown_month").otherwise("excessive_freight_month")
+    is_undated = F.col(MONTH).isNull()
+    hold_reason = F.when(is_undated, "unknown_month").otherwise("excessive_freight_month")
     held = judged.where(sound & ~in_passing_month).withColumn("reason", hold_reason)
     in_parallel(
         warehouse.spark,

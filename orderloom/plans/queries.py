@@ -16,19 +16,20 @@ from orderloom.datasets import EXPORT_DATE, ORDER_DATASETS, Dataset
 from orderloom.functions.measures import money_as_double
 from orderloom.operators.joins import lookup_null_safe, stack
 from orderloom.operators.keys import UNKNOWN_KEY, assign_keys
-from orderloom.operators.versions import latest_per_key
+from orderloom.operators.versions import differences, latest_per_key
 from orderloom.plans import control_totals
 from orderloom.plans.bronze import ingest_lines
 from orderloom.plans.catalog import publish_views
 from orderloom.plans.gold import build_gold
+from orderloom.plans.layers import ComputedLayers
 from orderloom.plans.publish import publish_passing_months
 from orderloom.plans.refresh import apply_export
 from orderloom.plans.silver import build_silver, clean, product_history, read_silver, store_silver
 from orderloom.plans.star import (
+    FACT_KEY,
     MEMBERS,
     Star,
     calendar,
-    keyed_ids,
     payment_totals,
     review_means,
     with_dimension_keys,
@@ -126,12 +127,13 @@ def scd1_first_load(spark: SparkSession, folder: str) -> DataFrame:
 def silver_products_scd1(
     spark: SparkSession, folder: str, first_load: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Store the products known by ``first_load``, upsert the later ones and say what each became."""
+    """Store the products known by ``first_load``, upsert later ones and say what each became."""
     exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
     products = datasets.PRODUCTS
     early, late = exports.through(first_load), exports.after(first_load)
     store_silver(warehouse, early.raw, products)
-    store_silver(warehouse, lambda each: (late if each is products else exports).raw(each), products)
+    second_load = {products: late, datasets.CATEGORIES: exports}
+    store_silver(warehouse, lambda dataset: second_load[dataset].raw(dataset), products)
 
     action = (
         F.when(F.min(EXPORT_DATE) > first_load, "inserted")
@@ -182,9 +184,10 @@ def surrogate_keys(
 
     def both_loads(member: str) -> DataFrame:
         natural_key, key = f"{member}_id", f"{member}_sk"
-        first = keyed_ids(exports.through(first_load), member)
-        second = keyed_ids(exports, member, earlier=first)
-        return second.join(first.withColumnRenamed(key, "first_load_key"), natural_key, "left").select(
+        first = ComputedLayers(exports.through(first_load)).keys(member)
+        second = ComputedLayers(exports).keys(member, earlier=first)
+        earlier = first.withColumnRenamed(key, "first_load_key")
+        return second.join(earlier, natural_key, "left").select(
             F.lit(member).alias("dimension"),
             F.col(natural_key).alias("natural_key"),
             F.col(key).alias("surrogate_key"),
@@ -217,9 +220,9 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_order_item(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact with surrogate keys, and the number of lookups that failed for each row."""
-    exports = Exports(spark, folder)
-    keys = in_parallel(spark, [partial(keyed_ids, exports, member) for member in MEMBERS])
-    fact = with_dimension_keys(Star.of(exports).fact_sales, dict(zip(MEMBERS, keys)))
+    data = ComputedLayers(Exports(spark, folder))
+    keys = in_parallel(spark, [partial(data.keys, member) for member in MEMBERS])
+    fact = with_dimension_keys(data.fact_sales, dict(zip(MEMBERS, keys)))
     failed = [(F.col(f"{member}_sk") == UNKNOWN_KEY).cast("int") for member in MEMBERS]
     return money_as_double(_stored_gold("fact_order_item", fact)).select(
         "order_id",
@@ -261,13 +264,15 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
         return store(f"dim_{member}", keyed)
 
     dimensions = in_parallel(spark, [partial(dimension, member) for member in MEMBERS])
-    fact = store("fact_order_item", with_dimension_keys(star.fact_sales, dict(zip(MEMBERS, dimensions))))
-    store("dim_date", calendar(fact))
+    keyed = with_dimension_keys(star.fact_sales, dict(zip(MEMBERS, dimensions)))
+    store("dim_date", calendar(store("fact_order_item", keyed)))
     publish_views(warehouse)
     return control_totals.view_totals(spark)
 
 
-def overwrite_refresh(spark: SparkSession, folder: str, as_of: date = date(2024, 6, 1)) -> DataFrame:
+def overwrite_refresh(
+    spark: SparkSession, folder: str, as_of: date = date(2024, 6, 1)
+) -> DataFrame:
     """Store the whole fact, roll it back to the exports up to ``as_of`` and total what is left."""
     exports, table = Exports(spark, folder), Warehouse.temporary(spark).gold("fact_sales")
     table.replace(Star.of(exports).fact_sales)
@@ -296,6 +301,15 @@ def warehouse_incremental_refresh(
     return control_totals.monthly_change(before, fact.read())
 
 
+def fact_change_feed(
+    spark: SparkSession, folder: str, since: date = date(2024, 10, 1)
+) -> DataFrame:
+    """The fact rows that the exports after ``since`` added or altered, with the altered columns."""
+    exports = Exports(spark, folder)
+    before, after = Star.of(exports.through(since)), Star.of(exports)
+    return differences(before.fact_sales, after.fact_sales, FACT_KEY)
+
+
 def gold_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Put the sales fact through the quality gate; return the verdict on each month."""
     candidates = Star.of(Exports(spark, folder)).fact_sales

@@ -1,8 +1,8 @@
 """Incremental refresh: apply new exports, with their late rows and corrections, to stored tables.
 
 Only the orders that an export mentions are joined again, and only the purchase months in which a
-fact row really changes are rewritten. Each step finds its pending work in storage, so a refresh that
-stops midway is finished by the next one.
+fact row really changes are rewritten. Each step finds its pending work in storage, so a refresh
+that stops midway is finished by the next one.
 """
 
 from functools import partial
@@ -56,7 +56,7 @@ def refresh_sales_fact(warehouse: Warehouse) -> None:
     def write(notes: Notes) -> None:
         mentioned = stack([_unseen(fact, source).select("order_id") for source in sources])
         orders = materialize(mentioned.distinct())
-        star = Star(lambda each: CurrentRows(warehouse.silver(each), each.key).read(matching=orders))
+        star = Star(lambda each: CurrentRows(warehouse.silver(each), each.key).read(orders))
         upsert(fact, star.fact_sales, FACT_KEY, notes)
 
     update_if_stale(fact, sources, write)

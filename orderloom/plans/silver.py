@@ -21,7 +21,8 @@ from orderloom.sources.upserts import CurrentRows, upsert
 RowSource = Callable[[Dataset], DataFrame]
 
 UNASSIGNED_FAMILY = "Unassigned"
-PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+PRODUCT_SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
+PRODUCT_MEASURES = ("product_weight_g", *PRODUCT_SIDES)
 PRODUCT_COLUMNS = (
     "product_id",
     "source_category",
@@ -46,7 +47,7 @@ def with_translation(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def locate_zip_prefixes(points: DataFrame) -> DataFrame:
-    """Each zip prefix's most often sampled city and state, with the mean position of those samples."""
+    """Each zip prefix's most sampled city and state, with the mean position of those samples."""
     places = points.groupBy("zip_prefix", "city", "state").agg(
         *(F.avg(axis).alias(axis) for axis in ("latitude", "longitude")),
         F.count("*").alias("samples"),
@@ -75,7 +76,7 @@ def clean(raw: RowSource, dataset: Dataset) -> DataFrame:
 def store_silver(
     warehouse: Warehouse, raw: RowSource, dataset: Dataset, notes: Notes | None = None
 ) -> None:
-    """Write one silver table. Products are upserted, so none is ever lost; the others are replaced."""
+    """Write one silver table. Products are upserted, so none is lost; the others are replaced."""
     table = warehouse.silver(dataset)
     if dataset is PRODUCTS:
         upsert(table, clean(raw, dataset), dataset.key, notes)
@@ -104,7 +105,8 @@ def build_silver(warehouse: Warehouse, raw: RowSource | None = None) -> None:
             store_silver(warehouse, raw, dataset)
             return
         inputs = (PRODUCTS, CATEGORIES) if dataset is PRODUCTS else (dataset,)
-        store = partial(store_silver, warehouse, lambda each: warehouse.bronze(each).read(), dataset)
-        update_if_stale(warehouse.silver(dataset), [warehouse.bronze(each) for each in inputs], store)
+        sources = [warehouse.bronze(each) for each in inputs]
+        store = partial(store_silver, warehouse, warehouse.raw, dataset)
+        update_if_stale(warehouse.silver(dataset), sources, store)
 
     in_parallel(warehouse.spark, [partial(build, dataset) for dataset in DATASETS])

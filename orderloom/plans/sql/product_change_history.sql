@@ -6,7 +6,8 @@ WITH states AS (
     WHERE product_id IS NOT NULL
 ), starts AS (
     SELECT * FROM states
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY product_id ORDER BY export_date)
+    QUALIFY tracked IS DISTINCT FROM
+        lag(tracked) OVER (PARTITION BY product_id ORDER BY export_date)
 )
 SELECT product_id, (row_number() OVER timeline)::INTEGER AS version_no, source_category,
     product_weight_g, product_length_cm, product_height_cm, product_width_cm,

@@ -19,7 +19,7 @@ from orderloom.datasets import (
 from orderloom.functions.dates import date_key, days_between, year_month
 from orderloom.functions.measures import is_late, item_value
 from orderloom.operators.joins import lookup
-from orderloom.operators.keys import UNKNOWN_KEY, assign_keys
+from orderloom.operators.keys import UNKNOWN_KEY
 from orderloom.plans.silver import RowSource, clean
 from orderloom.plans.warehouse import MONTH
 from orderloom.sources.exports import Exports
@@ -87,7 +87,8 @@ def with_payment_total(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def with_review_score(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Orders with ``review_score``: the mean of their reviews, or 0.0 without one."""
-    scores = review_means(reviews).select("order_id", F.col("avg_review_score").alias("review_score"))
+    score = F.col("avg_review_score").alias("review_score")
+    scores = review_means(reviews).select("order_id", score)
     return orders.join(scores, "order_id", "left").fillna({"review_score": NO_REVIEW})
 
 
@@ -103,12 +104,6 @@ def sold_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def keyed_ids(exports: Exports, member: str, earlier: DataFrame | None = None) -> DataFrame:
-    """The ids of a dimension with their surrogate keys, for jobs that need none of its attributes."""
-    ids = exports.raw(MEMBERS[member]).select(f"{member}_id").dropna().distinct()
-    return assign_keys(ids, f"{member}_id", f"{member}_sk", earlier)
-
-
 def with_dimension_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add each dimension's surrogate key, the date key and the year. A failed lookup gives -1."""
     keyed = sales
@@ -198,4 +193,5 @@ class Star:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
+        """One row per order, also for an order without items."""
         return order_facts(*(self.silver(each) for each in (ORDERS, ITEMS, PAYMENTS, REVIEWS)))

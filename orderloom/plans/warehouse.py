@@ -2,20 +2,22 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.datasets import Dataset
+from orderloom.sources.files import Folder
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.tables import Notes, Table
 
 MONTH = "partition_year_month"
 BUILT_FROM = "built_from"
 
+_LAYERS = ("bronze", "silver", "gold", "quality", "models")
 _MONTHLY_TABLES = ("fact_sales", "fact_order_item", "published_sales")
 
 
 class Warehouse:
-    """The tables under ``<root>/{bronze,silver,gold,quality}``. The root is any Hadoop URI."""
+    """The tables under ``<root>/{bronze,silver,gold,quality,models}``, at any Hadoop URI."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -27,21 +29,39 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, layer: str, name: str) -> Table:
+        """The table ``<root>/<layer>/<name>``. The item-grain facts have a folder per month."""
         partition_by = MONTH if name in _MONTHLY_TABLES else None
         return Table(self.spark, f"{self.root}/{layer}/{name}", partition_by)
 
+    def tables(self) -> list[Table]:
+        """Every table of the five layers that has been written to."""
+        root = Folder(self.spark, self.root)
+        return [self.table(layer, name) for layer in _LAYERS for name in root.names(f"{layer}/*")]
+
     def bronze(self, dataset: Dataset) -> Table:
+        """The append-only table of a dataset's text."""
         return self.table("bronze", dataset.raw_table)
 
+    def raw(self, dataset: Dataset) -> DataFrame:
+        """Every loaded row of the dataset, as text."""
+        return self.bronze(dataset).read()
+
     def silver(self, dataset: Dataset) -> Table:
+        """The table of a dataset's cleaned rows. Read it with ``read_silver``."""
         return self.table("silver", dataset.silver_table)
 
     def gold(self, name: str) -> Table:
+        """A dimension, a fact or another table for analysts."""
         return self.table("gold", name)
 
     def quality(self, name: str) -> Table:
+        """A report or quarantine of the quality jobs."""
         return self.table("quality", name)
 
+    def model(self, name: str) -> Table:
+        """What a model has learnt."""
+        return self.table("models", name)
+
 
 def update_if_stale(
     target: Table, sources: Sequence[Table], write: Callable[[Notes], None], settings: str = ""

@@ -1,6 +1,5 @@
-"""What is usual for a sold item. ``sales`` has each item's route and its product's attributes."""
+"""Sold items whose amounts, weight and distance do not fit together."""
 
-from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -9,73 +8,40 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, lookup_null_safe
 from orderloom.plans.star import FACT_KEY
-from orderloom.predictions.regression import LABEL, PREDICTION, Regression
 from orderloom.predictions.statistics import stable_inverse
+from orderloom.sources.literals import small_table
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Table, small_table
-
-LOG_FREIGHT = Regression(
-    "order_id",
-    ("distance_km", "root_km", "product_weight_g", "log_weight", "log_volume", "log_price"),
-)
 
 SIGNALS = ("price", "freight", "weight", "distance", "payment")
 
-_PLAUSIBLE_FREIGHT_FACTOR = 10
+_QUARTILES = [0.25, 0.5, 0.75]
 _QUARTILE_SPAN_IN_DEVIATIONS = 1.349
 _SMALLEST_SPREAD = 0.1
 _ORDINARY_DEVIATIONS = 4
 
 
-def usual_freight(sales: DataFrame, model: Table, cutoff: date) -> DataFrame:
-    """Learn freight from the items bought before ``cutoff`` and predict it for the later ones.
-
-    Free shipping and costs more than ten times off the median say nothing about the tariff, so they
-    are not learnt from. The model is stored in the table ``model`` and applied from there.
-    """
-    freight = F.col("freight_cost").cast("double")
-    sides = ("product_length_cm", "product_height_cm", "product_width_cm")
-    examples = materialize(
-        sales.where(F.col("purchased_at").isNotNull()).select(
-            *FACT_KEY,
-            freight,
-            (F.col("purchase_date") < cutoff).alias("is_past"),
-            "distance_km",
-            F.sqrt("distance_km").alias("root_km"),
-            "product_weight_g",
-            F.log1p("product_weight_g").alias("log_weight"),
-            sum(map(F.log1p, sides)).alias("log_volume"),
-            F.log1p("item_price").alias("log_price"),
-        )
-    )
-    charged = examples.where(F.col("is_past") & (freight > 0))
-    median = charged.agg(F.percentile_approx(freight, 0.5)).scalar()
-    plausible = freight.between(median / _PLAUSIBLE_FREIGHT_FACTOR, median * _PLAUSIBLE_FREIGHT_FACTOR)
-    LOG_FREIGHT.train(model, charged.where(plausible).withColumn(LABEL, F.log(freight)))
-    return LOG_FREIGHT.predict(model, examples.where(~F.col("is_past"))).select(
-        *FACT_KEY, "freight_cost", F.exp(PREDICTION).alias("predicted_freight")
-    )
-
-
 def anomaly_scores(sales: DataFrame) -> DataFrame:
     """Score each item by how unusual its combination of :data:`SIGNALS` is.
 
-    Each signal is measured against its category's median and quartile spread. ``anomaly_score`` is
-    the Mahalanobis distance over the signals that the item has, so ordinary freight for a light item
-    on a short route can stand out too. Most items score under 3; above 5 is worth a look.
-    ``main_signal`` is the one that the others explain least. Without any signal the score is 0.
+    ``sales`` has each item's route, payment and product attributes. Each signal is measured against
+    its category's median and quartile spread. ``anomaly_score`` is the Mahalanobis distance over
+    the signals that the item has, so ordinary freight for a light item on a short route can stand
+    out too. Most items score under 3; above 5 is worth a look. ``main_signal`` is the one that the
+    others explain least. Without any signal the score is 0.
     """
     deviations = materialize(_deviations(sales))
-    pattern = sum(F.col(name).isNotNull().cast("int") * 2**place for place, name in enumerate(SIGNALS))
+    present = [F.col(name).isNotNull().cast("int") for name in SIGNALS]
+    pattern = sum(flag * 2**place for place, flag in enumerate(present))
     # One matrix for each of the 32 combinations of present signals.
     precisions = F.broadcast(_precisions(deviations))
-    rows = deviations.withColumn("pattern", pattern).join(precisions, "pattern").fillna(0.0, SIGNALS)
+    rows = deviations.withColumn("pattern", pattern).fillna(0.0, SIGNALS)
+    rows = rows.join(precisions, "pattern")
 
     def entry(row: int, column: int) -> Column:
         return F.col("precision")[row * len(SIGNALS) + column]
 
     places = range(len(SIGNALS))
-    pulls = [sum(entry(row, column) * F.col(SIGNALS[column]) for column in places) for row in places]
+    pulls = [sum(entry(row, at) * F.col(SIGNALS[at]) for at in places) for row in places]
     square = sum(pull * F.col(name) for pull, name in zip(pulls, SIGNALS))
     surprises = [
         F.struct(F.try_divide(pulls[place] ** 2, entry(place, place)), F.lit(name).alias("signal"))
@@ -108,10 +74,12 @@ def _deviations(sales: DataFrame) -> DataFrame:
         )
     )
     is_complete = F.count("total_item_value") == F.count("*")
-    owed = items.groupBy("order_id").agg(F.when(is_complete, F.sum("total_item_value")).alias("owed"))
-    signals = lookup(items, owed, "order_id").withColumn("payment", F.col("paid") - magnitude("owed"))
+    order_value = F.when(is_complete, F.sum("total_item_value"))
+    owed = items.groupBy("order_id").agg(order_value.alias("owed"))
+    overpaid = F.col("paid") - magnitude("owed")
+    signals = lookup(items, owed, "order_id").withColumn("payment", overpaid)
     quartiles = signals.groupBy("english_category").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"usual_{name}") for name in SIGNALS)
+        *(F.percentile_approx(name, _QUARTILES, 1000).alias(f"usual_{name}") for name in SIGNALS)
     )
 
     def deviation(name: str) -> Column:

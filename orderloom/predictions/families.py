@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from orderloom.plans.silver import PRODUCT_MEASURES, UNASSIGNED_FAMILY
 from orderloom.predictions.statistics import stable_inverse
+from orderloom.sources.literals import small_table
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import small_table
 
-PREDICTORS = (*PRODUCT_MEASURES, "product_photos_qty", "product_name_length", "product_description_length")
+PREDICTORS = (
+    *PRODUCT_MEASURES,
+    "product_photos_qty",
+    "product_name_length",
+    "product_description_length",
+)
 
 _MODEL_SCHEMA = """
     fold long, centre array<double>,
@@ -21,12 +26,12 @@ _MODEL_SCHEMA = """
 
 
 def predict_families(products: DataFrame, folds: int = 5, min_labelled: int = 50) -> DataFrame:
-    """Add ``predicted_family``: a suggestion for unassigned products, a second opinion for the rest.
+    """Add ``predicted_family``: a suggestion if a product is unassigned, else a second opinion.
 
     The classifier is a linear discriminant on the logarithms of :data:`PREDICTORS`. Products fall
     into ``folds`` by hash and each fold is predicted by a model of the others, so none is judged by
     a model that has seen it. The models need only means and covariances per family, which one
-    aggregate yields for all folds. With under ``min_labelled`` labelled products the result is null.
+    aggregate yields for all folds. With under ``min_labelled`` labelled products it is null.
     """
     rows = materialize(
         products.where(F.col("product_id").isNotNull()).select(
@@ -37,6 +42,8 @@ def predict_families(products: DataFrame, folds: int = 5, min_labelled: int = 50
         )
     )
     values = [F.col("values")[place] for place in range(len(PREDICTORS))]
+    pairs = combinations_with_replacement(values, 2)
+    # One row per fold and family, of which the translation list names about a dozen.
     moments = (
         rows.where(F.col("category_family") != UNASSIGNED_FAMILY)
         .withColumn("fold", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))))
@@ -44,21 +51,22 @@ def predict_families(products: DataFrame, folds: int = 5, min_labelled: int = 50
         .agg(
             F.count("*").alias("products"),
             F.array(*map(F.avg, values)).alias("means"),
-            F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(values, 2))).alias("covariances"),
+            F.array(*(F.covar_pop(*pair) for pair in pairs)).alias("covariances"),
         )
         .collect()
     )
     if sum(row.products for row in moments) < min_labelled * (folds - 1):
-        return rows.select("product_id", "category_family", F.lit(None).cast("string").alias("predicted_family"))
+        no_opinion = F.lit(None).cast("string")
+        return rows.select("product_id", "category_family", no_opinion.alias("predicted_family"))
 
     models = [
         (fold, *_discriminant([row for row in moments if row.fold == fold]))
         for fold in {row.fold for row in moments}
     ]
-    centred = F.zip_with("values", "centre", lambda value, centre: F.coalesce(value - centre, F.lit(0.0)))
+    centred = F.zip_with("values", "centre", lambda value, mid: F.nvl(value - mid, F.lit(0.0)))
 
     def scored(family: Column) -> Column:
-        terms = (F.col("centred")[place] * family["weights"][place] for place in range(len(PREDICTORS)))
+        terms = (F.col("centred")[at] * family["weights"][at] for at in range(len(PREDICTORS)))
         return F.struct(sum(terms, family["bias"]), family["name"].alias("name"))
 
     best = F.array_max(F.transform("families", scored))["name"]

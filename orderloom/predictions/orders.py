@@ -40,7 +40,8 @@ def order_features(orders: DataFrame, sales: DataFrame) -> DataFrame:
     }
     if "distance_km" in sales.columns:
         contents["longest_km"] = F.max("distance_km")
-    per_order = sales.groupBy("order_id").agg(*(each.alias(name) for name, each in contents.items()))
+    figures = [figure.alias(name) for name, figure in contents.items()]
+    per_order = sales.groupBy("order_id").agg(*figures)
     days_late = seconds_between("est_delivery_date", "delivered_at") / _SECONDS_PER_DAY
     own = {
         "promised_days": seconds_between("purchased_at", "est_delivery_date") / _SECONDS_PER_DAY,
@@ -66,7 +67,8 @@ def _learn_and_score(
     cutoff: date,
 ) -> DataFrame:
     is_past = _before("purchased_at", cutoff)
-    wanted = {"order_id", "purchased_at", "seller_id", "product_weight_g", "distance_km", *regression.tags}
+    wanted = {"order_id", "purchased_at", "seller_id", "product_weight_g", "distance_km"}
+    wanted.update(regression.tags)
     sales = sales.withColumn("month_of_year", F.month("purchase_date"))
     sales = materialize(sales.select(*(name for name in sales.columns if name in wanted)))
     examples = materialize(order_features(orders, sales))
@@ -94,7 +96,7 @@ def delivery_days(orders: DataFrame, sales: DataFrame, model: Table, cutoff: dat
 
 
 def review_risk(orders: DataFrame, sales: DataFrame, model: Table, cutoff: date) -> DataFrame:
-    """The probability of a negative review, given how delivery went. ``orders`` has ``review_score``."""
+    """The probability of a bad review, given how delivery went. ``orders`` has ``review_score``."""
     negative = is_negative_review("review_score")
     return _learn_and_score(NEGATIVE_REVIEW, negative, orders, sales, model, cutoff).select(
         "order_id", negative.alias("is_negative"), F.col(PREDICTION).alias("negative_probability")

@@ -1,4 +1,4 @@
-"""The models, run on an archive of exports: a session and a folder of ``raw_*.parquet``.
+"""The models by name. Each takes a session and the folder of a warehouse or an export archive.
 
 Models learn from the purchases before ``cutoff``. Where the later outcome is known, it is returned
 next to the prediction, so that every run is also a test on held-out rows.
@@ -10,70 +10,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.datasets import CATEGORIES, CUSTOMERS, ORDERS, PRODUCTS, REVIEWS
 from orderloom.operators.joins import lookup
-from orderloom.plans.silver import current_rows, with_translation
-from orderloom.plans.star import Star, with_review_score
-from orderloom.plans.warehouse import Warehouse
-from orderloom.predictions import demand, families, items, orders, recommendations, zones
+from orderloom.plans.layers import Layers, open_layers
+from orderloom.plans.silver import with_translation
+from orderloom.plans.star import with_review_score
+from orderloom.predictions import anomalies, demand, families, freight, orders, zones
+from orderloom.predictions.recommendations import recommend
 from orderloom.reports.delivery import with_route
-from orderloom.sources.exports import Exports
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Table
 
 CUTOFF = date(2024, 7, 1)
 
 
-def _model_table(spark: SparkSession, name: str) -> Table:
-    return Warehouse.temporary(spark).table("models", name)
-
-
-def _routed(star: Star, sales: DataFrame, products: DataFrame) -> DataFrame:
-    routes = with_route(sales, star.dimension("seller"), star.dimension("customer"))
+def _routed(data: Layers, sales: DataFrame, products: DataFrame) -> DataFrame:
+    routes = with_route(sales, data.dimension("seller"), data.dimension("customer"))
     return lookup(routes, products, "product_id")
 
 
-def _orders_and_routes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    exports = Exports(spark, folder)
-    star = Star.of(exports)
-    return star.silver(ORDERS), _routed(star, star.sales(), current_rows(exports.raw, PRODUCTS))
+def _shipments(data: Layers) -> DataFrame:
+    """The sold items with their routes and their products' measures."""
+    return _routed(data, data.sales(), data.current(PRODUCTS))
 
 
 def late_delivery_risk(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """The probability, as of its purchase, that each later order arrives after its promise."""
-    model = _model_table(spark, "late_delivery")
-    return orders.late_risk(*_orders_and_routes(spark, folder), model, cutoff)
+    data = open_layers(spark, folder)
+    model = data.warehouse.model("late_delivery")
+    return orders.late_risk(data.silver(ORDERS), _shipments(data), model, cutoff)
 
 
 def delivery_days_estimate(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """The days that each later order is expected to take, as of its purchase."""
-    model = _model_table(spark, "delivery_days")
-    return orders.delivery_days(*_orders_and_routes(spark, folder), model, cutoff)
+    data = open_layers(spark, folder)
+    model = data.warehouse.model("delivery_days")
+    return orders.delivery_days(data.silver(ORDERS), _shipments(data), model, cutoff)
 
 
 def negative_review_risk(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """The probability that each later order is reviewed badly, given its delivery and contents."""
-    exports = Exports(spark, folder)
-    star = Star.of(exports)
-    scored = with_review_score(star.silver(ORDERS), star.silver(REVIEWS))
-    sales = lookup(star.sales(), current_rows(exports.raw, PRODUCTS), "product_id")
-    return orders.review_risk(scored, sales, _model_table(spark, "negative_review"), cutoff)
+    data = open_layers(spark, folder)
+    scored = with_review_score(data.silver(ORDERS), data.silver(REVIEWS))
+    sales = lookup(data.sales(), data.current(PRODUCTS), "product_id")
+    return orders.review_risk(scored, sales, data.warehouse.model("negative_review"), cutoff)
 
 
 def freight_cost_estimate(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """The usual freight for each later item's weight, size and route."""
-    _, sales = _orders_and_routes(spark, folder)
-    return items.usual_freight(sales, _model_table(spark, "freight"), cutoff)
+    data = open_layers(spark, folder)
+    return freight.usual_freight(_shipments(data), data.warehouse.model("freight"), cutoff)
 
 
 def item_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each item's price, freight, weight, distance and payment are together."""
-    star = Star.of(Exports(spark, folder))
-    return items.anomaly_scores(_routed(star, star.sales(paid=True), star.dimension("product")))
+    data = open_layers(spark, folder)
+    return anomalies.anomaly_scores(_routed(data, data.sales(paid=True), data.dimension("product")))
 
 
 def product_family_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's family next to the one that its measures suggest."""
-    raw = Exports(spark, folder).raw
-    products = with_translation(current_rows(raw, PRODUCTS), current_rows(raw, CATEGORIES))
+    data = open_layers(spark, folder)
+    products = with_translation(data.current(PRODUCTS), data.silver(CATEGORIES))
     return families.predict_families(products)
 
 
@@ -81,21 +76,22 @@ def category_demand_forecast(
     spark: SparkSession, folder: str, cutoff: date = date(2024, 9, 2)
 ) -> DataFrame:
     """The items that each category is expected to sell in the eight weeks from ``cutoff``."""
-    star = Star.of(Exports(spark, folder))
-    return demand.forecast_demand(star.sales(), star.dimension("product"), cutoff)
+    data = open_layers(spark, folder)
+    return demand.forecast_demand(data.sales(), data.dimension("product"), cutoff)
 
 
 def delivery_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Each placed customer with the nearest of twenty zone centres."""
-    customers = materialize(zones.placed_customers(Star.of(Exports(spark, folder)).dimension("customer")))
-    centres = _model_table(spark, "zone_centres")
+    data = open_layers(spark, folder)
+    customers = materialize(zones.placed_customers(data.dimension("customer")))
+    centres = data.warehouse.model("zone_centres")
     zones.learn_zones(customers, centres)
     return zones.assign_zones(customers, centres)
 
 
 def buyer_recommendations(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Store and return ten products for each buyer that they had not bought before ``cutoff``."""
-    exports, table = Exports(spark, folder), Warehouse.temporary(spark).gold("recommendations")
-    star, products = Star.of(exports), current_rows(exports.raw, PRODUCTS)
-    table.replace(recommendations.recommend(star.sales(), star.silver(CUSTOMERS), products, cutoff))
+    data = open_layers(spark, folder)
+    table = data.warehouse.gold("recommendations")
+    table.replace(recommend(data.sales(), data.silver(CUSTOMERS), data.current(PRODUCTS), cutoff))
     return table.read()

@@ -26,21 +26,24 @@ def recommend(
     how strongly this buyer favours its category compared with all buyers.
 
     The best ``k`` are found exactly without scoring every buyer against every product. Products
-    stand by popularity on shelves: one per category and one for the whole catalogue. A buyer who owns
-    ``n`` products of a shelf needs only its first ``n + k``, since ``k`` of those beat all the rest.
+    stand by popularity on shelves: one per category and one for the whole catalogue. A buyer who
+    owns ``n`` products of a shelf needs only its first ``n + k``, as ``k`` of those beat the rest.
     """
     owned = materialize(_purchases(sales, customers, products, cutoff))
     shelf = F.explode(F.array("category", F.lit(_WHOLE_CATALOGUE)))
 
     popularity = owned.groupBy("product_id", "category").agg(F.sum("recency").alias("popularity"))
     most_popular = [F.desc("popularity"), "product_id"]
-    shelves = running_totals(popularity.withColumn("shelf", shelf), ["shelf"], most_popular, {"place": F.lit(1)})
+    shelved = popularity.withColumn("shelf", shelf)
+    shelves = running_totals(shelved, ["shelf"], most_popular, {"place": F.lit(1)})
     sizes = shelves.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
     shelves = lookup(shelves, sizes, "shelf", "inner").withColumn("page", _page(F.col("place")))
 
-    visits = owned.withColumn("shelf", shelf).groupBy(BUYER, "shelf").agg(F.count("*").alias("owns"))
+    visits = owned.select(BUYER, shelf.alias("shelf"))
+    visits = visits.groupBy(BUYER, "shelf").agg(F.count("*").alias("owns"))
     depth = F.col("owns") + k
-    taste = F.when(F.col("shelf") == _WHOLE_CATALOGUE, 0).otherwise(F.col("owns") / F.col("shelf_popularity"))
+    is_category = F.col("shelf") != _WHOLE_CATALOGUE
+    taste = F.when(is_category, F.col("owns") / F.col("shelf_popularity")).otherwise(0)
     score = F.col("popularity") * (taste + _PRIOR_PURCHASES / owned.agg(F.sum("recency")).scalar())
     offers = (
         _with_pages(visits, _page(depth))
@@ -59,7 +62,9 @@ def recommend(
     return best.select(BUYER, "recommendation_rank", "product_id")
 
 
-def _purchases(sales: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
+def _purchases(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date
+) -> DataFrame:
     """Each buyer's distinct products with their category and a weight that fades with age.
 
     The weights are whole numbers, so that their sums and the ranking ignore the order of rows.

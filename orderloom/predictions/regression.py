@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
+from orderloom.sources.literals import no_rows
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Table, no_rows
+from orderloom.sources.tables import Table
 
 LABEL = "label"
 PREDICTION = "prediction"
 
 _TAG = ["kind", "tag"]
+_EVIDENCE_SCHEMA = "kind string, tag string, total double, examples long"
 _SHRINKAGE_EXAMPLES = 20
 _RIDGE_PENALTY = 1e-3
 _MAX_DEVIATIONS = 6.0
@@ -42,55 +44,64 @@ class Regression:
     is_binary: bool = False
 
     def train(self, model: Table, examples: DataFrame, details: DataFrame | None = None) -> None:
-        """Learn from the examples whose ``label`` is known and replace the stored ``model``."""
+        """Learn from the examples whose ``label`` is known and replace the stored ``model``.
+
+        The table's rows are the evidence per tag, and its notes hold the coefficients.
+        """
         labelled = examples.where(F.col(LABEL).isNotNull()).select(self.key, *self.numbers, LABEL)
+        evidence = no_rows(model.spark, _EVIDENCE_SCHEMA)
         if self.tags:
-            excess = F.col(LABEL) - labelled.agg(F.avg(LABEL)).scalar()
-            seen = lookup(self._tags(details), labelled.withColumn("excess", excess), self.key, "inner")
-            evidence = materialize(
-                seen.groupBy(*_TAG).agg(F.sum("excess").alias("total"), F.count("*").alias("examples"))
-            )
-            # An example is left out of its own tags' evidence, as it will be when it is predicted.
-            others = _effect(F.col("total") - F.col("excess"), F.col("examples") - 1)
-            labelled = self._with_effects(labelled, lookup(seen, evidence, _TAG, "inner"), others)
-        else:
-            evidence = no_rows(model.spark, "kind string, tag string, total double, examples long")
+            labelled, evidence = self._learn_tags(labelled, details)
         model.replace(evidence, self._fit(materialize(labelled.drop(self.key))))
 
-    def predict(self, model: Table, examples: DataFrame, details: DataFrame | None = None) -> DataFrame:
+    def predict(
+        self, model: Table, examples: DataFrame, details: DataFrame | None = None
+    ) -> DataFrame:
         """Add the stored model's ``prediction``, which is never null, to every example."""
-        fitted, rows = model.version().notes, examples
+        evidence, fitted, rows = model.read(), model.version().notes, examples
         if self.tags:
-            known_tags = lookup(self._tags(details), model.read(), _TAG, "inner")
-            rows = self._with_effects(examples, known_tags, _effect(F.col("total"), F.col("examples")))
-        terms = (_standardised(name, term) * term["weight"] for name, term in fitted["terms"].items())
-        linear = sum(terms, F.lit(fitted["intercept"]))
+            known = lookup(self._tags(details), evidence, _TAG, "inner")
+            rows = self._with_effects(examples, known, _effect(F.col("total"), F.col("examples")))
+        linear = F.lit(fitted["intercept"])
+        for name, term in fitted["terms"].items():
+            linear += _standardised(name, term) * term["weight"]
         prediction = 1 / (1 + F.exp(-linear)) if self.is_binary else linear
         return rows.select(*examples.columns, prediction.alias(PREDICTION))
 
+    def _learn_tags(self, labelled: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The examples with the effects of their tags, and the evidence behind those effects."""
+        excess = F.col(LABEL) - labelled.agg(F.avg(LABEL)).scalar()
+        outcomes = labelled.select(self.key, excess.alias("excess"))
+        seen = lookup(self._tags(details), outcomes, self.key, "inner")
+        totals = [F.sum("excess").alias("total"), F.count("*").alias("examples")]
+        evidence = materialize(seen.groupBy(*_TAG).agg(*totals))
+        # An example is left out of its own tags' evidence, as it will be when it is predicted.
+        others = _effect(F.col("total") - F.col("excess"), F.col("examples") - 1)
+        return self._with_effects(labelled, lookup(seen, evidence, _TAG, "inner"), others), evidence
+
     def _tags(self, details: DataFrame) -> DataFrame:
         as_text = details.select(self.key, *(F.col(kind).cast("string") for kind in self.tags))
         return as_text.unpivot(self.key, list(self.tags), *_TAG).dropna().distinct()
 
     def _with_effects(self, examples: DataFrame, tags: DataFrame, effect: Column) -> DataFrame:
-        sums = {f"{kind}_effect": F.sum(F.when(F.col("kind") == kind, effect)) for kind in self.tags}
-        effects = tags.groupBy(self.key).agg(*(total.alias(name) for name, total in sums.items()))
-        return examples.join(effects, self.key, "left").fillna(0.0, list(sums))
+        names = [f"{kind}_effect" for kind in self.tags]
+        sums = [F.sum(F.when(F.col("kind") == kind, effect)) for kind in self.tags]
+        effects = tags.groupBy(self.key).agg(*sums).toDF(self.key, *names)
+        return examples.join(effects, self.key, "left").fillna(0.0, names)
 
     def _fit(self, rows: DataFrame) -> dict:
         """The intercept, and the mean, spread and weight of each input that varies."""
-        inputs = [name for name in rows.columns if name != LABEL]
-        summary = rows.agg(
-            *(F.struct(F.avg(name).alias("mean"), F.stddev(name).alias("spread")).alias(name) for name in rows.columns)
-        ).first()
-        terms = {name: summary[name].asDict() for name in inputs if (summary[name].spread or 0) > 1e-9}
-        if not (terms and summary[LABEL].spread):
-            return {"intercept": self._constant(summary[LABEL].mean), "terms": {}}
-
-        scaled = rows.select(LABEL, *(_standardised(name, term).alias(name) for name, term in terms.items()))
+        scales = rows.agg(*map(_scale, rows.columns)).first().asDict(recursive=True)
+        label = scales.pop(LABEL)
+        terms = {name: scale for name, scale in scales.items() if (scale["spread"] or 0) > 1e-9}
+        if not (terms and label["spread"]):
+            return {"intercept": self._constant(label["mean"]), "terms": {}}
+
+        scaled = rows.withColumns({name: _standardised(name, term) for name, term in terms.items()})
         vectors = VectorAssembler(inputCols=list(terms), outputCol="features").transform(scaled)
         family = "binomial" if self.is_binary else "gaussian"
-        fit = GeneralizedLinearRegression(family=family, regParam=_RIDGE_PENALTY, tol=1e-3).fit(vectors)
+        learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE_PENALTY, tol=1e-3)
+        fit = learner.fit(vectors)
         for term, weight in zip(terms.values(), fit.coefficients):
             term["weight"] = float(weight)
         return {"intercept": fit.intercept, "terms": terms}
@@ -107,7 +118,11 @@ def _effect(total: Column, examples: Column) -> Column:
     return total / (examples + _SHRINKAGE_EXAMPLES)
 
 
+def _scale(name: str) -> Column:
+    return F.struct(F.avg(name).alias("mean"), F.stddev(name).alias("spread")).alias(name)
+
+
 def _standardised(name: str, term: Mapping[str, float]) -> Column:
-    """Standard deviations from the training mean, limited so that a wild value has a bounded say."""
+    """Standard deviations from the training mean, limited so that wild values have little say."""
     deviations = F.coalesce((F.col(name) - term["mean"]) / term["spread"], F.lit(0.0))
     return F.least(F.greatest(deviations, F.lit(-_MAX_DEVIATIONS)), F.lit(_MAX_DEVIATIONS))

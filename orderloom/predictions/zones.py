@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.geo import on_globe
+from orderloom.sources.literals import small_table
 from orderloom.sources.scratch import materialize_and_count
-from orderloom.sources.tables import Table, small_table
+from orderloom.sources.tables import Table
 
 _CENTRE_SCHEMA = "zone_id int, zone_latitude double, zone_longitude double"
 

@@ -1,17 +1,13 @@
 """Audits of the cleaned data that show what the pass-or-fail checks miss, row by row."""
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom import datasets
-from orderloom.datasets import Dataset
 from orderloom.functions.dates import seconds_between
 from orderloom.functions.measures import amount_rules, item_value, names_that_hold, share_of
-from orderloom.operators.joins import flag_unknown, stack
-from orderloom.plans.silver import RowSource
+from orderloom.operators.joins import flag_unknown
 from orderloom.plans.star import FACT_KEY, NO_REVIEW
 from orderloom.plans.warehouse import MONTH
 
@@ -26,52 +22,6 @@ TIMELINE_RULES = {
 }
 
 
-class Relation(NamedTuple):
-    """A column of ``child`` whose values should occur in a column of ``parent``."""
-
-    child: Dataset
-    column: str
-    parent: Dataset
-    parent_column: str | None = None
-
-
-RELATIONS = {
-    "items_orders": Relation(datasets.ITEMS, "order_id", datasets.ORDERS),
-    "payments_orders": Relation(datasets.PAYMENTS, "order_id", datasets.ORDERS),
-    "reviews_orders": Relation(datasets.REVIEWS, "order_id", datasets.ORDERS),
-    "orders_items": Relation(datasets.ORDERS, "order_id", datasets.ITEMS),
-    "items_products": Relation(datasets.ITEMS, "product_id", datasets.PRODUCTS),
-    "items_sellers": Relation(datasets.ITEMS, "seller_id", datasets.SELLERS),
-    "orders_customers": Relation(datasets.ORDERS, "customer_id", datasets.CUSTOMERS),
-    "products_categories": Relation(datasets.PRODUCTS, "source_category", datasets.CATEGORIES),
-    "customers_geolocation": Relation(
-        datasets.CUSTOMERS, "customer_zip_prefix", datasets.GEOLOCATION, "zip_prefix"
-    ),
-    "sellers_geolocation": Relation(
-        datasets.SELLERS, "seller_zip_prefix", datasets.GEOLOCATION, "zip_prefix"
-    ),
-}
-
-
-def broken_links(silver: RowSource) -> DataFrame:
-    """For each of :data:`RELATIONS`, the child rows that point nowhere or to a missing parent."""
-
-    def measure(name: str, relation: Relation) -> DataFrame:
-        values = silver(relation.child).groupBy(F.col(relation.column).alias("value")).count()
-        targets = silver(relation.parent).select(relation.parent_column or relation.column)
-        found = targets.toDF("value").distinct().withColumn("found", F.lit(True))
-        is_orphan = F.col("value").isNotNull() & F.isnull("found")
-        return values.join(found, "value", "left").agg(
-            F.lit(name).alias("relation"),
-            F.sum("count").alias("child_rows"),
-            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_references"),
-            F.sum(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_values"),
-        )
-
-    return stack([measure(name, relation) for name, relation in RELATIONS.items()]).fillna(0)
-
-
 def _flag_unknown_members(sales: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     for member, rows in members.items():
         sales = flag_unknown(sales, rows, f"{member}_id", f"unknown_{member}")
@@ -87,7 +37,10 @@ def violating_rows(sales: DataFrame, members: Mapping[str, DataFrame]) -> DataFr
         "unknown_date": F.isnull("purchased_at"),
     }
     return _flag_unknown_members(sales, members).select(
-        *FACT_KEY, F.explode(names_that_hold(rules)).alias("rule_name"), "item_price", "freight_cost"
+        *FACT_KEY,
+        F.explode(names_that_hold(rules)).alias("rule_name"),
+        "item_price",
+        "freight_cost",
     )
 
 
@@ -116,7 +69,8 @@ def impossible_orders(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         misscored.distinct().withColumn("misscored", F.lit(True)), "order_id", "left"
     )
     rules = {name: F.col(first) < F.col(second) for name, (first, second) in TIMELINE_RULES.items()}
-    rules["delivered_without_time"] = (F.col("order_status") == "DELIVERED") & F.isnull("delivered_at")
+    is_delivered = F.col("order_status") == "DELIVERED"
+    rules["delivered_without_time"] = is_delivered & F.isnull("delivered_at")
     rules["score_out_of_range"] = F.col("misscored")
     gaps = [
         F.when(F.col("rule_name") == name, seconds_between(first, second))
@@ -133,10 +87,12 @@ def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
         return (
             rows.where(F.col("order_id").isNotNull())
             .groupBy("order_id")
-            .agg(F.sum(amount).alias(f"{side}_total"), F.bool_or(amount.isNull()).alias(f"{side}_gaps"))
+            .agg(F.sum(amount), F.bool_or(amount.isNull()))
+            .toDF("order_id", f"{side}_total", f"{side}_gaps")
         )
 
-    owed, paid = totals(items, item_value(), "item"), totals(payments, F.col("payment_value"), "payment")
+    owed = totals(items, item_value(), "item")
+    paid = totals(payments, F.col("payment_value"), "payment")
     difference = F.col("payment_total") - F.col("item_total")
     outcome = (
         F.when(F.isnull("item_gaps"), "no_items")
@@ -147,5 +103,9 @@ def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("underpaid")
     )
     return owed.join(paid, "order_id", "full").select(
-        "order_id", "item_total", "payment_total", difference.alias("difference"), outcome.alias("outcome")
+        "order_id",
+        "item_total",
+        "payment_total",
+        difference.alias("difference"),
+        outcome.alias("outcome"),
     )

@@ -49,8 +49,8 @@ class Limits:
 
 def run_checks(
     fact: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
+    customers: DataFrame | None,
+    products: DataFrame | None,
     *,
     surrogate_keys: bool = True,
     limits: Limits = Limits(),
@@ -58,9 +58,10 @@ def run_checks(
 ) -> DataFrame:
     """One row per check: ``check_id``, ``check_name``, ``observed``, ``threshold`` and ``passed``.
 
-    The fact joins its dimensions on ``customer_sk`` and ``product_sk``, where -1 marks a member that
-    is known to be missing, or else on the two ids. Every check is measured, whichever fail. The five
-    that look at single rows share one pass, and the others count per key before they shuffle.
+    The fact joins its dimensions on ``customer_sk`` and ``product_sk``, where -1 marks a member
+    that is known to be missing, or else on the two ids. Every check in ``only`` is measured,
+    whichever fail; a dimension that none of them reads may be None. The five checks that look at
+    single rows share one pass, and the others count per key before they shuffle.
     """
     if unknown := set(only) - set(CHECKS):
         raise ValueError(f"Unknown checks: {', '.join(sorted(unknown))}")
@@ -85,16 +86,17 @@ def run_checks(
             is_rare(excessive, rows, limits.freight_percent),
         ),
     }
+    surplus, all_rows = _none(F.sum(F.col("count") - 1)), _none(F.sum("count"))
     passes = [
-        (fact, row_checks),
-        (fact.groupBy(*FACT_KEY).count(), {"duplicate_grain": _none(F.sum(F.col("count") - 1))}),
-        (orphans(customers, customer_key), {"orphan_customers": _none(F.sum("count"))}),
-        (orphans(products, product_key), {"orphan_products": _none(F.sum("count"))}),
+        (lambda: fact, row_checks),
+        (fact.groupBy(*FACT_KEY).count, {"duplicate_grain": surplus}),
+        (partial(orphans, customers, customer_key), {"orphan_customers": all_rows}),
+        (partial(orphans, products, product_key), {"orphan_products": all_rows}),
     ]
     reports = []
     for source, measures in passes:
         if results := [measure.result(name) for name, measure in measures.items() if name in only]:
-            reports.append(source.agg(F.array(*results).alias("all")).select(F.inline("all")))
+            reports.append(source().agg(F.array(*results).alias("all")).select(F.inline("all")))
     return stack(reports)
 
 

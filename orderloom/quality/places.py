@@ -55,7 +55,8 @@ def standard_city_names(points: DataFrame) -> DataFrame:
         samples.groupBy("place")
         .agg(F.sum("count").alias("sample_count"))
         .join(clusters, "place", "left")
-        .select("place.*", "sample_count", F.coalesce("cluster.city", "place.city").alias("cluster"))
+        .withColumn("cluster", F.coalesce("cluster.city", "place.city"))
+        .select("place.*", "sample_count", "cluster")
     )
     most_sampled = F.min_by("city", F.struct(-F.col("sample_count"), "city"))
     standards = spellings.groupBy("state", "cluster").agg(
@@ -65,5 +66,5 @@ def standard_city_names(points: DataFrame) -> DataFrame:
 
 
 def robust_positions(points: DataFrame, rule: TrimRule = TrimRule()) -> DataFrame:
-    """A position per zip prefix, from the possible points that survive repeated outlier trimming."""
+    """A position per zip prefix, from the possible points that survive repeated trimming."""
     return trimmed_centroids(points.where(_filled("zip_prefix") & on_globe()), "zip_prefix", rule)

@@ -1,4 +1,4 @@
-"""The quality jobs, run on an archive of exports: a session and a folder of ``raw_*.parquet``."""
+"""The audits by name. Each takes a session and the folder of a warehouse or an export archive."""
 
 from functools import partial
 
@@ -8,154 +8,186 @@ from pyspark.sql import functions as F
 from orderloom.datasets import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from orderloom.functions.measures import money_as_double
 from orderloom.operators.joins import stack
-from orderloom.plans.star import MEMBERS, Star, keyed_ids, with_dimension_keys
+from orderloom.plans.layers import Layers, open_layers
+from orderloom.plans.star import MEMBERS, with_dimension_keys
 from orderloom.plans.warehouse import Warehouse
-from orderloom.quality import audits, places, raw_audits
+from orderloom.quality import arrivals, audits, links, places, raw_audits
 from orderloom.quality.checks import CHECKS, landed_items, run_checks, store_gold_checks
 from orderloom.session import in_parallel
-from orderloom.sources.exports import Exports
-
-_CHECKED_MEMBERS = ("customer", "product")
 
 
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the keyed fact and the keys of its dimensions, and run the eight checks on them."""
-    exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
+    """The eight checks on the stored keyed fact. Where there is none, a temporary one is built."""
+    data = open_layers(spark, folder)
+    if data.warehouse.gold("fact_order_item").exists():
+        return store_gold_checks(data.warehouse)
+    warehouse, members = Warehouse.temporary(spark), ("customer", "product")
 
     def stored_keys(member: str) -> DataFrame:
         table = warehouse.gold(f"dim_{member}")
-        table.replace(keyed_ids(exports, member))
+        table.replace(data.keys(member))
         return table.read()
 
-    keys = in_parallel(spark, [partial(stored_keys, member) for member in _CHECKED_MEMBERS])
-    fact = with_dimension_keys(Star.of(exports).sales(), dict(zip(_CHECKED_MEMBERS, keys)))
+    keys = in_parallel(spark, [partial(stored_keys, member) for member in members])
+    fact = with_dimension_keys(data.sales(), dict(zip(members, keys)))
     warehouse.gold("fact_order_item").replace(fact)
     return store_gold_checks(warehouse)
 
 
 def dq_suite_landed(spark: SparkSession, folder: str, only: tuple[str, ...] = CHECKS) -> DataFrame:
     """The eight checks on the items as exported, where repeats and unknown ids still show."""
-    exports = Exports(spark, folder)
-    items = landed_items(exports.typed(ITEMS), Star.of(exports).silver(ORDERS))
-    customers, products = exports.raw(CUSTOMERS), exports.raw(PRODUCTS)
+    data = open_layers(spark, folder)
+    items = landed_items(data.typed(ITEMS), data.silver(ORDERS))
+    customers, products = data.raw(CUSTOMERS), data.raw(PRODUCTS)
     return run_checks(items, customers, products, surrogate_keys=False, only=only)
 
 
-def _before_and_after_cleaning(spark: SparkSession, folder: str, check: str) -> DataFrame:
-    """One check at the stages ``landed`` and ``gold``, to show what cleaning repairs or hides."""
-    exports = Exports(spark, folder)
-    keys = in_parallel(spark, [partial(keyed_ids, exports, member) for member in _CHECKED_MEMBERS])
-    fact = with_dimension_keys(Star.of(exports).sales(), dict(zip(_CHECKED_MEMBERS, keys)))
+def _at_both_stages(spark: SparkSession, folder: str, check: str, *members: str) -> DataFrame:
+    """One check at the stages ``landed`` and ``gold``, to show what cleaning repairs or hides.
+
+    ``members`` are the dimensions whose surrogate keys the check reads.
+    """
+    data = open_layers(spark, folder)
+    keys = {member: data.keys(member) for member in members}
+    fact = with_dimension_keys(data.sales(), keys)
     stages = {
         "landed": dq_suite_landed(spark, folder, only=(check,)),
-        "gold": run_checks(fact, *keys, only=(check,)),
+        "gold": run_checks(fact, keys.get("customer"), keys.get("product"), only=(check,)),
     }
-    return stack([report.select(F.lit(stage).alias("stage"), "*") for stage, report in stages.items()])
+    return stack([rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items()])
 
 
 def dq_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Items without a customer or product key, as landed and in gold."""
-    return _before_and_after_cleaning(spark, folder, "null_keys")
+    return _at_both_stages(spark, folder, "null_keys", "customer", "product")
 
 
 def dq_orphan_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Items whose customer is not in the dimension, as landed and in gold."""
-    return _before_and_after_cleaning(spark, folder, "orphan_customers")
+    return _at_both_stages(spark, folder, "orphan_customers", "customer")
 
 
 def dq_negative_price(spark: SparkSession, folder: str) -> DataFrame:
     """Items with a price below zero, as landed and in gold."""
-    return _before_and_after_cleaning(spark, folder, "negative_price")
+    return _at_both_stages(spark, folder, "negative_price")
 
 
 def dq_duplicate_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Surplus rows per order and position, as landed and in gold."""
-    return _before_and_after_cleaning(spark, folder, "duplicate_grain")
+    return _at_both_stages(spark, folder, "duplicate_grain")
 
 
 def dq_non_positive_value(spark: SparkSession, folder: str) -> DataFrame:
     """Items whose price and freight come to nothing or less, as landed and in gold."""
-    return _before_and_after_cleaning(spark, folder, "non_positive_value")
+    return _at_both_stages(spark, folder, "non_positive_value")
 
 
 def dq_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """The latest purchase year, as landed and in gold."""
-    return _before_and_after_cleaning(spark, folder, "freshness")
+    return _at_both_stages(spark, folder, "freshness")
 
 
 def dq_orphan_products(spark: SparkSession, folder: str) -> DataFrame:
     """Items whose product is not in the dimension, as landed and in gold."""
-    return _before_and_after_cleaning(spark, folder, "orphan_products")
+    return _at_both_stages(spark, folder, "orphan_products", "product")
 
 
 def dq_excessive_freight(spark: SparkSession, folder: str) -> DataFrame:
     """Items whose freight is over five times their price, as landed and in gold."""
-    return _before_and_after_cleaning(spark, folder, "excessive_freight")
+    return _at_both_stages(spark, folder, "excessive_freight")
 
 
-def _member_ids(exports: Exports) -> dict[str, DataFrame]:
-    return {member: exports.raw(dataset) for member, dataset in MEMBERS.items()}
+def _members(data: Layers) -> dict[str, DataFrame]:
+    return {member: data.raw(dataset) for member, dataset in MEMBERS.items()}
 
 
 def dq_violating_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the sold items that need repair, once per rule that they break."""
-    exports, table = Exports(spark, folder), Warehouse.temporary(spark).quality("violations")
-    table.replace(audits.violating_rows(Star.of(exports).sales(), _member_ids(exports)))
+    data = open_layers(spark, folder)
+    table = data.warehouse.quality("violations")
+    table.replace(audits.violating_rows(data.sales(), _members(data)))
     return money_as_double(table.read())
 
 
 def dq_monthly_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase month, the items that lack a dimension row, a payment or a review."""
-    exports = Exports(spark, folder)
-    fact = Star.of(exports).fact_sales
-    return money_as_double(audits.monthly_completeness(fact, _member_ids(exports)))
+    data = open_layers(spark, folder)
+    return money_as_double(audits.monthly_completeness(data.fact_sales, _members(data)))
 
 
 def source_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Null and dangling values in each of the ten links between the cleaned datasets."""
-    return audits.broken_links(Star.of(Exports(spark, folder)).silver)
+    return links.broken_links(open_layers(spark, folder).silver)
+
+
+def orphan_repair_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Dangling ids, categories and zip prefixes with the existing value that was likely meant."""
+    return links.suggest_repairs(open_layers(spark, folder).silver)
 
 
 def order_sanity_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose times are out of order, or whose reviews score outside 1 to 5."""
-    star = Star.of(Exports(spark, folder))
-    return audits.impossible_orders(star.silver(ORDERS), star.silver(REVIEWS))
+    data = open_layers(spark, folder)
+    return audits.impossible_orders(data.silver(ORDERS), data.silver(REVIEWS))
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes of order status between exports, and those among them that go backwards."""
+    return arrivals.status_transitions(open_layers(spark, folder).typed(ORDERS))
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each order was paid exactly, too much, too little or not at all."""
-    star = Star.of(Exports(spark, folder))
-    return money_as_double(audits.reconcile_payments(star.silver(ITEMS), star.silver(PAYMENTS)))
+    data = open_layers(spark, folder)
+    return money_as_double(audits.reconcile_payments(data.silver(ITEMS), data.silver(PAYMENTS)))
+
+
+def item_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export, how many item rows were repeats, superseded, orphaned or reached the fact."""
+    data = open_layers(spark, folder)
+    return money_as_double(arrivals.item_row_fates(data.typed(ITEMS), data.raw(ORDERS)))
+
+
+def export_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many months after a purchase its order, items, payments and reviews first arrive."""
+    data = open_layers(spark, folder)
+    return arrivals.arrival_delays(data.typed, data.silver(ORDERS))
+
+
+def export_amount_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the prices, freight and payments of each export differ from all earlier ones."""
+    return arrivals.amount_drift(open_layers(spark, folder).typed)
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated, changed and conflicting keys in each keyed dataset."""
-    return raw_audits.repeated_keys(Exports(spark, folder).raw)
+    return raw_audits.repeated_keys(open_layers(spark, folder).raw)
 
 
 def cast_failure_quarantine(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Quarantine the rows with unreadable numbers or times, and count each failing value."""
-    quarantine = Warehouse.temporary(spark).quality("unreadable_rows")
-    return raw_audits.quarantine_unreadable(Exports(spark, folder).raw, quarantine, strict)
+    data = open_layers(spark, folder)
+    quarantine = data.warehouse.quality("unreadable_rows")
+    return raw_audits.quarantine_unreadable(data.raw, quarantine, strict)
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values, text length and cardinality of every raw column in every export."""
-    return raw_audits.column_profile(Exports(spark, folder).raw)
+    return raw_audits.column_profile(open_layers(spark, folder).raw)
 
 
 def geolocation_overrides(spark: SparkSession, folder: str) -> DataFrame:
-    """Per state, the customers and sellers whose address the zip prefix lookup misses or changes."""
-    star = Star.of(Exports(spark, folder))
-    parties = {party: star.silver(MEMBERS[party]) for party in ("customer", "seller")}
-    return places.address_overrides(parties, star.silver(GEOLOCATION))
+    """Per state, the parties whose address the zip prefix lookup misses or changes."""
+    data = open_layers(spark, folder)
+    parties = {party: data.silver(MEMBERS[party]) for party in ("customer", "seller")}
+    return places.address_overrides(parties, data.silver(GEOLOCATION))
 
 
 def city_alias_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """A standard name for every city spelling."""
-    return places.standard_city_names(Exports(spark, folder).typed(GEOLOCATION))
+    return places.standard_city_names(open_layers(spark, folder).typed(GEOLOCATION))
 
 
 def geolocation_trimmed_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """A position for each zip prefix without its stray points."""
-    return places.robust_positions(Exports(spark, folder).typed(GEOLOCATION))
+    return places.robust_positions(open_layers(spark, folder).typed(GEOLOCATION))

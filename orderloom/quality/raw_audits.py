@@ -73,8 +73,8 @@ def repeated_keys(raw: RowSource, datasets: Sequence[Dataset] = DATASETS) -> Dat
 def unreadable_rows(raw: RowSource, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Raw rows with a number or time that silver would silently turn into null.
 
-    ``raw_row`` maps every column to its text and ``failures`` lists the unreadable ones. Missing and
-    blank values are not failures.
+    ``raw_row`` maps every column to its text and ``failures`` lists the unreadable ones. Missing
+    and blank values are not failures.
     """
 
     def failure(field: Field) -> Column:

@@ -1,34 +1,9 @@
 -- Null and dangling values in each link between the cleaned datasets.
-WITH relations (relation, parent) AS (
-    VALUES ('items_orders', 'orders'), ('payments_orders', 'orders'), ('reviews_orders', 'orders'),
-        ('orders_items', 'items'), ('items_products', 'products'), ('items_sellers', 'sellers'),
-        ('orders_customers', 'customers'), ('products_categories', 'categories'),
-        ('customers_geolocation', 'zips'), ('sellers_geolocation', 'zips')
-), children (relation, pointer) AS (
-    SELECT 'items_orders', order_id FROM current_items
-    UNION ALL SELECT 'payments_orders', order_id FROM current_payments
-    UNION ALL SELECT 'reviews_orders', order_id FROM silver_reviews
-    UNION ALL SELECT 'orders_items', order_id FROM silver_orders
-    UNION ALL SELECT 'items_products', product_id FROM current_items
-    UNION ALL SELECT 'items_sellers', seller_id FROM current_items
-    UNION ALL SELECT 'orders_customers', customer_id FROM silver_orders
-    UNION ALL SELECT 'products_categories', source_category FROM current_products
-    UNION ALL SELECT 'customers_geolocation', customer_zip_prefix FROM silver_customers
-    UNION ALL SELECT 'sellers_geolocation', seller_zip_prefix FROM silver_sellers
-), parents (parent, target) AS (
-    SELECT 'orders', order_id FROM raw_orders
-    UNION SELECT 'items', order_id FROM raw_order_items
-    UNION SELECT 'products', product_id FROM raw_products
-    UNION SELECT 'sellers', seller_id FROM raw_sellers
-    UNION SELECT 'customers', customer_id FROM raw_customers
-    UNION SELECT 'categories', source_category FROM typed_categories
-    UNION SELECT 'zips', zip_prefix FROM typed_points
-)
 SELECT r.relation, count(c.relation) AS child_rows,
     count(c.relation) - count(pointer) AS null_references,
     count(pointer) - count(target) AS orphan_rows,
     count(DISTINCT pointer) - count(DISTINCT target) AS orphan_values
-FROM relations r
-LEFT JOIN children c ON c.relation = r.relation
-LEFT JOIN parents p ON p.parent = r.parent AND target = pointer
+FROM link_relations r
+LEFT JOIN link_pointers c ON c.relation = r.relation
+LEFT JOIN link_targets p ON p.parent = r.parent AND target = pointer
 GROUP BY ALL

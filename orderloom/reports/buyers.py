@@ -1,13 +1,16 @@
-"""Reports on buyers. A customer is a delivery record; ``customer_unique_id`` is the buyer behind it."""
+"""Reports on buyers. A customer is a delivery record, and ``customer_unique_id`` is its buyer."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_label, month_number
+from orderloom.functions.measures import is_called_off
 from orderloom.functions.sketches import distinct_sketch
 from orderloom.operators.components import clusters_by_shared_value
 from orderloom.operators.joins import lookup
+from orderloom.operators.ranking import quantile_bands
 from orderloom.reports.sales import with_category
+from orderloom.sources.scratch import materialize
 
 BUYER = "customer_unique_id"
 
@@ -21,7 +24,8 @@ def with_buyer(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Of the buyers who first ordered in a month, how many ordered in each later month."""
-    active = with_buyer(orders, customers).groupBy(BUYER, month_number("purchased_at").alias("month"))
+    month = month_number("purchased_at").alias("month")
+    active = with_buyer(orders, customers).groupBy(BUYER, month)
     # Both windows see one row per month, however much a buyer or a cohort ordered.
     cohorts = (
         active.count()
@@ -40,13 +44,50 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def value_segments(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Score each buyer from 1 to 5 for recency, frequency and spend, and name their segment.
+
+    A score is the buyer's exact quintile, where equal buyers share the lower one. Buyers who score
+    4 or 5 for frequency or spend are ``best`` while they still buy and ``at_risk`` once their
+    recency is 1 or 2. The others are ``occasional`` or ``lapsed``. Called-off orders do not count.
+    """
+    orders = (
+        sales.where(~is_called_off())
+        .groupBy("order_id", "customer_id", "purchased_at")
+        .agg(F.sum("total_item_value").alias("value"))
+    )
+    figures = materialize(
+        with_buyer(orders, customers)
+        .groupBy(BUYER)
+        .agg(
+            F.max(F.to_date("purchased_at")).alias("last_purchase"),
+            F.count("*").alias("order_count"),
+            F.coalesce(F.sum("value"), F.lit(0)).alias("spend"),
+        )
+    )
+    scores = {
+        "recency_score": F.unix_date("last_purchase"),
+        "frequency_score": F.col("order_count"),
+        "spend_score": F.col("spend") * 100,
+    }
+    is_active = F.col("recency_score") >= 3
+    is_valuable = F.greatest("frequency_score", "spend_score") >= 4
+    segment = (
+        F.when(is_valuable & is_active, "best")
+        .when(is_valuable, "at_risk")
+        .when(is_active, "occasional")
+        .otherwise("lapsed")
+    )
+    return quantile_bands(figures, scores, bands=5).withColumn("segment", segment)
+
+
 def distinct_buyers(
     sales: DataFrame, products: DataFrame, customers: DataFrame, months: int = 12
 ) -> DataFrame:
     """Estimated distinct buyers per category family, in each month and in the last ``months``.
 
-    One sketch per family and month is shuffled instead of the buyers, and the trailing figure merges
-    those sketches.
+    One sketch per family and month is shuffled instead of the buyers, and the trailing figure
+    merges those sketches.
     """
     monthly = (
         with_buyer(with_category(sales, products), customers)
@@ -67,7 +108,7 @@ def distinct_buyers(
 def identity_clusters(customer_versions: DataFrame) -> DataFrame:
     """Group the buyer ids that account merges have tied together, under the smallest of them.
 
-    Two ids belong together if any customer was ever exported under both, or through a chain of such.
+    Two ids belong together if a customer was ever exported under both, or through a chain of such.
     """
     pairs = customer_versions.select("customer_id", BUYER)
     pairs = pairs.where(F.col("customer_id").isNotNull() & F.col(BUYER).isNotNull())

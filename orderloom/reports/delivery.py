@@ -6,25 +6,28 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import days_between
 from orderloom.functions.geo import distance_km
 from orderloom.functions.measures import is_called_off, is_late, share_of
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, lookup_null_safe
 from orderloom.operators.ranking import running_totals
 from orderloom.plans.star import NO_REVIEW, every_day
+from orderloom.plans.warehouse import MONTH
 from orderloom.sources.scratch import materialize
 
+_PLACE = ("state", "latitude", "longitude")
+
 
 def with_route(
     sales: DataFrame, sellers: DataFrame, customers: DataFrame, how: str = "left"
 ) -> DataFrame:
     """Add the state and position of both ends of each item's journey, and ``distance_km``."""
     for party, dimension in (("seller", sellers), ("customer", customers)):
-        place = [F.col(name).alias(f"{party}_{name}") for name in ("state", "latitude", "longitude")]
+        place = [F.col(name).alias(f"{party}_{name}") for name in _PLACE]
         sales = lookup(sales, dimension.select(f"{party}_id", *place), f"{party}_id", how)
     ends = [(f"{party}_latitude", f"{party}_longitude") for party in ("seller", "customer")]
     return sales.withColumn("distance_km", distance_km(*ends))
 
 
 def lane_performance(sales: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distance, freight, handling, transit and lateness from each seller state to each customer state."""
+    """Distance, freight, handling, transit and lateness by seller state and customer state."""
     return (
         with_route(sales, sellers, customers, "inner")
         .groupBy("seller_state", "customer_state")
@@ -40,7 +43,7 @@ def lane_performance(sales: DataFrame, sellers: DataFrame, customers: DataFrame)
 
 
 def scorecard(sales: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each listed seller's volume, revenue, buyers, punctuality and reviews, weighing orders equally.
+    """Each listed seller's volume, revenue, buyers, punctuality and reviews; orders weigh equally.
 
     Items are reduced to orders and orders to buyers, so a dominant seller is spread over all tasks
     until only partial sums are left.
@@ -67,7 +70,7 @@ def scorecard(sales: DataFrame, sellers: DataFrame, customers: DataFrame) -> Dat
 
 
 def rolling_late_rate(sales: DataFrame, sellers: DataFrame, days: int = 30) -> DataFrame:
-    """For each listed seller and delivery day, the share of late items in the last ``days`` days."""
+    """For each listed seller and delivery day, the share of late items in the last ``days``."""
     daily = (
         sales.where(is_late().isNotNull())
         .groupBy("seller_id", F.to_date("delivered_at").alias("delivery_date"))
@@ -75,7 +78,8 @@ def rolling_late_rate(sales: DataFrame, sellers: DataFrame, days: int = 30) -> D
         .join(sellers.select("seller_id"), "seller_id")
     )
     # A seller's window holds one row per day, however many items it sold.
-    recent = Window.partitionBy("seller_id").orderBy(F.unix_date("delivery_date")).rangeBetween(1 - days, 0)
+    timeline = Window.partitionBy("seller_id").orderBy(F.unix_date("delivery_date"))
+    recent = timeline.rangeBetween(1 - days, 0)
     trailing = daily.select(
         "seller_id",
         "delivery_date",
@@ -86,6 +90,63 @@ def rolling_late_rate(sales: DataFrame, sellers: DataFrame, days: int = 30) -> D
     return trailing.withColumn("late_share", F.col("window_late") / F.col("window_items"))
 
 
+def excess_lateness(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each seller's late orders against those expected of any seller with the same deliveries.
+
+    A plain late rate blames a seller for remote customers and busy months. Here every order is
+    expected to be late as often as all sellers' orders to its state in its month were. ``z_score``
+    is the surplus in standard deviations, so above 3 it is hardly chance. It is null where the
+    outcome was certain.
+    """
+    peers = ["state", MONTH]
+    judged = sales.where(F.col("seller_id").isNotNull() & is_late().isNotNull())
+    orders = judged.select("seller_id", "order_id", "customer_id", MONTH, is_late().alias("late"))
+    cells = materialize(
+        lookup(orders.distinct(), customers.select("customer_id", "state"), "customer_id")
+        .groupBy("seller_id", *peers)
+        .agg(F.count("*").alias("orders"), F.count_if("late").alias("late"))
+    )
+    rates = cells.groupBy(*peers).agg((F.sum("late") / F.sum("orders")).alias("rate"))
+    expected = F.col("orders") * F.col("rate")
+    deviation = F.sqrt(F.sum(expected * (1 - F.col("rate"))))
+    return (
+        lookup_null_safe(cells, rates, peers)
+        .groupBy("seller_id")
+        .agg(
+            F.sum("orders").alias("judged_orders"),
+            F.sum("late").alias("late_orders"),
+            F.sum(expected).alias("expected_late"),
+            F.try_divide(F.sum(F.col("late") - expected), deviation).alias("z_score"),
+        )
+    )
+
+
+def arrival_curves(orders: DataFrame, customers: DataFrame, known_until: Column) -> DataFrame:
+    """Per customer state, the share of orders that arrive within each number of days.
+
+    A mean over delivered orders looks too good while the slow ones are still under way. This is the
+    Kaplan-Meier estimate, in which such an order counts as waiting up to the day ``known_until``.
+    Orders that were called off, or that seem to arrive before their purchase, are left out.
+    """
+    waited = days_between("purchased_at", F.coalesce(F.to_date("delivered_at"), known_until))
+    live = orders.where(F.col("order_id").isNotNull() & ~is_called_off()).withColumn("days", waited)
+    daily = (
+        lookup(live.where(F.col("days") >= 0), customers, "customer_id", "inner")
+        .groupBy("state", "days")
+        .agg(F.count("*").alias("ended"), F.count("delivered_at").alias("delivered_orders"))
+    )
+    # A state's windows hold one row per number of days.
+    longest_first = Window.partitionBy("state").orderBy(F.desc("days"))
+    shortest_first = Window.partitionBy("state").orderBy("days")
+    goes_on = 1 - F.col("delivered_orders") / F.col("waiting_orders")
+    return (
+        daily.withColumn("waiting_orders", F.sum("ended").over(longest_first))
+        .where(F.col("delivered_orders") > 0)
+        .withColumn("delivered_share", 1 - F.product(goes_on).over(shortest_first))
+        .select("state", "days", "waiting_orders", "delivered_orders", "delivered_share")
+    )
+
+
 def backlog(orders: DataFrame) -> DataFrame:
     """New, open and overdue orders on every day from the first to the last purchase.
 
@@ -93,7 +154,8 @@ def backlog(orders: DataFrame) -> DataFrame:
     due and takes it back on delivery, and the daily changes are summed along the calendar.
     """
     bought, arrived = F.to_date("purchased_at"), F.to_date("delivered_at")
-    due = F.when(F.col("est_delivery_date").isNotNull(), F.greatest(bought, F.to_date("est_delivery_date")))
+    promised = F.to_date("est_delivery_date")
+    due = F.when(promised.isNotNull(), F.greatest(bought, promised))
     measures = ("new_orders", "open_orders", "overdue_orders")
 
     def change(day: Column, measure: str, amount: int) -> Column:
@@ -118,5 +180,6 @@ def backlog(orders: DataFrame) -> DataFrame:
     changes = materialize(changes)
     days = every_day(changes.where(F.col("new_orders") > 0), "backlog_date")
     daily = days.join(changes, "backlog_date", "left").fillna(0)
-    levels = running_totals(daily, [], ["backlog_date"], {name: F.col(name) for name in measures[1:]})
+    stocks = {name: F.col(name) for name in ("open_orders", "overdue_orders")}
+    levels = running_totals(daily, [], ["backlog_date"], stocks)
     return levels.select("backlog_date", *measures)

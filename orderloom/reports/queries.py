@@ -1,38 +1,38 @@
-"""The reports, run on an archive of exports: a session and a folder of ``raw_*.parquet``."""
+"""The reports by name. Each takes a session and the folder of a warehouse or an export archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.datasets import CUSTOMERS, ORDERS, REVIEWS, SELLERS
+from orderloom.datasets import CUSTOMERS, EXPORT_DATE, ITEMS, ORDERS, REVIEWS, SELLERS
 from orderloom.functions.measures import money_as_double
-from orderloom.plans.star import Star
-from orderloom.reports import affinity, buyers, delivery, reviews, sales, views
-from orderloom.sources.exports import Exports
+from orderloom.plans.layers import Layers, open_layers
+from orderloom.reports import affinity, buyers, delivery, history, reviews, sales, views
 
 
-def _view(view: views.View, star: Star, *members: str, reviewed: bool = False) -> DataFrame:
-    dimensions = {f"dim_{member}": views.keyed_by_id(star.dimension(member)) for member in members}
-    return view(views.keyed_by_id(star.sales(reviewed=reviewed)), **dimensions)
+def _view(view: views.View, data: Layers, *members: str, reviewed: bool = False) -> DataFrame:
+    dimensions = {f"dim_{member}": views.keyed_by_id(data.dimension(member)) for member in members}
+    return view(views.keyed_by_id(data.sales(reviewed=reviewed)), **dimensions)
 
 
 def seller_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The percentage of late items for each seller and category with more than five deliveries."""
-    return _view(views.SELLER_LATE_DELIVERIES, Star.of(Exports(spark, folder)), "seller", "product")
+    return _view(views.SELLER_LATE_DELIVERIES, open_layers(spark, folder), "seller", "product")
 
 
 def delivery_lag_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The mean days from purchase to delivery for each customer state."""
-    return _view(views.DELIVERY_LAG_BY_STATE, Star.of(Exports(spark, folder)), "customer")
+    return _view(views.DELIVERY_LAG_BY_STATE, open_layers(spark, folder), "customer")
 
 
 def negative_reviews_mom(spark: SparkSession, folder: str) -> DataFrame:
-    """Negatively reviewed items per category and month, and the change since the last such month."""
-    return _view(views.NEGATIVE_REVIEWS_MOM, Star.of(Exports(spark, folder)), "product", reviewed=True)
+    """Negatively reviewed items per category and month, and the change from the last such month."""
+    return _view(views.NEGATIVE_REVIEWS_MOM, open_layers(spark, folder), "product", reviewed=True)
 
 
 def anomalous_order_values(spark: SparkSession, folder: str) -> DataFrame:
     """Items worth more than the approximate 95th percentile of their category."""
-    star = Star.of(Exports(spark, folder))
-    return money_as_double(_view(views.ANOMALOUS_ORDER_VALUES, star, "product"))
+    data = open_layers(spark, folder)
+    return money_as_double(_view(views.ANOMALOUS_ORDER_VALUES, data, "product"))
 
 
 def sharpest_negative_review_rises(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,90 +42,122 @@ def sharpest_negative_review_rises(spark: SparkSession, folder: str) -> DataFram
 
 def lateness_review_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How review scores fall with each day that a delivery is late."""
-    star = Star.of(Exports(spark, folder))
-    return reviews.scores_by_lateness(star.silver(ORDERS), star.silver(REVIEWS))
+    data = open_layers(spark, folder)
+    return reviews.scores_by_lateness(data.silver(ORDERS), data.silver(REVIEWS))
 
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every seller's items, orders, buyers, revenue, punctuality and review score."""
-    star = Star.of(Exports(spark, folder))
-    sellers, customers = star.silver(SELLERS), star.silver(CUSTOMERS)
-    return money_as_double(delivery.scorecard(star.sales(reviewed=True), sellers, customers))
+    data = open_layers(spark, folder)
+    sellers, customers = data.silver(SELLERS), data.silver(CUSTOMERS)
+    return money_as_double(delivery.scorecard(data.sales(reviewed=True), sellers, customers))
 
 
 def seller_rolling_late_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's share of late items over the 30 days up to each delivery day."""
-    star = Star.of(Exports(spark, folder))
-    return delivery.rolling_late_rate(star.sales(), star.silver(SELLERS))
+    data = open_layers(spark, folder)
+    return delivery.rolling_late_rate(data.sales(), data.silver(SELLERS))
+
+
+def seller_excess_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's late orders against the number that their destinations and months explain."""
+    data = open_layers(spark, folder)
+    return delivery.excess_lateness(data.sales(), data.dimension("customer"))
 
 
 def shipping_lane_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Distance, freight, speed and lateness for each pair of seller state and customer state."""
-    star = Star.of(Exports(spark, folder))
-    return delivery.lane_performance(star.sales(), star.dimension("seller"), star.dimension("customer"))
+    data = open_layers(spark, folder)
+    sellers, customers = data.dimension("seller"), data.dimension("customer")
+    return delivery.lane_performance(data.sales(), sellers, customers)
+
+
+def delivery_time_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each state's orders that arrive within n days, counting those under way too."""
+    data = open_layers(spark, folder)
+    last_export = data.raw(ORDERS).agg(F.max(EXPORT_DATE)).scalar()
+    return delivery.arrival_curves(data.silver(ORDERS), data.dimension("customer"), last_export)
 
 
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """New, undelivered and overdue orders for every day."""
-    return delivery.backlog(Star.of(Exports(spark, folder)).silver(ORDERS))
+    return delivery.backlog(open_layers(spark, folder).silver(ORDERS))
 
 
 def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's part of its order's payment, to the cent."""
-    return money_as_double(sales.allocate_payments(Star.of(Exports(spark, folder)).sales(paid=True)))
+    return money_as_double(sales.allocate_payments(open_layers(spark, folder).sales(paid=True)))
 
 
 def category_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by family, category and month, with subtotals and a grand total."""
-    star = Star.of(Exports(spark, folder))
-    return money_as_double(sales.category_rollup(star.sales(), star.dimension("product")))
+    data = open_layers(spark, folder)
+    return money_as_double(sales.category_rollup(data.sales(), data.dimension("product")))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The five products with the most revenue in each category and month."""
-    star = Star.of(Exports(spark, folder))
-    return money_as_double(sales.best_sellers(star.sales(), star.dimension("product")))
+    data = open_layers(spark, folder)
+    return money_as_double(sales.best_sellers(data.sales(), data.dimension("product")))
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """All sold products, ranked by revenue and classed by their cumulative share of it."""
-    return money_as_double(sales.abc_classes(Star.of(Exports(spark, folder)).sales()))
+    return money_as_double(sales.abc_classes(open_layers(spark, folder).sales()))
 
 
 def category_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and upper percentiles of item value per category and month."""
-    star = Star.of(Exports(spark, folder))
-    return sales.value_percentiles(star.sales(), star.dimension("product"))
+    data = open_layers(spark, folder)
+    return sales.value_percentiles(data.sales(), data.dimension("product"))
 
 
 def fact_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of twenty items from every month and category family."""
-    star = Star.of(Exports(spark, folder))
-    return money_as_double(sales.audit_sample(star.sales(), star.dimension("product")))
+    data = open_layers(spark, folder)
+    return money_as_double(sales.audit_sample(data.sales(), data.dimension("product")))
+
+
+def monthly_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each export changed the items and value that the fact shows for a purchase month."""
+    data = open_layers(spark, folder)
+    return money_as_double(history.restatements(data.typed(ORDERS), data.typed(ITEMS)))
+
+
+def order_delivery_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The address that each order's customer had when the order came in, not the present one."""
+    data = open_layers(spark, folder)
+    return history.addresses_at_order_time(data.typed(ORDERS), data.typed(CUSTOMERS))
 
 
 def buyer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many buyers of each first-purchase month come back in later months."""
-    star = Star.of(Exports(spark, folder))
-    return buyers.cohort_retention(star.silver(ORDERS), star.silver(CUSTOMERS))
+    data = open_layers(spark, folder)
+    return buyers.cohort_retention(data.silver(ORDERS), data.silver(CUSTOMERS))
+
+
+def buyer_value_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's scores from 1 to 5 for how recently, how often and how much they bought."""
+    data = open_layers(spark, folder)
+    return money_as_double(buyers.value_segments(data.sales(), data.silver(CUSTOMERS)))
 
 
 def rolling_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated buyers of each category family per month and over the trailing year."""
-    star = Star.of(Exports(spark, folder))
-    return buyers.distinct_buyers(star.sales(), star.dimension("product"), star.silver(CUSTOMERS))
+    data = open_layers(spark, folder)
+    return buyers.distinct_buyers(data.sales(), data.dimension("product"), data.silver(CUSTOMERS))
 
 
 def buyer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """One cluster id for all the buyer ids of a person whose accounts were merged."""
-    return buyers.identity_clusters(Exports(spark, folder).raw(CUSTOMERS))
+    return buyers.identity_clusters(open_layers(spark, folder).raw(CUSTOMERS))
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share at least three orders, with their lift."""
-    return affinity.bought_together(Star.of(Exports(spark, folder)).sales())
+    return affinity.bought_together(open_layers(spark, folder).sales())
 
 
 def copurchase_product_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each product is in the network of products bought together."""
-    return affinity.product_centrality(Star.of(Exports(spark, folder)).sales())
+    return affinity.product_centrality(open_layers(spark, folder).sales())

@@ -28,7 +28,7 @@ def scores_by_lateness(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def sharpest_rises(negative_counts: DataFrame, k: int = 3) -> DataFrame:
-    """Per month, the ``k`` categories whose negative reviews rose most over the calendar month before.
+    """Per month, the ``k`` categories whose negative reviews rose most over the month before.
 
     ``negative_counts`` has the rows of the month-over-month view. Unlike there, a month without
     negative reviews counts as zero. The earliest month has nothing to compare with and is left out.

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, lookup_null_safe
-from orderloom.operators.ranking import apportion, running_totals, top_k
+from orderloom.operators.ranking import running_totals, top_k
+from orderloom.operators.shares import apportion
 from orderloom.plans.star import FACT_KEY
 from orderloom.plans.warehouse import MONTH
 
@@ -39,7 +40,8 @@ def category_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("item_price").alias("revenue"),
         F.sum("freight_cost").alias("freight"),
     )
-    return totals.select("rollup_level", *hierarchy, "item_count", "order_count", "revenue", "freight")
+    figures = ["item_count", "order_count", "revenue", "freight"]
+    return totals.select("rollup_level", *hierarchy, *figures)
 
 
 def best_sellers(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
@@ -56,7 +58,7 @@ def best_sellers(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame
 
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Rank all products by revenue. Class A earns the first 80% of it, B the next 15%, C the rest."""
+    """Rank all products by revenue. Class A earns the first 80%, B the next 15% and C the rest."""
     revenues = (
         sales.where(F.col("product_id").isNotNull() & (F.col("item_price") > 0))
         .groupBy("product_id")
@@ -94,7 +96,7 @@ def value_percentiles(sales: DataFrame, products: DataFrame, accuracy: int = 10_
         .groupBy("english_category", "year_month")
         .agg(
             F.count("*").alias("item_count"),
-            *(estimates[place].alias(f"p{percent}_value") for place, percent in enumerate(percents)),
+            *(estimates[at].alias(f"p{percent}_value") for at, percent in enumerate(percents)),
         )
     )
 
@@ -113,7 +115,8 @@ def allocate_payments(sales: DataFrame) -> DataFrame:
         (F.abs(payment) * 100).cast("decimal(28,0)").alias("cents"),
         (F.greatest("total_item_value", F.lit(0)) * 100).cast("decimal(19,0)").alias("weight"),
     )
-    shares = apportion(claims, "order_id", "cents", "weight", F.asc_nulls_last("order_item_id"), "share")
+    by_position = F.asc_nulls_last("order_item_id")
+    shares = apportion(claims, "order_id", "cents", "weight", by_position, "share")
     signed = F.when(F.col("is_refund"), -F.col("share")).otherwise(F.col("share"))
     amount = (signed / 100).cast("decimal(28,2)")
     return shares.select(*FACT_KEY, "total_item_value", amount.alias("allocated_payment"))

@@ -1,6 +1,7 @@
 -- New, open and overdue orders per day, by testing each order on each day since its purchase.
 WITH live AS (
-    SELECT purchased_at::DATE AS bought, delivered_at::DATE AS arrived, est_delivery_date::DATE AS due
+    SELECT purchased_at::DATE AS bought, delivered_at::DATE AS arrived,
+        est_delivery_date::DATE AS due
     FROM silver_orders
     WHERE order_id IS NOT NULL AND purchased_at IS NOT NULL
         AND coalesce(order_status, '') NOT IN ('CANCELED', 'UNAVAILABLE')

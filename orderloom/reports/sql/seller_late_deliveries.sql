@@ -5,6 +5,7 @@ WITH counted AS (
     FROM categorised_sales SEMI JOIN raw_sellers USING (seller_id)
     GROUP BY ALL
 )
-SELECT *, ((20000 * late_orders + total_orders) // (2 * total_orders)) / 100 AS late_delivery_rate_pct
+SELECT *,
+    ((20000 * late_orders + total_orders) // (2 * total_orders)) / 100 AS late_delivery_rate_pct
 FROM counted
 WHERE total_orders > 5

@@ -45,7 +45,8 @@ SELLER_LATE_DELIVERIES = View(
         WHERE is_late IS NOT NULL
         GROUP BY ALL
     ), per_category AS (
-        SELECT seller_sk, english_category, sum(items) AS total_orders, sum(late_items) AS late_orders
+        SELECT seller_sk, english_category,
+            sum(items) AS total_orders, sum(late_items) AS late_orders
         FROM per_product JOIN {dim_product} USING (product_sk)
         GROUP BY ALL
     )
@@ -129,7 +130,7 @@ BUSINESS_VIEWS = (
 def keyed_by_id(rows: DataFrame) -> DataFrame:
     """Let the bytes of each id stand in for its surrogate key.
 
-    A view over unstored tables then needs no key assignment and one join per dimension instead of two.
+    A view over unkeyed tables then needs no key assignment, and one join per dimension, not two.
     """
     members = [name for name in ("customer", "seller", "product") if f"{name}_id" in rows.columns]
     return rows.withColumns({f"{name}_sk": F.col(f"{name}_id").cast("binary") for name in members})

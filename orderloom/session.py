@@ -6,11 +6,31 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Applied unless spark-submit says otherwise. The joins rely on adaptive execution to split hot
+# keys, and RocksDB keeps streaming state off the executors' heaps.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """A session for the command line. Library functions work on any session the caller brings."""
-    builder = SparkSession.builder.appName("orderloom").config(map=settings)
-    return (builder.master(master) if master else builder).getOrCreate()
+
+def build_session(master: str | None = None) -> SparkSession:
+    """The running session, or a new one without a web UI and with :data:`DEFAULT_SETTINGS`.
+
+    Only the command line needs this. Library functions work on any session the caller brings.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("orderloom").config("spark.ui.enabled", "false")
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, submitted.get(name, value))
+    return spark
 
 
 def in_parallel[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -36,13 +36,14 @@ def _unquoted(field: Column) -> Column:
 def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give every line after a file's first an ``outcome`` and, if it loads, its values by name.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line_text``. The outcome is the first that applies
-    of ``blank``, ``repeated_header``, ``malformed`` (an invalid field in the line or its header, or
-    a different number of fields) and ``loaded``. Empty fields and absent columns are null.
+    ``lines`` has ``file_name``, ``line_no`` and ``line_text``. The outcome is the first that
+    applies of ``blank``, ``repeated_header``, ``malformed`` (an invalid field in the line or its
+    header, or a different number of fields) and ``loaded``. Empty and absent fields are null.
     """
     lines = lines.withColumn("text", F.regexp_replace("line_text", r"\r\z", ""))
     first_line = F.regexp_replace(F.min_by("text", "line_no"), f"^{BYTE_ORDER_MARK}", "")
     names = F.transform("fields", _unquoted)
+    places = [F.array_position(names, name).alias(name) for name in columns]
     headers = (
         lines.groupBy("file_name")
         .agg(F.min("line_no").alias("header_no"), first_line.alias("header"))
@@ -52,7 +53,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
             "header_no",
             "header",
             F.when(_is_valid("header", "fields"), F.size("fields")).alias("width"),
-            F.struct(*(F.array_position(names, name).alias(name) for name in columns)).alias("places"),
+            F.struct(*places).alias("places"),
         )
     )
     outcome = (

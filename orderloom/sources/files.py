@@ -19,6 +19,7 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
+        """Whether there is an entry of that name; with an empty name, whether the folder exists."""
         return self._fs.exists(self._at(name))
 
     def names(self, pattern: str) -> list[str]:
@@ -34,6 +35,7 @@ class Folder:
         return self._fs.globStatus(self._at(pattern)) or []
 
     def read_text(self, name: str) -> str:
+        """The contents of a small file."""
         stream = self._fs.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -51,10 +53,20 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def temporary_child(self, label: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the Spark application ends."""
-        name = f"{label}-{uuid4().hex}"
-        child = self._at(name)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent`` that goes away when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

@@ -1,11 +1,13 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.sources.files import Folder
+from orderloom.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -23,7 +25,12 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).temporary_child(f"orderloom-{label}")
+    return TemporaryFolder(spark, _shared_root(spark), f"orderloom-{label}").path
+
+
+def _stored_copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,10 +39,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike an RDD checkpoint, the Parquet copy lets later steps read only the
     columns they need and gives the planner a true size to choose joins by.
     """
+    return _stored_copy(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one ``with`` block, so that a long-running job piles nothing up."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, _shared_root(spark), "orderloom-step")
+    try:
+        yield _stored_copy(rows, folder.path)
+    finally:
+        folder.discard()
 
 
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

@@ -7,27 +7,29 @@ published by a small JSON file that lists the folders making up the table::
     orders/write=v1-5f0c.../part-*.parquet
     orders/_published/0000000001.json
 
-A write that stops early is never listed. Nothing is ever deleted: :meth:`Table.unused_folders` tells
-a retention job what may go. Each table expects one writer at a time.
+A write that stops early is never listed. Nothing is ever deleted: :meth:`Table.unused_folders`
+tells a retention job what may go. Each table expects one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+import logging
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.sources.files import Folder
+from orderloom.sources.literals import no_rows
 
 Notes = Mapping[str, Any]
 
+_log = logging.getLogger(__name__)
+
 _PUBLISHED = "_published"
 _SOURCES = "_sources.json"
 _WRITE = "write"
@@ -63,6 +65,7 @@ class Table:
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self.name = self.path.rpartition("/")[2]
 
     def version(self, number: int | None = None) -> Version:
         """The latest published state, or the one with the given number."""
@@ -73,32 +76,36 @@ class Table:
             return Version()
         return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
     def exists(self) -> bool:
+        """Whether any write has been published."""
         return self.version().number > 0
 
     def note(self, name: str, default: Any = None) -> Any:
+        """One of the notes that were published with the present rows."""
         return self.version().notes.get(name, default)
 
-    def read(self, added_since: int = 0, as_of: int | None = None) -> DataFrame:
-        """The table's rows in its present schema.
+    def read(self, added_since: int = 0) -> DataFrame:
+        """The table's rows, or only those written after the version ``added_since``."""
+        latest, earlier = self.version(), set(self.version(added_since).folders)
+        return self._scan(latest, [name for name in latest.folders if name not in earlier])
 
-        Given version numbers, only the rows written after ``added_since``, or those that made up the
-        table in the version ``as_of``.
-        """
+    def split_at_last_write(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the latest write found in the table and kept, and those that it added."""
         latest = self.version()
-        if latest.number == 0:
+        earlier = set(self.version(max(latest.number - 1, 0)).folders)
+        return (
+            self._scan(latest, [name for name in latest.folders if name in earlier]),
+            self._scan(latest, [name for name in latest.folders if name not in earlier]),
+        )
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        if version.number == 0:
             raise MissingTableError(self.path)
-        folders = latest.folders if as_of is None else self.version(as_of).folders
-        earlier = set(self.version(added_since).folders)
-        paths = [f"{self.path}/{name}" for name in folders if name not in earlier]
-        schema = StructType.fromJson(latest.schema)
-        if not paths:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
         return rows.select(*(quoted(name) for name in schema.names))
 
     def read_partitions(self, values: Collection) -> DataFrame:
@@ -106,7 +113,7 @@ class Table:
         return self.read().where(is_among(self.partition_by, values))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make ``rows`` the whole table. No row, column, partition or note of the old one remains."""
+        """Make ``rows`` the whole table. No old row, column, partition or note remains."""
         self._write(rows, Version(self.version().number), notes)
 
     def append(
@@ -131,13 +138,13 @@ class Table:
         base = self.version()
         replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
         kept = [name for name in base.folders if unquote(name.rpartition("=")[2]) not in replaced]
-        self._write(rows, Version(base.number, base.schema, kept, base.notes), notes)
+        self._write(rows, replace(base, folders=kept), notes)
 
     def annotate(self, notes: Notes) -> None:
         """Record progress without changing any row."""
         base = self.version()
         if any(base.notes.get(name) != value for name, value in notes.items()):
-            self.publish(Version(base.number + 1, base.schema, base.folders, {**base.notes, **notes}))
+            self.publish(replace(base, number=base.number + 1, notes={**base.notes, **notes}))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which new readers no longer need."""
@@ -146,11 +153,13 @@ class Table:
             for write in self._folder.names(f"{_WRITE}=*")
             for name in self._data_folders(write) or [write]
         ]
-        return [f"{self.path}/{name}" for name in sorted(set(written) - set(self.version().folders))]
+        unused = set(written) - set(self.version().folders)
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def publish(self, version: Version) -> None:
         """The single step that makes a write visible."""
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        _log.info("Published version %d of %s", version.number, self.path)
 
     def _write(
         self, rows: DataFrame, base: Version, notes: Notes | None, sources: Sequence[str] = ()
@@ -171,7 +180,8 @@ class Table:
     def _data_folders(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
-        return [f"{write}/{name}" for name in self._folder.names(f"{write}/{self.partition_by}=*")]
+        partitions = self._folder.names(f"{write}/{self.partition_by}=*")
+        return [f"{write}/{name}" for name in partitions]
 
 
 def _version_file(number: int) -> str:
@@ -200,16 +210,3 @@ def is_among(column: str, values: Collection) -> Column:
     """Like ``isin``, except that None matches null and the answer is never null."""
     known = F.col(column).isin([value for value in values if value is not None])
     return F.col(column).isNull() | known if None in values else F.col(column).isNotNull() & known
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows held in the plan itself. A plain list would start Python workers to be read."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer can see is empty."""
-    return small_table(spark, [], schema)

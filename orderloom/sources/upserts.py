@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.datasets import EXPORT_DATE
 from orderloom.operators.joins import lookup, lookup_null_safe
 from orderloom.operators.versions import latest_per_key, scd1_upsert
-from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Notes, Table
+from orderloom.sources.scratch import materialized
+from orderloom.sources.tables import Notes, Table, is_among
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
@@ -23,26 +23,36 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], notes: Notes | Non
     elif table.partition_by is None:
         table.replace(scd1_upsert(table.read(), rows, key), notes)
     else:
-        _upsert_partitions(table, rows, key, notes or {})
+        with materialized(rows) as incoming:
+            _upsert_partitions(table, incoming, key, notes or {})
 
 
 def _upsert_partitions(table: Table, rows: DataFrame, key: Sequence[str], notes: Notes) -> None:
+    partitions = _changed_partitions(table, rows, key)
+    if not partitions:
+        table.annotate(notes)
+        return
+    relevant = rows.where(is_among(table.partition_by, partitions))
+    merged = scd1_upsert(table.read_partitions(partitions), relevant, key)
+    table.replace_partitions(merged, partitions, notes)
+
+
+def _changed_partitions(table: Table, rows: DataFrame, key: Sequence[str]) -> list:
+    """The partitions in which upserting ``rows`` would add, change or remove a row.
+
+    Every incoming row counts as a change of its partition. If it is stored exactly so, that is
+    taken back; if it is stored otherwise, the partition that it leaves changes too. This needs only
+    an inner join, in which Spark can broadcast a small batch instead of shuffling the table.
+    """
     whole_row = F.struct(*rows.columns)
-    stored = table.read().select(*key, whole_row.alias("_stored"))
-    target, source = F.col(table.partition_by), F.col("_stored")[table.partition_by]
-    changes = materialize(
-        lookup_null_safe(rows, stored, key)
-        .where(~whole_row.eqNullSafe(F.col("_stored")))
-        .withColumn("_left", F.when(F.isnull("_stored"), target).otherwise(source))
-        .drop("_stored")
+    incoming = rows.select(*key, whole_row.alias("_incoming"))
+    correction = F.when(whole_row.eqNullSafe(F.col("_incoming")), -1).otherwise(1)
+    stored = lookup_null_safe(table.read(), incoming, key, "inner")
+    changes = rows.select(table.partition_by, F.lit(1).alias("_changes")).union(
+        stored.select(table.partition_by, correction)
     )
-    touched = changes.select(F.explode(F.array(target, "_left"))).distinct()
-    partitions = [value for (value,) in touched.collect()]
-    if partitions:
-        merged = scd1_upsert(table.read_partitions(partitions), changes.drop("_left"), key)
-        table.replace_partitions(merged, partitions, notes)
-    else:
-        table.annotate(notes)
+    totals = changes.groupBy(table.partition_by).sum("_changes")
+    return [partition for partition, total in totals.collect() if total > 0]
 
 
 class CurrentRows:
@@ -70,33 +80,31 @@ class CurrentRows:
             self.replace(self.table.read(), stored.notes)
         self.table.append(self._winners(versions), notes)
 
-    def read(self, matching: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching``.
 
-        ``matching`` has some of the key columns, and ``as_of`` is an earlier version of the table.
+        ``matching`` has some of the key columns.
         """
-        rows = self.table.read(as_of=as_of)
+        rows = self.table.read()
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi").select(*rows.columns)
-        if len(self.table.version(as_of).folders) > 1:
+        if len(self.table.version().folders) > 1:
             rows = self._winners(rows)
         return rows.drop(EXPORT_DATE)
 
-    def last_load(self) -> DataFrame:
-        """The versions that the latest upsert brought."""
-        return self.table.read(added_since=self.table.version().number - 1)
-
     def last_change(self, by: str) -> DataFrame:
-        """The rows of every ``by`` value in the latest upsert, as they were before and are after it.
+        """The rows of every ``by`` value in the latest upsert, as they were before and after it.
 
         The added column ``sign`` is -1 for the former and 1 for the latter, so a sum weighted with
-        it is the change of that sum.
+        it is the change of that sum. The earlier loads are read once for both.
         """
-        touched = self.last_load().select(by).distinct()
-        before = self.read(touched, as_of=self.table.version().number - 1)
-        return before.withColumn("sign", F.lit(-1)).unionByName(
-            self.read(touched).withColumn("sign", F.lit(1))
+        earlier, latest = self.table.split_at_last_write()
+        latest = latest.where(F.col(by).isNotNull())
+        rivals = lookup(earlier, latest.select(by).distinct(), by, "left_semi")
+        contenders = latest.withColumn("sign", F.lit(1)).unionByName(
+            rivals.withColumn("sign", F.explode(F.lit([-1, 1])))
         )
+        return latest_per_key(contenders, [*self.key, "sign"], EXPORT_DATE).drop(EXPORT_DATE)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.key, EXPORT_DATE)

@@ -1,7 +1,7 @@
 """The queries stated a second time in plain DuckDB SQL, to check the Spark jobs against.
 
-Each ``sql/<name>.sql`` file beside the jobs holds one ``SELECT``. It reads the ``raw_*`` tables, and
-other such files by their names.
+Each ``sql/<name>.sql`` file beside the jobs holds one ``SELECT``. It reads the ``raw_*`` tables,
+and other such files by their names.
 """
 
 import re
@@ -25,7 +25,7 @@ _READERS = {
 
 
 def definition(name: str, more_files: Iterable[Path] = ()) -> str:
-    """A self-contained query for ``name``, with the files that it reads as leading ``WITH`` terms."""
+    """A self-contained query for ``name``, with the files that it reads as ``WITH`` terms."""
     files = {path.stem: path for path in (*Path(__file__).parent.glob("*/sql/*.sql"), *more_files)}
     texts, reads, pending = {}, {}, [name]
     while pending:
@@ -34,7 +34,8 @@ def definition(name: str, more_files: Iterable[Path] = ()) -> str:
         named = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", texts[current])
         reads[current] = sorted(files.keys() & set(named))
         pending += [other for other in reads[current] if other not in texts]
-    terms = ",\n".join(f"{each} AS (\n{texts[each]})" for each in TopologicalSorter(reads).static_order())
+    in_order = TopologicalSorter(reads).static_order()
+    terms = ",\n".join(f"{each} AS (\n{texts[each]})" for each in in_order)
     query = f"WITH {terms}\nSELECT * FROM {name}"
     shorthand = rf"\b({'|'.join(_READERS)})\((\w+)\)"
     return re.sub(shorthand, lambda call: _READERS[call[1]].replace("@", call[2]), query)

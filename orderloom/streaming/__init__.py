@@ -1,6 +1,7 @@
 """Jobs that keep tables current while export files arrive.
 
 A correction can come months after its row and must still count, so no watermark could ever release
-the state of these jobs. They keep it in Parquet tables on shared storage instead of the executors'
-state stores, and fold each micro-batch in with ordinary batch operators.
+state. Where that state is one row per product, it lives in Spark's state store. Where it would be
+the whole order history, it lives in Parquet tables on shared storage, and each micro-batch is
+folded in with ordinary batch operators, which can also split a hot order.
 """

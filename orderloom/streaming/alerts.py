@@ -6,29 +6,33 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.datasets import EXPORT_DATE, ITEMS, ORDERS
 from orderloom.functions.measures import is_called_off, item_value
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import exact_quantile
 from orderloom.operators.versions import first_per_key
-from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Notes, no_rows
+from orderloom.sources.literals import no_rows
+from orderloom.sources.scratch import materialized
+from orderloom.sources.tables import Notes
 from orderloom.sources.upserts import upsert
-from orderloom.streaming.job import StreamJob, write_once
+from orderloom.streaming.job import FoldingJob, StreamJob, write_once
 
-_ALERT_SCHEMA = "order_id string, alerted_on date, est_delivery_date timestamp_ntz, resolved_on date"
+_ALERT_SCHEMA = """
+    order_id string, alerted_on date, est_delivery_date timestamp_ntz, resolved_on date
+"""
 _LAST_TICK = "last_tick"
 _OPEN_EXPORT = "open_export"
 
 
-class OverdueOrders(StreamJob):
+class OverdueOrders(FoldingJob):
     """One alert for each order that passes its promised day undelivered, closed once that ends.
 
-    Exports must arrive in date order, but may span batches. The clock ticks at an export's date when
-    that export is complete: when a later one begins, or on :meth:`close_export`. Orders that still
-    await delivery stay on a watch list, so they raise an alert without any further row. Settled
-    orders leave it, which keeps the list at the size of the backlog.
+    Exports must arrive in date order, but may span batches. The clock ticks at an export's date
+    when that export is complete: when a later one begins, or on :meth:`close_export`. Orders that
+    still await delivery stay on a watch list, so they raise an alert without any further row.
+    Settled orders leave it, which keeps the list at the size of the backlog.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -64,18 +68,18 @@ class OverdueOrders(StreamJob):
             self._tick(versions, days, notes)
 
     def _tick(self, versions: DataFrame, days: Sequence[str], notes: Notes) -> None:
-        """Advance the clock over ``days``. Alerts go first, because writing them twice is harmless."""
+        """Advance the clock over ``days``. Alerts go first, as writing them twice is harmless."""
         ticks = [date.fromisoformat(day) for day in days]
         complete = F.col(EXPORT_DATE) <= ticks[-1]
         timeline = Window.partitionBy("order_id").orderBy(EXPORT_DATE)
         replaced_on = F.lead(F.when(complete, F.col(EXPORT_DATE))).over(timeline)
-        states = first_per_key(versions, ["order_id", EXPORT_DATE])
-        states = materialize(states.withColumn("replaced_on", replaced_on))
+        per_export = first_per_key(versions, ["order_id", EXPORT_DATE])
 
-        upsert(self.alerts, _alerts(states.where(complete), ticks, self.result()), ["order_id"])
-        still_open = F.isnull("replaced_on") & _awaits_delivery()
-        remaining = states.where(~complete | still_open).drop("replaced_on")
-        self.watched.replace(remaining, {**notes, _LAST_TICK: days[-1]})
+        with materialized(per_export.withColumn("replaced_on", replaced_on)) as states:
+            upsert(self.alerts, _alerts(states.where(complete), ticks, self.result()), ["order_id"])
+            still_open = F.isnull("replaced_on") & _awaits_delivery()
+            remaining = states.where(~complete | still_open).drop("replaced_on")
+            self.watched.replace(remaining, {**notes, _LAST_TICK: days[-1]})
 
 
 def _awaits_delivery() -> Column:
@@ -90,52 +94,65 @@ def _alerts(states: DataFrame, ticks: Sequence[date], known: DataFrame) -> DataF
     """
 
     def is_overdue(tick: Column) -> Column:
-        in_force = (F.col(EXPORT_DATE) <= tick) & (F.isnull("replaced_on") | (tick < F.col("replaced_on")))
+        not_replaced = F.isnull("replaced_on") | (tick < F.col("replaced_on"))
+        in_force = (F.col(EXPORT_DATE) <= tick) & not_replaced
         return in_force & _awaits_delivery() & (F.to_date("est_delivery_date") < tick)
 
     first_tick = F.array_min(F.filter(F.lit(list(ticks)), is_overdue))
     alert = F.struct("alerted_on", "est_delivery_date")
+    clear_on = F.when(~is_overdue(F.col(EXPORT_DATE)), F.col(EXPORT_DATE))
     per_order = (
         states.withColumn("alerted_on", first_tick)
         .groupBy("order_id")
         .agg(
             F.min(F.when(F.col("alerted_on").isNotNull(), alert)).alias("raised"),
             # At most one entry per tick.
-            F.collect_list(F.when(~is_overdue(F.col(EXPORT_DATE)), F.col(EXPORT_DATE))).alias("clear_on"),
+            F.collect_list(clear_on).alias("clear_on"),
         )
         .join(known.select("order_id", alert.alias("known"), "resolved_on"), "order_id", "left")
         .withColumn("alert", F.coalesce("known", "raised"))
         .where(F.col("alert").isNotNull())
     )
     cleared = F.array_min(F.filter("clear_on", lambda day: day > F.col("alert.alerted_on")))
-    return per_order.select("order_id", "alert.*", F.coalesce("resolved_on", cleared).alias("resolved_on"))
+    resolved_on = F.coalesce("resolved_on", cleared).alias("resolved_on")
+    return per_order.select("order_id", "alert.*", resolved_on)
 
 
 class AnomalousItems(StreamJob):
-    """Flag each arriving item row that is worth more than its category's stored baseline."""
+    """Flag each arriving item row that is worth more than its category's stored baseline.
+
+    This is a stream-static join without state, and Spark's file sink writes each alert once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.baseline = self.table("baseline")
         self.product_limits = self.table("product_limits")
-        self.alerts = self.table("alerts")
+        self.alerts_path = f"{self.root}/alerts"
 
     def learn_baseline(self, items: DataFrame, products: DataFrame, quantile: float = 0.95) -> None:
-        """Store each category's exact ``quantile`` of the values of ``items``. Call before starting."""
-        categories = products.select("product_id", "english_category").dropna()
+        """Store each category's exact ``quantile`` of the values of ``items``, before starting.
+
+        The limit is also stored per product, so the stream is never shuffled by uneven categories.
+        """
+        category = ["english_category"]
+        listed = products.select("product_id", *category).dropna()
         values = items.select("product_id", item_value().alias("value"))
-        valued = lookup(values, categories, "product_id", "inner")
-        self.baseline.replace(exact_quantile(valued, ["english_category"], "value", quantile, "p95_value"))
-        self.product_limits.replace(lookup(categories, self.baseline.read(), "english_category", "inner"))
+        valued = lookup(values, listed, "product_id", "inner")
+        self.baseline.replace(exact_quantile(valued, category, "value", quantile, "p95_value"))
+        self.product_limits.replace(lookup(listed, self.baseline.read(), category, "inner"))
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = ITEMS.typed(batch).withColumn("total_item_value", item_value())
-        flagged = (
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._flag(stream).writeStream.format("parquet").option("path", self.alerts_path)
+
+    def result(self) -> DataFrame:
+        schema = self._flag(no_rows(self.spark, ITEMS.raw_schema)).schema
+        return self.spark.read.schema(schema).parquet(self.alerts_path)
+
+    def _flag(self, raw: DataFrame) -> DataFrame:
+        rows = ITEMS.typed(raw).withColumn("total_item_value", item_value())
+        return (
             lookup(rows, self.product_limits.read(), "product_id", "inner")
             .where(F.col("total_item_value") > F.col("p95_value"))
             .select(*ITEMS.key, EXPORT_DATE, "english_category", "total_item_value", "p95_value")
         )
-        write_once(self.alerts, batch_id, partial(self.alerts.append, flagged))
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()

@@ -1,26 +1,43 @@
 """Live counts. A batch changes them by what it adds and retracts; history is not counted again."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.datasets import EXPORT_DATE, ITEMS, ORDERS, REVIEWS
-from orderloom.functions.measures import amount_rules, is_late, is_negative_review, is_rare, item_value
-from orderloom.operators.joins import flag_unknown
+from orderloom.functions.measures import (
+    amount_rules,
+    is_late,
+    is_negative_review,
+    is_rare,
+    item_value,
+)
+from orderloom.operators.joins import flag_unknown, lookup_null_safe, stack
 from orderloom.reports.sales import with_category
-from orderloom.sources.tables import Notes
-from orderloom.sources.upserts import CurrentRows, upsert
-from orderloom.streaming.job import StreamJob, add_counts, write_once
+from orderloom.sources.tables import Notes, Table
+from orderloom.sources.upserts import CurrentRows
+from orderloom.streaming.job import FoldingJob, write_once
 
 
 def _only_if(condition: Column, amount: Column) -> Column:
     return F.when(condition, amount).otherwise(0)
 
 
-class DailyOrderStatus(StreamJob):
+def _counts_after(table: Table, changes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The stored counts per ``group`` plus signed ``changes``. A group that empties disappears."""
+    counters = [name for name in changes.columns if name not in group]
+    rows = stack([table.read(), changes]) if table.exists() else changes
+    totals = rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counters))
+    return totals.where(F.greatest(*counters, F.lit(0)) > 0)
+
+
+class DailyOrderStatus(FoldingJob):
     """Orders and late orders per purchase day and status. A new version moves its order."""
 
+    _GROUP = ("purchase_date", "order_status")
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.orders = CurrentRows(self.table("orders"), ORDERS.key)
@@ -38,13 +55,13 @@ class DailyOrderStatus(StreamJob):
             F.col("sign").alias("order_count"),
             _only_if(is_late(), F.col("sign")).alias("late_orders"),
         )
-        add_counts(self.counts, changes, ["purchase_date", "order_status"], notes)
+        self.counts.replace(_counts_after(self.counts, changes, self._GROUP), notes)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-class NegativeReviews(StreamJob):
+class NegativeReviews(FoldingJob):
     """Reviewed and negatively reviewed items per category and month, from a stream of reviews.
 
     An edit or a second review can make an order negative, or undo that. ``sales`` and ``products``
@@ -80,13 +97,13 @@ class NegativeReviews(StreamJob):
                 _only_if(negative, items).alias("negative_review_count"),
             )
         )
-        add_counts(self.counts, changes, self._GROUP, notes)
+        self.counts.replace(_counts_after(self.counts, changes, self._GROUP), notes)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-class QualityMonitor(StreamJob):
+class QualityMonitor(FoldingJob):
     """Per export, the arriving item rows that repeat a key or break a value or product rule."""
 
     _KEY = (EXPORT_DATE, *ITEMS.key)
@@ -106,6 +123,7 @@ class QualityMonitor(StreamJob):
             .groupBy(*self._KEY)
             .agg(
                 F.count("*").alias("row_count"),
+                (F.count("*") - 1).alias("duplicate_rows"),
                 *(F.count_if(broken).alias(name) for name, broken in rules.items()),
             )
         )
@@ -113,20 +131,19 @@ class QualityMonitor(StreamJob):
         write_once(self.report, batch_id, self._report)
 
     def _report(self, notes: Notes) -> None:
-        """Total again the exports of the latest batch. Files of other exports are skipped."""
-        latest = self.tallies.read(added_since=self.tallies.version().number - 1)
+        """Add the latest batch. A key that an earlier batch of its export had is one more repeat.
+
+        Files that hold only other exports are skipped by their Parquet statistics.
+        """
+        earlier, latest = self.tallies.split_at_last_write()
         exports = [day for (day,) in latest.select(EXPORT_DATE).distinct().collect()]
-        sums = [F.sum(name).alias(name) for name in latest.columns if name not in self._KEY]
-        rows = (
-            self.tallies.read()
-            .where(F.col(EXPORT_DATE).isin(exports))
-            .groupBy(*self._KEY)
-            .agg(*sums)
-            .groupBy(EXPORT_DATE)
-            .agg(sums[0], F.sum(F.col("row_count") - 1).alias("duplicate_rows"), *sums[1:])
-            .withColumn("freight_alert", ~is_rare(F.col("excessive_freight"), F.col("row_count")))
-        )
-        upsert(self.report, rows, [EXPORT_DATE], notes)
+        candidates = earlier.where(F.col(EXPORT_DATE).isin(exports)).select(*self._KEY)
+        seen_before = lookup_null_safe(candidates, latest.select(*self._KEY), self._KEY, "inner")
+        repeats = seen_before.distinct().select(EXPORT_DATE, F.lit(1).alias("duplicate_rows"))
+        changes = stack([latest.drop(*ITEMS.key), repeats])
+        alert = ~is_rare(F.col("excessive_freight"), F.col("row_count"))
+        totals = _counts_after(self.report, changes, [EXPORT_DATE])
+        self.report.replace(totals.withColumn("freight_alert", alert), notes)
 
     def result(self) -> DataFrame:
         return self.report.read()

@@ -31,7 +31,8 @@ def write_raw(path: Path, dataset: Dataset, rows: Iterable[tuple]) -> None:
 
 def _write(path: Path, schema: pa.Schema, rows: Iterable[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_exports(folder: Path, rows: RawRows, lines: Iterable[tuple] = ()) -> str:
@@ -65,7 +66,8 @@ def awkward_rows(seed: int) -> dict[Dataset, list[tuple]]:
         return lambda: draw.choice(odd if draw.random() < odd_share else usual)
 
     def ids(prefix: str, count: int):
-        odd = [None, "", f" {prefix}1", f"{prefix.upper()}1", f"{prefix}\uff5e", f"{prefix}\U0001f600"]
+        odd = [None, "", f" {prefix}1", f"{prefix.upper()}1"]
+        odd += [prefix + chr(code_point) for code_point in (0xFF5E, 0x1F600)]
         return mostly([f"{prefix}{number}" for number in range(count)], odd, 0.1)
 
     unreadable = [None, "", " ", "n/a", "12,50", "Infinity", "9" * 400]
@@ -76,7 +78,8 @@ def awkward_rows(seed: int) -> dict[Dataset, list[tuple]]:
     )
     size = mostly(["10", "25.5", "300", "1200"], ["0", "-0", "-3", " 8 ", *unreadable])
     degrees = mostly([f"{draw.uniform(-30, -5):.6f}" for _ in range(40)], ["0", "200", *unreadable])
-    zip_prefix = mostly(["01037", "20040", "30110", "40020", "50030"], ["1037", " 01037 ", "", None])
+    odd_prefixes = ["1037", " 01037 ", "", None]
+    zip_prefix = mostly(["01037", "20040", "30110", "40020", "50030"], odd_prefixes)
     city = mostly(
         ["vale alto", "VALE ALTO", " Vále Alto", "porto, velho", "serra"],
         [None, "", " ", "serra\t", 'the "old" mill', "two\nlines", "back\\slash"],
@@ -95,16 +98,23 @@ def awkward_rows(seed: int) -> dict[Dataset, list[tuple]]:
         return order_id(), customer_id(), status(), *written
 
     order_id, customer_id = ids("o", 70), ids("c", 30)
-    product_id, seller_id, buyer_id, review_id = ids("p", 18), ids("s", 5), ids("b", 40), ids("r", 3)
+    product_id, seller_id = ids("p", 18), ids("s", 5)
+    buyer_id, review_id = ids("b", 40), ids("r", 3)
     comment = mostly([None, "fine"], ["", 'a "b", c\\', "one\r\ntwo\n\nthree \U0001f600", " "], 0.5)
     english = mostly(["home", "games ", "home"], [None, ""], 0.3)
     family = mostly(["Living", " Play"], [None, "", "Unassigned"], 0.3)
     makers = {
         datasets.ORDERS: (150, order),
-        datasets.ITEMS: (420, lambda: (order_id(), count(), product_id(), seller_id(), amount(), amount())),
+        datasets.ITEMS: (
+            420,
+            lambda: (order_id(), count(), product_id(), seller_id(), amount(), amount()),
+        ),
         datasets.PAYMENTS: (120, lambda: (order_id(), count(), amount())),
         datasets.REVIEWS: (110, lambda: (review_id(), order_id(), count(), comment())),
-        datasets.CUSTOMERS: (60, lambda: (customer_id(), buyer_id(), zip_prefix(), city(), state())),
+        datasets.CUSTOMERS: (
+            60,
+            lambda: (customer_id(), buyer_id(), zip_prefix(), city(), state()),
+        ),
         datasets.SELLERS: (10, lambda: (seller_id(), zip_prefix(), city(), state())),
         datasets.PRODUCTS: (
             50,
@@ -116,7 +126,8 @@ def awkward_rows(seed: int) -> dict[Dataset, list[tuple]]:
     tables = {}
     for dataset, (length, make) in makers.items():
         rows = [(*make(), draw.choice(EXPORT_DAYS)) for _ in range(length)]
-        sent_again = [(*row[:-1], draw.choice(EXPORT_DAYS)) for row in draw.sample(rows, length // 5)]
+        chosen = draw.sample(rows, length // 5)
+        sent_again = [(*row[:-1], draw.choice(EXPORT_DAYS)) for row in chosen]
         tables[dataset] = rows + sent_again
     return tables
 
@@ -150,4 +161,4 @@ def awkward_lines() -> list[tuple]:
         "bad_header.csv": ['customer_id,"city', "c1,x", 'customer_id,"city'],
         "header_only.csv": [header],
     }
-    return [(name, 5 + 2 * at, line) for name, lines in files.items() for at, line in enumerate(lines)]
+    return [(name, 5 + 2 * at, line) for name in files for at, line in enumerate(files[name])]

@@ -9,7 +9,7 @@ import pytest
 from orderloom.operators.baskets import baskets_of, frequent_pairs
 from orderloom.reports.affinity import product_centrality
 from orderloom.reports.queries import copurchase_product_rank
-from orderloom.sources.tables import small_table
+from orderloom.sources.literals import small_table
 from orderloom.sql_definitions import definition
 from tests.support import assert_rows, run_sql
 
@@ -33,7 +33,7 @@ def centrality(sales):
     for _ in range(10):
         scores = {
             product: 0.15 / len(links)
-            + 0.85 * sum(scores[other] * weight / totals[other] for other, weight in weights.items())
+            + 0.85 * sum(scores[other] * weights[other] / totals[other] for other in weights)
             for product, weights in links.items()
         }
     return [(product, len(links[product]), scores[product]) for product in links]

@@ -1,6 +1,8 @@
 """From CSV files to bronze. The file contents, damaged ones included, are made up."""
 
-from datetime import date
+import gzip
+import os
+from datetime import date, datetime, time
 
 import pytest
 from hypothesis import given, settings
@@ -9,8 +11,14 @@ from hypothesis import strategies as st
 from orderloom.datasets import PAYMENTS, REVIEWS
 from orderloom.plans.bronze import ingest, ingest_lines
 from orderloom.plans.warehouse import Warehouse
-from orderloom.sources.csv_files import HeaderError, read_by_header, read_inferred, write_csv
-from orderloom.sources.tables import small_table
+from orderloom.sources.csv_files import (
+    BYTE_ORDER_MARK,
+    HeaderError,
+    read_by_header,
+    read_inferred,
+    write_csv,
+)
+from orderloom.sources.literals import small_table
 from tests.samples import FEBRUARY, JANUARY, awkward_lines
 from tests.support import assert_rows
 
@@ -28,10 +36,11 @@ text = st.none() | st.text(' \t\n\r",\\#a0é\U0001f600', max_size=6)
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(text, text, text, text, st.sampled_from([JANUARY, FEBRUARY])), min_size=40))
+@given(st.lists(st.tuples(*[text] * 4, st.sampled_from([JANUARY, FEBRUARY])), min_size=40))
 def test_text_survives_csv_except_that_empty_becomes_null(spark, tmp_path_factory, rows):
     landing, warehouse = tmp_path_factory.mktemp("landing"), Warehouse.temporary(spark)
-    write_csv(small_table(spark, rows, REVIEWS.raw_schema), f"{landing}/{REVIEWS.name}", "export_date")
+    reviews = small_table(spark, rows, REVIEWS.raw_schema)
+    write_csv(reviews, f"{landing}/{REVIEWS.name}", "export_date")
     ingest(landing, warehouse, [REVIEWS])
     stored = warehouse.bronze(REVIEWS).read().select(REVIEWS.raw_schema.names)
     assert_rows(stored, [[value or None for value in row] for row in rows])
@@ -39,7 +48,8 @@ def test_text_survives_csv_except_that_empty_becomes_null(spark, tmp_path_factor
 
 def test_columns_are_matched_by_name_and_files_are_loaded_once(tmp_path, warehouse):
     land(tmp_path, "order_payments/2024-01-01/a.csv", HEADER + "o1,01, 5\n")
-    land(tmp_path, "order_payments/2024-01-01/b [1] 50%.csv", '\ufeffpayment_value,"order_id"\r\n7,o2\r\n')
+    reordered = BYTE_ORDER_MARK + 'payment_value,"order_id"\r\n7,o2\r\n'
+    land(tmp_path, "order_payments/2024-01-01/b [1] 50%.csv", reordered)
     land(tmp_path, "order_payments/2024-01-01/empty.csv", "")
     assert ingest(tmp_path, warehouse, [PAYMENTS]) == {"order_payments": 2}
     land(tmp_path, "order_payments/2024-02-01/a.csv", '\ufeffnote,order_id\n"two\nlines",o3\n')
@@ -70,6 +80,26 @@ def test_an_undated_file_counts_as_exported_today(tmp_path, warehouse):
     assert abs((warehouse.bronze(PAYMENTS).read().first().export_date - date.today()).days) <= 1
 
 
+def test_an_overwritten_file_is_a_new_export_unless_its_folder_is_dated(tmp_path, warehouse):
+    loaded = []
+    for day, value in [(JANUARY, "5"), (FEBRUARY, "6"), (FEBRUARY, "6")]:
+        noon = datetime.combine(day, time(12)).timestamp()
+        for name in ("order_payments.csv", "order_payments/2023-12-01/a.csv"):
+            os.utime(land(tmp_path, name, f"{HEADER}o1,1,{value}\n"), (noon, noon))
+        loaded.append(ingest(tmp_path, warehouse, [PAYMENTS])["order_payments"])
+    assert loaded == [2, 1, 0]
+    stored = warehouse.raw(PAYMENTS).select("payment_value", "export_date")
+    assert_rows(stored, [("5", date(2023, 12, 1)), ("5", JANUARY), ("6", FEBRUARY)])
+
+
+def test_compressed_files_and_unusual_column_names_load(tmp_path, warehouse):
+    content = "ORDER_ID,Payment_Value,paid.by\no1,5,card\n"
+    (tmp_path / "order_payments.csv.gz").write_bytes(gzip.compress(content.encode()))
+    ingest(tmp_path, warehouse, [PAYMENTS])
+    stored = warehouse.raw(PAYMENTS).select(*PAYMENTS.csv_columns, "`paid.by`")
+    assert_rows(stored, [("o1", None, "5", "card")])
+
+
 @pytest.mark.parametrize("content", ["o1,1,5\n", "order_id,ORDER_ID\na,b\n"])
 def test_a_file_without_a_usable_header_stops_the_load(tmp_path, warehouse, content):
     land(tmp_path, "order_payments.csv", content)
@@ -86,7 +116,8 @@ def test_a_missing_landing_zone_is_an_error(tmp_path, warehouse):
 def test_a_large_file_is_split_between_tasks_unless_values_span_lines(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     for name, last_value, is_split in (("plain", '"a,b"', True), ("broken", '"a\nb"', False)):
-        path = land(tmp_path, f"{name}.csv", HEADER + "order_id,1,5\n" * 500 + f"o,2,{last_value}\n")
+        content = HEADER + "order_id,1,5\n" * 500 + f"o,2,{last_value}\n"
+        path = land(tmp_path, f"{name}.csv", content)
         rows = read_by_header(spark, [f"file:{path}"], PAYMENTS.csv_columns)
         assert rows.count() == 501
         assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
@@ -105,7 +136,8 @@ def test_damaged_lines_are_quarantined_and_their_neighbours_load(spark, warehous
     lines = small_table(spark, awkward_lines(), "file_name string, line_no long, line_text string")
     bronze, quarantine = warehouse.table("bronze", "lines"), warehouse.quality("lines")
     for _ in range(2):
-        ingest_lines(lines.where("file_name = 'plain.csv'"), ["customer_id", "customer_city"], bronze, quarantine)
+        one_file = lines.where("file_name = 'plain.csv'")
+        ingest_lines(one_file, ["customer_id", "customer_city"], bronze, quarantine)
     cities = {row.customer_id: row.customer_city for row in bronze.read().collect()}
     assert bronze.read().count() == 5
     assert cities == {
@@ -115,4 +147,5 @@ def test_damaged_lines_are_quarantined_and_their_neighbours_load(spark, warehous
         "c9": 'long "text", ' * 5000,
         None: None,
     }
-    assert sorted(row.line_text[:2] for row in quarantine.read().collect()) == ["c3", "c4", "c5", "c6", "c7"]
+    damaged = sorted(row.line_text[:2] for row in quarantine.read().collect())
+    assert damaged == ["c3", "c4", "c5", "c6", "c7"]

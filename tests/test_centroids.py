@@ -9,7 +9,7 @@ import pytest
 
 from orderloom.operators.centroids import TrimRule, trimmed_centroids
 from orderloom.quality.queries import geolocation_trimmed_centroids
-from orderloom.sources.tables import small_table
+from orderloom.sources.literals import small_table
 from orderloom.sql_definitions import definition
 from tests.support import assert_rows, run_sql
 
@@ -35,7 +35,8 @@ def test_large_and_small_groups_are_trimmed_alike(spark, points_per_task):
     rows += [("cloud", 20.0, -40.0), ("cloud", -21.0, -40.0), ("single", 1.0, 2.0)]
     rows += [("on the limit", -23.1, -46.7)] * 9 + [("on the limit", -24.4, -46.7)] * 4
     points = small_table(spark, rows, "name string, latitude double, longitude double")
-    assert_rows(trimmed_centroids(points, "name", TrimRule(), points_per_task), exact_centroids(rows))
+    found = trimmed_centroids(points, "name", TrimRule(), points_per_task)
+    assert_rows(found, exact_centroids(rows))
 
 
 @pytest.mark.parametrize("exports", ["sample", "awkward", "empty"])

@@ -9,7 +9,7 @@ from orderloom.functions.sketches import distinct_sketch
 from orderloom.quality.queries import raw_column_profile
 from orderloom.reports.queries import rolling_distinct_buyers
 from orderloom.reports.sales import value_percentiles
-from orderloom.sources.tables import small_table
+from orderloom.sources.literals import small_table
 from orderloom.sql_definitions import definition
 from tests.support import data_folder, run_sql
 
@@ -24,9 +24,14 @@ def large():
 @pytest.mark.parametrize("exports", ["large", "awkward", "empty"])
 @pytest.mark.parametrize(
     ("query", "exact", "key_width"),
-    [(raw_column_profile, "exact_column_profile", 3), (rolling_distinct_buyers, "exact_distinct_buyers", 2)],
+    [
+        (raw_column_profile, "exact_column_profile", 3),
+        (rolling_distinct_buyers, "exact_distinct_buyers", 2),
+    ],
 )
-def test_distinct_counts_are_close_and_the_rest_is_exact(spark, request, exports, query, exact, key_width):
+def test_distinct_counts_are_close_and_the_rest_is_exact(
+    spark, request, exports, query, exact, key_width
+):
     folder = request.getfixturevalue(exports)
     columns, rows = run_sql(definition(exact), folder)
     result = query(spark, folder)
@@ -49,9 +54,13 @@ def test_a_saturated_sketch_is_still_close(spark):
 def test_percentiles_of_a_large_group_are_within_the_rank_bound(spark):
     count = 1_000_003
     sales = spark.range(count, numPartitions=37).selectExpr(
-        "'p' AS product_id", "'2024-01' AS partition_year_month", f"id * 7919 % {count} + 1 AS total_item_value"
+        "'p' AS product_id",
+        "'2024-01' AS partition_year_month",
+        f"id * 7919 % {count} + 1 AS total_item_value",
     )
-    products = small_table(spark, [("p", "c", "f")], "product_id string, english_category string, category_family string")
+    schema = "product_id string, english_category string, category_family string"
+    products = small_table(spark, [("p", "c", "f")], schema)
     row = value_percentiles(sales, products).first()
     for percent in (50, 95, 99):
-        assert abs(row[f"p{percent}_value"] - math.ceil(count * percent / 100)) <= count / 10_000 + 1
+        exact = math.ceil(count * percent / 100)
+        assert abs(row[f"p{percent}_value"] - exact) <= count / 10_000 + 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import dates, parsing
 from orderloom.functions.geo import distance_km
-from orderloom.sources.tables import small_table
+from orderloom.sources.literals import small_table
 
 UNREADABLE = dict.fromkeys([None, "", "  ", "n/a", "12,50", "Infinity", "1d", "0x10", "9" * 400])
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.components import clusters_by_shared_value
 from orderloom.operators.joins import lookup, lookup_null_safe
 from orderloom.operators.keys import KeyCollisionError, assign_keys, hashed_key
-from orderloom.operators.ranking import apportion, exact_quantile, running_totals
-from orderloom.operators.versions import latest_per_key, scd1_upsert
-from orderloom.sources.tables import small_table
+from orderloom.operators.ranking import exact_quantile, quantile_bands, running_totals
+from orderloom.operators.shares import apportion
+from orderloom.operators.versions import differences, latest_per_key, scd1_upsert
+from orderloom.sources.literals import small_table
 from tests.samples import FEBRUARY, JANUARY
 from tests.support import assert_rows
 
@@ -37,6 +38,19 @@ def test_a_null_key_matches_only_in_the_null_safe_lookup(spark):
     assert_rows(lookup_null_safe(rows, table, "key"), [("a", 1), ("b", None), (None, 2)])
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="key"):
+        lookup(small_table(spark, [(1,)], "key int"), small_table(spark, [(1,)], "key long"), "key")
+
+
+def test_differences_name_what_changed_and_take_null_as_a_value(spark):
+    schema = "key string, a int, b int"
+    before = small_table(spark, [("same", None, 1), (None, 1, None), ("gone", None, None)], schema)
+    after = small_table(spark, [("same", None, 1), (None, None, 1), ("new", None, None)], schema)
+    expected = [(None, "updated", "a,b"), ("gone", "deleted", None), ("new", "inserted", None)]
+    assert_rows(differences(before, after, ["key"]), expected)
+
+
 @few_examples
 @given(st.lists(st.tuples(keys, values, values, st.sampled_from([JANUARY, FEBRUARY])), max_size=40))
 def test_the_current_row_is_the_latest_then_smallest_with_nulls_last(spark, rows):
@@ -51,7 +65,8 @@ def test_the_current_row_is_the_latest_then_smallest_with_nulls_last(spark, rows
 @few_examples
 @given(st.dictionaries(keys, values), st.dictionaries(keys, values))
 def test_an_upsert_is_a_dictionary_update_and_can_be_repeated(spark, stored, incoming):
-    old, new = (small_table(spark, rows.items(), "key string, value int") for rows in (stored, incoming))
+    schema = "key string, value int"
+    old, new = (small_table(spark, rows.items(), schema) for rows in (stored, incoming))
     once = scd1_upsert(old, new, ["key"])
     assert_rows(once, (stored | incoming).items())
     assert_rows(scd1_upsert(once, new, ["key"]), once)
@@ -60,7 +75,8 @@ def test_an_upsert_is_a_dictionary_update_and_can_be_repeated(spark, stored, inc
 @pytest.mark.parametrize("group", [["team"], []])
 def test_running_totals_continue_across_slices(spark, many_slices, group):
     draw = random.Random(0)
-    rows = [(draw.choice(["hot"] * 6 + [None, "a", "z"]), at, draw.randrange(-5, 50)) for at in range(400)]
+    teams = ["hot"] * 6 + [None, "a", "z"]
+    rows = [(draw.choice(teams), at, draw.randrange(-5, 50)) for at in range(400)]
     groups = defaultdict(list)
     for row in reversed(rows):
         groups[row[0] if group else "all"].append(row)
@@ -80,11 +96,20 @@ def test_the_exact_quantile_is_the_value_at_the_ceiling_position(spark, many_sli
     assert_rows(found, [("twenty", 19), ("nineteen", 19), (None, 5)])
 
 
-def test_apportioned_units_follow_the_largest_remainders(spark, many_slices):
+def test_equal_values_share_the_band_of_the_first_of_them(spark, many_slices):
+    amounts = [1] * 7 + [2, 5, 9]
+    rows = small_table(spark, zip(amounts), "amount int")
+    banded = quantile_bands(rows, {"up": F.col("amount"), "down": -F.col("amount")}, bands=5)
+    assert_rows(banded, [(1, 1, 2)] * 7 + [(2, 4, 2), (5, 5, 1), (9, 5, 1)])
+
+
+@pytest.mark.parametrize("rows_per_task", [1000, 10, 0])
+def test_apportioned_units_follow_the_largest_remainders(spark, many_slices, rows_per_task):
     draw = random.Random(0)
     groups = {
         "hot": (1_000_003, [draw.randrange(4) for _ in range(300)]),
         "weightless": (100, [0, 0, 0]),
+        None: (7, [1, 2]),
         "huge": (10**19 + 1, [10**18, 10**18, 3]),
     }
     rows, expected = [], []
@@ -94,10 +119,11 @@ def test_apportioned_units_follow_the_largest_remainders(spark, many_slices):
         queue = sorted(range(len(exact)), key=lambda at: (-(exact[at] % 1), at))
         lucky = set(queue[: units - sum(map(math.floor, exact))])
         rows += [(name, at, units, weight) for at, weight in enumerate(weights)]
-        expected += [(name, at, math.floor(share) + (at in lucky)) for at, share in enumerate(exact)]
-    table = small_table(spark, rows, "name string, at int, units decimal(28,0), weight decimal(19,0)")
-    shares = apportion(table, "name", "units", "weight", F.asc("at"), "share").collect()
-    assert_rows([(row.name, row.at, int(row.share)) for row in shares], expected)
+        expected += [(name, at, math.floor(exact[at]) + (at in lucky)) for at in queue]
+    schema = "name string, at int, units decimal(28,0), weight decimal(19,0)"
+    table = small_table(spark, rows, schema)
+    shares = apportion(table, "name", "units", "weight", F.asc("at"), "share", rows_per_task)
+    assert_rows([(row.name, row.at, int(row.share)) for row in shares.collect()], expected)
 
 
 def test_clusters_follow_long_chains_and_hubs(spark):
@@ -112,7 +138,8 @@ def test_clusters_follow_long_chains_and_hubs(spark):
     for nodes in sharers.values():
         merged = {labels[node] for node in nodes}
         labels = {node: min(merged) if label in merged else label for node, label in labels.items()}
-    found = clusters_by_shared_value(small_table(spark, rows, "node int, shared string"), "node", ["shared"])
+    table = small_table(spark, rows, "node int, shared string")
+    found = clusters_by_shared_value(table, "node", ["shared"])
     assert_rows(found, [(node, label) for node, label in labels.items() if node != label])
 
 

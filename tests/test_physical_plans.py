@@ -35,16 +35,18 @@ def final_plan(capsys, configure):
 @pytest.fixture
 def skewed(spark):
     """300,000 rows, of which one key holds a third."""
-    return spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    rows = spark.range(300_000, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
 
 
 @pytest.mark.parametrize("join", [lookup, lookup_null_safe])
-def test_a_hot_key_is_split_even_between_aggregates_on_that_key(configure, final_plan, skewed, join):
+def test_a_hot_key_is_split_even_between_aggregates_on_it(configure, final_plan, skewed, join):
     configure(NO_BROADCAST | TINY_PARTITIONS)
     sizes = skewed.groupBy("key").count()
 
     def summary(joined):
-        return joined.groupBy("key").agg(F.max(F.col("value") % F.col("count")).alias("m")).agg(F.min("m"))
+        per_key = joined.groupBy("key").agg(F.max(F.col("value") % F.col("count")).alias("most"))
+        return per_key.agg(F.min("most"))
 
     assert "skew=true" not in final_plan(summary(skewed.join(sizes, "key", "left")))
     assert "skew=true" in final_plan(summary(join(skewed, sizes, "key")))
@@ -81,7 +83,9 @@ def test_a_view_reads_no_more_than_it_needs_and_stays_in_the_jvm(spark, final_pl
         assert unwanted not in plan
 
 
-@pytest.mark.parametrize("name", ["shipping_lane_performance", "anomalous_order_values", "seller_scorecard"])
+@pytest.mark.parametrize(
+    "name", ["shipping_lane_performance", "anomalous_order_values", "seller_scorecard"]
+)
 def test_nothing_that_grows_is_broadcast_by_force(spark, configure, final_plan, awkward, name):
     configure(NO_BROADCAST)
     assert "Broadcast" not in final_plan(getattr(report_queries, name)(spark, awkward))

@@ -20,11 +20,17 @@ from orderloom.predictions.queries import CUTOFF
 from orderloom.predictions.recommendations import recommend
 from orderloom.predictions.regression import Regression
 from orderloom.sources.exports import Exports
-from orderloom.sources.tables import Table, small_table
+from orderloom.sources.literals import small_table
+from orderloom.sources.tables import Table
 from orderloom.sql_definitions import definition
 from tests.support import assert_rows, run_sql
 
 ALL_EXPORTS = pytest.mark.parametrize("exports", ["sample", "awkward", "empty"])
+HELD_OUT = f"purchased_at >= '{CUTOFF}'"
+
+
+def doubles(names):
+    return ", ".join(f"{name} double" for name in names)
 
 
 def select(columns, name, folder, condition="true"):
@@ -41,7 +47,8 @@ def area_under_curve(rows):
 def test_late_risk_separates_and_is_calibrated(spark, request, exports):
     folder = request.getfixturevalue(exports)
     rows = queries.late_delivery_risk(spark, folder).collect()
-    assert_rows([row[:2] for row in rows], select("order_id, is_late", "fact_orders", folder, f"purchased_at >= '{CUTOFF}'"))
+    expected = select("order_id, is_late", "fact_orders", folder, HELD_OUT)
+    assert_rows([row[:2] for row in rows], expected)
     assert all(0 <= row.late_probability <= 1 for row in rows)
     if exports == "sample":
         assert area_under_curve(rows) >= 0.70
@@ -53,7 +60,7 @@ def test_review_risk_separates(spark, request, exports):
     folder = request.getfixturevalue(exports)
     rows = queries.negative_review_risk(spark, folder).collect()
     outcome = "order_id, if(avg_review_score > 0, avg_review_score <= 2, NULL)"
-    assert_rows([row[:2] for row in rows], select(outcome, "fact_orders", folder, f"purchased_at >= '{CUTOFF}'"))
+    assert_rows([row[:2] for row in rows], select(outcome, "fact_orders", folder, HELD_OUT))
     assert all(0 <= row.negative_probability <= 1 for row in rows)
     if exports == "sample":
         assert area_under_curve(rows) >= 0.67
@@ -63,11 +70,13 @@ def test_review_risk_separates(spark, request, exports):
 def test_delivery_days_beat_the_median(spark, request, exports):
     folder = request.getfixturevalue(exports)
     rows = queries.delivery_days_estimate(spark, folder).collect()
-    assert_rows([row[:2] for row in rows], select("order_id, delivery_days", "fact_orders", folder, f"purchased_at >= '{CUTOFF}'"))
+    expected = select("order_id, delivery_days", "fact_orders", folder, HELD_OUT)
+    assert_rows([row[:2] for row in rows], expected)
     assert all(0 <= row.predicted_days < np.inf for row in rows)
     if exports == "sample":
         past = f"purchased_at < '{CUTOFF}' AND delivered_at < '{CUTOFF}'"
-        [(median,)] = select("median(delivered_at::DATE - purchased_at::DATE)", "silver_orders", folder, past)
+        days = "median(delivered_at::DATE - purchased_at::DATE)"
+        [(median,)] = select(days, "silver_orders", folder, past)
         actual, predicted = np.array([row[1:] for row in rows if row.actual_days is not None]).T
         assert np.abs(actual - predicted).mean() <= 0.95 * np.abs(actual - median).mean()
 
@@ -76,11 +85,11 @@ def test_delivery_days_beat_the_median(spark, request, exports):
 def test_freight_beats_the_median(spark, request, exports):
     folder = request.getfixturevalue(exports)
     rows = queries.freight_cost_estimate(spark, folder).collect()
-    later = select("order_id, order_item_id, freight_cost", "fact_sales", folder, f"purchased_at >= '{CUTOFF}'")
+    later = select("order_id, order_item_id, freight_cost", "fact_sales", folder, HELD_OUT)
     assert_rows([row[:3] for row in rows], later)
     assert all(0 <= row.predicted_freight < np.inf for row in rows)
     if exports == "sample":
-        [(median,)] = select("median(freight_cost)", "fact_sales", folder, f"purchased_at < '{CUTOFF}'")
+        [(median,)] = select("median(freight_cost)", "fact_sales", folder, f"NOT {HELD_OUT}")
         actual, predicted = np.array([row[2:] for row in rows if row.freight_cost is not None]).T
         assert np.median(np.abs(actual - predicted)) <= 0.75 * np.median(np.abs(actual - median))
 
@@ -88,11 +97,12 @@ def test_freight_beats_the_median(spark, request, exports):
 def test_late_risk_ignores_all_that_happens_after_purchase(spark, awkward, warehouse):
     star = Star.of(Exports(spark, awkward))
     orders = star.silver(ORDERS)
-    route = {"distance_km": F.lit(1.0), "product_weight_g": F.lit(1.0), "customer_state": F.lit("AA")}
-    sales = star.sales().withColumns(route)
+    route = {"distance_km": 1.0, "product_weight_g": 1.0, "customer_state": "AA"}
+    sales = star.sales().withColumns({name: F.lit(value) for name, value in route.items()})
     was_known = (F.to_date("purchased_at") < CUTOFF) & (F.to_date("delivered_at") < CUTOFF)
-    blind = orders.withColumns({"delivered_at": F.when(was_known, F.col("delivered_at")), "order_status": F.lit("")})
-    risks = [late_risk(each, sales, warehouse.table("models", "late"), CUTOFF) for each in (orders, blind)]
+    hidden = {"delivered_at": F.when(was_known, F.col("delivered_at")), "order_status": F.lit("")}
+    both = (orders, orders.withColumns(hidden))
+    risks = [late_risk(each, sales, warehouse.model("late"), CUTOFF) for each in both]
     assert_rows(*(risk.drop("is_late") for risk in risks))
 
 
@@ -109,7 +119,8 @@ def test_a_stored_regression_scores_in_another_instance(spark, tmp_path):
 def test_families_are_guessed_far_better_than_by_the_commonest(spark, request, exports):
     folder = request.getfixturevalue(exports)
     rows = queries.product_family_imputation(spark, folder).collect()
-    assert_rows([row[:2] for row in rows], select("product_id, category_family", "dim_product", folder, "product_id IS NOT NULL"))
+    known = select("product_id, category_family", "dim_product", folder, "product_id IS NOT NULL")
+    assert_rows([row[:2] for row in rows], known)
     families = Counter(row.category_family for row in rows if row.category_family != "Unassigned")
     if families.total() < 50:
         assert all(row.predicted_family is None for row in rows)
@@ -120,9 +131,11 @@ def test_families_are_guessed_far_better_than_by_the_commonest(spark, request, e
 
 def test_a_product_does_not_teach_its_own_prediction(spark):
     missing = [None] * (len(PREDICTORS) - 1)
-    rows = [(f"p{at}", "Common", 10.0 + at, *missing) for at in range(60)] + [("odd", "Own", 1e6, *missing)]
-    schema = "product_id string, category_family string, " + ", ".join(f"{name} double" for name in PREDICTORS)
-    assert {row.predicted_family for row in predict_families(small_table(spark, rows, schema)).collect()} == {"Common"}
+    rows = [(f"p{at}", "Common", 10.0 + at, *missing) for at in range(60)]
+    rows.append(("odd", "Own", 1e6, *missing))
+    schema = f"product_id string, category_family string, {doubles(PREDICTORS)}"
+    predicted = predict_families(small_table(spark, rows, schema)).collect()
+    assert {row.predicted_family for row in predicted} == {"Common"}
 
 
 @ALL_EXPORTS
@@ -130,10 +143,12 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, exports):
     folder, start = request.getfixturevalue(exports), date(2024, 9, 2)
     rows = queries.category_demand_forecast(spark, folder).collect()
     known = "english_category IS NOT NULL AND purchased_at IS NOT NULL"
-    sold = Counter(select("english_category, date_trunc('week', purchase_date)::DATE", "categorised_sales", folder, known))
+    weekly = "english_category, date_trunc('week', purchase_date)::DATE"
+    sold = Counter(select(weekly, "categorised_sales", folder, known))
     categories = {category for category, week in sold if week < start}
     weeks = pd.date_range(start, periods=8, freq="7D").date
-    assert_rows([row[:3] for row in rows], [(name, week, sold[name, week]) for name in categories for week in weeks])
+    expected = [(name, week, sold[name, week]) for name in categories for week in weeks]
+    assert_rows([row[:3] for row in rows], expected)
     assert all(0 <= row.forecast_items < np.inf for row in rows)
     if exports == "sample":
         naive = sum(abs(row.actual_items - sold[row[0], date(2024, 8, 26)]) for row in rows)
@@ -153,7 +168,8 @@ def test_customers_are_in_the_nearest_of_tight_zones(spark, request, exports):
     folder = request.getfixturevalue(exports)
     rows = queries.delivery_zones(spark, folder).collect()
     placed = "customer_id IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180"
-    assert_rows([row[:3] for row in rows], select("customer_id, latitude, longitude", "dim_customer", folder, placed))
+    expected = select("customer_id, latitude, longitude", "dim_customer", folder, placed)
+    assert_rows([row[:3] for row in rows], expected)
     zones = {row[3:] for row in rows}
     assert len(zones) == len({zone for zone, *_ in zones} & set(range(20)))
     if rows:
@@ -168,7 +184,8 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, reque
     folder = request.getfixturevalue(exports)
     _, purchases = run_sql(
         f"""SELECT customer_unique_id, product_id, purchased_at < '{CUTOFF}'
-        FROM ({definition("sold_items")}) JOIN ({definition("silver_customers")}) USING (customer_id)""",
+        FROM ({definition("sold_items")})
+        JOIN ({definition("silver_customers")}) USING (customer_id)""",
         folder,
     )
     earlier, later, lists = defaultdict(set), defaultdict(set), defaultdict(dict)
@@ -182,7 +199,8 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, reque
     hits = naive_hits = 0
     assert lists.keys() <= earlier.keys()
     for buyer, owned in earlier.items():
-        eligible, listed = [each for each in best_sellers if each not in owned], set(lists[buyer].values())
+        eligible = [each for each in best_sellers if each not in owned]
+        listed = set(lists[buyer].values())
         assert sorted(lists[buyer]) == list(range(1, len(listed) + 1))
         assert len(listed) == min(10, len(eligible)) and listed <= set(eligible)
         hits += bool(listed & later[buyer])
@@ -198,8 +216,9 @@ def test_every_item_gets_a_finite_anomaly_score(spark, request, exports):
     assert_rows([row[:2] for row in rows], select("order_id, order_item_id", "sold_items", folder))
     assert all(0 <= row.anomaly_score < np.inf for row in rows)
     if exports == "sample":
-        overcharged = set(select("order_id, order_item_id", "sold_items", folder, "freight_cost > 500"))
-        assert area_under_curve([(None, row[:2] in overcharged, row.anomaly_score) for row in rows]) > 0.95
+        costly = set(select("order_id, order_item_id", "sold_items", folder, "freight_cost > 500"))
+        outcomes = [(None, row[:2] in costly, row.anomaly_score) for row in rows]
+        assert area_under_curve(outcomes) > 0.95
 
 
 def test_an_odd_combination_of_ordinary_values_scores_highest(spark):
@@ -207,15 +226,22 @@ def test_an_odd_combination_of_ordinary_values_scores_highest(spark):
 
     def item(name, grams, freight, paid_share=1.0):
         price, km = draw.uniform(40, 60), draw.choice([None, draw.uniform(100, 900)])
-        return name, 1, "home", price, freight, price + freight, grams, km, (price + freight) * paid_share
+        value = price + freight
+        return name, 1, "home", price, freight, value, grams, km, value * paid_share
 
     weights = [100 * 100 ** draw.random() for _ in range(500)]
-    rows = [item(f"o{at}", grams, grams / 50 * draw.uniform(0.9, 1.1)) for at, grams in enumerate(weights)]
-    rows += [item("light but costly", 200.0, 100.0), item("underpaid", 1000.0, 20.0, paid_share=0.2)]
-    rows += [("blank", *[None] * 8)]
-    amounts = "item_price freight_cost total_item_value product_weight_g distance_km total_payment_value"
-    schema = "order_id string, order_item_id int, english_category string, " + ", ".join(f"{name} double" for name in amounts.split())
-    ranked = anomaly_scores(small_table(spark, rows, schema)).orderBy(F.desc("anomaly_score")).collect()
+    rows = [
+        item(f"o{at}", grams, grams / 50 * draw.uniform(0.9, 1.1))
+        for at, grams in enumerate(weights)
+    ]
+    rows.append(item("light but costly", 200.0, 100.0))
+    rows.append(item("underpaid", 1000.0, 20.0, paid_share=0.2))
+    rows.append(("blank", *[None] * 8))
+    amounts = doubles(["item_price", "freight_cost", "total_item_value"])
+    context = doubles(["product_weight_g", "distance_km", "total_payment_value"])
+    schema = f"order_id string, order_item_id int, english_category string, {amounts}, {context}"
+    scores = anomaly_scores(small_table(spark, rows, schema))
+    ranked = scores.orderBy(F.desc("anomaly_score")).collect()
     signals = {row.order_id: row.main_signal for row in ranked[:2]}
     assert signals["underpaid"] == "payment"
     assert signals["light but costly"] in ("freight", "weight")

@@ -3,9 +3,16 @@
 import pytest
 
 from orderloom.plans.publish import publish_passing_months
-from orderloom.quality.checks import CHECKS, Limits, QualityError, enforce, failed_check_ids, run_checks
+from orderloom.quality.checks import (
+    CHECKS,
+    Limits,
+    QualityError,
+    enforce,
+    failed_check_ids,
+    run_checks,
+)
 from orderloom.quality.queries import cast_failure_quarantine
-from orderloom.sources.tables import small_table
+from orderloom.sources.literals import small_table
 from tests.support import assert_rows
 
 SOUND = {
@@ -23,7 +30,8 @@ def report(spark, *changes, **options):
     """The checks on a fact with one sound row for each dictionary of changed values."""
     rows = [{"order_id": at, **SOUND, **change}.values() for at, change in enumerate(changes)]
     fact = small_table(spark, rows, ", ".join(f"{name} int" for name in ("order_id", *SOUND)))
-    customers, products = (small_table(spark, [(1,), (1,)], f"{key} int") for key in ("customer_sk", "product_sk"))
+    customers = small_table(spark, [(1,), (1,)], "customer_sk int")
+    products = customers.toDF("product_sk")
     return run_checks(fact, customers, products, **options)
 
 
@@ -99,8 +107,10 @@ def test_a_failing_month_keeps_what_was_published_for_it(spark, warehouse):
             (None, 1, 0, 0, False, 1, 0),
         ],
     )
-    assert_rows(warehouse.gold("published_sales").read().select("order_id"), [("new jan",), ("old feb",)])
-    set_aside = warehouse.quality("quarantined_sales").read().union(warehouse.quality("held_sales").read())
+    published = warehouse.gold("published_sales").read()
+    assert_rows(published.select("order_id"), [("new jan",), ("old feb",)])
+    held = warehouse.quality("held_sales").read()
+    set_aside = warehouse.quality("quarantined_sales").read().union(held)
     assert {row.order_id: row.reason for row in set_aside.collect()} == {
         "refund": "negative_price",
         "free": "non_positive_value",

@@ -1,8 +1,11 @@
 """Every query that plain SQL can state gives the same rows in Spark and in DuckDB."""
 
+from functools import partial
+
 import pytest
 
-from orderloom.cli import named_queries
+from orderloom.named_jobs import named_queries
+from orderloom.session import in_parallel
 from orderloom.sql_definitions import definition
 from tests.support import assert_matches_sql
 
@@ -46,15 +49,22 @@ def check(spark, name, folder):
     assert_matches_sql(QUERIES[name](spark, folder), definition(SQL_NAMES.get(name, name)), folder)
 
 
-@pytest.mark.parametrize("exports", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, request, name, exports):
-    check(spark, name, request.getfixturevalue(exports))
+def test_query_matches_its_sql(spark, name, sample, awkward, empty):
+    folders = (sample, awkward, empty)
+    in_parallel(spark, [partial(check, spark.newSession(), name, folder) for folder in folders])
 
 
 @pytest.mark.parametrize(
     "name",
-    ["fact_sales", "dim_date", "delivery_lag_by_state", "order_sanity_violations", "open_order_backlog"],
+    [
+        "fact_sales",
+        "dim_date",
+        "delivery_lag_by_state",
+        "delivery_time_curves",
+        "order_sanity_violations",
+        "open_order_backlog",
+    ],
 )
 def test_session_settings_do_not_change_results(spark, configure, awkward, name):
     configure({"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"})

@@ -1,5 +1,6 @@
 """Whole runs: stopped and resumed, incremental, and from the command line."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.datasets import DATASETS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from orderloom.named_jobs import named_queries
 from orderloom.plans.refresh import apply_export
 from orderloom.plans.run import run_warehouse
 from orderloom.plans.silver import read_silver
@@ -14,15 +16,25 @@ from orderloom.plans.star import Star
 from orderloom.plans.warehouse import Warehouse
 from orderloom.sources.exports import Exports
 from orderloom.sources.tables import Table
-from tests.samples import FEBRUARY, JANUARY, MARCH, awkward_rows, raw_row, write_exports, write_landing
+from orderloom.streaming.launch import STREAMS
+from tests.samples import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    awkward_rows,
+    raw_row,
+    write_exports,
+    write_landing,
+)
 from tests.support import assert_rows
 
 ROWS = awkward_rows(seed=2)
-GOLD = ("dim_customer", "dim_seller", "dim_product", "dim_date", "fact_sales", "fact_order_item", "fact_orders")
+DIMENSIONS = ("dim_customer", "dim_seller", "dim_product", "dim_date")
+GOLD = (*DIMENSIONS, "fact_sales", "fact_order_item", "fact_orders")
 
 
 def half(start):
-    """Every other row, so that each half has new keys, corrections and late files of old exports."""
+    """Every other row, so each half has new keys, corrections and late files of old exports."""
     return {dataset: rows[start::2] for dataset, rows in ROWS.items()}
 
 
@@ -53,11 +65,42 @@ def finished(spark, landing):
     return warehouse
 
 
-def test_a_run_from_csv_stores_the_star_of_the_exports(spark, finished, tmp_path):
-    nulled = {each: [[value or None for value in row] for row in rows] for each, rows in ROWS.items()}
-    star = Star.of(Exports(spark, write_exports(tmp_path, nulled)))
+@pytest.fixture(scope="module")
+def archive(tmp_path_factory):
+    """The landed rows as an archive. Empty text is null, as it is after passing through CSV."""
+    nulled = {each: [[value or None for value in row] for row in ROWS[each]] for each in ROWS}
+    return write_exports(tmp_path_factory.mktemp("archive"), nulled)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "seller_late_deliveries",
+        "shipping_lane_performance",
+        "payment_allocation",
+        "monthly_restatements",
+        "dq_suite",
+        "dq_null_keys",
+        "source_orphans",
+        "duplicate_key_report",
+        "product_family_imputation",
+    ],
+)
+def test_a_job_gives_the_same_on_a_warehouse_as_on_its_archive(spark, finished, archive, name):
+    job = named_queries()[name]
+    assert_rows(job(spark, finished.root), job(spark, archive))
+
+
+def test_a_report_on_a_warehouse_reads_only_gold(spark, finished):
+    files = named_queries()["delivery_lag_by_state"](spark, finished.root).inputFiles()
+    assert files and all("/gold/" in file for file in files)
+
+
+def test_a_run_from_csv_stores_the_star_of_the_exports(spark, finished, archive):
+    star = Star.of(Exports(spark, archive))
     assert_rows(finished.gold("fact_sales").read(), star.fact_sales)
-    assert_rows(finished.gold("dim_customer").read().drop("customer_sk"), star.dimension("customer"))
+    customers = finished.gold("dim_customer").read()
+    assert_rows(customers.drop("customer_sk"), star.dimension("customer"))
 
 
 @pytest.mark.parametrize("incremental", [False, True])
@@ -116,21 +159,25 @@ def test_an_export_rewrites_only_the_months_that_it_changes(spark, warehouse, tm
     }
     exports, fact = Exports(spark, write_exports(tmp_path, rows)), warehouse.gold("fact_sales")
     apply_export(warehouse, exports.on(JANUARY).raw)
-    for day, rewritten in [(FEBRUARY, ["moves"]), (MARCH, ["awaited"]), (april, ["quiet"]), (JANUARY, [])]:
+    steps = {FEBRUARY: ["moves"], MARCH: ["awaited"], april: ["quiet"], JANUARY: []}
+    for day, rewritten in steps.items():
         before = fact.version().number
         apply_export(warehouse, exports.on(day).raw)
         assert [row.order_id for row in fact.read(added_since=before).collect()] == rewritten
     assert_rows(fact.read(), Star.of(exports).fact_sales)
 
 
-def test_the_command_line_builds_checks_and_queries(spark, landing, warehouse, finished, tmp_path, capsys):
+def test_the_command_line_builds_checks_and_queries(
+    spark, landing, warehouse, finished, tmp_path, capsys
+):
     root, output = warehouse.root, str(tmp_path / "lag")
     for command in (["ingest", landing, root], ["silver", root], ["gold", root], ["check", root]):
         assert main(command) == 0
     assert_same_tables(warehouse, finished)
     assert main(["run", landing, root, "--enforce"]) == 1
     assert "Check 3 (negative_price) failed" in capsys.readouterr().err
-    assert main(["sql", root, "FROM gold_vw_delivery_lag_by_state SELECT *", "--output", output]) == 0
+    statement = "SELECT * FROM gold_vw_delivery_lag_by_state"
+    assert main(["sql", root, statement, "--output", output]) == 0
     assert spark.read.parquet(output).count() > 0
     assert main(["publish", root]) == 0
     assert warehouse.gold("published_sales").exists()
@@ -140,3 +187,41 @@ def test_the_command_line_lists_and_runs_named_jobs(spark, awkward, capsys):
     assert main(["list"]) == main(["query", "silver_sellers", awkward]) == 0
     printed = capsys.readouterr().out
     assert "delivery_lag_by_state" in printed and "seller_zip_prefix" in printed
+
+
+def test_the_command_line_passes_settings_to_a_job(spark, awkward, capsys):
+    assert main(["query", "cast_failure_quarantine", awkward, "--set", "strict=true"]) == 1
+    assert "unreadable" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["query", "fact_change_feed", awkward, "--set", "since=yesterday"])
+    assert "since=<date>" in capsys.readouterr().err
+
+
+@pytest.fixture
+def copy_of_finished(finished, warehouse):
+    shutil.copytree(finished.root.removeprefix("file:"), warehouse.root)
+    return warehouse
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if not name.startswith("bronze")])
+def test_the_command_line_runs_a_stream(spark, landing, copy_of_finished, tmp_path, name):
+    output = str(tmp_path / "result")
+    assert main(["stream", name, landing, copy_of_finished.root, "--output", output]) == 0
+    assert spark.read.parquet(output).count() > 0
+
+
+def test_streaming_into_bronze_gives_the_rows_of_the_batch_load(landing, finished, warehouse):
+    assert main(["stream", "bronze_orders", landing, warehouse.root, "--batch-bytes", "12000"]) == 0
+    assert warehouse.bronze(ORDERS).version().number > 1
+    assert_rows(*(each.raw(ORDERS).drop("_bronze_loaded_at") for each in (warehouse, finished)))
+
+
+def test_unused_folders_can_go_without_harming_a_table(copy_of_finished, capsys):
+    fact = copy_of_finished.gold("fact_sales")
+    rows = fact.read().collect()
+    month = next(row.partition_year_month for row in rows if row.partition_year_month)
+    fact.replace_partitions(fact.read_partitions([month]), [month])
+    assert main(["unused", copy_of_finished.root]) == 0
+    [unused] = capsys.readouterr().out.splitlines()
+    shutil.rmtree(unused)
+    assert_rows(fact.read(), rows)

@@ -19,7 +19,7 @@ from orderloom.plans import queries
 from orderloom.plans.star import Star
 from orderloom.reports import views
 from orderloom.sources.exports import Exports
-from orderloom.sources.tables import small_table
+from orderloom.sources.literals import small_table
 from orderloom.sql_definitions import definition
 from tests.samples import raw_row, write_exports
 from tests.support import assert_matches_sql, assert_rows, run_sql
@@ -41,8 +41,10 @@ def test_categories_fall_back_on_the_source_name_and_unassigned(star_of):
             CATEGORIES: [("casa ", "home", "Living"), (None, "never", "Matched")],
         }
     )
-    expected = [("known", "home", "Living"), ("new", "Casa", "Unassigned"), ("none", None, "Unassigned")]
-    assert_rows(star.dimension("product").select("product_id", "english_category", "category_family"), expected)
+    assert_rows(
+        star.dimension("product").select("product_id", "english_category", "category_family"),
+        [("known", "home", "Living"), ("new", "Casa", "Unassigned"), ("none", None, "Unassigned")],
+    )
 
 
 def test_the_commonest_spelling_of_a_zip_prefix_overrides_the_customer(star_of):
@@ -53,7 +55,10 @@ def test_the_commonest_spelling_of_a_zip_prefix_overrides_the_customer(star_of):
                 ("01037", "-24", "-47", "VALE ALTO", "AA"),
                 ("01037", "-10", "-40", "vále alto", "AA"),
             ],
-            CUSTOMERS: [("found", "b", "01037", "serra", "bb"), ("lost", "b", "1037", "serra", "bb")],
+            CUSTOMERS: [
+                ("found", "b", "01037", "serra", "bb"),
+                ("lost", "b", "1037", "serra", "bb"),
+            ],
         }
     )
     expected = [
@@ -78,22 +83,26 @@ def test_payments_and_reviews_repeat_on_items_without_multiplying_them(star_of):
             REVIEWS: [("r1", "full", "2"), ("r2", "full", "3")],
         }
     )
-    fact = star.fact_sales.select("order_id", "total_item_value", "total_payment_value", "review_score")
+    shown = ["order_id", "total_item_value", "total_payment_value", "review_score"]
+    fact = star.fact_sales.select(shown)
     expected = [("full", 110.0, 165.0, 2.5), ("full", 55.0, 165.0, 2.5), ("bare", None, None, 0.0)]
     assert_rows(money_as_double(fact), expected)
 
 
 @pytest.fixture
 def products(spark):
-    return small_table(spark, [(1, "home"), (2, "toys"), (3, None)], "product_sk int, english_category string")
+    rows = [(1, "home"), (2, "toys"), (3, None)]
+    return small_table(spark, rows, "product_sk int, english_category string")
 
 
 def test_one_second_is_late_and_five_items_are_too_few(spark, products):
     promise, late = datetime(2024, 1, 10), datetime(2024, 1, 10, 0, 0, 1)
     rows = [(1, 3, promise, promise)] * 5 + [(1, 3, late, promise), (1, 3, None, promise)]
     rows += [(1, 2, late, promise)] * 5 + [(-1, 3, late, promise)] * 6
-    fact = small_table(spark, rows, "seller_sk int, product_sk int, delivered_at timestamp_ntz, est_delivery_date timestamp_ntz")
-    tables = {"dim_seller": small_table(spark, [(1, "s")], "seller_sk int, seller_id string"), "dim_product": products}
+    times = "delivered_at timestamp_ntz, est_delivery_date timestamp_ntz"
+    fact = small_table(spark, rows, f"seller_sk int, product_sk int, {times}")
+    sellers = small_table(spark, [(1, "s")], "seller_sk int, seller_id string")
+    tables = {"dim_seller": sellers, "dim_product": products}
     assert_rows(views.SELLER_LATE_DELIVERIES(fact, **tables), [("s", None, 6, 1, 16.67)])
     assert views.SELLER_LATE_DELIVERIES(fact, **tables, more_than=4).count() == 2
 
@@ -102,15 +111,24 @@ def test_lag_counts_calendar_days_and_halves_go_away_from_zero(spark):
     bought = datetime(2024, 1, 10, 23, 59)
     days = {1: [11, 11, 11, 12], 2: [9, 9, 9, 8]}
     rows = [(key, bought, datetime(2024, 1, day, 0, 1)) for key in days for day in days[key]]
-    fact = small_table(spark, [*rows, (1, bought, None)], "customer_sk int, purchased_at timestamp_ntz, delivered_at timestamp_ntz")
+    schema = "customer_sk int, purchased_at timestamp_ntz, delivered_at timestamp_ntz"
+    fact = small_table(spark, [*rows, (1, bought, None)], schema)
     customers = small_table(spark, [(1, "AA"), (2, None)], "customer_sk int, state string")
-    assert_rows(views.DELIVERY_LAG_BY_STATE(fact, dim_customer=customers), [("AA", 1.3, 4), (None, -1.3, 4)])
+    lags = views.DELIVERY_LAG_BY_STATE(fact, dim_customer=customers)
+    assert_rows(lags, [("AA", 1.3, 4), (None, -1.3, 4)])
 
 
 def test_negative_reviews_compare_with_the_last_month_that_had_any(spark, products):
-    scores = {"2024-01": [2.0] * 3, "2024-02": [0.0, 2.5], "2024-03": [1.0] * 5, "2024-04": [1.5], None: [1.0]}
+    scores = {
+        "2024-01": [2.0] * 3,
+        "2024-02": [0.0, 2.5],
+        "2024-03": [1.0] * 5,
+        "2024-04": [1.5],
+        None: [1.0],
+    }
     rows = [(1, month, score) for month in scores for score in scores[month]]
-    fact = small_table(spark, rows, "product_sk int, partition_year_month string, review_score double")
+    schema = "product_sk int, partition_year_month string, review_score double"
+    fact = small_table(spark, rows, schema)
     expected = [("home", "2024-01", 3, None), ("home", "2024-03", 5, 2), ("home", "2024-04", 1, -4)]
     assert_rows(views.NEGATIVE_REVIEWS_MOM(fact, dim_product=products), expected)
 
@@ -119,7 +137,8 @@ def test_only_values_strictly_above_a_named_category_percentile_are_anomalous(sp
     sizes = {1: 20, 2: 19, 3: 40}
     rows = [("o", product, value + 1.0) for product in sizes for value in range(sizes[product])]
     fact = small_table(spark, rows, "order_id string, product_sk int, total_item_value double")
-    assert_rows(views.ANOMALOUS_ORDER_VALUES(fact, dim_product=products), [("o", "home", 20.0, 19.0)])
+    anomalies = views.ANOMALOUS_ORDER_VALUES(fact, dim_product=products)
+    assert_rows(anomalies, [("o", "home", 20.0, 19.0)])
 
 
 def test_registered_views_follow_the_tables_beneath_them(spark, awkward):
@@ -147,12 +166,15 @@ def test_keys_are_unique_stable_and_minus_one_only_for_unknown_members(spark, re
             WHERE {member}_id IS NOT NULL GROUP BY ALL""",
             folder,
         )
-        assert_rows([(row[1], row.in_first_load) for row in assigned if row.dimension == member], expected)
+        own = [row for row in assigned if row.dimension == member]
+        assert_rows([(row.natural_key, row.in_first_load) for row in own], expected)
     for item in items:
         looked_up = [keys.get((member, item[f"{member}_id"]), -1) for member in members]
         assert [item[f"{member}_sk"] for member in members] == looked_up
         assert item.unknown_keys == looked_up.count(-1)
         bought = item.purchased_at
-        assert (item.date_sk, item.order_year) == ((int(f"{bought:%Y%m%d}"), bought.year) if bought else (-1, None))
+        assert item.date_sk == (int(f"{bought:%Y%m%d}") if bought else -1)
+        assert item.order_year == (bought.year if bought else None)
     shared = [name for name in fact.columns if not name.endswith(("_sk", "_keys", "_year"))]
-    assert_matches_sql(fact.select(shared), f"SELECT {', '.join(shared)} FROM ({definition('fact_sales')})", folder)
+    same_in_sql = f"SELECT {', '.join(shared)} FROM ({definition('fact_sales')})"
+    assert_matches_sql(fact.select(shared), same_in_sql, folder)

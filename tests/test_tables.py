@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import materialize, scratch_folder
-from orderloom.sources.tables import MissingTableError, SchemaConflictError, Table, small_table
+from orderloom.sources.literals import small_table
+from orderloom.sources.scratch import materialize, materialized, scratch_folder
+from orderloom.sources.tables import MissingTableError, SchemaConflictError, Table
 from orderloom.sources.upserts import CurrentRows, upsert
 from tests.samples import FEBRUARY, JANUARY, MARCH
 from tests.support import assert_rows
@@ -123,6 +124,14 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark, rows):
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_short_lived_copy_is_removed_even_after_a_failure(rows):
+    with pytest.raises(InterruptedError), materialized(rows((1, "a"))) as stored:
+        files = [Path(uri.removeprefix("file:")) for uri in stored.inputFiles()]
+        assert all(file.exists() for file in files)
+        raise InterruptedError
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
