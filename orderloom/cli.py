@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", "landing files to checked gold tables", "landing", "warehouse")
     run.add_argument("--incremental", action="store_true", help="rewrite only what has changed")
+    run.add_argument("--database", help="keep the gold_ views in this database of the catalog")
     load = command("ingest", "append new landing files to bronze", "landing", "warehouse")
     load.add_argument("--dataset", action="append", choices=_DATASETS)
     command("silver", "build silver from bronze", "warehouse")
@@ -83,7 +84,13 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
     warehouse = Warehouse(spark, options.warehouse)
     match options.command:
         case "run":
-            report = run_warehouse(options.landing, warehouse, options.incremental)
+            report = run_warehouse(
+                options.landing,
+                warehouse,
+                options.incremental,
+                database=options.database,
+                enforce_checks=options.enforce,
+            )
             return report.orderBy("check_id")
         case "ingest":
             chosen = [_DATASETS[name] for name in dict.fromkeys(options.dataset or _DATASETS)]

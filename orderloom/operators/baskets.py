@@ -11,6 +11,7 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import running_totals, top_k
 from orderloom.sources.scratch import materialize, materialize_and_count
 
+_BASKET = ("order_id", "basket_size")
 _PARTNERS_PER_BLOCK = 512
 _STEPS_PER_CHECKPOINT = 5
 
@@ -72,20 +73,20 @@ def frequent_pairs(baskets: DataFrame, min_orders: int) -> DataFrame:
 
 
 def _count_meetings(members: DataFrame) -> DataFrame:
-    """How often two candidates meet. A long list of partners is cut into blocks for many tasks."""
+    """In how many of the searched baskets two candidates meet."""
+    visitors = members.select(*_BASKET, F.col("product_id").alias("product_a"))
+    hosts = members.select(*_BASKET, F.col("product_id").alias("product_b"))
+    met = _join_in_blocks(visitors, hosts, "product_b")
+    pairs = met.where(F.col("product_a") < F.col("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("meetings"))
+
+
+def _join_in_blocks(visitors: DataFrame, hosts: DataFrame, host_key: str) -> DataFrame:
+    """Join two sets of rows on their basket, salting a large one so that many tasks share it."""
     blocks = F.ceil(F.col("basket_size") / _PARTNERS_PER_BLOCK)
-    visitors = members.select(
-        "order_id",
-        F.col("product_id").alias("product_a"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-    )
-    hosts = members.select(
-        "order_id",
-        F.col("product_id").alias("product_b"),
-        F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
-    )
-    met = visitors.join(hosts, ["order_id", "block"]).where(F.col("product_a") < F.col("product_b"))
-    return met.groupBy("product_a", "product_b").agg(F.count("*").alias("meetings"))
+    everywhere = visitors.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    in_one = hosts.withColumn("block", F.pmod(F.xxhash64(host_key), blocks))
+    return everywhere.join(in_one, [*_BASKET, "block"])
 
 
 def neighbour_counts(baskets: DataFrame) -> DataFrame:
@@ -104,20 +105,21 @@ def neighbour_counts(baskets: DataFrame) -> DataFrame:
     )
     order = [F.desc("home_size"), "home", "product_id"]
     numbered = running_totals(homes, [], order, {"number": F.lit(1)})
-    members = materialize(lookup(shared.drop("basket_size"), numbered, "product_id", "inner"))
+    members = materialize(lookup(shared, numbered, "product_id", "inner"))
 
-    words = members.groupBy("order_id", F.shiftright("number", 6).alias("word")).agg(
+    words = members.groupBy(*_BASKET, F.shiftright("number", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(number & 63))")).alias("bits")
     )
     at_home = F.col("order_id") == F.col("home")
-    visits = members.where(~at_home).select("order_id", "product_id", "home")
+    visits = members.where(~at_home).select(*_BASKET, "product_id", "home")
     reached = (
-        visits.join(words, "order_id")
+        _join_in_blocks(visits, words, "word")
         .groupBy("product_id", "home", "word")
         .agg(F.bit_or("bits").alias("bits"))
     )
     new_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("home_bits", F.lit(0))))
-    away = lookup(reached, words.toDF("home", "word", "home_bits"), ["home", "word"]).select(
+    home_words = words.drop("basket_size").toDF("home", "word", "home_bits")
+    away = lookup(reached, home_words, ["home", "word"]).select(
         "product_id", F.bit_count(new_bits).alias("found")
     )
     home = members.where(at_home).select("product_id", (F.col("home_size") - 1).alias("found"))
@@ -131,31 +133,28 @@ def page_rank(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
     would also hand a product its own contribution once per basket; a private pool with a negative
     factor takes it out again within the same two joins.
     """
-    shared = baskets.where(F.col("basket_size") > 1)
+    shared = baskets.where(F.col("basket_size") > 1).withColumn("links", F.col("basket_size") - 1)
+    link_weight = F.sum("links").alias("link_weight")
     products, count = materialize_and_count(
-        shared.groupBy("product_id").agg(
-            F.sum(F.col("basket_size") - 1).alias("link_weight"), F.count("*").alias("baskets")
-        )
+        shared.groupBy("product_id").agg(link_weight, F.count("*").alias("baskets"))
     )
     even_share = 1 / max(count, 1)
-    in_baskets = shared.select("product_id", F.col("order_id").alias("pool"))
-    in_baskets = in_baskets.withColumn("factor", F.lit(1))
-    private = products.select("product_id", F.col("product_id").alias("pool"), -F.col("baskets"))
-    channels, pool = in_baskets.union(private), ["pool", "factor"]
-
-    scores = products.select("product_id", F.lit(even_share).alias("rank_score"))
+    in_baskets = shared.select("product_id", "order_id", F.lit(1), "links")
+    private = products.select("product_id", "product_id", -F.col("baskets"), F.lit(0))
+    pool = ["pool", "factor"]
+    channels = in_baskets.union(private).toDF("product_id", *pool, "links")
+
+    offer = (F.col("rank_score") / F.col("link_weight")).alias("offer")
+    score = ((1 - damping) * even_share + damping * F.sum("pooled")).alias("rank_score")
+    scores = products.withColumn("rank_score", F.lit(even_share))
     for step in range(iterations):
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-        offers = scores.join(products, "product_id").select(
-            "product_id", (F.col("rank_score") / F.col("link_weight")).alias("offer")
-        )
         pooled = (
-            lookup(channels, offers, "product_id", "inner")
+            lookup(channels, scores.select("product_id", offer), "product_id", "inner")
             .groupBy(*pool)
             .agg(F.sum(F.col("offer") * F.col("factor")).alias("pooled"))
         )
-        score = (1 - damping) * even_share + damping * F.sum("pooled")
         received = lookup(channels, pooled, pool, "inner")
-        scores = received.groupBy("product_id").agg(score.alias("rank_score"))
-    return scores
+        scores = received.groupBy("product_id").agg(score, link_weight)
+    return scores.select("product_id", "rank_score")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.warehouse import Warehouse
 from orderloom.reports.views import BUSINESS_VIEWS
+from orderloom.sources.tables import quoted
 
 STAR_TABLES = ("fact_order_item", "dim_customer", "dim_seller", "dim_product", "dim_date")
 
@@ -13,8 +14,8 @@ STAR_TABLES = ("fact_order_item", "dim_customer", "dim_seller", "dim_product", "
 def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     """Register the keyed star as ``gold_<table>`` and the business views as ``gold_vw_<view>``.
 
-    The business views are stored as SQL over those names. They hold no rows, and they follow a
-    table that is registered again.
+    The names last as long as the session. The business views are stored as SQL over the tables'
+    names, so they hold no rows and follow a table that is registered again.
     """
     names = {table: f"gold_{table}" for table in STAR_TABLES}
     for table, name in names.items():
@@ -23,6 +24,19 @@ def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW gold_vw_{view.name} AS {view.sql(**names)}")
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """:func:`register_views` for the latest stored gold tables."""
-    register_views(warehouse.spark, {name: warehouse.gold(name).read() for name in STAR_TABLES})
+def publish_views(warehouse: Warehouse, database: str | None = None) -> None:
+    """Point the ``gold_`` names at the latest stored gold tables.
+
+    Given an existing ``database``, the names become lasting views in the catalog, which any SQL
+    client can query without this library. Otherwise they belong to this session.
+    """
+    spark = warehouse.spark
+    if database is None:
+        register_views(spark, {table: warehouse.gold(table).read() for table in STAR_TABLES})
+        return
+    prefix = ".".join(map(quoted, database.split(".")))
+    names = {table: f"{prefix}.gold_{table}" for table in STAR_TABLES}
+    queries = {name: warehouse.gold(table).as_sql() for table, name in names.items()}
+    queries |= {f"{prefix}.gold_vw_{view.name}": view.sql(**names) for view in BUSINESS_VIEWS}
+    for name, query in queries.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.datasets import Dataset
 from orderloom.operators.keys import assign_keys
@@ -35,6 +36,10 @@ class Layers(Star, ABC):
     def keys(self, member: str) -> DataFrame:
         """The ids of a dimension with their surrogate keys, without its attributes."""
 
+    @abstractmethod
+    def keyed_star(self, *members: str, reviewed: bool = False) -> dict[str, DataFrame]:
+        """``fact_order_item`` and the dimensions of ``members``, joinable on ``<member>_sk``."""
+
 
 class ComputedLayers(Layers):
     """Silver and gold worked out from an archive of exports as part of each query.
@@ -54,6 +59,16 @@ class ComputedLayers(Layers):
         ids = self.raw(MEMBERS[member]).select(f"{member}_id").dropna().distinct()
         return assign_keys(ids, f"{member}_id", f"{member}_sk", earlier)
 
+    def keyed_star(self, *members: str, reviewed: bool = False) -> dict[str, DataFrame]:
+        """The ids stand in for the keys, which saves assigning them and one join per dimension."""
+        fact, dimensions = self.sales(reviewed=reviewed), {}
+        for member in members:
+            # As bytes, the key gets a shuffle of its own, in which Spark can split a hot value.
+            key = {f"{member}_sk": F.col(f"{member}_id").cast("binary")}
+            fact = fact.withColumns(key)
+            dimensions[f"dim_{member}"] = self.dimension(member).withColumns(key)
+        return {"fact_order_item": fact, **dimensions}
+
 
 class StoredLayers(Layers):
     """The tables of a built warehouse. Nothing is cleaned or joined again, and outputs are kept."""
@@ -65,6 +80,10 @@ class StoredLayers(Layers):
     def keys(self, member: str) -> DataFrame:
         return self.warehouse.gold(f"dim_{member}").read().select(f"{member}_sk", f"{member}_id")
 
+    def keyed_star(self, *members: str, reviewed: bool = False) -> dict[str, DataFrame]:
+        names = ["fact_order_item", *(f"dim_{member}" for member in members)]
+        return {name: self.warehouse.gold(name).read() for name in names}
+
     def dimension(self, member: str) -> DataFrame:
         return self.warehouse.gold(f"dim_{member}").read().drop(f"{member}_sk")
 

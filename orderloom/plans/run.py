@@ -8,7 +8,7 @@ from orderloom.plans.gold import build_gold, build_marts
 from orderloom.plans.refresh import refresh_keyed_fact, refresh_sales_fact, refresh_silver
 from orderloom.plans.silver import build_silver
 from orderloom.plans.warehouse import Warehouse
-from orderloom.quality.checks import store_gold_checks
+from orderloom.quality.checks import enforce, store_gold_checks
 
 
 def load_to_gold(landing_root: str, warehouse: Warehouse, incremental: bool = False) -> None:
@@ -26,16 +26,26 @@ def load_to_gold(landing_root: str, warehouse: Warehouse, incremental: bool = Fa
     build_gold(warehouse)
 
 
-def run_warehouse(landing_root: str, warehouse: Warehouse, incremental: bool = False) -> DataFrame:
+def run_warehouse(
+    landing_root: str,
+    warehouse: Warehouse,
+    incremental: bool = False,
+    *,
+    database: str | None = None,
+    enforce_checks: bool = False,
+) -> DataFrame:
     """:func:`load_to_gold`, then the keyed star, the quality checks and the SQL views.
 
-    Returns the stored quality report. Failed checks do not stop the run; pass the report to
-    :func:`orderloom.quality.checks.enforce` where they should.
+    Returns the stored quality report. The views go to the catalog's ``database`` if one is given.
+    A failed check is only recorded, unless ``enforce_checks`` is set: then it raises
+    :class:`~orderloom.quality.checks.QualityError`, and the views keep showing the last good run.
     """
     load_to_gold(landing_root, warehouse, incremental)
     if incremental:
         refresh_keyed_fact(warehouse)
     build_marts(warehouse)
     report = store_gold_checks(warehouse)
-    publish_views(warehouse)
+    if enforce_checks:
+        enforce(report)
+    publish_views(warehouse, database)
     return report

@@ -55,6 +55,11 @@ def locate_zip_prefixes(points: DataFrame) -> DataFrame:
     return first_per_key(places, ["zip_prefix"], rank=-F.col("samples")).drop("samples")
 
 
+def order_states(versions: DataFrame) -> DataFrame:
+    """The winning row of each identified order within each export that mentions it."""
+    return first_per_key(versions.where(F.col("order_id").isNotNull()), ["order_id", EXPORT_DATE])
+
+
 def product_history(versions: DataFrame) -> DataFrame:
     """The periods in which each product's category and measures held, which silver overwrites."""
     known = versions.where(F.col("product_id").isNotNull())

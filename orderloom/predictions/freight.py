@@ -1,15 +1,12 @@
 """The usual freight of an item, as a sharper guardrail than a multiple of its price."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.plans.silver import PRODUCT_SIDES
 from orderloom.plans.star import FACT_KEY
-from orderloom.predictions.regression import LABEL, PREDICTION, Regression
+from orderloom.predictions.regression import LABEL, PREDICTION, Regression, Training
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Table
 
 LOG_FREIGHT = Regression(
     "order_id",
@@ -19,19 +16,19 @@ LOG_FREIGHT = Regression(
 _PLAUSIBLE_FACTOR = 10
 
 
-def usual_freight(sales: DataFrame, model: Table, cutoff: date) -> DataFrame:
-    """Learn freight from the items bought before ``cutoff`` and predict it for the later ones.
+def usual_freight(sales: DataFrame, training: Training) -> DataFrame:
+    """Learn freight from the items bought before the cutoff and predict it for the later ones.
 
     ``sales`` has each item's route and its product's measures. Free shipping and costs more than
     ten times off the median say nothing about the tariff, so they are not learnt from. The model is
-    stored in the table ``model`` and applied from there.
+    stored and applied from storage.
     """
     freight = F.col("freight_cost").cast("double")
     examples = materialize(
         sales.where(F.col("purchased_at").isNotNull()).select(
             *FACT_KEY,
             freight,
-            (F.col("purchase_date") < cutoff).alias("is_past"),
+            (F.col("purchase_date") < training.cutoff).alias("is_past"),
             "distance_km",
             F.sqrt("distance_km").alias("root_km"),
             "product_weight_g",
@@ -43,7 +40,9 @@ def usual_freight(sales: DataFrame, model: Table, cutoff: date) -> DataFrame:
     charged = examples.where(F.col("is_past") & (freight > 0))
     median = charged.agg(F.percentile_approx(freight, 0.5)).scalar()
     plausible = freight.between(median / _PLAUSIBLE_FACTOR, median * _PLAUSIBLE_FACTOR)
-    LOG_FREIGHT.train(model, charged.where(plausible).withColumn(LABEL, F.log(freight)))
-    return LOG_FREIGHT.predict(model, examples.where(~F.col("is_past"))).select(
+    if training.is_due:
+        labelled = charged.where(plausible).withColumn(LABEL, F.log(freight))
+        LOG_FREIGHT.train(training.model, labelled)
+    return LOG_FREIGHT.predict(training.model, examples.where(~F.col("is_past"))).select(
         *FACT_KEY, "freight_cost", F.exp(PREDICTION).alias("predicted_freight")
     )

@@ -1,8 +1,8 @@
 """Predictions for an order: how long it will take, and whether it will be late or reviewed badly.
 
-Each function learns from the orders before ``cutoff``, stores its model in the table ``model`` and
-scores the orders from that day on with the stored model. ``sales`` are the sold items with their
-products' measures and, for the delivery models, their routes.
+Each function learns from the orders before the cutoff of ``training``, stores its model and scores
+the orders from that day on with the stored model. ``sales`` are the sold items with their products'
+measures and, for the delivery models, their routes.
 """
 
 from datetime import date
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import days_between, seconds_between
 from orderloom.functions.measures import is_late, is_negative_review
-from orderloom.predictions.regression import LABEL, PREDICTION, Regression
+from orderloom.predictions.regression import LABEL, PREDICTION, Regression, Training
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Table
 
 _SECONDS_PER_DAY = 86_400
 
@@ -59,45 +58,43 @@ def _before(time: str, cutoff: date) -> Column:
 
 
 def _learn_and_score(
-    regression: Regression,
-    label: Column,
-    orders: DataFrame,
-    sales: DataFrame,
-    model: Table,
-    cutoff: date,
+    regression: Regression, label: Column, orders: DataFrame, sales: DataFrame, training: Training
 ) -> DataFrame:
-    is_past = _before("purchased_at", cutoff)
+    is_past, learns = _before("purchased_at", training.cutoff), training.is_due
+    if not learns:
+        orders, sales = orders.where(~is_past), sales.where(~is_past)
     wanted = {"order_id", "purchased_at", "seller_id", "product_weight_g", "distance_km"}
     wanted.update(regression.tags)
     sales = sales.withColumn("month_of_year", F.month("purchase_date"))
     sales = materialize(sales.select(*(name for name in sales.columns if name in wanted)))
     examples = materialize(order_features(orders, sales))
-    past = examples.where(is_past).withColumn(LABEL, label.cast("double"))
-    regression.train(model, past, sales.where(is_past))
-    return regression.predict(model, examples.where(~is_past), sales.where(~is_past))
+    if learns:
+        past = examples.where(is_past).withColumn(LABEL, label.cast("double"))
+        regression.train(training.model, past, sales.where(is_past))
+    return regression.predict(training.model, examples.where(~is_past), sales.where(~is_past))
 
 
-def late_risk(orders: DataFrame, sales: DataFrame, model: Table, cutoff: date) -> DataFrame:
-    """The probability of arriving after the promise, learnt from deliveries before ``cutoff``."""
-    label = F.when(_before("delivered_at", cutoff), is_late())
-    return _learn_and_score(LATE_DELIVERY, label, orders, sales, model, cutoff).select(
+def late_risk(orders: DataFrame, sales: DataFrame, training: Training) -> DataFrame:
+    """The probability of arriving after the promise, learnt from deliveries before the cutoff."""
+    label = F.when(_before("delivered_at", training.cutoff), is_late())
+    return _learn_and_score(LATE_DELIVERY, label, orders, sales, training).select(
         "order_id", is_late().alias("is_late"), F.col(PREDICTION).alias("late_probability")
     )
 
 
-def delivery_days(orders: DataFrame, sales: DataFrame, model: Table, cutoff: date) -> DataFrame:
+def delivery_days(orders: DataFrame, sales: DataFrame, training: Training) -> DataFrame:
     """The days until delivery. Learning their logarithm keeps rare long delays from dominating."""
     days = days_between("purchased_at", "delivered_at")
-    label = F.when(_before("delivered_at", cutoff), F.log1p(F.greatest(days, F.lit(0))))
+    label = F.when(_before("delivered_at", training.cutoff), F.log1p(F.greatest(days, F.lit(0))))
     predicted = F.greatest(F.expm1(PREDICTION), F.lit(0.0))
-    return _learn_and_score(LOG_DELIVERY_DAYS, label, orders, sales, model, cutoff).select(
+    return _learn_and_score(LOG_DELIVERY_DAYS, label, orders, sales, training).select(
         "order_id", days.alias("actual_days"), predicted.alias("predicted_days")
     )
 
 
-def review_risk(orders: DataFrame, sales: DataFrame, model: Table, cutoff: date) -> DataFrame:
+def review_risk(orders: DataFrame, sales: DataFrame, training: Training) -> DataFrame:
     """The probability of a bad review, given how delivery went. ``orders`` has ``review_score``."""
     negative = is_negative_review("review_score")
-    return _learn_and_score(NEGATIVE_REVIEW, negative, orders, sales, model, cutoff).select(
+    return _learn_and_score(NEGATIVE_REVIEW, negative, orders, sales, training).select(
         "order_id", negative.alias("is_negative"), F.col(PREDICTION).alias("negative_probability")
     )

@@ -1,7 +1,8 @@
 """The models by name. Each takes a session and the folder of a warehouse or an export archive.
 
 Models learn from the purchases before ``cutoff``. Where the later outcome is known, it is returned
-next to the prediction, so that every run is also a test on held-out rows.
+next to the prediction, so that every run is also a test on held-out rows. A warehouse keeps its
+models, and ``retrain=False`` scores the purchases from ``cutoff`` on with the one it has.
 """
 
 from datetime import date
@@ -15,6 +16,7 @@ from orderloom.plans.silver import with_translation
 from orderloom.plans.star import with_review_score
 from orderloom.predictions import anomalies, demand, families, freight, orders, zones
 from orderloom.predictions.recommendations import recommend
+from orderloom.predictions.regression import Training
 from orderloom.reports.delivery import with_route
 from orderloom.sources.scratch import materialize
 
@@ -31,32 +33,42 @@ def _shipments(data: Layers) -> DataFrame:
     return _routed(data, data.sales(), data.current(PRODUCTS))
 
 
-def late_delivery_risk(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def late_delivery_risk(
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF, retrain: bool = True
+) -> DataFrame:
     """The probability, as of its purchase, that each later order arrives after its promise."""
     data = open_layers(spark, folder)
-    model = data.warehouse.model("late_delivery")
-    return orders.late_risk(data.silver(ORDERS), _shipments(data), model, cutoff)
+    training = Training(data.warehouse.model("late_delivery"), cutoff, retrain)
+    return orders.late_risk(data.silver(ORDERS), _shipments(data), training)
 
 
-def delivery_days_estimate(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def delivery_days_estimate(
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF, retrain: bool = True
+) -> DataFrame:
     """The days that each later order is expected to take, as of its purchase."""
     data = open_layers(spark, folder)
-    model = data.warehouse.model("delivery_days")
-    return orders.delivery_days(data.silver(ORDERS), _shipments(data), model, cutoff)
+    training = Training(data.warehouse.model("delivery_days"), cutoff, retrain)
+    return orders.delivery_days(data.silver(ORDERS), _shipments(data), training)
 
 
-def negative_review_risk(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def negative_review_risk(
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF, retrain: bool = True
+) -> DataFrame:
     """The probability that each later order is reviewed badly, given its delivery and contents."""
     data = open_layers(spark, folder)
+    training = Training(data.warehouse.model("negative_review"), cutoff, retrain)
     scored = with_review_score(data.silver(ORDERS), data.silver(REVIEWS))
     sales = lookup(data.sales(), data.current(PRODUCTS), "product_id")
-    return orders.review_risk(scored, sales, data.warehouse.model("negative_review"), cutoff)
+    return orders.review_risk(scored, sales, training)
 
 
-def freight_cost_estimate(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def freight_cost_estimate(
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF, retrain: bool = True
+) -> DataFrame:
     """The usual freight for each later item's weight, size and route."""
     data = open_layers(spark, folder)
-    return freight.usual_freight(_shipments(data), data.warehouse.model("freight"), cutoff)
+    training = Training(data.warehouse.model("freight"), cutoff, retrain)
+    return freight.usual_freight(_shipments(data), training)
 
 
 def item_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

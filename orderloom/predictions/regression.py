@@ -8,6 +8,7 @@ the regression stays a few coefficients wide however many sellers or products th
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from math import log
 
 from pyspark.ml.feature import VectorAssembler
@@ -30,6 +31,23 @@ _RIDGE_PENALTY = 1e-3
 _MAX_DEVIATIONS = 6.0
 
 
+@dataclass(frozen=True)
+class Training:
+    """Where a model is stored and the day before which it learns.
+
+    Without ``retrain`` a stored model is applied as it is, and only a missing one is learnt.
+    """
+
+    model: Table
+    cutoff: date
+    retrain: bool = True
+
+    @property
+    def is_due(self) -> bool:
+        """Whether the model has to be learnt before it is applied."""
+        return self.retrain or not self.model.exists()
+
+
 @dataclass(frozen=True)
 class Regression:
     """What a model reads. With ``is_binary`` the label is 0 or 1 and predictions are probabilities.

@@ -11,8 +11,7 @@ from orderloom.functions.measures import item_value
 from orderloom.functions.parsing import money
 from orderloom.operators.joins import flag_unknown, stack
 from orderloom.operators.versions import latest_per_key
-from orderloom.plans.silver import RowSource
-from orderloom.reports.history import order_states
+from orderloom.plans.silver import RowSource, order_states
 
 # The statuses of an order by how far along it is. The last three all end its life.
 STATUS_STAGES = {

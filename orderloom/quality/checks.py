@@ -71,7 +71,7 @@ def run_checks(
     def orphans(dimension: DataFrame, key: str) -> DataFrame:
         claims_a_member = F.col(key) != UNKNOWN_KEY if surrogate_keys else F.col(key).isNotNull()
         per_key = fact.where(claims_a_member).groupBy(key).count()
-        return per_key.join(dimension.select(key), key, "left_anti")
+        return per_key.join(dimension.select(key).distinct(), key, "left_anti")
 
     rows, latest_year = F.count("*"), F.max("order_year")
     excessive = F.count_if(has_excessive_freight(limits.freight_multiple))

@@ -20,7 +20,6 @@ from orderloom.datasets import (
 )
 from orderloom.operators.joins import lookup, stack
 from orderloom.plans.silver import RowSource
-from orderloom.sources.literals import small_table
 
 _ZIP_DIGITS = 5
 
@@ -46,10 +45,16 @@ class Relation(NamedTuple):
     parent_column: str | None = None
     normalise: Callable[[Column], Column] = _plain_text
 
-    @property
-    def target(self) -> str:
-        """The parent's column as ``<dataset>.<column>``. Several relations may share it."""
-        return f"{self.parent.name}.{self.parent_column or self.column}"
+    def targets(self, silver: RowSource) -> DataFrame:
+        """Each distinct ``value`` that the parent offers."""
+        offered = silver(self.parent).select(self.parent_column or self.column)
+        return offered.toDF("value").distinct()
+
+    def pointers(self, silver: RowSource) -> DataFrame:
+        """Each distinct ``value`` of the child, its ``child_rows`` and whether it ``is_orphan``."""
+        values = silver(self.child).groupBy(self.column).count().toDF("value", "child_rows")
+        found = values.join(self.targets(silver).withColumn("found", F.lit(True)), "value", "left")
+        return found.withColumn("is_orphan", F.col("value").isNotNull() & F.isnull("found"))
 
 
 RELATIONS = {
@@ -72,20 +77,18 @@ RELATIONS = {
 
 def broken_links(silver: RowSource) -> DataFrame:
     """For each of :data:`RELATIONS`, the child rows that point nowhere or to a missing parent."""
-    links = _links(silver)
-    every_relation = small_table(links.sparkSession, zip(RELATIONS), "relation string")
     rows = F.col("child_rows")
-    return (
-        stack([links, every_relation])
-        .groupBy("relation")
-        .agg(
-            F.sum(rows).alias("child_rows"),
-            F.sum(F.when(F.isnull("value"), rows)).alias("null_references"),
-            F.sum(F.when(F.col("is_orphan"), rows)).alias("orphan_rows"),
-            F.count_if("is_orphan").alias("orphan_values"),
-        )
-        .fillna(0)
-    )
+    figures = [
+        F.sum(rows).alias("child_rows"),
+        F.sum(F.when(F.isnull("value"), rows)).alias("null_references"),
+        F.sum(F.when(F.col("is_orphan"), rows)).alias("orphan_rows"),
+        F.count_if("is_orphan").alias("orphan_values"),
+    ]
+    reports = [
+        relation.pointers(silver).agg(F.lit(name).alias("relation"), *figures)
+        for name, relation in RELATIONS.items()
+    ]
+    return stack(reports).fillna(0)
 
 
 def suggest_repairs(silver: RowSource) -> DataFrame:
@@ -94,66 +97,21 @@ def suggest_repairs(silver: RowSource) -> DataFrame:
     A value that resembles several parents gets no suggestion. Nothing is changed: the list is for
     the owners of the source systems.
     """
-    candidates = (
-        _targets(silver)
-        .groupBy("target", "normal")
-        .agg(F.min("value").alias("suggested_value"), F.count("*").alias("parents"))
-        .where(F.col("parents") == 1)
-    )
-    orphans = _links(silver).where("is_orphan").withColumn("normal", _normal_form())
-    return lookup(orphans, candidates, ["target", "normal"], "inner").select(
-        "relation", F.col("value").alias("orphan_value"), "suggested_value", "child_rows"
-    )
-
-
-def _links(silver: RowSource) -> DataFrame:
-    """Each value of each relation, with its ``child_rows`` and whether it ``is_orphan``.
-
-    A child is read once for all its relations and counted per value before the single join.
-    """
 
-    def pointers(child: Dataset) -> DataFrame:
-        own = [
-            F.struct(
-                F.lit(name).alias("relation"),
-                F.lit(relation.target).alias("target"),
-                F.col(relation.column).alias("value"),
-            )
-            for name, relation in RELATIONS.items()
-            if relation.child is child
-        ]
-        return silver(child).select(F.inline(F.array(*own)))
-
-    children = dict.fromkeys(relation.child for relation in RELATIONS.values())
-    found = _targets(silver).select("target", "value", F.lit(True).alias("found"))
-    return (
-        stack([pointers(child) for child in children])
-        .groupBy("relation", "target", "value")
-        .agg(F.count("*").alias("child_rows"))
-        .join(found, ["target", "value"], "left")
-        .withColumn("is_orphan", F.col("value").isNotNull() & F.isnull("found"))
-    )
-
-
-def _targets(silver: RowSource) -> DataFrame:
-    """The distinct values of every column that is pointed to, with their ``normal`` form."""
-    columns = [
-        silver(relation.parent).select(
-            F.lit(target).alias("target"),
-            F.col(relation.parent_column or relation.column).alias("value"),
+    def suggestions(name: str, relation: Relation) -> DataFrame:
+        normal = relation.normalise(F.col("value")).alias("normal")
+        candidates = (
+            relation.targets(silver)
+            .groupBy(normal)
+            .agg(F.min("value").alias("suggested_value"), F.count("*").alias("parents"))
+            .where(F.col("parents") == 1)
+        )
+        orphans = relation.pointers(silver).where("is_orphan").select("*", normal)
+        return lookup(orphans, candidates, "normal", "inner").select(
+            F.lit(name).alias("relation"),
+            F.col("value").alias("orphan_value"),
+            "suggested_value",
+            "child_rows",
         )
-        for target, relation in _by_target().items()
-    ]
-    return stack(columns).distinct().withColumn("normal", _normal_form())
-
-
-def _by_target() -> dict[str, Relation]:
-    return {relation.target: relation for relation in RELATIONS.values()}
-
 
-def _normal_form() -> Column:
-    forms = [
-        F.when(F.col("target") == target, relation.normalise(F.col("value")))
-        for target, relation in _by_target().items()
-    ]
-    return F.coalesce(*forms)
+    return stack([suggestions(name, relation) for name, relation in RELATIONS.items()])

@@ -67,4 +67,6 @@ def standard_city_names(points: DataFrame) -> DataFrame:
 
 def robust_positions(points: DataFrame, rule: TrimRule = TrimRule()) -> DataFrame:
     """A position per zip prefix, from the possible points that survive repeated trimming."""
-    return trimmed_centroids(points.where(_filled("zip_prefix") & on_globe()), "zip_prefix", rule)
+    # Stored first, so that the coordinates are parsed once and not again in every filter and pass.
+    parsed = materialize(points.select("zip_prefix", "latitude", "longitude"))
+    return trimmed_centroids(parsed.where(_filled("zip_prefix") & on_globe()), "zip_prefix", rule)

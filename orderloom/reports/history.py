@@ -11,16 +11,11 @@ from orderloom.datasets import EXPORT_DATE, ITEMS
 from orderloom.functions.dates import year_month
 from orderloom.functions.measures import item_value
 from orderloom.operators.versions import first_per_key, lookup_as_of, validity_periods
+from orderloom.plans.silver import order_states
 
 _ADDRESS = ("customer_zip_prefix", "customer_city", "customer_state")
 
 
-def order_states(order_versions: DataFrame) -> DataFrame:
-    """The winning row of each identified order within each export that mentions it."""
-    identified = order_versions.where(F.col("order_id").isNotNull())
-    return first_per_key(identified, ["order_id", EXPORT_DATE])
-
-
 def restatements(order_versions: DataFrame, item_versions: DataFrame) -> DataFrame:
     """Per purchase month, each export that changed its items or value, and the figures after it.
 

@@ -5,34 +5,32 @@ from pyspark.sql import functions as F
 
 from orderloom.datasets import CUSTOMERS, EXPORT_DATE, ITEMS, ORDERS, REVIEWS, SELLERS
 from orderloom.functions.measures import money_as_double
-from orderloom.plans.layers import Layers, open_layers
+from orderloom.plans.layers import open_layers
 from orderloom.reports import affinity, buyers, delivery, history, reviews, sales, views
 
 
-def _view(view: views.View, data: Layers, *members: str, reviewed: bool = False) -> DataFrame:
-    dimensions = {f"dim_{member}": views.keyed_by_id(data.dimension(member)) for member in members}
-    return view(views.keyed_by_id(data.sales(reviewed=reviewed)), **dimensions)
-
-
 def seller_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The percentage of late items for each seller and category with more than five deliveries."""
-    return _view(views.SELLER_LATE_DELIVERIES, open_layers(spark, folder), "seller", "product")
+    star = open_layers(spark, folder).keyed_star("seller", "product")
+    return views.SELLER_LATE_DELIVERIES(**star)
 
 
 def delivery_lag_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The mean days from purchase to delivery for each customer state."""
-    return _view(views.DELIVERY_LAG_BY_STATE, open_layers(spark, folder), "customer")
+    star = open_layers(spark, folder).keyed_star("customer")
+    return views.DELIVERY_LAG_BY_STATE(**star)
 
 
 def negative_reviews_mom(spark: SparkSession, folder: str) -> DataFrame:
     """Negatively reviewed items per category and month, and the change from the last such month."""
-    return _view(views.NEGATIVE_REVIEWS_MOM, open_layers(spark, folder), "product", reviewed=True)
+    star = open_layers(spark, folder).keyed_star("product", reviewed=True)
+    return views.NEGATIVE_REVIEWS_MOM(**star)
 
 
 def anomalous_order_values(spark: SparkSession, folder: str) -> DataFrame:
     """Items worth more than the approximate 95th percentile of their category."""
-    data = open_layers(spark, folder)
-    return money_as_double(_view(views.ANOMALOUS_ORDER_VALUES, data, "product"))
+    star = open_layers(spark, folder).keyed_star("product")
+    return money_as_double(views.ANOMALOUS_ORDER_VALUES(**star))
 
 
 def sharpest_negative_review_rises(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.functions.measures import NEGATIVE_REVIEW_MAX_SCORE
 
@@ -125,12 +124,3 @@ BUSINESS_VIEWS = (
     NEGATIVE_REVIEWS_MOM,
     ANOMALOUS_ORDER_VALUES,
 )
-
-
-def keyed_by_id(rows: DataFrame) -> DataFrame:
-    """Let the bytes of each id stand in for its surrogate key.
-
-    A view over unkeyed tables then needs no key assignment, and one join per dimension, not two.
-    """
-    members = [name for name in ("customer", "seller", "product") if f"{name}_id" in rows.columns]
-    return rows.withColumns({f"{name}_sk": F.col(f"{name}_id").cast("binary") for name in members})

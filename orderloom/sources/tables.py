@@ -13,6 +13,7 @@ tells a retention job what may go. Each table expects one writer at a time.
 
 import json
 import logging
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -108,6 +109,29 @@ class Table:
         rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
         return rows.select(*(quoted(name) for name in schema.names))
 
+    def as_sql(self) -> str:
+        """A Spark SQL query for the present rows of a table whose folders all have its columns.
+
+        Each partition's value is a literal, so the optimizer drops the folders that a filter on it
+        rules out.
+        """
+        types = dict(self.read().dtypes)
+
+        def select(source: str, fixed: Mapping[str, str | None]) -> str:
+            values = {name: quoted(name) for name in types}
+            for name, value in fixed.items():
+                values[name] = f"CAST({_sql_text(value)} AS {types[name]}) AS {quoted(name)}"
+            return f"SELECT {', '.join(values.values())} {source}"
+
+        scans = [
+            select(
+                f"FROM parquet.{quoted(f'{self.path}/{name}')}",
+                {self.partition_by: _partition_value(name)} if self.partition_by else {},
+            )
+            for name in self.version().folders
+        ]
+        return "\nUNION ALL\n".join(scans) or select("WHERE false", dict.fromkeys(types))
+
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of the given partitions, None included. Other folders are not opened."""
         return self.read().where(is_among(self.partition_by, values))
@@ -136,8 +160,8 @@ class Table:
     ) -> None:
         """Swap the partitions ``values`` for ``rows``. One that ``rows`` lacks becomes empty."""
         base = self.version()
-        replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
-        kept = [name for name in base.folders if unquote(name.rpartition("=")[2]) not in replaced]
+        replaced = {None if value is None else str(value) for value in values}
+        kept = [name for name in base.folders if _partition_value(name) not in replaced]
         self._write(rows, replace(base, folders=kept), notes)
 
     def annotate(self, notes: Notes) -> None:
@@ -188,6 +212,15 @@ def _version_file(number: int) -> str:
     return f"{_PUBLISHED}/{number:010d}.json"
 
 
+def _partition_value(folder: str) -> str | None:
+    text = unquote(folder.rpartition("=")[2])
+    return None if text == _NULL_PARTITION else text
+
+
+def _sql_text(value: str | None) -> str:
+    return "NULL" if value is None else "'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'"
+
+
 def _widened(base: Version, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. Names match as in Spark, ignoring case."""
     schema = StructType.fromJson(base.schema)

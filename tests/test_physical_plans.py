@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import lookup, lookup_null_safe
 from orderloom.operators.ranking import top_k
 from orderloom.plans import queries as warehouse_queries
+from orderloom.quality.checks import run_checks
 from orderloom.reports import queries as report_queries
 from orderloom.sources.tables import Table
 
@@ -52,6 +53,15 @@ def test_a_hot_key_is_split_even_between_aggregates_on_it(configure, final_plan,
     assert "skew=true" in final_plan(summary(join(skewed, sizes, "key")))
 
 
+def test_a_repeated_parent_is_reduced_before_the_orphan_check(configure, final_plan, skewed):
+    configure(NO_BROADCAST)
+    customers = skewed.select(F.col("key").alias("customer_sk"))
+    fact = customers.selectExpr("customer_sk + 1 AS customer_sk")
+    plan = final_plan(run_checks(fact, customers, None, only=["orphan_customers"]))
+    below_shuffles = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert len(below_shuffles) == 2 and all("Aggregate" in step for step in below_shuffles)
+
+
 def test_top_k_is_cut_before_the_shuffle(final_plan, skewed):
     plan = final_plan(top_k(skewed.where("key < 9"), ["key"], ["value"], 20, "rank"))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from orderloom.datasets import CUSTOMERS, ORDERS, PRODUCTS
 from orderloom.plans.star import Star
 from orderloom.predictions import queries
+from orderloom.predictions.anomalies import anomaly_scores
 from orderloom.predictions.demand import forecast_demand
 from orderloom.predictions.families import PREDICTORS, predict_families
-from orderloom.predictions.items import anomaly_scores
 from orderloom.predictions.orders import late_risk
 from orderloom.predictions.queries import CUTOFF
 from orderloom.predictions.recommendations import recommend
-from orderloom.predictions.regression import Regression
+from orderloom.predictions.regression import Regression, Training
 from orderloom.sources.exports import Exports
 from orderloom.sources.literals import small_table
 from orderloom.sources.tables import Table
@@ -102,7 +102,7 @@ def test_late_risk_ignores_all_that_happens_after_purchase(spark, awkward, wareh
     was_known = (F.to_date("purchased_at") < CUTOFF) & (F.to_date("delivered_at") < CUTOFF)
     hidden = {"delivered_at": F.when(was_known, F.col("delivered_at")), "order_status": F.lit("")}
     both = (orders, orders.withColumns(hidden))
-    risks = [late_risk(each, sales, warehouse.model("late"), CUTOFF) for each in both]
+    risks = [late_risk(each, sales, Training(warehouse.model("late"), CUTOFF)) for each in both]
     assert_rows(*(risk.drop("is_late") for risk in risks))
 
 

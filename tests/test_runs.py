@@ -14,6 +14,7 @@ from orderloom.plans.run import run_warehouse
 from orderloom.plans.silver import read_silver
 from orderloom.plans.star import Star
 from orderloom.plans.warehouse import Warehouse
+from orderloom.quality.checks import QualityError
 from orderloom.sources.exports import Exports
 from orderloom.sources.tables import Table
 from orderloom.streaming.launch import STREAMS
@@ -28,6 +29,8 @@ from tests.samples import (
 )
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 ROWS = awkward_rows(seed=2)
 DIMENSIONS = ("dim_customer", "dim_seller", "dim_product", "dim_date")
 GOLD = (*DIMENSIONS, "fact_sales", "fact_order_item", "fact_orders")
@@ -216,6 +219,31 @@ def test_streaming_into_bronze_gives_the_rows_of_the_batch_load(landing, finishe
     assert_rows(*(each.raw(ORDERS).drop("_bronze_loaded_at") for each in (warehouse, finished)))
 
 
+def test_a_stored_model_scores_without_learning_again(spark, copy_of_finished):
+    job, root = named_queries()["delivery_days_estimate"], copy_of_finished.root
+    learnt = job(spark, root, retrain=False).collect()
+    assert_rows(job(spark, root, retrain=False), learnt)
+    assert learnt and copy_of_finished.model("delivery_days").version().number == 1
+
+
+def test_lasting_views_serve_other_sessions_unless_a_check_is_enforced(
+    spark, landing, finished, tmp_path
+):
+    spark.sql(f"CREATE DATABASE marketplace LOCATION '{tmp_path}'")
+    with pytest.raises(QualityError):
+        run_warehouse(landing, finished, database="marketplace", enforce_checks=True)
+    assert not spark.catalog.tableExists("marketplace.gold_fact_order_item")
+
+    run_warehouse(landing, finished, database="marketplace")
+    analyst = spark.newSession()
+    fact = analyst.table("marketplace.gold_fact_order_item")
+    assert_rows(fact, finished.gold("fact_order_item").read())
+    lags = analyst.table("marketplace.gold_vw_delivery_lag_by_state")
+    assert_rows(lags, named_queries()["delivery_lag_by_state"](spark, finished.root))
+    undated = fact.where("partition_year_month IS NULL").inputFiles()
+    assert len({Path(file).parent for file in undated}) == 1
+
+
 def test_unused_folders_can_go_without_harming_a_table(copy_of_finished, capsys):
     fact = copy_of_finished.gold("fact_sales")
     rows = fact.read().collect()

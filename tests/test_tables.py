@@ -69,6 +69,15 @@ def test_partitions_can_be_swapped_or_emptied(monthly, rows):
     assert_rows(monthly.read(), [(4, "a=b/c"), (2, "007")])
 
 
+@pytest.mark.parametrize("values", [[], [(1, "it's \\ 007"), (2, "007"), (3, None)]])
+def test_a_table_can_be_read_with_plain_sql(spark, table, monthly, rows, values):
+    for each in (table, monthly):
+        each.replace(rows(*values))
+        selected = spark.sql(each.as_sql())
+        assert selected.dtypes == rows().dtypes
+        assert_rows(selected, values)
+
+
 def test_an_upsert_rewrites_only_the_partitions_that_change(monthly, rows):
     upsert(monthly, rows((1, "jan"), (2, "feb"), (3, None), (None, "mar")), ["key"])
     upsert(monthly, rows((1, "jan"), (3, "apr"), (None, "mar")), ["key"])
