@@ -6,11 +6,12 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.datasets import DATASETS
 from orderloom.named_jobs import named_queries, parse_settings
-from orderloom.plans.bronze import ingest
+from orderloom.plans.bronze import ingest, salvage
 from orderloom.plans.catalog import publish_views
 from orderloom.plans.gold import build_gold, build_marts
 from orderloom.plans.publish import publish_passing_months
@@ -45,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--database", help="keep the gold_ views in this database of the catalog")
     load = command("ingest", "append new landing files to bronze", "landing", "warehouse")
     load.add_argument("--dataset", action="append", choices=_DATASETS)
+    mend = command("salvage", "load damaged files by line", "path", "warehouse", choices=_DATASETS)
     command("silver", "build silver from bronze", "warehouse")
     command("gold", "build the star schema from silver", "warehouse")
     check = command("check", "run the eight quality checks on gold", "warehouse")
@@ -62,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for each in (run, check):
         each.add_argument("--enforce", action="store_true", help="exit with 1 if a check fails")
-    for each in (run, check, publish, sql, stream, query):
+    for each in (run, mend, check, publish, sql, stream, query):
         each.add_argument("--output", help="write the whole result to this new Parquet folder")
         each.add_argument("--show", type=int, default=40, help="rows to print otherwise")
     return parser
@@ -96,6 +98,8 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
             chosen = [_DATASETS[name] for name in dict.fromkeys(options.dataset or _DATASETS)]
             for name, files in ingest(options.landing, warehouse, chosen).items():
                 print(f"{name}: {files} new files")
+        case "salvage":
+            return salvage(options.path, warehouse, _DATASETS[options.name])
         case "silver":
             build_silver(warehouse)
         case "gold":
@@ -144,4 +148,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (QualityError, HeaderError, SchemaConflictError, FileNotFoundError) as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
         return 1
+    except AnalysisException as mistake:
+        print(mistake.getMessage(), file=sys.stderr)
+        return 2
     return 0

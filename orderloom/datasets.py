@@ -1,7 +1,7 @@
 """The nine datasets that the marketplace exports: their columns, types and business keys."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ class Field:
 
     @property
     def name(self) -> str:
+        """The column's name from silver on."""
         return self.rename or self.raw_name
 
     @property
@@ -39,6 +40,7 @@ class Field:
         return self.parse in FALLIBLE_PARSERS
 
     def value(self) -> Column:
+        """The typed value of the raw column."""
         return self.parse(F.col(self.raw_name))
 
 
@@ -55,6 +57,7 @@ class Dataset:
 
     @property
     def csv_columns(self) -> list[str]:
+        """The names in a complete header."""
         return [*(field.raw_name for field in self.fields), *self.bronze_only]
 
     @property
@@ -68,6 +71,17 @@ class Dataset:
         values = [field.value().alias(field.name) for field in self.fields]
         return raw.select(*values, *keep, EXPORT_DATE)
 
+    def narrowed_to(self, columns: Collection[str]) -> "Dataset":
+        """The dataset without the fields after its key and the last of ``columns``.
+
+        Those fields only settle ties between versions that agree on all the earlier ones. A job
+        that does not show them gets the same current values without reading or parsing them, which
+        Spark's own column pruning cannot know.
+        """
+        wanted = {*self.key, *columns}
+        last = max(place for place, field in enumerate(self.fields) if field.name in wanted)
+        return replace(self, fields=self.fields[: last + 1])
+
 
 ORDERS = Dataset(
     name="orders",

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+# The business limits: the best score that still counts as a negative review, how many times its
+# price an item's freight may be, and the percentage of items beyond it that is too many.
 NEGATIVE_REVIEW_MAX_SCORE = 2
 FREIGHT_PRICE_MULTIPLE = 5
 EXCESSIVE_FREIGHT_PERCENT = 1

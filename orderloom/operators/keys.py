@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import lookup, lookup_null_safe
 from orderloom.sources.scratch import materialize
 
+# What a fact holds where a lookup failed. No dimension row has this key.
 UNKNOWN_KEY = -1
 
 

@@ -11,7 +11,7 @@ from orderloom.operators.joins import lookup
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import in_parallel
 from orderloom.sources.csv_files import SOURCE_FILE, list_deliveries, read_by_header, with_load_time
-from orderloom.sources.csv_lines import LOADED, MALFORMED, parse_lines
+from orderloom.sources.csv_lines import LOADED, MALFORMED, parse_lines, read_lines
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Table
@@ -73,3 +73,13 @@ def ingest_lines(
         ],
     )
     return parsed.drop("line_text")
+
+
+def salvage(path: str, warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """Load the sound lines of a dataset's damaged files, and count each file's outcomes.
+
+    Keep such files outside the landing zone, so that :func:`ingest` does not load them as well.
+    """
+    lines, quarantine = read_lines(warehouse.spark, path), warehouse.quality("malformed_lines")
+    outcomes = ingest_lines(lines, dataset.csv_columns, warehouse.bronze(dataset), quarantine)
+    return outcomes.groupBy("file_name", "outcome").agg(F.count("*").alias("lines"))

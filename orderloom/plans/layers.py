@@ -1,6 +1,7 @@
 """One way for reports, audits and models to reach the data, be its layers stored or not."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.datasets import Dataset
 from orderloom.operators.keys import assign_keys
 from orderloom.plans.silver import RowSource, clean, current_rows, read_silver
-from orderloom.plans.star import MEMBERS, Star
+from orderloom.plans.star import FACT_KEY, MEMBERS, Star
 from orderloom.plans.warehouse import Warehouse
 from orderloom.sources.exports import Exports
 from orderloom.sources.files import Folder
@@ -37,8 +38,11 @@ class Layers(Star, ABC):
         """The ids of a dimension with their surrogate keys, without its attributes."""
 
     @abstractmethod
-    def keyed_star(self, *members: str, reviewed: bool = False) -> dict[str, DataFrame]:
-        """``fact_order_item`` and the dimensions of ``members``, joinable on ``<member>_sk``."""
+    def keyed_star(self, members: Sequence[str], columns: Sequence[str]) -> dict[str, DataFrame]:
+        """What a business view reads: the fact with ``columns`` and the dimensions of ``members``.
+
+        The tables are given by name and join on ``<member>_sk``.
+        """
 
 
 class ComputedLayers(Layers):
@@ -59,14 +63,15 @@ class ComputedLayers(Layers):
         ids = self.raw(MEMBERS[member]).select(f"{member}_id").dropna().distinct()
         return assign_keys(ids, f"{member}_id", f"{member}_sk", earlier)
 
-    def keyed_star(self, *members: str, reviewed: bool = False) -> dict[str, DataFrame]:
+    def keyed_star(self, members: Sequence[str], columns: Sequence[str]) -> dict[str, DataFrame]:
         """The ids stand in for the keys, which saves assigning them and one join per dimension."""
-        fact, dimensions = self.sales(reviewed=reviewed), {}
+        fact, dimensions = self.sales(*(f"{member}_id" for member in members), *columns), {}
         for member in members:
             # As bytes, the key gets a shuffle of its own, in which Spark can split a hot value.
             key = {f"{member}_sk": F.col(f"{member}_id").cast("binary")}
             fact = fact.withColumns(key)
-            dimensions[f"dim_{member}"] = self.dimension(member).withColumns(key)
+            rows = self.product_categories() if member == "product" else self.dimension(member)
+            dimensions[f"dim_{member}"] = rows.withColumns(key)
         return {"fact_order_item": fact, **dimensions}
 
 
@@ -80,15 +85,16 @@ class StoredLayers(Layers):
     def keys(self, member: str) -> DataFrame:
         return self.warehouse.gold(f"dim_{member}").read().select(f"{member}_sk", f"{member}_id")
 
-    def keyed_star(self, *members: str, reviewed: bool = False) -> dict[str, DataFrame]:
+    def keyed_star(self, members: Sequence[str], columns: Sequence[str]) -> dict[str, DataFrame]:
         names = ["fact_order_item", *(f"dim_{member}" for member in members)]
         return {name: self.warehouse.gold(name).read() for name in names}
 
     def dimension(self, member: str) -> DataFrame:
         return self.warehouse.gold(f"dim_{member}").read().drop(f"{member}_sk")
 
-    def sales(self, *, paid: bool = False, reviewed: bool = False) -> DataFrame:
-        return self.warehouse.gold("fact_sales").read()
+    def sales(self, *columns: str) -> DataFrame:
+        fact = self.warehouse.gold("fact_sales").read()
+        return fact.select(*FACT_KEY, *columns) if columns else fact
 
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:

@@ -132,15 +132,14 @@ def silver_products_scd1(
     products = datasets.PRODUCTS
     early, late = exports.through(first_load), exports.after(first_load)
     store_silver(warehouse, early.raw, products)
+    before = read_silver(warehouse, products)
     second_load = {products: late, datasets.CATEGORIES: exports}
     store_silver(warehouse, lambda dataset: second_load[dataset].raw(dataset), products)
 
-    action = (
-        F.when(F.min(EXPORT_DATE) > first_load, "inserted")
-        .when(F.max(EXPORT_DATE) > first_load, "updated")
-        .otherwise("kept")
-    )
-    actions = exports.raw(products).groupBy(*products.key).agg(action.alias("merge_action"))
+    sides = {"kept": before, "inserted": late.raw(products)}
+    seen = stack([sides[side].select(*products.key, F.lit(side).alias("side")) for side in sides])
+    action = F.when(F.min("side") == F.max("side"), F.min("side")).otherwise("updated")
+    actions = seen.groupBy(*products.key).agg(action.alias("merge_action"))
     return lookup_null_safe(read_silver(warehouse, products), actions, products.key)
 
 
@@ -173,7 +172,8 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Every day from the first to the last purchase of an item."""
-    return _stored_gold("dim_date", calendar(Star.of(Exports(spark, folder)).sales()))
+    purchases = Star.of(Exports(spark, folder)).sales("purchase_date")
+    return _stored_gold("dim_date", calendar(purchases))
 
 
 def surrogate_keys(

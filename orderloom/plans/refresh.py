@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.datasets import CUSTOMERS, ORDER_DATASETS, SELLERS, Dataset
-from orderloom.operators.joins import lookup, stack
+from orderloom.operators.joins import stack
 from orderloom.operators.keys import UNKNOWN_KEY
 from orderloom.plans.gold import build_sales_fact, dimension_tables, order_tables, with_stored_keys
 from orderloom.plans.silver import RowSource
-from orderloom.plans.star import FACT_KEY, MEMBERS, Star
-from orderloom.plans.warehouse import Warehouse, last_seen, update_if_stale
+from orderloom.plans.star import FACT_KEY, Star
+from orderloom.plans.warehouse import MONTH, Warehouse, last_seen, update_if_stale
 from orderloom.session import in_parallel
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Notes, Table
@@ -63,19 +63,25 @@ def refresh_sales_fact(warehouse: Warehouse) -> None:
 
 
 def refresh_keyed_fact(warehouse: Warehouse) -> None:
-    """Key the rewritten months of ``fact_sales``, and retry the lookups that failed before."""
+    """Key again the rewritten months of ``fact_sales`` and those with a member that came late."""
     keyed, sales = warehouse.gold("fact_order_item"), warehouse.gold("fact_sales")
+    dimensions = dimension_tables(warehouse)
     if not keyed.exists():
         return
 
+    def now_known(member: str) -> DataFrame:
+        missed = keyed.read().where(F.col(f"{member}_sk") == UNKNOWN_KEY)
+        waiting = missed.select(f"{member}_id", MONTH).distinct()
+        return waiting.join(dimensions[member].read(), f"{member}_id").select(MONTH)
+
     def write(notes: Notes) -> None:
-        lowest_key = F.least(*(f"{member}_sk" for member in MEMBERS))
-        pending = [keyed.read().where(lowest_key == UNKNOWN_KEY), _unseen(keyed, sales)]
-        orders = stack([rows.select("order_id") for rows in pending]).distinct()
-        rows = lookup(sales.read(), orders, "order_id", "left_semi")
-        upsert(keyed, with_stored_keys(warehouse, rows), FACT_KEY, notes)
+        months = sales.partitions_changed_since(last_seen(keyed, sales))
+        mended = stack([now_known(member) for member in dimensions]).distinct()
+        months.update(month for (month,) in mended.collect())
+        rows = with_stored_keys(warehouse, sales.read_partitions(months))
+        keyed.replace_partitions(rows, months, notes)
 
-    update_if_stale(keyed, [sales, *dimension_tables(warehouse).values()], write)
+    update_if_stale(keyed, [sales, *dimensions.values()], write)
 
 
 def _unseen(target: Table, source: Table) -> DataFrame:

@@ -20,7 +20,9 @@ from orderloom.sources.upserts import CurrentRows, upsert
 
 RowSource = Callable[[Dataset], DataFrame]
 
+# The family of a product whose category has none.
 UNASSIGNED_FAMILY = "Unassigned"
+
 PRODUCT_SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
 PRODUCT_MEASURES = ("product_weight_g", *PRODUCT_SIDES)
 PRODUCT_COLUMNS = (
@@ -72,9 +74,9 @@ def clean(raw: RowSource, dataset: Dataset) -> DataFrame:
     """The silver rows of a dataset, computed from its raw rows."""
     if dataset is GEOLOCATION:
         return locate_zip_prefixes(dataset.typed(raw(dataset)))
-    if dataset is PRODUCTS:
-        translated = with_translation(current_rows(raw, PRODUCTS), current_rows(raw, CATEGORIES))
-        return translated.select(*PRODUCT_COLUMNS)
+    if dataset.name == PRODUCTS.name:
+        translated = with_translation(current_rows(raw, dataset), current_rows(raw, CATEGORIES))
+        return translated.select(*(name for name in PRODUCT_COLUMNS if name in translated.columns))
     return current_rows(raw, dataset)
 
 
@@ -94,7 +96,7 @@ def store_silver(
 def read_silver(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """A stored silver table, with the columns that :func:`clean` gives."""
     table = warehouse.silver(dataset)
-    if dataset in (PRODUCTS, GEOLOCATION):
+    if dataset.name in (PRODUCTS.name, GEOLOCATION.name):
         return table.read()
     return CurrentRows(table, dataset.key).read()
 

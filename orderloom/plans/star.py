@@ -24,12 +24,12 @@ from orderloom.plans.silver import RowSource, clean
 from orderloom.plans.warehouse import MONTH
 from orderloom.sources.exports import Exports
 
+# The review score of an order that has none.
 NO_REVIEW = 0.0
 
+# The sales fact has its key and then these columns.
 FACT_KEY = ITEMS.key
 FACT_COLUMNS = (
-    "order_id",
-    "order_item_id",
     "product_id",
     "customer_id",
     "seller_id",
@@ -48,6 +48,13 @@ FACT_COLUMNS = (
     MONTH,
 )
 
+# The silver columns that the fact's derived columns are made from.
+_DERIVED_FROM = {
+    "purchase_date": {"purchased_at"},
+    "total_item_value": {"item_price", "freight_cost"},
+    MONTH: {"purchased_at"},
+}
+
 # Each dimension is stored as dim_<member> and joins on <member>_id or <member>_sk.
 MEMBERS = {"customer": CUSTOMERS, "seller": SELLERS, "product": PRODUCTS}
 
@@ -96,12 +103,16 @@ def sold_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Every item that has an order, with all columns of that order, its value and its month.
 
     Whatever is known per order is attached to ``orders`` first, so that the items, the largest and
-    the only skewed input, take part in a single join.
+    the only skewed input, take part in a single join. A derived column needs its sources.
     """
-    dated = orders.withColumn("purchase_date", F.to_date("purchased_at"))
-    return lookup(items, dated, "order_id", "inner").withColumns(
-        {"total_item_value": item_value(), MONTH: year_month("purchase_date")}
-    )
+    sold = lookup(items, orders, "order_id", "inner")
+    derived = {
+        "purchase_date": F.to_date("purchased_at"),
+        "total_item_value": item_value(),
+        MONTH: year_month("purchased_at"),
+    }
+    possible = [name for name in derived if _DERIVED_FROM[name].issubset(sold.columns)]
+    return sold.select("*", *(derived[name].alias(name) for name in possible))
 
 
 def with_dimension_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -177,19 +188,40 @@ class Star:
             return self.silver(PRODUCTS).drop("source_category")
         return located(self.silver(MEMBERS[member]), self.silver(GEOLOCATION), member)
 
-    def sales(self, *, paid: bool = False, reviewed: bool = False) -> DataFrame:
-        """The rows of the sales fact, with its payment and review columns only on request."""
-        orders = self.silver(ORDERS)
-        if paid:
+    def product_categories(self) -> DataFrame:
+        """Each product's English category and family, without its measures."""
+        products = self.silver(PRODUCTS.narrowed_to(["source_category"]))
+        return products.select("product_id", "english_category", "category_family")
+
+    def buyers(self) -> DataFrame:
+        """The buyer behind each customer, without the address."""
+        columns = ["customer_id", "customer_unique_id"]
+        return self.silver(CUSTOMERS.narrowed_to(columns)).select(*columns)
+
+    def purchases(self) -> DataFrame:
+        """Who placed each order and when, without its later times."""
+        columns = ["order_id", "customer_id", "purchased_at"]
+        return self.silver(ORDERS.narrowed_to(columns)).select(*columns)
+
+    def sales(self, *columns: str) -> DataFrame:
+        """The rows of the sales fact with its key and ``columns``, made from no more than it takes.
+
+        Without ``columns`` these are all those of the items and their orders.
+        """
+        if not columns:
+            return sold_items(self.silver(ITEMS), self.silver(ORDERS))
+        needed = set(columns).union(*(_DERIVED_FROM.get(name, ()) for name in columns))
+        items, orders = (self.silver(each.narrowed_to(needed)) for each in (ITEMS, ORDERS))
+        if "total_payment_value" in needed:
             orders = with_payment_total(orders, self.silver(PAYMENTS))
-        if reviewed:
+        if "review_score" in needed:
             orders = with_review_score(orders, self.silver(REVIEWS))
-        return sold_items(self.silver(ITEMS), orders)
+        return sold_items(items, orders).select(*FACT_KEY, *columns)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
         """One row per sold item. The order's payment and score repeat on each of its items."""
-        return self.sales(paid=True, reviewed=True).select(*FACT_COLUMNS)
+        return self.sales(*FACT_COLUMNS)
 
     @cached_property
     def fact_orders(self) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.datasets import CATEGORIES, CUSTOMERS, ORDERS, PRODUCTS, REVIEWS
+from orderloom.datasets import CATEGORIES, ORDERS, PRODUCTS, REVIEWS
 from orderloom.operators.joins import lookup
 from orderloom.plans.layers import Layers, open_layers
 from orderloom.plans.silver import with_translation
@@ -22,15 +22,17 @@ from orderloom.sources.scratch import materialize
 
 CUTOFF = date(2024, 7, 1)
 
+_PURCHASE = ("customer_id", "product_id", "purchased_at", "purchase_date")
+
 
 def _routed(data: Layers, sales: DataFrame, products: DataFrame) -> DataFrame:
     routes = with_route(sales, data.dimension("seller"), data.dimension("customer"))
     return lookup(routes, products, "product_id")
 
 
-def _shipments(data: Layers) -> DataFrame:
-    """The sold items with their routes and their products' measures."""
-    return _routed(data, data.sales(), data.current(PRODUCTS))
+def _shipments(data: Layers, *amounts: str) -> DataFrame:
+    """The sold items with their routes, their products' measures and the given ``amounts``."""
+    return _routed(data, data.sales(*_PURCHASE, "seller_id", *amounts), data.current(PRODUCTS))
 
 
 def late_delivery_risk(
@@ -58,7 +60,7 @@ def negative_review_risk(
     data = open_layers(spark, folder)
     training = Training(data.warehouse.model("negative_review"), cutoff, retrain)
     scored = with_review_score(data.silver(ORDERS), data.silver(REVIEWS))
-    sales = lookup(data.sales(), data.current(PRODUCTS), "product_id")
+    sales = lookup(data.sales(*_PURCHASE, "seller_id"), data.current(PRODUCTS), "product_id")
     return orders.review_risk(scored, sales, training)
 
 
@@ -68,13 +70,15 @@ def freight_cost_estimate(
     """The usual freight for each later item's weight, size and route."""
     data = open_layers(spark, folder)
     training = Training(data.warehouse.model("freight"), cutoff, retrain)
-    return freight.usual_freight(_shipments(data), training)
+    return freight.usual_freight(_shipments(data, "item_price", "freight_cost"), training)
 
 
 def item_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each item's price, freight, weight, distance and payment are together."""
     data = open_layers(spark, folder)
-    return anomalies.anomaly_scores(_routed(data, data.sales(paid=True), data.dimension("product")))
+    amounts = ("item_price", "freight_cost", "total_item_value", "total_payment_value")
+    sales = data.sales("customer_id", "product_id", "seller_id", *amounts)
+    return anomalies.anomaly_scores(_routed(data, sales, data.dimension("product")))
 
 
 def product_family_imputation(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +93,7 @@ def category_demand_forecast(
 ) -> DataFrame:
     """The items that each category is expected to sell in the eight weeks from ``cutoff``."""
     data = open_layers(spark, folder)
-    return demand.forecast_demand(data.sales(), data.dimension("product"), cutoff)
+    return demand.forecast_demand(data.sales(*_PURCHASE), data.product_categories(), cutoff)
 
 
 def delivery_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,5 +109,6 @@ def buyer_recommendations(spark: SparkSession, folder: str, cutoff: date = CUTOF
     """Store and return ten products for each buyer that they had not bought before ``cutoff``."""
     data = open_layers(spark, folder)
     table = data.warehouse.gold("recommendations")
-    table.replace(recommend(data.sales(), data.silver(CUSTOMERS), data.current(PRODUCTS), cutoff))
+    products = data.current(PRODUCTS.narrowed_to(["source_category"]))
+    table.replace(recommend(data.sales(*_PURCHASE), data.buyers(), products, cutoff))
     return table.read()

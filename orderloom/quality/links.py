@@ -52,7 +52,9 @@ class Relation(NamedTuple):
 
     def pointers(self, silver: RowSource) -> DataFrame:
         """Each distinct ``value`` of the child, its ``child_rows`` and whether it ``is_orphan``."""
-        values = silver(self.child).groupBy(self.column).count().toDF("value", "child_rows")
+        # All links of a child read the same columns, so that Spark chooses its current rows once.
+        child = silver(self.child.narrowed_to([each.column for each in RELATIONS.values()]))
+        values = child.groupBy(self.column).count().toDF("value", "child_rows")
         found = values.join(self.targets(silver).withColumn("found", F.lit(True)), "value", "left")
         return found.withColumn("is_orphan", F.col("value").isNotNull() & F.isnull("found"))
 

@@ -10,11 +10,15 @@ from orderloom.functions.measures import money_as_double
 from orderloom.operators.joins import stack
 from orderloom.plans.layers import Layers, open_layers
 from orderloom.plans.star import MEMBERS, with_dimension_keys
-from orderloom.plans.warehouse import Warehouse
+from orderloom.plans.warehouse import MONTH, Warehouse
 from orderloom.quality import arrivals, audits, links, places, raw_audits
 from orderloom.quality.checks import CHECKS, landed_items, run_checks, store_gold_checks
 from orderloom.session import in_parallel
 
+_MEMBER_IDS = [f"{member}_id" for member in MEMBERS]
+_AMOUNTS = ("item_price", "freight_cost", "total_item_value")
+_CHECKED = ("customer_id", "product_id", "purchase_date", *_AMOUNTS, MONTH)
+
 
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The eight checks on the stored keyed fact. Where there is none, a temporary one is built."""
@@ -29,7 +33,7 @@ def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
         return table.read()
 
     keys = in_parallel(spark, [partial(stored_keys, member) for member in members])
-    fact = with_dimension_keys(data.sales(), dict(zip(members, keys)))
+    fact = with_dimension_keys(data.sales(*_CHECKED), dict(zip(members, keys)))
     warehouse.gold("fact_order_item").replace(fact)
     return store_gold_checks(warehouse)
 
@@ -37,7 +41,7 @@ def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
 def dq_suite_landed(spark: SparkSession, folder: str, only: tuple[str, ...] = CHECKS) -> DataFrame:
     """The eight checks on the items as exported, where repeats and unknown ids still show."""
     data = open_layers(spark, folder)
-    items = landed_items(data.typed(ITEMS), data.silver(ORDERS))
+    items = landed_items(data.typed(ITEMS), data.purchases())
     customers, products = data.raw(CUSTOMERS), data.raw(PRODUCTS)
     return run_checks(items, customers, products, surrogate_keys=False, only=only)
 
@@ -49,7 +53,7 @@ def _at_both_stages(spark: SparkSession, folder: str, check: str, *members: str)
     """
     data = open_layers(spark, folder)
     keys = {member: data.keys(member) for member in members}
-    fact = with_dimension_keys(data.sales(), keys)
+    fact = with_dimension_keys(data.sales(*_CHECKED), keys)
     stages = {
         "landed": dq_suite_landed(spark, folder, only=(check,)),
         "gold": run_checks(fact, keys.get("customer"), keys.get("product"), only=(check,)),
@@ -105,14 +109,16 @@ def dq_violating_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the sold items that need repair, once per rule that they break."""
     data = open_layers(spark, folder)
     table = data.warehouse.quality("violations")
-    table.replace(audits.violating_rows(data.sales(), _members(data)))
+    sold = data.sales(*_MEMBER_IDS, "purchased_at", *_AMOUNTS)
+    table.replace(audits.violating_rows(sold, _members(data)))
     return money_as_double(table.read())
 
 
 def dq_monthly_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase month, the items that lack a dimension row, a payment or a review."""
     data = open_layers(spark, folder)
-    return money_as_double(audits.monthly_completeness(data.fact_sales, _members(data)))
+    sold = data.sales(*_MEMBER_IDS, MONTH, *_AMOUNTS, "total_payment_value", "review_score")
+    return money_as_double(audits.monthly_completeness(sold, _members(data)))
 
 
 def source_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +157,7 @@ def item_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def export_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How many months after a purchase its order, items, payments and reviews first arrive."""
     data = open_layers(spark, folder)
-    return arrivals.arrival_delays(data.typed, data.silver(ORDERS))
+    return arrivals.arrival_delays(data.typed, data.purchases())
 
 
 def export_amount_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,30 +6,34 @@ from pyspark.sql import functions as F
 from orderloom.datasets import CUSTOMERS, EXPORT_DATE, ITEMS, ORDERS, REVIEWS, SELLERS
 from orderloom.functions.measures import money_as_double
 from orderloom.plans.layers import open_layers
+from orderloom.plans.warehouse import MONTH
 from orderloom.reports import affinity, buyers, delivery, history, reviews, sales, views
 
+_LATENESS = ("delivered_at", "est_delivery_date")
+_PARTIES = ("seller_id", "customer_id")
+
 
 def seller_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The percentage of late items for each seller and category with more than five deliveries."""
-    star = open_layers(spark, folder).keyed_star("seller", "product")
+    star = open_layers(spark, folder).keyed_star(["seller", "product"], _LATENESS)
     return views.SELLER_LATE_DELIVERIES(**star)
 
 
 def delivery_lag_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The mean days from purchase to delivery for each customer state."""
-    star = open_layers(spark, folder).keyed_star("customer")
+    star = open_layers(spark, folder).keyed_star(["customer"], ["purchased_at", "delivered_at"])
     return views.DELIVERY_LAG_BY_STATE(**star)
 
 
 def negative_reviews_mom(spark: SparkSession, folder: str) -> DataFrame:
     """Negatively reviewed items per category and month, and the change from the last such month."""
-    star = open_layers(spark, folder).keyed_star("product", reviewed=True)
+    star = open_layers(spark, folder).keyed_star(["product"], [MONTH, "review_score"])
     return views.NEGATIVE_REVIEWS_MOM(**star)
 
 
 def anomalous_order_values(spark: SparkSession, folder: str) -> DataFrame:
     """Items worth more than the approximate 95th percentile of their category."""
-    star = open_layers(spark, folder).keyed_star("product")
+    star = open_layers(spark, folder).keyed_star(["product"], ["total_item_value"])
     return money_as_double(views.ANOMALOUS_ORDER_VALUES(**star))
 
 
@@ -47,20 +51,21 @@ def lateness_review_impact(spark: SparkSession, folder: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every seller's items, orders, buyers, revenue, punctuality and review score."""
     data = open_layers(spark, folder)
-    sellers, customers = data.silver(SELLERS), data.silver(CUSTOMERS)
-    return money_as_double(delivery.scorecard(data.sales(reviewed=True), sellers, customers))
+    sold = data.sales(*_PARTIES, *_LATENESS, "item_price", "review_score")
+    return money_as_double(delivery.scorecard(sold, data.silver(SELLERS), data.buyers()))
 
 
 def seller_rolling_late_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's share of late items over the 30 days up to each delivery day."""
     data = open_layers(spark, folder)
-    return delivery.rolling_late_rate(data.sales(), data.silver(SELLERS))
+    return delivery.rolling_late_rate(data.sales("seller_id", *_LATENESS), data.silver(SELLERS))
 
 
 def seller_excess_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's late orders against the number that their destinations and months explain."""
     data = open_layers(spark, folder)
-    return delivery.excess_lateness(data.sales(), data.dimension("customer"))
+    sold = data.sales(*_PARTIES, *_LATENESS, MONTH)
+    return delivery.excess_lateness(sold, data.dimension("customer"))
 
 
 def shipping_lane_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,36 +89,42 @@ def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's part of its order's payment, to the cent."""
-    return money_as_double(sales.allocate_payments(open_layers(spark, folder).sales(paid=True)))
+    sold = open_layers(spark, folder).sales("total_item_value", "total_payment_value")
+    return money_as_double(sales.allocate_payments(sold))
 
 
 def category_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by family, category and month, with subtotals and a grand total."""
     data = open_layers(spark, folder)
-    return money_as_double(sales.category_rollup(data.sales(), data.dimension("product")))
+    sold = data.sales("product_id", MONTH, "item_price", "freight_cost")
+    return money_as_double(sales.category_rollup(sold, data.product_categories()))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The five products with the most revenue in each category and month."""
     data = open_layers(spark, folder)
-    return money_as_double(sales.best_sellers(data.sales(), data.dimension("product")))
+    sold = data.sales("product_id", MONTH, "item_price")
+    return money_as_double(sales.best_sellers(sold, data.product_categories()))
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """All sold products, ranked by revenue and classed by their cumulative share of it."""
-    return money_as_double(sales.abc_classes(open_layers(spark, folder).sales()))
+    sold = open_layers(spark, folder).sales("product_id", "item_price")
+    return money_as_double(sales.abc_classes(sold))
 
 
 def category_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and upper percentiles of item value per category and month."""
     data = open_layers(spark, folder)
-    return sales.value_percentiles(data.sales(), data.dimension("product"))
+    sold = data.sales("product_id", MONTH, "total_item_value")
+    return sales.value_percentiles(sold, data.product_categories())
 
 
 def fact_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of twenty items from every month and category family."""
     data = open_layers(spark, folder)
-    return money_as_double(sales.audit_sample(data.sales(), data.dimension("product")))
+    sold = data.sales("product_id", MONTH, "total_item_value")
+    return money_as_double(sales.audit_sample(sold, data.product_categories()))
 
 
 def monthly_restatements(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,19 +142,21 @@ def order_delivery_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def buyer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many buyers of each first-purchase month come back in later months."""
     data = open_layers(spark, folder)
-    return buyers.cohort_retention(data.silver(ORDERS), data.silver(CUSTOMERS))
+    return buyers.cohort_retention(data.purchases(), data.buyers())
 
 
 def buyer_value_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's scores from 1 to 5 for how recently, how often and how much they bought."""
     data = open_layers(spark, folder)
-    return money_as_double(buyers.value_segments(data.sales(), data.silver(CUSTOMERS)))
+    sold = data.sales("customer_id", "order_status", "purchased_at", "total_item_value")
+    return money_as_double(buyers.value_segments(sold, data.buyers()))
 
 
 def rolling_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated buyers of each category family per month and over the trailing year."""
     data = open_layers(spark, folder)
-    return buyers.distinct_buyers(data.sales(), data.dimension("product"), data.silver(CUSTOMERS))
+    sold = data.sales("product_id", "customer_id", "purchased_at", MONTH)
+    return buyers.distinct_buyers(sold, data.product_categories(), data.buyers())
 
 
 def buyer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +166,9 @@ def buyer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share at least three orders, with their lift."""
-    return affinity.bought_together(open_layers(spark, folder).sales())
+    return affinity.bought_together(open_layers(spark, folder).sales("product_id"))
 
 
 def copurchase_product_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each product is in the network of products bought together."""
-    return affinity.product_centrality(open_layers(spark, folder).sales())
+    return affinity.product_centrality(open_layers(spark, folder).sales("product_id"))

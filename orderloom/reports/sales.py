@@ -85,7 +85,7 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 def value_percentiles(sales: DataFrame, products: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The median, 95th and 99th percentile of item value per category and month.
 
-    Each is a value of the group, at most ``1 / accuracy`` of its rows away from the exact one.
+    Each is one of the group's ``n`` values, at most ``n / accuracy + 1`` ranks from the exact one.
     """
     valued = sales.where(F.col(MONTH).isNotNull() & F.col("total_item_value").isNotNull())
     percents = (50, 95, 99)

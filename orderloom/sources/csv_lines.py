@@ -6,11 +6,13 @@ judged on its own against its file's header, so that damage stays where it is an
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.datasets import EXPORT_DATE
 from orderloom.operators.joins import lookup
-from orderloom.sources.csv_files import BYTE_ORDER_MARK
+from orderloom.sources.csv_files import BYTE_ORDER_MARK, EVERY_CSV_FILE, SOURCE_FILE, with_origin
+from orderloom.sources.scratch import materialize
 
 LOADED = "loaded"
 MALFORMED = "malformed"
@@ -19,6 +21,34 @@ MALFORMED = "malformed"
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name``, ``line_no``, ``line_text`` and export date of all lines below ``path``.
+
+    A large file is read and numbered in blocks by many tasks. Only the blocks' sizes meet in one
+    place, to tell each block how many lines came before it.
+    """
+    text = with_origin(spark.read.options(**EVERY_CSV_FILE).text(path))
+    lines = materialize(
+        text.select(
+            F.col(SOURCE_FILE).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+            EXPORT_DATE,
+        )
+    )
+    block = ["file_name", "block"]
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        .select(*block, (last_line - F.col("last_position")).alias("shift"))
+    )
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    numbered = lookup(lines, shifts, block, "inner")
+    return numbered.select("file_name", line_no, "line_text", EXPORT_DATE)
+
+
 def _leading_fields(line: str) -> Column:
     """The fields as written, up to the first invalid one."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
@@ -36,10 +66,12 @@ def _unquoted(field: Column) -> Column:
 def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give every line after a file's first an ``outcome`` and, if it loads, its values by name.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line_text``. The outcome is the first that
-    applies of ``blank``, ``repeated_header``, ``malformed`` (an invalid field in the line or its
-    header, or a different number of fields) and ``loaded``. Empty and absent fields are null.
+    ``lines`` has ``file_name``, ``line_no`` and ``line_text``, and all its columns stay. The
+    outcome is the first that applies of ``blank``, ``repeated_header``, ``malformed`` (an invalid
+    field in the line or its header, or a different number of fields) and ``loaded``. Empty and
+    absent fields are null.
     """
+    given = lines.columns
     lines = lines.withColumn("text", F.regexp_replace("line_text", r"\r\z", ""))
     first_line = F.regexp_replace(F.min_by("text", "line_no"), f"^{BYTE_ORDER_MARK}", "")
     names = F.transform("fields", _unquoted)
@@ -74,4 +106,4 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         field = F.nullif(_unquoted(F.get("fields", place - 1)), F.lit(""))
         return F.when(F.col("outcome") == LOADED, field).alias(name)
 
-    return judged.select("file_name", "line_no", "line_text", "outcome", *map(value, columns))
+    return judged.select(*given, "outcome", *map(value, columns))

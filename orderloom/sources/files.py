@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path with its file system, which means the same to every client."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether there is an entry of that name; with an empty name, whether the folder exists."""
         return self._fs.exists(self._at(name))

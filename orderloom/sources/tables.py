@@ -115,7 +115,7 @@ class Table:
         Each partition's value is a literal, so the optimizer drops the folders that a filter on it
         rules out.
         """
-        types = dict(self.read().dtypes)
+        types, root = dict(self.read().dtypes), self._folder.absolute_path()
 
         def select(source: str, fixed: Mapping[str, str | None]) -> str:
             values = {name: quoted(name) for name in types}
@@ -125,7 +125,7 @@ class Table:
 
         scans = [
             select(
-                f"FROM parquet.{quoted(f'{self.path}/{name}')}",
+                f"FROM parquet.{quoted(f'{root}/{name}')}",
                 {self.partition_by: _partition_value(name)} if self.partition_by else {},
             )
             for name in self.version().folders
@@ -136,6 +136,11 @@ class Table:
         """The rows of the given partitions, None included. Other folders are not opened."""
         return self.read().where(is_among(self.partition_by, values))
 
+    def partitions_changed_since(self, number: int) -> set[str | None]:
+        """The partitions that were written or emptied after the version ``number``."""
+        differing = set(self.version().folders) ^ set(self.version(number).folders)
+        return set(map(_partition_value, differing))
+
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table. No old row, column, partition or note remains."""
         self._write(rows, Version(self.version().number), notes)

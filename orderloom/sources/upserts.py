@@ -1,12 +1,13 @@
 """Upserts into stored tables."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.datasets import EXPORT_DATE
-from orderloom.operators.joins import lookup, lookup_null_safe
+from orderloom.operators.joins import lookup, lookup_null_safe, stack
 from orderloom.operators.versions import latest_per_key, scd1_upsert
 from orderloom.sources.scratch import materialized
 from orderloom.sources.tables import Notes, Table, is_among
@@ -42,17 +43,22 @@ def _changed_partitions(table: Table, rows: DataFrame, key: Sequence[str]) -> li
 
     Every incoming row counts as a change of its partition. If it is stored exactly so, that is
     taken back; if it is stored otherwise, the partition that it leaves changes too. This needs only
-    an inner join, in which Spark can broadcast a small batch instead of shuffling the table.
+    an inner join, in which Spark can broadcast a small batch instead of shuffling the table. Of
+    the partitions that receive no row, just the keys are read.
     """
-    whole_row = F.struct(*rows.columns)
-    incoming = rows.select(*key, whole_row.alias("_incoming"))
-    correction = F.when(whole_row.eqNullSafe(F.col("_incoming")), -1).otherwise(1)
-    stored = lookup_null_safe(table.read(), incoming, key, "inner")
-    changes = rows.select(table.partition_by, F.lit(1).alias("_changes")).union(
-        stored.select(table.partition_by, correction)
+    changes = Counter(dict(rows.groupBy(table.partition_by).count().collect()))
+    is_target, whole_row = is_among(table.partition_by, changes), F.struct(*rows.columns)
+    stored = table.read()
+    in_targets = stored.where(is_target).withColumn("_stored", whole_row)
+    matches = lookup_null_safe(
+        stack([in_targets, stored.where(~is_target)]),
+        rows.select(*key, whole_row.alias("_incoming")),
+        key,
+        "inner",
     )
-    totals = changes.groupBy(table.partition_by).sum("_changes")
-    return [partition for partition, total in totals.collect() if total > 0]
+    correction = F.when(F.col("_stored") == F.col("_incoming"), -1).otherwise(1)
+    changes.update(dict(matches.groupBy(table.partition_by).agg(F.sum(correction)).collect()))
+    return [partition for partition, count in changes.items() if count > 0]
 
 
 class CurrentRows:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderloom.cli import main
 from orderloom.datasets import PAYMENTS, REVIEWS
 from orderloom.plans.bronze import ingest, ingest_lines
 from orderloom.plans.warehouse import Warehouse
@@ -18,6 +19,7 @@ from orderloom.sources.csv_files import (
     read_inferred,
     write_csv,
 )
+from orderloom.sources.csv_lines import read_lines
 from orderloom.sources.literals import small_table
 from tests.samples import FEBRUARY, JANUARY, awkward_lines
 from tests.support import assert_rows
@@ -149,3 +151,25 @@ def test_damaged_lines_are_quarantined_and_their_neighbours_load(spark, warehous
     }
     damaged = sorted(row.line_text[:2] for row in quarantine.read().collect())
     assert damaged == ["c3", "c4", "c5", "c6", "c7"]
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    lengths = {"a.csv": 900, "b.csv": 3}
+    for name, length in lengths.items():
+        land(tmp_path, name, "".join(f"{at + 1}\r\n" for at in range(length)))
+    lines = read_lines(spark, str(tmp_path)).collect()
+    assert len(lines) == sum(lengths.values())
+    assert all(line.line_text == str(line.line_no) for line in lines)
+
+
+def test_a_salvaged_file_joins_the_other_rows_in_bronze_once(tmp_path, warehouse):
+    land(tmp_path, "order_payments/2024-01-01/a.csv", HEADER + "o1,1,5\n")
+    ingest(tmp_path, warehouse, [PAYMENTS])
+    damaged = land(tmp_path, "damaged/2024-02-01/a.csv", HEADER + '"o2,1,5\no3,1,7\n')
+    for _ in range(2):
+        assert main(["salvage", PAYMENTS.name, str(damaged), warehouse.root]) == 0
+    stored = warehouse.raw(PAYMENTS).select(PAYMENTS.raw_schema.names)
+    assert_rows(stored, [("o1", "1", "5", JANUARY), ("o3", "1", "7", FEBRUARY)])
+    quarantined = warehouse.quality("malformed_lines").read()
+    assert_rows(quarantined.select("line_no", "line_text"), [(2, '"o2,1,5')])

@@ -93,6 +93,13 @@ def test_a_view_reads_no_more_than_it_needs_and_stays_in_the_jvm(spark, final_pl
         assert unwanted not in plan
 
 
+def test_columns_that_only_settle_hidden_ties_are_not_read(spark, final_plan, awkward):
+    plan = final_plan(report_queries.negative_reviews_mom(spark, awkward))
+    assert "order_purchase_timestamp" in plan
+    for unwanted in ("order_approved_at", "seller_id", "item_price", "product_weight_g"):
+        assert unwanted not in plan
+
+
 @pytest.mark.parametrize(
     "name", ["shipping_lane_performance", "anomalous_order_values", "seller_scorecard"]
 )

@@ -170,6 +170,19 @@ def test_an_export_rewrites_only_the_months_that_it_changes(spark, warehouse, tm
     assert_rows(fact.read(), Star.of(exports).fact_sales)
 
 
+def test_a_late_product_gets_its_key_in_just_the_months_that_sold_it(warehouse, tmp_path):
+    rows = {
+        ORDERS: [raw_row(ORDERS, "a", None, None, "2023-10-05"), raw_row(ORDERS, "b")],
+        ITEMS: [raw_row(ITEMS, "a", "1", "late"), raw_row(ITEMS, "b", "1", "never")],
+    }
+    run_warehouse(write_landing(tmp_path, rows), warehouse, incremental=True)
+    late = {PRODUCTS: [raw_row(PRODUCTS, "late", on=MARCH)]}
+    run_warehouse(write_landing(tmp_path, late), warehouse, incremental=True)
+    fact = warehouse.gold("fact_order_item")
+    assert_rows(fact.read().selectExpr("order_id", "product_sk >= 0"), [("a", True), ("b", False)])
+    assert fact.partitions_changed_since(1) == {"2023-10"}
+
+
 def test_the_command_line_builds_checks_and_queries(
     spark, landing, warehouse, finished, tmp_path, capsys
 ):
@@ -192,6 +205,11 @@ def test_the_command_line_lists_and_runs_named_jobs(spark, awkward, capsys):
     assert "delivery_lag_by_state" in printed and "seller_zip_prefix" in printed
 
 
+def test_the_command_line_names_a_missing_path(spark, tmp_path, capsys):
+    assert main(["query", "seller_scorecard", str(tmp_path / "nowhere")]) == 2
+    assert "nowhere" in capsys.readouterr().err
+
+
 def test_the_command_line_passes_settings_to_a_job(spark, awkward, capsys):
     assert main(["query", "cast_failure_quarantine", awkward, "--set", "strict=true"]) == 1
     assert "unreadable" in capsys.readouterr().err

@@ -16,7 +16,7 @@ from orderloom.datasets import (
 )
 from orderloom.functions.measures import money_as_double
 from orderloom.plans import queries
-from orderloom.plans.star import Star
+from orderloom.plans.star import FACT_KEY, Star
 from orderloom.reports import views
 from orderloom.sources.exports import Exports
 from orderloom.sources.literals import small_table
@@ -89,6 +89,12 @@ def test_payments_and_reviews_repeat_on_items_without_multiplying_them(star_of):
     assert_rows(money_as_double(fact), expected)
 
 
+@pytest.mark.parametrize("column", ["product_id", "item_price", "customer_id", "purchase_date"])
+def test_a_column_is_the_same_whether_or_not_later_ones_are_read(spark, awkward, column):
+    star = Star.of(Exports(spark, awkward))
+    assert_rows(star.sales(column), star.sales().select(*FACT_KEY, column))
+
+
 @pytest.fixture
 def products(spark):
     rows = [(1, "home"), (2, "toys"), (3, None)]
