@@ -19,12 +19,14 @@ from orderloom.plans.run import run_warehouse
 from orderloom.plans.silver import build_silver
 from orderloom.plans.warehouse import Warehouse
 from orderloom.quality.checks import QualityError, enforce, store_gold_checks
-from orderloom.session import build_session
+from orderloom.session import build_session, size_shuffles
 from orderloom.sources.csv_files import HeaderError
+from orderloom.sources.files import Folder
 from orderloom.sources.tables import SchemaConflictError
 from orderloom.streaming.launch import STREAMS, open_stream
 
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
+_INPUT_ARGUMENTS = ("landing", "path", "folder", "warehouse")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,6 +83,10 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    # A stream keeps its first partition count for good, so today's files must not decide it.
+    if options.command != "stream":
+        paths = [path for name, path in vars(options).items() if name in _INPUT_ARGUMENTS]
+        size_shuffles(spark, max(Folder(spark, path).size() for path in paths))
     if options.command == "query":
         return named_queries()[options.name](spark, options.folder, **options.settings)
     warehouse = Warehouse(spark, options.warehouse)

@@ -98,9 +98,11 @@ def _settle_across(points: DataFrame, group: str, rule: TrimRule) -> DataFrame:
     lost_points = F.col("kept") < F.col("before")
     results = []
     while True:
-        are_few = still_moving * (len(results) + 1) <= _BROADCAST_CIRCLES
-        circles = F.broadcast(unsettled) if are_few else unsettled
-        inside = lookup(points, circles, group, "inner").where(F.forall("circles", encloses))
+        if still_moving * (len(results) + 1) <= _BROADCAST_CIRCLES:
+            circled = points.join(F.broadcast(unsettled), group)
+        else:
+            circled = lookup(points, unsettled, group, "inner")
+        inside = circled.where(F.forall("circles", encloses))
         measured = inside.groupBy(group).agg(*figures).join(unsettled, group)
         measured, still_moving = materialize_and_count(measured, lost_points)
         results.append(

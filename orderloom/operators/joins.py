@@ -1,4 +1,8 @@
-"""Many-to-one joins that survive a hot key."""
+"""Many-to-one joins that survive a hot key.
+
+Spark broadcasts the looked-up table if it measures it as small. Otherwise the rows of a hot key are
+spread over many tasks: by adaptive execution where the session allows it, and else by salting.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,20 +11,22 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
-
+from orderloom.session import hot_keys_need_salt, shuffle_partitions
+from orderloom.sources.scratch import materialize_and_count
 
-def _names(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
+_KEY_HASH = "_key_hash"
+_SALT = "_salt"
+_ROWS_PER_SALT = 1_000_000
+# Any key beyond these holds under 0.01% of the rows, and is joined without salt.
+_MAX_SALTED_KEYS = 10_000
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key. A null key matches nothing.
+    """Join ``rows`` to a ``table`` that has one row, or a few, per key. Null matches nothing.
 
-    Spark broadcasts ``table`` if it measures it as small. Otherwise adaptive execution splits an
-    oversized partition of ``rows`` over many tasks, but only where both inputs come straight from a
+    Adaptive execution splits an oversized partition only where both inputs come straight from a
     shuffle and nothing later relies on the join's partitioning. A table that was just deduplicated
     on the key breaks the first condition, and a following ``groupBy(key)`` the second. Joining on
     the key's hash as well gives the join shuffles of its own, so it can always be split.
@@ -29,9 +35,10 @@ def lookup(
     for name in names:
         if rows.schema[name].dataType != table.schema[name].dataType:
             raise TypeError(f"{name} must have one type on both sides, or its hashes would differ")
+    rows, table, names = _salted_if_needed(rows, table, names)
     key_hash = F.hash(*names)
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *names], how).drop(_KEY_HASH)
+    return left.join(right, [_KEY_HASH, *names], how).drop(_KEY_HASH, _SALT)
 
 
 def lookup_null_safe(
@@ -41,7 +48,14 @@ def lookup_null_safe(
 
     Spark shuffles a null-safe join on derived expressions, so this join can always be split too.
     """
-    other = {name: f"_other_{name}" for name in _names(key)}
+    return join_null_safe(*_salted_if_needed(rows, table, _names(key)), how).drop(_SALT)
+
+
+def join_null_safe(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A plain join in which null matches null, for a small ``table`` or keys that cannot be hot."""
+    other = {name: f"_other_{name}" for name in key}
     same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(other[name])) for name in other))
     return rows.join(table.withColumnsRenamed(other), same_key, how).drop(*other.values())
 
@@ -55,3 +69,35 @@ def flag_unknown(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def _names(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _salted_if_needed(
+    rows: DataFrame, table: DataFrame, key: list[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their join key, with a salt if ``rows`` has hot keys that Spark would miss.
+
+    Finding them costs a pass over the keys. A hot key's row of ``table`` is copied to every salt.
+    Its ``rows`` are salted by the task that holds them, which separates even identical rows and,
+    unlike a random number, comes out the same when a lost task is run again.
+    """
+    spark = rows.sparkSession
+    if not hot_keys_need_salt(spark) or rows.isStreaming:
+        return rows, table, key
+    wanted = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), F.lit(shuffle_partitions(spark)))
+    sizes = rows.groupBy(*key).agg(wanted.cast("int").alias("_salts")).where(F.col("_salts") > 1)
+    hot, count = materialize_and_count(sizes.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
+    if count == 0:
+        return rows, table, key
+
+    rows, table = (join_null_safe(side, F.broadcast(hot), key) for side in (rows, table))
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt, every_salt = F.spark_partition_id() % salts, F.sequence(F.lit(0), salts - 1)
+    return (
+        rows.withColumn(_SALT, one_salt).drop("_salts"),
+        table.withColumn(_SALT, F.explode(every_salt)).drop("_salts"),
+        [*key, _SALT],
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, lookup_null_safe
+from orderloom.operators.joins import join_null_safe
 from orderloom.sources.scratch import materialize
 
 # What a fact holds where a lookup failed. No dimension row has this key.
@@ -38,7 +38,7 @@ def assign_keys(
         keyed = members.withColumn("_kept", F.lit(None).cast("long"))
     else:
         kept = earlier.select(natural_key, F.col(key).alias("_kept"))
-        keyed = lookup_null_safe(members, kept, natural_key)
+        keyed = join_null_safe(members, kept, [natural_key])
     keyed = keyed.withColumn(key, F.coalesce("_kept", hashed_key(natural_key, 0, bits)))
 
     claim = F.struct(F.isnull("_kept").alias("is_new"), natural_key)
@@ -49,6 +49,7 @@ def assign_keys(
         rivals = keyed.join(contested, key, "left_semi")
         owners = rivals.groupBy(key).agg(F.min(claim).alias("_owner"))
         next_key = F.when(F.col("_owner") != claim, hashed_key(natural_key, attempt, bits))
-        settled = lookup(keyed, owners, key).withColumn(key, F.coalesce("_kept", next_key, key))
+        settled = keyed.join(owners, key, "left")
+        settled = settled.withColumn(key, F.coalesce("_kept", next_key, key))
         keyed = materialize(settled.drop("_owner"))
     raise KeyCollisionError(f"Several values of {natural_key} share one {key}")

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup_null_safe
+from orderloom.operators.joins import join_null_safe, lookup_null_safe
 from orderloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -53,7 +53,7 @@ def running_totals(
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumns({name: F.sum(each).over(so_far) for name, each in amounts.items()})
     # Only the first group of a slice can continue an earlier one: at most one row per slice.
-    joined = lookup_null_safe(local, F.broadcast(carry), piece)
+    joined = join_null_safe(local, F.broadcast(carry), piece)
     totals = {name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in amounts}
     return joined.withColumns(totals).drop(_SLICE, *carried.values())
 

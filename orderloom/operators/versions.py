@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import names_that_hold
-from orderloom.operators.joins import lookup, lookup_null_safe
+from orderloom.operators.joins import join_null_safe, lookup
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], rank: Column | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def scd1_upsert(stored: DataFrame | None, incoming: DataFrame, key: Sequence[str
     """
     if stored is None:
         return incoming
-    untouched = lookup_null_safe(stored, incoming.select(*key), key, "left_anti")
+    untouched = join_null_safe(stored, incoming.select(*key), key, "left_anti")
     return untouched.unionByName(incoming)
 
 

@@ -19,6 +19,7 @@ def stored_star(warehouse: Warehouse) -> Star:
 
 
 def dimension_tables(warehouse: Warehouse) -> dict[str, Table]:
+    """The tables of the customer, seller and product dimensions, by member."""
     return {member: warehouse.gold(f"dim_{member}") for member in MEMBERS}
 
 

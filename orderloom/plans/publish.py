@@ -11,7 +11,7 @@ from orderloom.functions.measures import (
     has_non_positive_value,
     is_rare,
 )
-from orderloom.operators.joins import lookup_null_safe
+from orderloom.operators.joins import join_null_safe
 from orderloom.plans.warehouse import MONTH, Warehouse
 from orderloom.session import in_parallel
 from orderloom.sources.scratch import materialize
@@ -59,4 +59,4 @@ def publish_passing_months(candidates: DataFrame, warehouse: Warehouse) -> DataF
     published.replace_partitions(judged.where(sound & in_passing_month).drop("reason"), months)
 
     visible = published.read().groupBy(MONTH).agg(F.count("*").alias("published_rows"))
-    return lookup_null_safe(verdicts, visible, MONTH).fillna({"published_rows": 0})
+    return join_null_safe(verdicts, visible, [MONTH]).fillna({"published_rows": 0})

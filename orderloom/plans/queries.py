@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom import datasets
 from orderloom.datasets import EXPORT_DATE, ORDER_DATASETS, Dataset
 from orderloom.functions.measures import money_as_double
-from orderloom.operators.joins import lookup_null_safe, stack
+from orderloom.operators.joins import join_null_safe, stack
 from orderloom.operators.keys import UNKNOWN_KEY, assign_keys
 from orderloom.operators.versions import differences, latest_per_key
 from orderloom.plans import control_totals
@@ -140,7 +140,7 @@ def silver_products_scd1(
     seen = stack([sides[side].select(*products.key, F.lit(side).alias("side")) for side in sides])
     action = F.when(F.min("side") == F.max("side"), F.min("side")).otherwise("updated")
     actions = seen.groupBy(*products.key).agg(action.alias("merge_action"))
-    return lookup_null_safe(read_silver(warehouse, products), actions, products.key)
+    return join_null_safe(read_silver(warehouse, products), actions, products.key)
 
 
 def product_change_history(spark: SparkSession, folder: str) -> DataFrame:

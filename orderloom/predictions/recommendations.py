@@ -46,8 +46,7 @@ def recommend(
     taste = F.when(is_category, F.col("owns") / F.col("shelf_popularity")).otherwise(0)
     score = F.col("popularity") * (taste + _PRIOR_PURCHASES / owned.agg(F.sum("recency")).scalar())
     offers = (
-        _with_pages(visits, _page(depth))
-        .join(shelves, ["shelf", "page"])
+        lookup(_with_pages(visits, _page(depth)), shelves, ["shelf", "page"], "inner")
         .where(F.col("place") <= depth)
         .select(BUYER, "product_id", score.alias("score"))
     )

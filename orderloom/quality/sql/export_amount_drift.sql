@@ -6,7 +6,8 @@ WITH amounts (dataset, column_name, export_date, cents) AS (
     SELECT 'raw_order_items', 'freight_cost', export_date, (freight_cost * 100)::BIGINT
     FROM typed_items
     UNION ALL
-    SELECT 'raw_order_payments', 'payment_value', export_date, (payment_value * 100)::BIGINT
+    SELECT 'raw_order_payments', 'payment_value', export_date,
+        (payment_value::DECIMAL(24, 2) * 100)::BIGINT
     FROM typed_payments
 ), bands AS (
     SELECT dataset, column_name, export_date, sign(cents) * length(bin(abs(cents))) AS band,

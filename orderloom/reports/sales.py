@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, lookup_null_safe
+from orderloom.operators.joins import join_null_safe, lookup
 from orderloom.operators.ranking import running_totals, top_k
 from orderloom.operators.shares import apportion
 from orderloom.plans.star import FACT_KEY
@@ -130,4 +130,4 @@ def audit_sample(sales: DataFrame, products: DataFrame, size: int = 20) -> DataF
     draw = F.md5(F.concat("order_id", F.lit(":"), position))
     drawn = top_k(rows, stratum, [draw, *FACT_KEY], size, "turn").drop("turn")
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
-    return lookup_null_safe(drawn, sizes, stratum, "inner")
+    return join_null_safe(drawn, sizes, stratum, "inner")

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and keeping it busy with independent jobs."""
+"""Starting and sizing a Spark session, and keeping it busy with independent jobs."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,11 +6,26 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Applied unless spark-submit says otherwise. The joins rely on adaptive execution to split hot
-# keys, and RocksDB keeps streaming state off the executors' heaps.
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_ADAPTIVE_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
+# Beyond 2,000 shuffle partitions Spark records only the average size of a task's output blocks,
+# which hides a hot key from adaptive execution. This factor keeps the sizes of skewed blocks. It
+# cannot be set on a running session.
+_SKEWED_BLOCK_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
+_EXACT_SIZES_UP_TO = "spark.shuffle.minNumPartitionsToHighlyCompress"
+
+# In a job of fewer partitions, a straggler costs less than the pass that looks for hot keys.
+_PARTITIONS_WORTH_SALTING = 100
+
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+_MAX_PARTITIONS = 200_000
+
+START_SETTINGS = {"spark.ui.enabled": "false", _SKEWED_BLOCK_FACTOR: "5"}
+
+# Applied unless spark-submit says otherwise. RocksDB keeps streaming state off the heap.
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -19,20 +34,47 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None) -> SparkSession:
-    """The running session, or a new one without a web UI and with :data:`DEFAULT_SETTINGS`.
+    """The running session, or a new one with :data:`START_SETTINGS` and :data:`DEFAULT_SETTINGS`.
 
     Only the command line needs this. Library functions work on any session the caller brings.
     """
     if running := SparkSession.getActiveSession():
         return running
-    builder = SparkSession.builder.appName("orderloom").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("orderloom").config(map=START_SETTINGS)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    submitted = spark.sparkContext.getConf()
     for name, value in DEFAULT_SETTINGS.items():
-        spark.conf.set(name, submitted.get(name, value))
+        _set_unless_submitted(spark, name, value)
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions for that much input, unless spark-submit gave one."""
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    _set_unless_submitted(spark, _PARTITIONS, str(partitions))
+
+
+def _set_unless_submitted(spark: SparkSession, name: str, value: str) -> None:
+    if not spark.sparkContext.getConf().contains(name):
+        spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+
+
+def hot_keys_need_salt(spark: SparkSession) -> bool:
+    """Whether this is a large job in which Spark would leave a join's hot key to a single task."""
+    partitions = shuffle_partitions(spark)
+    if partitions < _PARTITIONS_WORTH_SALTING:
+        return False
+    splits = all(spark.conf.get(name).lower() == "true" for name in _ADAPTIVE_SPLITTING)
+    has_exact_sizes = partitions <= int(spark.conf.get(_EXACT_SIZES_UP_TO, "2000"))
+    keeps_skewed_sizes = float(spark.conf.get(_SKEWED_BLOCK_FACTOR, "-1")) > 0
+    return not (splits and (has_exact_sizes or keeps_skewed_sizes))
+
+
 def in_parallel[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs together and return their results in order.
 

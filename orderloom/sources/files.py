@@ -26,6 +26,10 @@ class Folder:
         """Whether there is an entry of that name; with an empty name, whether the folder exists."""
         return self._fs.exists(self._at(name))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder; 0 if it does not exist."""
+        return self._fs.getContentSummary(self._at("")).getLength() if self.has("") else 0
+
     def names(self, pattern: str) -> list[str]:
         """The sorted base names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.datasets import EXPORT_DATE
-from orderloom.operators.joins import lookup, lookup_null_safe, stack
+from orderloom.operators.joins import join_null_safe, lookup, stack
 from orderloom.operators.versions import latest_per_key, scd1_upsert
 from orderloom.sources.scratch import materialized
 from orderloom.sources.tables import Notes, Table, is_among
@@ -50,7 +50,7 @@ def _changed_partitions(table: Table, rows: DataFrame, key: Sequence[str]) -> li
     is_target, whole_row = is_among(table.partition_by, changes), F.struct(*rows.columns)
     stored = table.read()
     in_targets = stored.where(is_target).withColumn("_stored", whole_row)
-    matches = lookup_null_safe(
+    matches = join_null_safe(
         stack([in_targets, stored.where(~is_target)]),
         rows.select(*key, whole_row.alias("_incoming")),
         key,

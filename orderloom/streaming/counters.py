@@ -14,7 +14,7 @@ from orderloom.functions.measures import (
     is_rare,
     item_value,
 )
-from orderloom.operators.joins import flag_unknown, lookup_null_safe, stack
+from orderloom.operators.joins import flag_unknown, join_null_safe, stack
 from orderloom.reports.sales import with_category
 from orderloom.sources.tables import Notes, Table
 from orderloom.sources.upserts import CurrentRows
@@ -138,7 +138,7 @@ class QualityMonitor(FoldingJob):
         earlier, latest = self.tallies.split_at_last_write()
         exports = [day for (day,) in latest.select(EXPORT_DATE).distinct().collect()]
         candidates = earlier.where(F.col(EXPORT_DATE).isin(exports)).select(*self._KEY)
-        seen_before = lookup_null_safe(candidates, latest.select(*self._KEY), self._KEY, "inner")
+        seen_before = join_null_safe(candidates, latest.select(*self._KEY), self._KEY, "inner")
         repeats = seen_before.distinct().select(EXPORT_DATE, F.lit(1).alias("duplicate_rows"))
         changes = stack([latest.drop(*ITEMS.key), repeats])
         alert = ~is_rare(F.col("excessive_freight"), F.col("row_count"))
