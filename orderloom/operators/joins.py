@@ -33,7 +33,7 @@ def lookup(
     """
     names = _names(key)
     for name in names:
-        if rows.schema[name].dataType != table.schema[name].dataType:
+        if len({side.schema[name].dataType.simpleString() for side in (rows, table)}) > 1:
             raise TypeError(f"{name} must have one type on both sides, or its hashes would differ")
     rows, table, names = _salted_if_needed(rows, table, names)
     key_hash = F.hash(*names)
