@@ -54,7 +54,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of bins in which two fingerprints agree; null if one is null or their sizes differ.
 
     This estimates the Jaccard similarity of the phrase sets. Unrelated texts of one language share
-    their short phrases and score about 0.2 to 0.3.
+    their short phrases and score about 0.1 to 0.3.
     """
 
     def agreement(left: pa.Array, right: pa.Array) -> pa.Array:

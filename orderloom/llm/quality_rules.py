@@ -27,11 +27,10 @@ RULES = {
     "shouting": "100 * n_capitals > 50 * n_letters",
     "few_letters": "100 * n_letters < 50 * word_chars",
     "one_word_dominates": "100 * top_word_count > 30 * n_words",
-    "abusive": "n_blocked_words >= 2 AND 1000 * n_blocked_words > 5 * n_words",
+    "abusive": "n_blocked_words >= 2 AND 1000 * n_blocked_words > n_words",
     "mostly_bullets": "n_lines >= 3 AND 100 * n_bullet_lines > 90 * n_lines",
     "cut_off_lines": "n_lines >= 3 AND 100 * n_ellipsis_lines > 30 * n_lines",
     "short": "n_words < 50",
-    "any_blocked_word": "n_blocked_words > 0",
 }
 
 MEASUREMENTS = (
@@ -87,12 +86,11 @@ STANDARD = Policy(
         "shouting",
         "few_letters",
         "one_word_dominates",
-        "abusive",
         "mostly_bullets",
         "cut_off_lines",
     ),
 )
-STRICT = Policy("strict-1", (*STANDARD.rules, "short", "any_blocked_word"))
+STRICT = Policy("strict-1", (*STANDARD.rules, "abusive", "short"))
 
 
 def quality_ledger(docs: DataFrame, blocked_words: Sequence[str] = INSULTS) -> DataFrame:

@@ -10,7 +10,10 @@ from orderloom.llm import quality_rules
 from orderloom.llm.arrays import from_lists
 from orderloom.llm.bpe import decoded_bytes, encode_texts
 from orderloom.llm.language_id import identify_languages, train_language_model
+from orderloom.llm.line_dedup import remove_repeated_lines
+from orderloom.llm.lm_scoring import score_texts, train_ngram_model
 from orderloom.llm.mixing import cyclic_weights, mix_sources
+from orderloom.llm.near_dedup import document_similarity, find_near_duplicates
 from orderloom.llm.sharding import assign_shards
 from orderloom.llm.vocabulary import Vocabulary, read_ranks
 
@@ -29,11 +32,36 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus, even loosely."""
+    return remove_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability, under a model that never saw the held-out fifth."""
+    docs = read_documents(spark, folder).withColumn("held_out", _in_fold(1, of=5))
+    model = train_ngram_model(docs.where(~F.col("held_out")))
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken of each document by a mix of the corpus's size, of at most three epochs."""
     return mix_sources(read_documents(spark, folder), SOURCE_WEIGHTS, max_epochs=3).ledger
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    return find_near_duplicates(read_documents(spark, folder), document_similarity(shingle_words=4))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measurements and failure bits, and the base and standard verdicts."""
     ledger = quality_rules.quality_ledger(read_documents(spark, folder))
