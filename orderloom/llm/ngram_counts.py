@@ -29,8 +29,8 @@ def ngram_keys(texts: pa.Array, order: int) -> list[Ragged]:
     words = arrays.word_hashes(arrays.lower_ascii(arrays.utf8(texts)))
     bounds = words.bounds + np.arange(len(words.bounds))
     grams = [Ragged(np.insert(words.values, words.bounds[1:], _END), bounds)]
-    for _ in range(1, order):
-        history = preceding(grams[-1], _START)
+    for marks in range(1, order):
+        history = preceding(grams[-1], _START + marks)
         grams.append(Ragged(arrays.scramble(history * arrays.GOLDEN + grams[0].values), bounds))
     return grams
 
