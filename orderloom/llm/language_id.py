@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import Ragged, lower_ascii, utf8
 from orderloom.llm.byte_network import ByteNetwork, cut_windows, train_network
 from orderloom.llm.frames import map_texts, text_or_empty, unpack_row, whole_row, with_fields
-from orderloom.operators.ranking import top_k
+from orderloom.operators.joins import lookup
 
 UNDETERMINED = "und"
 
@@ -38,16 +38,19 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the documents that have a label and a letter.
 
-    The network is fitted in this process, on a bounded sample: ``texts_per_language`` distinct
-    texts of each label, ``max_texts`` in all, and of each text ``excerpt_chars`` characters from a
-    random place. The sample depends on the texts and ``seed`` alone, not on order or partitioning.
+    The network is fitted in this process, on a bounded sample: about ``texts_per_language``
+    distinct texts of each label, at most ``max_texts`` in all, and of each text ``excerpt_chars``
+    characters from a random place. The sample depends on the labelled texts and ``seed`` alone.
     """
     labelled = docs.select("lang", text_or_empty().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
     )
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    ranked = top_k(drawn.drop("text").distinct(), ["lang"], ["draw"], texts_per_language, "rank")
-    chosen = ranked.orderBy("rank", "lang").limit(max_texts)
+    draws = drawn.drop("text").distinct()
+    # Draws are uniform, so their size tells their rank in a language without sorting it.
+    rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    ranked = lookup(draws, draws.groupBy("lang").count(), "lang").withColumn("rank", rank)
+    chosen = ranked.where(F.col("rank") <= texts_per_language).sort("rank", "lang").limit(max_texts)
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     sample = (
         drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
