@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from orderloom.reports.sales import with_category
 from orderloom.sources.scratch import materialize
 
-_TREND_WEEKS = 52
 _SHARE_HALF_LIFE_WEEKS = 8
 
 
@@ -50,8 +49,11 @@ def forecast_demand(
 
 
 def _market_trend(market: dict[int, int]) -> tuple[float, float]:
-    """The level in week 0 and the weekly slope: a Theil-Sen line, which sale weeks do not bend."""
-    weeks = np.arange(max(min(market, default=-1), -_TREND_WEEKS), 0)
+    """The level in week 0 and the weekly slope of a Theil-Sen line through all earlier weeks.
+
+    Unlike a least-squares line, it is not bent by a few sale weeks.
+    """
+    weeks = np.arange(min(market, default=-1), 0)
     volumes = np.array([market.get(week, 0) for week in weeks], dtype=float)
     early, late = np.triu_indices(len(weeks), 1)
     slope = np.median((volumes[late] - volumes[early]) / (late - early)) if len(weeks) > 1 else 0.0

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -155,6 +155,21 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, exports):
         assert sum(abs(row.actual_items - row.forecast_items) for row in rows) <= 0.95 * naive
 
 
+def test_weeks_older_than_a_year_reach_the_trend(spark):
+    products = small_table(
+        spark, [("p", "a", "A")], "product_id string, english_category string, category_family string"
+    )
+
+    def first_forecast(volumes):
+        days = [CUTOFF - timedelta(weeks=age) for age, n in enumerate(volumes, 1) for _ in range(n)]
+        sales = small_table(spark, zip(days), "purchase_date date").withColumn("product_id", F.lit("p"))
+        return forecast_demand(sales, products, CUTOFF, weeks=1).first().forecast_items
+
+    last_year = [60] * 52
+    assert first_forecast(last_year) == pytest.approx(60)
+    assert first_forecast([*last_year, *range(59, 7, -1)]) > 65
+
+
 def test_later_purchases_change_neither_forecasts_nor_recommendations(spark, awkward):
     star = Star.of(Exports(spark, awkward))
     both = (star.sales(), star.sales().where(F.col("purchase_date") < CUTOFF))
