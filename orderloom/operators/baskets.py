@@ -7,7 +7,7 @@ Each function here gets by without them in its own way, and none leaves out an o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import hot_keys, lookup
 from orderloom.operators.ranking import running_totals, top_k
 from orderloom.sources.scratch import materialize, materialize_and_count
 
@@ -142,7 +142,9 @@ def page_rank(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
     in_baskets = shared.select("product_id", "order_id", F.lit(1), "links")
     private = products.select("product_id", "product_id", -F.col("baskets"), F.lit(0))
     pool = ["pool", "factor"]
-    channels = in_baskets.union(private).toDF("product_id", *pool, "links")
+    channels = materialize(in_baskets.union(private).toDF("product_id", *pool, "links"))
+    found = [hot_keys(channels, key) for key in ("product_id", pool)]
+    hot_products, hot_pools = (None if keys is None else materialize(keys) for keys in found)
 
     offer = (F.col("rank_score") / F.col("link_weight")).alias("offer")
     score = ((1 - damping) * even_share + damping * F.sum("pooled")).alias("rank_score")
@@ -150,11 +152,12 @@ def page_rank(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
     for step in range(iterations):
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
+        offers = scores.select("product_id", offer)
         pooled = (
-            lookup(channels, scores.select("product_id", offer), "product_id", "inner")
+            lookup(channels, offers, "product_id", "inner", hot_products)
             .groupBy(*pool)
             .agg(F.sum(F.col("offer") * F.col("factor")).alias("pooled"))
         )
-        received = lookup(channels, pooled, pool, "inner")
+        received = lookup(channels, pooled, pool, "inner", hot_pools)
         scores = received.groupBy("product_id").agg(score, link_weight)
     return scores.select("product_id", "rank_score")

@@ -2,6 +2,7 @@
 
 Spark broadcasts the looked-up table if it measures it as small. Otherwise the rows of a hot key are
 spread over many tasks: by adaptive execution where the session allows it, and else by salting.
+Either way a lookup only builds a plan, and no part of its input is computed twice.
 """
 
 from collections.abc import Sequence
@@ -12,17 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.session import hot_keys_need_salt, shuffle_partitions
-from orderloom.sources.scratch import materialize_and_count
+from orderloom.sources.origins import stored_origin
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _ROWS_PER_SALT = 1_000_000
 # Any key beyond these holds under 0.01% of the rows, and is joined without salt.
 _MAX_SALTED_KEYS = 10_000
+_BITMAP_WORD_BITS = 20
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key. Null matches nothing.
 
@@ -30,12 +36,15 @@ def lookup(
     shuffle and nothing later relies on the join's partitioning. A table that was just deduplicated
     on the key breaks the first condition, and a following ``groupBy(key)`` the second. Joining on
     the key's hash as well gives the join shuffles of its own, so it can always be split.
+
+    Where that takes salt, the :func:`hot_keys` are counted in the stored column that ``key`` was
+    read from. Pass them as ``hot`` if the key is computed or was not read through this library.
     """
     names = _names(key)
     for name in names:
         if len({side.schema[name].dataType.simpleString() for side in (rows, table)}) > 1:
             raise TypeError(f"{name} must have one type on both sides, or its hashes would differ")
-    rows, table, names = _salted_if_needed(rows, table, names)
+    rows, table, names = _salted(rows, table, names, hot)
     key_hash = F.hash(*names)
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *names], how).drop(_KEY_HASH, _SALT)
@@ -48,7 +57,7 @@ def lookup_null_safe(
 
     Spark shuffles a null-safe join on derived expressions, so this join can always be split too.
     """
-    return join_null_safe(*_salted_if_needed(rows, table, _names(key)), how).drop(_SALT)
+    return join_null_safe(*_salted(rows, table, _names(key), None), how).drop(_SALT)
 
 
 def join_null_safe(
@@ -66,6 +75,26 @@ def flag_unknown(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
     return lookup(rows, known, key).withColumn(flag, F.col(flag).isNull())
 
 
+def flag_probable_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, true for all :func:`matching` rows and a few others, without shuffling ``rows``.
+
+    The keys set bits in a broadcast bitmap of fixed size. More keys only flag more others.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(key_hash, 64 - _BITMAP_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = bit.bitwiseAND(F.coalesce("_bits", F.lit(0))) != 0
+    joined = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return joined.withColumn(flag, is_set).drop("_word", "_bits")
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The few of many ``rows`` that agree with a row of ``keys``, null matching null."""
+    likely = flag_probable_matches(rows, keys, "_likely").where("_likely").drop("_likely")
+    return lookup_null_safe(likely, keys, keys.columns, "left_semi")
+
+
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -75,22 +104,28 @@ def _names(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _salted_if_needed(
-    rows: DataFrame, table: DataFrame, key: list[str]
+def hot_keys(source: DataFrame, key: str | Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows in ``source`` for one task, or None if Spark would split them."""
+    spark = source.sparkSession
+    if not hot_keys_need_salt(spark):
+        return None
+    wanted = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), F.lit(shuffle_partitions(spark)))
+    sizes = source.groupBy(*_names(key)).agg(wanted.cast("int").alias("_salts"))
+    return sizes.where(F.col("_salts") > 1).sort(F.desc("_salts"), *_names(key)).limit(_MAX_SALTED_KEYS)
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, key: list[str], hot: DataFrame | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their join key, with a salt if ``rows`` has hot keys that Spark would miss.
+    """Both sides and their join key, with a salt where Spark would miss a hot key.
 
-    Finding them costs a pass over the keys. A hot key's row of ``table`` is copied to every salt.
-    Its ``rows`` are salted by the task that holds them, which separates even identical rows and,
-    unlike a random number, comes out the same when a lost task is run again.
+    A hot key's row of ``table`` is copied to every salt. Its ``rows`` are salted by the task that
+    holds them, which separates even identical rows and, unlike a random number, comes out the same
+    when a lost task is run again.
     """
-    spark = rows.sparkSession
-    if not hot_keys_need_salt(spark) or rows.isStreaming:
-        return rows, table, key
-    wanted = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), F.lit(shuffle_partitions(spark)))
-    sizes = rows.groupBy(*key).agg(wanted.cast("int").alias("_salts")).where(F.col("_salts") > 1)
-    hot, count = materialize_and_count(sizes.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
-    if count == 0:
+    if hot is None and (source := stored_origin(rows, key)) is not None:
+        hot = hot_keys(source, key)
+    if hot is None:
         return rows, table, key
 
     rows, table = (join_null_safe(side, F.broadcast(hot), key) for side in (rows, table))

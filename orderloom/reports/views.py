@@ -98,24 +98,43 @@ NEGATIVE_REVIEWS_MOM = View(
 )
 
 # Items worth more than their category's approximate percentile. The limit is attached to the
-# products, not to the items, so the fact is never shuffled by its few, uneven categories.
+# products, not to the items, so the fact is never shuffled by its few, uneven categories. This view
+# must join single items, so it salts the largest products, and it spreads each category over lanes.
 ANOMALOUS_ORDER_VALUES = View(
     "anomalous_order_values",
     """
-    WITH baselines AS (
+    WITH hot AS (
+        SELECT product_sk, int(ceil(count(*) / {items_per_task})) AS salts
+        FROM {fact_order_item}
+        GROUP BY product_sk
+        HAVING salts > 1
+        ORDER BY salts DESC, product_sk
+        LIMIT 10000
+    ), items AS (
+        SELECT /*+ BROADCAST(hot) */ order_id, product_sk, total_item_value,
+            pmod(hash(total_item_value, spark_partition_id()), coalesce(salts, 1)) AS salt
+        FROM {fact_order_item} LEFT JOIN hot USING (product_sk)
+    ), products AS (
+        SELECT /*+ BROADCAST(hot) */ product_sk, english_category,
+            pmod(hash(product_sk), {lanes}) AS lane,
+            explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+        FROM {dim_product} LEFT JOIN hot USING (product_sk)
+    ), baselines AS (
         SELECT english_category,
             approx_percentile(total_item_value, {percentile}, {accuracy}) AS p95_value
-        FROM {fact_order_item} JOIN {dim_product} USING (product_sk)
+        FROM items JOIN products USING (product_sk, salt)
         GROUP BY ALL
+    ), lane_limits AS (
+        SELECT *, explode(sequence(0, {lanes} - 1)) AS lane FROM baselines
     ), product_limits AS (
-        SELECT product_sk, english_category, p95_value
-        FROM {dim_product} JOIN baselines USING (english_category)
+        SELECT product_sk, salt, english_category, p95_value
+        FROM products JOIN lane_limits USING (english_category, lane)
     )
     SELECT order_id, english_category, total_item_value, p95_value
-    FROM {fact_order_item} JOIN product_limits USING (product_sk)
+    FROM items JOIN product_limits USING (product_sk, salt)
     WHERE total_item_value > p95_value
     """,
-    {"percentile": 0.95, "accuracy": 10_000},
+    {"percentile": 0.95, "accuracy": 10_000, "items_per_task": 1_000_000, "lanes": 64},
 )
 
 BUSINESS_VIEWS = (

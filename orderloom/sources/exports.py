@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.datasets import EXPORT_DATE, Dataset
+from orderloom.sources.origins import traced
 
 
 @dataclass(frozen=True)
@@ -21,8 +22,8 @@ class Exports:
 
     def raw(self, dataset: Dataset) -> DataFrame:
         """Every exported row of the dataset, as text."""
-        reader = self.spark.read.schema(dataset.raw_schema)
-        rows = reader.parquet(f"{self.folder}/{dataset.raw_table}.parquet")
+        path = f"{self.folder}/{dataset.raw_table}.parquet"
+        rows = self.spark.read.schema(traced(self.spark, dataset.raw_schema, path)).parquet(path)
         if self.later_than:
             rows = rows.where(F.col(EXPORT_DATE) > self.later_than)
         if self.up_to:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.sources.files import TemporaryFolder
+from orderloom.sources.origins import traced
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -29,8 +30,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def _stored_copy(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(traced(spark, rows.schema, path)).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
 """Sizing a session, and salting hot keys where its settings keep Spark from splitting them."""
 
 from collections import Counter
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark import SparkConf
 from pyspark.sql import functions as F
 
-from orderloom.operators import joins
+from orderloom.operators import baskets, joins
 from orderloom.operators.joins import join_null_safe, lookup, lookup_null_safe
+from orderloom.reports.queries import shipping_lane_performance
+from orderloom.reports.views import ANOMALOUS_ORDER_VALUES
 from orderloom.session import START_SETTINGS, hot_keys_need_salt, size_shuffles
+from orderloom.sources.scratch import materialize
 from tests.support import assert_rows
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -45,10 +49,18 @@ def test_shuffles_are_sized_by_the_input_unless_a_size_was_given(submitted, inpu
     assert chosen.get(PARTITIONS) == expected
 
 
+@pytest.fixture
+def needing_salt(configure, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 150)
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    one_file_per_task = {"spark.sql.files.maxPartitionBytes": "4m"}
+    return partial(configure, {PARTITIONS: "100", ADAPTIVE: "false"} | no_broadcast | one_file_per_task)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_matches", [False, True])
 def test_salting_spreads_hot_keys_and_changes_no_row(
-    spark, configure, monkeypatch, null_matches, how
+    spark, needing_salt, null_matches, how
 ):
     key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key"
     rows = spark.range(6000, numPartitions=10).selectExpr(key)
@@ -56,9 +68,48 @@ def test_salting_spreads_hot_keys_and_changes_no_row(
     plain = join_null_safe if null_matches else type(rows).join
     expected = plain(rows, table, ["key"], how).collect()
 
-    configure({PARTITIONS: "100", ADAPTIVE: "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 150)
-    joined = (lookup_null_safe if null_matches else lookup)(rows, table, "key", how)
+    needing_salt()
+    joined = (lookup_null_safe if null_matches else lookup)(materialize(rows), table, "key", how)
     found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert_rows([row[:-1] for row in found], expected)
     assert max(Counter(row.task for row in found).values()) < 600
+
+
+def test_a_chain_of_salted_lookups_is_lazy_and_repeats_no_join(spark, configure, awkward, capsys):
+    def shuffled_joins(partitions):
+        configure({PARTITIONS: partitions, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+        shipping_lane_performance(spark, awkward).explain()
+        plan = capsys.readouterr().out
+        return plan.count("SortMergeJoin"), "_salt" in plan
+
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=0)
+    plain, is_salted = shuffled_joins("200")
+    assert not is_salted and shuffled_joins("2500") == (plain, True)
+    assert max(jobs(), default=0) == before
+
+
+def test_page_rank_looks_for_hot_keys_once(spark, needing_salt, monkeypatch):
+    sales = spark.range(8).selectExpr("string(id % 2) AS order_id", "string(id) AS product_id")
+    members, searches = baskets.baskets_of(sales), []
+
+    def counting(source, key, search=joins.hot_keys):
+        searches.append(key)
+        return search(source, key)
+
+    needing_salt()
+    for module in (joins, baskets):
+        monkeypatch.setattr(module, "hot_keys", counting)
+    baskets.page_rank(members, iterations=4, damping=0.85)
+    assert searches == ["product_id", ["pool", "factor"]]
+
+
+def test_the_anomaly_view_spreads_a_hot_product_in_any_session(spark, needing_salt):
+    fact = spark.range(6000, numPartitions=4).selectExpr(
+        "id AS order_id", "if(id % 2 = 0, 0, id) AS product_sk", "id AS total_item_value"
+    )
+    products = spark.range(6000, numPartitions=2).selectExpr("id AS product_sk", "'a' english_category")
+    needing_salt()
+    rows = ANOMALOUS_ORDER_VALUES(fact, dim_product=products, percentile=0.0, items_per_task=150)
+    tasks = Counter(rows.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 5999 and max(tasks.values()) < 600
