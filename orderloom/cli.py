@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +16,26 @@ from orderloom.plans.bronze import ingest, salvage
 from orderloom.plans.catalog import publish_views
 from orderloom.plans.gold import build_gold, build_marts
 from orderloom.plans.publish import publish_passing_months
+from orderloom.plans.refresh import withdraw_export
 from orderloom.plans.run import run_warehouse
 from orderloom.plans.silver import build_silver
 from orderloom.plans.warehouse import Warehouse
 from orderloom.quality.checks import QualityError, enforce, store_gold_checks
 from orderloom.session import build_session, size_shuffles
-from orderloom.sources.csv_files import HeaderError
+from orderloom.sources.csv_files import HeaderError, MalformedFileError, naming_malformed_files
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import SchemaConflictError
 from orderloom.streaming.launch import STREAMS, open_stream
 
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 _INPUT_ARGUMENTS = ("landing", "path", "folder", "warehouse")
+_DATA_FAULTS = QualityError, HeaderError, MalformedFileError, SchemaConflictError, FileNotFoundError
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.set_defaults(enforce=False, output=None)
+    parser.set_defaults(dataset=None, enforce=False, output=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, purpose: str, *arguments: str, choices=None) -> argparse.ArgumentParser:
@@ -49,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command("ingest", "append new landing files to bronze", "landing", "warehouse")
     load.add_argument("--dataset", action="append", choices=_DATASETS)
     mend = command("salvage", "load damaged files by line", "path", "warehouse", choices=_DATASETS)
+    undo = command("withdraw", "take an export out of silver and the sales fact", "warehouse")
+    undo.add_argument("day", type=date.fromisoformat)
+    undo.add_argument("--dataset", action="append", choices=_DATASETS)
     command("silver", "build silver from bronze", "warehouse")
     command("gold", "build the star schema from silver", "warehouse")
     check = command("check", "run the eight quality checks on gold", "warehouse")
@@ -59,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", "follow the landing files", "landing", "warehouse", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--batch-bytes", type=int, help="read about this much per batch")
+    stream.add_argument(
+        "--close-export", action="store_true", help="overdue_orders: the latest export is complete"
+    )
 
     command("list", "show the named jobs")
     query = command("query", "run a named job", "folder", choices=named_queries())
@@ -75,10 +84,13 @@ def _parser() -> argparse.ArgumentParser:
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     limit = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
     job, stream = open_stream(options.name, options.landing, warehouse, **limit)
-    if options.every:
-        job.start(stream, processingTime=options.every).awaitTermination()
-    else:
-        job.catch_up(stream)
+    with naming_malformed_files():
+        if options.every:
+            job.start(stream, processingTime=options.every).awaitTermination()
+        else:
+            job.catch_up(stream)
+    if options.close_export:
+        job.close_export()
     return job.result()
 
 
@@ -90,6 +102,7 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
     if options.command == "query":
         return named_queries()[options.name](spark, options.folder, **options.settings)
     warehouse = Warehouse(spark, options.warehouse)
+    chosen = [_DATASETS[name] for name in dict.fromkeys(options.dataset or _DATASETS)]
     match options.command:
         case "run":
             report = run_warehouse(
@@ -101,11 +114,12 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
             )
             return report.orderBy("check_id")
         case "ingest":
-            chosen = [_DATASETS[name] for name in dict.fromkeys(options.dataset or _DATASETS)]
             for name, files in ingest(options.landing, warehouse, chosen).items():
                 print(f"{name}: {files} new files")
         case "salvage":
             return salvage(options.path, warehouse, _DATASETS[options.name])
+        case "withdraw":
+            withdraw_export(warehouse, chosen, options.day)
         case "silver":
             build_silver(warehouse)
         case "gold":
@@ -140,6 +154,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options.settings = parse_settings(named_queries()[options.name], options.set)
         except ValueError as problem:
             parser.error(str(problem))
+    if options.command == "stream":
+        has_clock = options.name == "overdue_orders"
+        if options.close_export and (options.every or not has_clock):
+            parser.error("--close-export is for overdue_orders without --every")
+        if has_clock and options.every and options.batch_bytes:
+            parser.error("a running overdue_orders must take all waiting files: omit --batch-bytes")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
@@ -151,7 +171,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.show(options.show, truncate=False)
         if options.enforce:
             enforce(result)
-    except (QualityError, HeaderError, SchemaConflictError, FileNotFoundError) as failure:
+    except _DATA_FAULTS as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
         return 1
     except AnalysisException as mistake:

@@ -1,5 +1,8 @@
 """Integer surrogate keys that need no global numbering."""
 
+import logging
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from orderloom.sources.scratch import materialize
 # What a fact holds where a lookup failed. No dimension row has this key.
 UNKNOWN_KEY = -1
 
+_log = logging.getLogger(__name__)
+
 
 class KeyCollisionError(ValueError):
     """Two members of a dimension would share a surrogate key."""
@@ -24,7 +29,7 @@ def assign_keys(
     natural_key: str,
     key: str,
     earlier: DataFrame | None = None,
-    attempts: int = 4,
+    rehashes: int = 4,
     bits: int = 63,
 ) -> DataFrame:
     """Add the unique, non-negative column ``key`` to ``members``, which has one row per id.
@@ -32,7 +37,8 @@ def assign_keys(
     An id keeps the key it has in ``earlier``, the dimension's previous load, and a new id gets its
     hash. Among billions of ids some 63-bit hashes do coincide, so uniqueness is always validated.
     The earlier member, or else the smallest id, keeps a contested key and the others hash again.
-    A collision that outlasts ``attempts`` raises :class:`KeyCollisionError`.
+    Each such round is logged, and a collision that outlasts ``rehashes`` of them raises
+    :class:`KeyCollisionError`; with 0, any collision does.
     """
     if earlier is None:
         keyed = members.withColumn("_kept", F.lit(None).cast("long"))
@@ -42,14 +48,23 @@ def assign_keys(
     keyed = keyed.withColumn(key, F.coalesce("_kept", hashed_key(natural_key, 0, bits)))
 
     claim = F.struct(F.isnull("_kept").alias("is_new"), natural_key)
-    for attempt in range(1, attempts + 1):
+    for attempt in count(1):
+        keyed = materialize(keyed)
         contested = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
-        if contested.isEmpty():
+        if not (collisions := contested.count()):
             return keyed.select(key, *members.columns)
+        if attempt > rehashes:
+            raise KeyCollisionError(f"{collisions} values of {key} have several of {natural_key}")
+        _log.warning("Rehash %d: %d values of %s are contested", attempt, collisions, key)
         rivals = keyed.join(contested, key, "left_semi")
         owners = rivals.groupBy(key).agg(F.min(claim).alias("_owner"))
         next_key = F.when(F.col("_owner") != claim, hashed_key(natural_key, attempt, bits))
         settled = keyed.join(owners, key, "left")
-        settled = settled.withColumn(key, F.coalesce("_kept", next_key, key))
-        keyed = materialize(settled.drop("_owner"))
-    raise KeyCollisionError(f"Several values of {natural_key} share one {key}")
+        keyed = settled.withColumn(key, F.coalesce("_kept", next_key, key)).drop("_owner")
+
+
+def key_exceptions(ids: DataFrame, dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
+    """The ``key`` of those ``ids`` for which it is not their hash: unknown and rehashed ones."""
+    mentioned = ids.select(natural_key).dropna().distinct()
+    keyed = mentioned.join(dimension.select(natural_key, key), natural_key, "left")
+    return keyed.fillna({key: UNKNOWN_KEY}).where(F.col(key) != hashed_key(natural_key))

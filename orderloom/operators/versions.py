@@ -9,24 +9,31 @@ from orderloom.functions.measures import names_that_hold
 from orderloom.operators.joins import join_null_safe, lookup
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], rank: Column | None = None) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], rank: Column | None = None, **aggregates: Column
+) -> DataFrame:
     """One whole row per key: that with the lowest ``rank``, then with the smallest values.
 
     Values are compared in column order with nulls last, so the choice never depends on row order.
     This is an aggregate rather than a window: each task reduces its own copies of a key before the
-    shuffle, and a caller that reads only the key pays for a plain ``distinct``.
+    shuffle, and a caller that reads only the key pays for a plain ``distinct``. Further
+    ``aggregates`` over all rows of the key are added as columns.
     """
     values = [name for name in rows.columns if name not in key]
     order = [] if rank is None else [rank.alias("_rank")]
     for name in values:
         order += [F.isnull(name).alias(f"_no_{name}"), name]
-    winners = rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_winner"))
-    return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
+    added = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    winners = rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_winner"), *added)
+    columns = (name if name in key else f"_winner.{name}" for name in rows.columns)
+    return winners.select(*columns, *aggregates)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], dated_by: str) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], dated_by: str, **aggregates: Column
+) -> DataFrame:
     """The current row of each key: that with the latest date in the column ``dated_by``."""
-    return first_per_key(rows, key, rank=-F.unix_date(dated_by))
+    return first_per_key(rows, key, rank=-F.unix_date(dated_by), **aggregates)
 
 
 def scd1_upsert(stored: DataFrame | None, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,8 +10,14 @@ from orderloom.datasets import DATASETS, Dataset
 from orderloom.operators.joins import lookup
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import in_parallel
-from orderloom.sources.csv_files import SOURCE_FILE, list_deliveries, read_by_header, with_load_time
+from orderloom.sources.csv_files import (
+    list_deliveries,
+    naming_malformed_files,
+    read_by_header,
+    with_load_time,
+)
 from orderloom.sources.csv_lines import LOADED, MALFORMED, parse_lines, read_lines
+from orderloom.sources.csv_records import SOURCE_FILE
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Table
@@ -26,6 +32,9 @@ def ingest(
     its date (``export_date=2024-06-01``). Each is loaded once and must not change afterwards. Any
     other file, such as ``<landing_root>/<dataset>.csv``, counts as exported on the day it was
     written, and is loaded again whenever a new export overwrites it.
+
+    A malformed file raises :class:`~orderloom.sources.csv_files.MalformedFileError`, and none of its
+    dataset's waiting files counts as loaded. Mend it, or take it out and :func:`salvage` it.
     """
     jobs = [partial(_ingest_dataset, landing_root, warehouse, dataset) for dataset in datasets]
     return dict(zip((dataset.name for dataset in datasets), in_parallel(warehouse.spark, jobs)))
@@ -36,13 +45,14 @@ def _ingest_dataset(landing_root: str, warehouse: Warehouse, dataset: Dataset) -
     landing = Folder(spark, landing_root)
     if not landing.has(""):
         raise FileNotFoundError(landing.path)
-    landed = {}
-    for name in landing.names(f"{dataset.name}{{,.csv,.csv.gz,.csv.bz2}}"):
-        landed |= list_deliveries(spark, f"{landing.path}/{name}")
-    waiting = sorted(landed.keys() - table.sources())
+    waiting = {}
+    if names := landing.names(f"{dataset.name}{{,.csv,.csv.gz,.csv.bz2}}"):
+        landed = list_deliveries(spark, [f"{landing.path}/{name}" for name in names])
+        waiting = dict(landed.join(table.sources(), "source", "left_anti").collect())
     if waiting or not table.exists():
-        rows = read_by_header(spark, [landed[name] for name in waiting], dataset.csv_columns)
-        table.append(with_load_time(rows), sources=waiting)
+        with naming_malformed_files():
+            rows = read_by_header(spark, list(waiting.values()), dataset.csv_columns)
+            table.append(with_load_time(rows), sources=list(waiting))
     return len(waiting)
 
 

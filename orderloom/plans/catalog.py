@@ -1,9 +1,5 @@
 """The names under which analysts query the warehouse in SQL."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
-
 from orderloom.plans.warehouse import Warehouse
 from orderloom.reports.views import BUSINESS_VIEWS
 from orderloom.sources.tables import quoted
@@ -11,32 +7,17 @@ from orderloom.sources.tables import quoted
 STAR_TABLES = ("fact_order_item", "dim_customer", "dim_seller", "dim_product", "dim_date")
 
 
-def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Register the keyed star as ``gold_<table>`` and the business views as ``gold_vw_<view>``.
-
-    The names last as long as the session. The business views are stored as SQL over the tables'
-    names, so they hold no rows and follow a table that is registered again.
-    """
-    names = {table: f"gold_{table}" for table in STAR_TABLES}
-    for table, name in names.items():
-        tables[table].createOrReplaceTempView(name)
-    for view in BUSINESS_VIEWS:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW gold_vw_{view.name} AS {view.sql(**names)}")
-
-
 def publish_views(warehouse: Warehouse, database: str | None = None) -> None:
-    """Point the ``gold_`` names at the latest stored gold tables.
+    """Name the keyed star ``gold_<table>`` and the business views ``gold_vw_<view>``.
 
-    Given an existing ``database``, the names become lasting views in the catalog, which any SQL
-    client can query without this library. Otherwise they belong to this session.
+    All are stored as SQL over the tables' folders, so they hold no rows and show whatever the tables
+    hold when they are queried. Given an existing ``database``, they last in the catalog, where any
+    SQL client can query them without this library. Otherwise they belong to this session.
     """
-    spark = warehouse.spark
-    if database is None:
-        register_views(spark, {table: warehouse.gold(table).read() for table in STAR_TABLES})
-        return
-    prefix = ".".join(map(quoted, database.split(".")))
-    names = {table: f"{prefix}.gold_{table}" for table in STAR_TABLES}
+    prefix = "".join(f"{quoted(part)}." for part in database.split(".")) if database else ""
+    names = {table: f"{prefix}gold_{table}" for table in STAR_TABLES}
     queries = {name: warehouse.gold(table).as_sql() for table, name in names.items()}
-    queries |= {f"{prefix}.gold_vw_{view.name}": view.sql(**names) for view in BUSINESS_VIEWS}
+    queries |= {f"{prefix}gold_vw_{view.name}": view.sql(**names) for view in BUSINESS_VIEWS}
+    kind = "VIEW" if database else "TEMPORARY VIEW"
     for name, query in queries.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")

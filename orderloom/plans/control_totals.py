@@ -1,5 +1,6 @@
 """Control totals: small summaries of stored tables, to reconcile a load with its source."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -18,13 +19,16 @@ from pyspark.sql.types import (
 )
 
 from orderloom.datasets import DATASETS, EXPORT_DATE, Dataset
-from orderloom.operators.joins import lookup, stack
+from orderloom.operators.joins import join_null_safe, lookup, stack
+from orderloom.operators.keys import UNKNOWN_KEY
+from orderloom.operators.versions import differences
 from orderloom.plans.gold import dimension_tables
 from orderloom.plans.silver import read_silver
-from orderloom.plans.star import NO_REVIEW
+from orderloom.plans.star import FACT_KEY, MEMBERS, NO_REVIEW
 from orderloom.plans.warehouse import MONTH, Warehouse
-from orderloom.sources.csv_files import LOADED_AT, SOURCE_FILE
-from orderloom.sources.tables import quoted
+from orderloom.sources.csv_files import LOADED_AT
+from orderloom.sources.csv_records import SOURCE_FILE
+from orderloom.sources.tables import Table, quoted
 
 
 def bronze_totals(warehouse: Warehouse) -> DataFrame:
@@ -133,14 +137,70 @@ def monthly_totals(fact: DataFrame) -> DataFrame:
 
 
 def monthly_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """:func:`monthly_totals` of ``after``, next to the number of items that ``before`` had."""
-    earlier = before.groupBy(MONTH).agg(F.count("*").alias("items_before"))
-    both = stack([earlier, monthly_totals(after)])
+    """:func:`monthly_totals` of ``after``, next to the earlier monthly figures ``before``."""
+    both = stack([before, monthly_totals(after)])
     figures = both.columns[1:]
     merged = both.groupBy(MONTH).agg(*(F.max(name).alias(name) for name in figures))
     return merged.fillna(0, [name for name in figures if name != "total_value"])
 
 
+def monthly_losses(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month, the items of two states of the fact, and how many of the first went or changed."""
+    fates = join_null_safe(before, differences(before, after, FACT_KEY), FACT_KEY)
+    first = fates.select(MONTH, F.coalesce("change", F.lit("none")).alias("change"))
+    return (
+        stack([first, after.select(MONTH, "total_item_value")])
+        .groupBy(MONTH)
+        .agg(
+            F.count("change").alias("items_before"),
+            F.count_if(F.isnull("change")).alias("items_after"),
+            F.count_if(F.col("change") == "deleted").alias("removed_items"),
+            F.count_if(F.col("change") == "updated").alias("changed_items"),
+            F.coalesce(F.sum("total_item_value"), F.lit(0)).cast("double").alias("value_after"),
+        )
+    )
+
+
+def unknown_key_totals(fact: DataFrame) -> DataFrame:
+    """Per dimension and month of the keyed fact: its items, those keyed -1 and their distinct ids."""
+    members = [
+        F.struct(
+            F.lit(member).alias("dimension"),
+            F.col(f"{member}_id").alias("id"),
+            (F.col(f"{member}_sk") == UNKNOWN_KEY).alias("is_unknown"),
+        )
+        for member in MEMBERS
+    ]
+    return (
+        fact.select(MONTH, F.inline(F.array(*members)))
+        .groupBy("dimension", MONTH)
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_if("is_unknown").alias("unknown_items"),
+            F.count_distinct(F.when(F.col("is_unknown"), F.col("id"))).alias("unknown_ids"),
+        )
+    )
+
+
+def cell_totals(rows: DataFrame) -> DataFrame:
+    """One row with a table's number of rows, of nulls and of characters in all its columns."""
+    nulls = [F.isnull(name).cast("int") for name in rows.columns]
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.agg(
+        F.count("*").alias("stored_rows"),
+        F.sum(reduce(add, nulls)).alias("null_values"),
+        F.sum(F.length(F.concat_ws("", *texts))).alias("text_chars"),
+    ).fillna(0)
+
+
+def outside_counts(spark: SparkSession, tables: Sequence[Table], names: Sequence[str]) -> DataFrame:
+    """Row counts as any Spark job gets them: of ``tables`` by path and of ``names`` by catalog."""
+    sources = [("path", table.name, spark.read.parquet(table.path)) for table in tables]
+    sources += [("catalog", name, spark.table(name)) for name in names]
+    counts = [rows.agg(F.lit(access), F.lit(name), F.count("*")) for access, name, rows in sources]
+    return reduce(DataFrame.union, counts).toDF("access", "object_name", "row_count")
+
+
 def gold_totals(warehouse: Warehouse) -> DataFrame:
     """The stored fact by month, customer state, seller state and category family."""
     attributes = {

@@ -12,19 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import datasets
-from orderloom.datasets import EXPORT_DATE, ORDER_DATASETS, Dataset
+from orderloom.datasets import DATASETS, EXPORT_DATE, ORDER_DATASETS, Dataset
 from orderloom.functions.measures import money_as_double
-from orderloom.operators.joins import join_null_safe, stack
+from orderloom.operators.joins import join_null_safe, matching, stack
 from orderloom.operators.keys import UNKNOWN_KEY, assign_keys
 from orderloom.operators.versions import differences, latest_per_key
 from orderloom.plans import control_totals
 from orderloom.plans.bronze import ingest_lines
-from orderloom.plans.catalog import publish_views
-from orderloom.plans.gold import build_gold
+from orderloom.plans.catalog import STAR_TABLES, publish_views
+from orderloom.plans.gold import build_gold, build_marts, with_stored_keys
 from orderloom.plans.layers import ComputedLayers
 from orderloom.plans.publish import publish_passing_months
-from orderloom.plans.refresh import apply_export
-from orderloom.plans.silver import build_silver, clean, product_history, read_silver, store_silver
+from orderloom.plans.refresh import (
+    apply_export,
+    merge_into_silver,
+    refresh_sales_fact,
+    refresh_silver,
+    repair_keys,
+    withdraw_export,
+)
+from orderloom.plans.silver import (
+    build_silver,
+    clean,
+    product_history,
+    read_silver,
+    silver_key,
+    store_silver,
+)
 from orderloom.plans.star import (
     FACT_KEY,
     MEMBERS,
@@ -36,8 +50,11 @@ from orderloom.plans.star import (
 )
 from orderloom.plans.warehouse import MONTH, Warehouse
 from orderloom.reports.sales import daily_sales
+from orderloom.reports.views import ANOMALOUS_ORDER_VALUES, BUSINESS_VIEWS
 from orderloom.session import in_parallel
 from orderloom.sources.exports import Exports
+from orderloom.sources.literals import small_table
+from orderloom.sources.scratch import materialize
 
 
 def _stored_silver(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
@@ -132,7 +149,7 @@ def silver_products_scd1(
     products = datasets.PRODUCTS
     early, late = exports.through(first_load), exports.after(first_load)
     store_silver(warehouse, early.raw, products)
-    before = read_silver(warehouse, products)
+    before = materialize(read_silver(warehouse, products).select(*products.key))
     second_load = {products: late, datasets.CATEGORIES: exports}
     store_silver(warehouse, lambda dataset: second_load[dataset].raw(dataset), products)
 
@@ -155,6 +172,32 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     return control_totals.silver_totals(warehouse)
 
 
+def silver_incremental_merge(
+    spark: SparkSession, folder: str, first_load: date = date(2024, 10, 1)
+) -> DataFrame:
+    """Merge each export after ``first_load`` into all of silver; return what it did to each table."""
+    exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
+    build_silver(warehouse, exports.through(first_load).raw)
+
+    def merge(dataset: Dataset, day: date) -> tuple:
+        table, key = warehouse.silver(dataset), silver_key(dataset)
+        sent = exports.on(day).typed(dataset).select(*key).distinct()
+        matched = matching(table.read(), sent).count()
+        merge_into_silver(warehouse, dataset, exports.on(day).raw, exports.through(day).raw)
+        stored = control_totals.cell_totals(spark.read.parquet(table.path)).first()
+        return table.name, day, matched, sent.count() - matched, *stored
+
+    log = []
+    for day in exports.after(first_load).dates(DATASETS):
+        log += in_parallel(spark, [partial(merge, dataset, day) for dataset in DATASETS])
+    return small_table(
+        spark,
+        log,
+        """table_name string, export_date date, matched_keys long, inserted_keys long,
+        stored_rows long, null_values long, text_chars long""",
+    )
+
+
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, placed by their zip prefix where it is known."""
     return _stored_gold("dim_customer", Star.of(Exports(spark, folder)).dimension("customer"))
@@ -221,8 +264,9 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 def fact_order_item(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact with surrogate keys, and the number of lookups that failed for each row."""
     data = ComputedLayers(Exports(spark, folder))
-    keys = in_parallel(spark, [partial(data.keys, member) for member in MEMBERS])
-    fact = with_dimension_keys(data.fact_sales, dict(zip(MEMBERS, keys)))
+    key_jobs = [partial(data.keys, member) for member in MEMBERS]
+    sales, *keys = in_parallel(spark, [partial(materialize, data.fact_sales), *key_jobs])
+    fact = with_dimension_keys(sales, dict(zip(MEMBERS, keys)))
     failed = [(F.col(f"{member}_sk") == UNKNOWN_KEY).cast("int") for member in MEMBERS]
     return money_as_double(_stored_gold("fact_order_item", fact)).select(
         "order_id",
@@ -263,13 +307,77 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
         keyed = assign_keys(star.dimension(member), f"{member}_id", f"{member}_sk")
         return store(f"dim_{member}", keyed)
 
-    dimensions = in_parallel(spark, [partial(dimension, member) for member in MEMBERS])
-    keyed = with_dimension_keys(star.fact_sales, dict(zip(MEMBERS, dimensions)))
+    jobs = [partial(dimension, member) for member in MEMBERS]
+    sales, *dimensions = in_parallel(spark, [partial(materialize, star.fact_sales), *jobs])
+    keyed = with_dimension_keys(sales, dict(zip(MEMBERS, dimensions)))
     store("dim_date", calendar(store("fact_order_item", keyed)))
     publish_views(warehouse)
     return control_totals.view_totals(spark)
 
 
+def warehouse_republish(
+    spark: SparkSession, folder: str, first_load: date = date(2024, 6, 1)
+) -> DataFrame:
+    """Publish silver and gold twice; return the rows that paths and views showed each time."""
+    exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
+    tables = [*map(warehouse.silver, DATASETS), *map(warehouse.gold, (*STAR_TABLES, "fact_sales"))]
+    exact_views = [view for view in BUSINESS_VIEWS if view is not ANOMALOUS_ORDER_VALUES]
+    names = [f"gold_{name}" for name in (*STAR_TABLES, *(f"vw_{view.name}" for view in exact_views))]
+
+    def publish(source: Exports) -> None:
+        build_silver(warehouse, source.raw)
+        build_gold(warehouse)
+        build_marts(warehouse)
+
+    def counts(column: str) -> DataFrame:
+        counted = control_totals.outside_counts(spark, tables, names)
+        return materialize(counted.withColumnRenamed("row_count", column))
+
+    publish(exports.through(first_load))
+    publish_views(warehouse)
+    before = counts("rows_before")
+    publish(exports)
+    return before.join(counts("rows_after"), ["access", "object_name"])
+
+
+def late_dimension_repair(
+    spark: SparkSession, folder: str, dimensions_as_of: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Key the fact against lagging dimensions, let them catch up and return what was repaired."""
+    exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
+    lagging, fact = exports.through(dimensions_as_of), warehouse.gold("fact_order_item")
+    build_silver(warehouse, lambda each: (exports if each in ORDER_DATASETS else lagging).raw(each))
+    build_gold(warehouse)
+    fact.replace(with_stored_keys(warehouse, warehouse.gold("fact_sales").read()))
+    before = materialize(control_totals.unknown_key_totals(fact.read()))
+
+    behind = [dataset for dataset in DATASETS if dataset not in ORDER_DATASETS]
+    in_parallel(spark, [partial(store_silver, warehouse, exports.raw, each) for each in behind])
+    build_gold(warehouse)
+    repair_keys(warehouse)
+    group = ["dimension", MONTH]
+    after = control_totals.unknown_key_totals(fact.read()).drop("item_count")
+    return join_null_safe(before, after.toDF(*group, "unknown_after", "ids_after"), group).select(
+        *group,
+        "item_count",
+        F.col("unknown_items").alias("unknown_before"),
+        "unknown_after",
+        (F.col("unknown_ids") - F.col("ids_after")).alias("repaired_ids"),
+    )
+
+
+def export_withdrawal(spark: SparkSession, folder: str, day: date = date(2024, 4, 1)) -> DataFrame:
+    """Build the sales fact, withdraw the export of ``day`` and return what each month lost."""
+    exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
+    loads = [partial(warehouse.bronze(each).append, exports.raw(each)) for each in ORDER_DATASETS]
+    in_parallel(spark, loads)
+    refresh_silver(warehouse, ORDER_DATASETS)
+    refresh_sales_fact(warehouse)
+    before = materialize(warehouse.gold("fact_sales").read())
+    withdraw_export(warehouse, ORDER_DATASETS, day)
+    return control_totals.monthly_losses(before, warehouse.gold("fact_sales").read())
+
+
 def overwrite_refresh(
     spark: SparkSession, folder: str, as_of: date = date(2024, 6, 1)
 ) -> DataFrame:
@@ -294,10 +402,11 @@ def warehouse_incremental_refresh(
     """Load the exports up to ``first_load``, apply each later one and compare the fact's months."""
     exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
     fact = warehouse.gold("fact_sales")
-    apply_export(warehouse, exports.through(first_load).raw)
-    before = fact.read()
+    first_exports = exports.through(first_load).raw
+    apply_export(warehouse, first_exports, history=first_exports)
+    before = materialize(fact.read().groupBy(MONTH).agg(F.count("*").alias("items_before")))
     for day in exports.after(first_load).dates(ORDER_DATASETS):
-        apply_export(warehouse, exports.on(day).raw)
+        apply_export(warehouse, exports.on(day).raw, exports.through(day).raw)
     return control_totals.monthly_change(before, fact.read())
 
 

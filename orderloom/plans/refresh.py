@@ -1,94 +1,164 @@
 """Incremental refresh: apply new exports, with their late rows and corrections, to stored tables.
 
-Only the orders that an export mentions are joined again, and only the purchase months in which a
-fact row really changes are rewritten. Each step finds its pending work in storage, so a refresh
-that stops midway is finished by the next one.
+The current rows of the ids that an export mentions are worked out again from all their versions and
+merged into silver. Only those orders are joined again, and only the files in which a row really
+changes are rewritten. The rest of the history is scanned, but neither shuffled nor written. Each
+step finds its pending work in storage, so a refresh that stops midway is finished by the next one.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.datasets import CUSTOMERS, ORDER_DATASETS, SELLERS, Dataset
-from orderloom.operators.joins import stack
+from orderloom.datasets import CATEGORIES, DATASETS, ORDER_DATASETS, ORDERS, PRODUCTS, Dataset
+from orderloom.functions.dates import year_month
+from orderloom.operators.joins import matching, stack
 from orderloom.operators.keys import UNKNOWN_KEY
 from orderloom.plans.gold import build_sales_fact, dimension_tables, order_tables, with_stored_keys
-from orderloom.plans.silver import RowSource
-from orderloom.plans.star import FACT_KEY, Star
+from orderloom.plans.silver import RowSource, clean, read_silver, silver_inputs, silver_key
+from orderloom.plans.star import FACT_COLUMNS, FACT_KEY, Star
 from orderloom.plans.warehouse import MONTH, Warehouse, last_seen, update_if_stale
+from orderloom.quality.checks import QualityError
 from orderloom.session import in_parallel
-from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Notes, Table
-from orderloom.sources.upserts import CurrentRows, upsert
+from orderloom.sources.scratch import materialized
+from orderloom.sources.tables import Notes, distinct_values
+from orderloom.sources.upserts import upsert
 
 
-def apply_export(warehouse: Warehouse, raw: RowSource) -> None:
-    """Upsert the orders, items, payments and reviews of ``raw`` into silver and ``fact_sales``."""
-    jobs = [partial(_upsert_silver, warehouse, each, raw(each)) for each in ORDER_DATASETS]
+def apply_export(warehouse: Warehouse, export: RowSource, history: RowSource) -> None:
+    """Upsert the orders, items, payments and reviews of ``export`` into silver and ``fact_sales``.
+
+    ``history`` has the raw rows of all exports so far, this one included.
+    """
+    jobs = [partial(merge_into_silver, warehouse, each, export, history) for each in ORDER_DATASETS]
     in_parallel(warehouse.spark, jobs)
-    refresh_sales_fact(warehouse)
+    _rejoin_orders(warehouse, export, history)
+
+
+def merge_into_silver(
+    warehouse: Warehouse,
+    dataset: Dataset,
+    export: RowSource,
+    history: RowSource,
+    notes: Notes | None = None,
+) -> None:
+    """Make a silver table agree with ``history`` for every id that ``export`` mentions.
+
+    A mentioned category counts as a mention of its products, so new translations reach them.
+    """
+    table = warehouse.silver(dataset)
+    if not table.exists():
+        table.replace(clean(history, dataset), notes)
+        return
+    name = "order_id" if dataset in ORDER_DATASETS else dataset.fields[0].name
+    [typed_id] = (field.value() for field in dataset.fields if field.name == name)
+    mentioned = export(dataset).select(typed_id.alias(name))
+    if dataset is PRODUCTS:
+        translated = CATEGORIES.typed(export(CATEGORIES)).select(*CATEGORIES.key)
+        mentioned = mentioned.union(matching(table.read(), translated).select(name))
+
+    with materialized(mentioned.distinct()) as ids:
+        versions = matching(history(dataset).withColumn(name, typed_id), ids)
+        rows = clean(lambda each: versions if each is dataset else history(each), dataset)
+        upsert(table, rows, silver_key(dataset), notes, complete_for=ids)
 
 
-def refresh_silver(warehouse: Warehouse) -> None:
-    """Upsert the bronze rows that the large silver tables have not seen yet."""
+def refresh_silver(warehouse: Warehouse, datasets: Sequence[Dataset] = DATASETS) -> None:
+    """Merge the changes of bronze that the silver tables have not seen yet."""
 
     def refresh(dataset: Dataset) -> None:
-        bronze, silver = warehouse.bronze(dataset), warehouse.silver(dataset)
-        write = partial(_upsert_silver, warehouse, dataset, _unseen(silver, bronze))
-        update_if_stale(silver, [bronze], write)
+        silver = warehouse.silver(dataset)
+
+        def unseen(source: Dataset) -> DataFrame:
+            return warehouse.changes(source, last_seen(silver.version(), warehouse.bronze(source)))
+
+        write = partial(merge_into_silver, warehouse, dataset, unseen, warehouse.raw)
+        update_if_stale(silver, silver_inputs(warehouse, dataset), write)
 
-    datasets = (*ORDER_DATASETS, CUSTOMERS, SELLERS)
     in_parallel(warehouse.spark, [partial(refresh, dataset) for dataset in datasets])
 
 
 def refresh_sales_fact(warehouse: Warehouse) -> None:
-    """Bring ``fact_sales`` up to date for the orders whose silver rows are new to it.
+    """Bring ``fact_sales`` up to date for the orders whose bronze rows have changed since.
 
     An item that came early enters with its order, and a corrected purchase time moves the order's
     rows to their new month.
     """
-    fact, sources = warehouse.gold("fact_sales"), order_tables(warehouse)
-    if not fact.exists():
-        build_sales_fact(warehouse)
-        return
+    built = warehouse.gold("fact_sales").version()
+
+    def unseen(dataset: Dataset) -> DataFrame:
+        bronze, silver = warehouse.bronze(dataset), warehouse.silver(dataset)
+        return warehouse.changes(dataset, last_seen(silver.version(last_seen(built, silver)), bronze))
+
+    _rejoin_orders(warehouse, unseen, warehouse.raw)
 
-    def write(notes: Notes) -> None:
-        mentioned = stack([_unseen(fact, source).select("order_id") for source in sources])
-        orders = materialize(mentioned.distinct())
-        star = Star(lambda each: CurrentRows(warehouse.silver(each), each.key).read(orders))
-        upsert(fact, star.fact_sales, FACT_KEY, notes)
 
-    update_if_stale(fact, sources, write)
+def withdraw_export(warehouse: Warehouse, datasets: Sequence[Dataset], day: date) -> None:
+    """Take a faulty export out of silver and ``fact_sales``, and out of all later runs.
+
+    Its keys fall back on their other versions or disappear. Bronze keeps its rows. The other gold
+    tables follow with the next run.
+    """
+    for dataset in datasets:
+        warehouse.withdraw(dataset, day)
+    refresh_silver(warehouse, datasets)
+    refresh_sales_fact(warehouse)
 
 
 def refresh_keyed_fact(warehouse: Warehouse) -> None:
     """Key again the rewritten months of ``fact_sales`` and those with a member that came late."""
     keyed, sales = warehouse.gold("fact_order_item"), warehouse.gold("fact_sales")
-    dimensions = dimension_tables(warehouse)
-    if not keyed.exists():
-        return
-
-    def now_known(member: str) -> DataFrame:
-        missed = keyed.read().where(F.col(f"{member}_sk") == UNKNOWN_KEY)
-        waiting = missed.select(f"{member}_id", MONTH).distinct()
-        return waiting.join(dimensions[member].read(), f"{member}_id").select(MONTH)
 
     def write(notes: Notes) -> None:
-        months = sales.partitions_changed_since(last_seen(keyed, sales))
-        mended = stack([now_known(member) for member in dimensions]).distinct()
-        months.update(month for (month,) in mended.collect())
+        months = sales.partitions_changed_since(last_seen(keyed.version(), sales))
+        months |= _months_with_late_members(warehouse)
         rows = with_stored_keys(warehouse, sales.read_partitions(months))
         keyed.replace_partitions(rows, months, notes)
 
-    update_if_stale(keyed, [sales, *dimensions.values()], write)
+    if keyed.exists():
+        update_if_stale(keyed, [sales, *dimension_tables(warehouse).values()], write)
 
 
-def _unseen(target: Table, source: Table) -> DataFrame:
-    return source.read(added_since=last_seen(target, source))
+def repair_keys(warehouse: Warehouse) -> None:
+    """Give the fact rows keyed -1 the keys of members that have since arrived, and check all keys.
 
+    This reads only the keyed fact and the dimensions, and rewrites only months with such a row.
+    """
+    keyed = warehouse.gold("fact_order_item")
+    if months := _months_with_late_members(warehouse):
+        sales = keyed.read_partitions(months).select(*FACT_KEY, *FACT_COLUMNS)
+        keyed.replace_partitions(with_stored_keys(warehouse, sales), months)
+    for member, dimension in dimension_tables(warehouse).items():
+        key = f"{member}_sk"
+        used = keyed.read().select(key).where(F.col(key) != UNKNOWN_KEY).distinct()
+        if not used.join(dimension.read(), key, "left_anti").isEmpty():
+            raise QualityError(f"The fact has a {key} that is not in {dimension.name}")
+
+
+def _months_with_late_members(warehouse: Warehouse) -> set[str | None]:
+    fact, now_known = warehouse.gold("fact_order_item").read(), []
+    for member, dimension in dimension_tables(warehouse).items():
+        missed = fact.where(F.col(f"{member}_sk") == UNKNOWN_KEY).select(f"{member}_id", MONTH)
+        now_known.append(missed.distinct().join(dimension.read(), f"{member}_id").select(MONTH))
+    return distinct_values(stack(now_known), MONTH)
+
+
+def _rejoin_orders(warehouse: Warehouse, export: RowSource, history: RowSource) -> None:
+    fact = warehouse.gold("fact_sales")
+    if not fact.exists():
+        build_sales_fact(warehouse)
+        return
 
-def _upsert_silver(
-    warehouse: Warehouse, dataset: Dataset, raw: DataFrame, notes: Notes | None = None
-) -> None:
-    CurrentRows(warehouse.silver(dataset), dataset.key).upsert(dataset.typed(raw), notes)
+    def write(notes: Notes) -> None:
+        mentioned = stack([export(each).select("order_id") for each in ORDER_DATASETS])
+        with materialized(mentioned.dropna().distinct()) as orders:
+            # An order's stored rows lie in the purchase month of one of its versions.
+            versions = stack([export(ORDERS), matching(history(ORDERS), orders)])
+            months = distinct_values(ORDERS.typed(versions), year_month("purchased_at"))
+            star = Star(lambda each: matching(read_silver(warehouse, each), orders))
+            upsert(fact, star.fact_sales, FACT_KEY, notes, within=months, complete_for=orders)
+
+    update_if_stale(fact, order_tables(warehouse), write)

@@ -15,8 +15,8 @@ def load_to_gold(landing_root: str, warehouse: Warehouse, incremental: bool = Fa
     """Take new landing files through bronze and silver to the dimensions and ``fact_sales``.
 
     To resume after a failure, call it again: tables that are up to date are skipped. With
-    ``incremental`` the large tables take in only what is new instead of being replaced; the result
-    is the same.
+    ``incremental`` silver and the sales facts take in only what is new instead of being replaced;
+    the result is the same.
     """
     ingest(landing_root, warehouse)
     if incremental:
@@ -38,7 +38,7 @@ def run_warehouse(
 
     Returns the stored quality report. The views go to the catalog's ``database`` if one is given.
     A failed check is only recorded, unless ``enforce_checks`` is set: then it raises
-    :class:`~orderloom.quality.checks.QualityError`, and the views keep showing the last good run.
+    :class:`~orderloom.quality.checks.QualityError` before any view is created.
     """
     load_to_gold(landing_root, warehouse, incremental)
     if incremental:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.datasets import CATEGORIES, DATASETS, EXPORT_DATE, GEOLOCATION, PRODUCTS, Dataset
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import hot_keys, lookup
 from orderloom.operators.versions import first_per_key, latest_per_key, validity_periods
 from orderloom.plans.warehouse import Warehouse, update_if_stale
 from orderloom.session import in_parallel
-from orderloom.sources.tables import Notes
-from orderloom.sources.upserts import CurrentRows, upsert
+from orderloom.sources.tables import Notes, Table
+from orderloom.sources.upserts import upsert
 
 RowSource = Callable[[Dataset], DataFrame]
 
@@ -41,7 +41,8 @@ def current_rows(raw: RowSource, dataset: Dataset) -> DataFrame:
 
 def with_translation(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the English category, falling back on the source name, and the category's family."""
-    return lookup(products, categories, "source_category").select(
+    hot = hot_keys(products, "source_category")
+    return lookup(products, categories, "source_category", hot=hot).select(
         *products.columns,
         F.coalesce("normalised_english_category", "source_category").alias("english_category"),
         F.coalesce("category_family", F.lit(UNASSIGNED_FAMILY)).alias("category_family"),
@@ -80,6 +81,17 @@ def clean(raw: RowSource, dataset: Dataset) -> DataFrame:
     return current_rows(raw, dataset)
 
 
+def silver_key(dataset: Dataset) -> tuple[str, ...]:
+    """The columns that identify a silver row."""
+    return ("zip_prefix",) if dataset is GEOLOCATION else dataset.key
+
+
+def silver_inputs(warehouse: Warehouse, dataset: Dataset) -> list[Table]:
+    """The bronze tables that a silver table is made of."""
+    inputs = (PRODUCTS, CATEGORIES) if dataset is PRODUCTS else (dataset,)
+    return [warehouse.bronze(each) for each in inputs]
+
+
 def store_silver(
     warehouse: Warehouse, raw: RowSource, dataset: Dataset, notes: Notes | None = None
 ) -> None:
@@ -87,18 +99,13 @@ def store_silver(
     table = warehouse.silver(dataset)
     if dataset is PRODUCTS:
         upsert(table, clean(raw, dataset), dataset.key, notes)
-    elif dataset is GEOLOCATION:
-        table.replace(clean(raw, dataset), notes)
     else:
-        CurrentRows(table, dataset.key).replace(dataset.typed(raw(dataset)), notes)
+        table.replace(clean(raw, dataset), notes)
 
 
 def read_silver(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """A stored silver table, with the columns that :func:`clean` gives."""
-    table = warehouse.silver(dataset)
-    if dataset.name in (PRODUCTS.name, GEOLOCATION.name):
-        return table.read()
-    return CurrentRows(table, dataset.key).read()
+    """The rows of a stored silver table."""
+    return warehouse.silver(dataset).read()
 
 
 def build_silver(warehouse: Warehouse, raw: RowSource | None = None) -> None:
@@ -111,9 +118,7 @@ def build_silver(warehouse: Warehouse, raw: RowSource | None = None) -> None:
         if raw is not None:
             store_silver(warehouse, raw, dataset)
             return
-        inputs = (PRODUCTS, CATEGORIES) if dataset is PRODUCTS else (dataset,)
-        sources = [warehouse.bronze(each) for each in inputs]
         store = partial(store_silver, warehouse, warehouse.raw, dataset)
-        update_if_stale(warehouse.silver(dataset), sources, store)
+        update_if_stale(warehouse.silver(dataset), silver_inputs(warehouse, dataset), store)
 
     in_parallel(warehouse.spark, [partial(build, dataset) for dataset in DATASETS])

@@ -18,11 +18,13 @@ from orderloom.datasets import (
 )
 from orderloom.functions.dates import date_key, days_between, year_month
 from orderloom.functions.measures import is_late, item_value
-from orderloom.operators.joins import lookup
-from orderloom.operators.keys import UNKNOWN_KEY
+from orderloom.operators.joins import hot_keys, lookup
+from orderloom.operators.keys import UNKNOWN_KEY, hashed_key, key_exceptions
 from orderloom.plans.silver import RowSource, clean
 from orderloom.plans.warehouse import MONTH
+from orderloom.session import in_parallel
 from orderloom.sources.exports import Exports
+from orderloom.sources.scratch import materialize
 
 # The review score of an order that has none.
 NO_REVIEW = 0.0
@@ -65,7 +67,8 @@ def located(parties: DataFrame, geolocation: DataFrame, party: str) -> DataFrame
     identity = [name for name in parties.columns if name not in own.values()]
     by_prefix = parties.withColumnRenamed(own["zip_prefix"], "zip_prefix")
     address = [F.coalesce(part, own[part]).alias(part) for part in ("city", "state")]
-    return lookup(by_prefix, geolocation, "zip_prefix").select(
+    hot = hot_keys(by_prefix, "zip_prefix")
+    return lookup(by_prefix, geolocation, "zip_prefix", hot=hot).select(
         *identity, "zip_prefix", *address, "latitude", "longitude"
     )
 
@@ -116,11 +119,23 @@ def sold_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def with_dimension_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each dimension's surrogate key, the date key and the year. A failed lookup gives -1."""
-    keyed = sales
-    for member, dimension in dimensions.items():
-        keyed = lookup(keyed, dimension.select(f"{member}_id", f"{member}_sk"), f"{member}_id")
-    keys = {f"{member}_sk": F.col(f"{member}_sk") for member in dimensions}
+    """Add each dimension's surrogate key, the date key and the year. A failed lookup gives -1.
+
+    Nearly every key is the hash of an id that the fact already has. So only the distinct ids meet
+    the dimensions, and the wide rows look up the exceptions, which Spark broadcasts while they are
+    few. ``sales`` is read several times, so it should be stored.
+    """
+    keyed, keys = sales, {}
+
+    def exceptions_of(member: str) -> DataFrame:
+        names = f"{member}_id", f"{member}_sk"
+        return materialize(key_exceptions(sales, dimensions[member], *names))
+
+    found = in_parallel(sales.sparkSession, [partial(exceptions_of, each) for each in dimensions])
+    for member, exceptions in zip(dimensions, found):
+        keyed = lookup(keyed, exceptions, f"{member}_id")
+        usual = F.when(F.col(f"{member}_id").isNotNull(), hashed_key(f"{member}_id"))
+        keys[f"{member}_sk"] = F.coalesce(f"{member}_sk", usual)
     keys["date_sk"] = date_key("purchase_date")
     return keyed.select(
         *sales.columns,

@@ -1,17 +1,19 @@
 """Where the warehouse's tables live, and how a job knows that one is out of date."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from orderloom.datasets import Dataset
+from orderloom.datasets import EXPORT_DATE, Dataset
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import scratch_folder
-from orderloom.sources.tables import Notes, Table
+from orderloom.sources.tables import MissingTableError, Notes, Table, Version, is_among
 
 MONTH = "partition_year_month"
 BUILT_FROM = "built_from"
 
+_WITHDRAWN = "withdrawn_exports"
 _LAYERS = ("bronze", "silver", "gold", "quality", "models")
 _MONTHLY_TABLES = ("fact_sales", "fact_order_item", "published_sales")
 
@@ -43,11 +45,26 @@ class Warehouse:
         return self.table("bronze", dataset.raw_table)
 
     def raw(self, dataset: Dataset) -> DataFrame:
-        """Every loaded row of the dataset, as text."""
-        return self.bronze(dataset).read()
+        """Every loaded row of the dataset, as text, except those of withdrawn exports."""
+        bronze = self.bronze(dataset)
+        return bronze.read().where(~_exported_on(bronze.note(_WITHDRAWN, ())))
+
+    def withdraw(self, dataset: Dataset, day: date) -> None:
+        """Record that :meth:`raw` is to skip the export of ``day``."""
+        bronze = self.bronze(dataset)
+        if not bronze.exists():
+            raise MissingTableError(bronze.path)
+        bronze.annotate({_WITHDRAWN: sorted({*bronze.note(_WITHDRAWN, ()), day.isoformat()})})
+
+    def changes(self, dataset: Dataset, since: int) -> DataFrame:
+        """The rows that were loaded or withdrawn after the version ``since`` of their bronze table."""
+        bronze = self.bronze(dataset)
+        earlier = bronze.version(since).notes.get(_WITHDRAWN, ())
+        withdrawn = _exported_on(set(bronze.note(_WITHDRAWN, ())).difference(earlier))
+        return bronze.appended_since(since).union(bronze.read().where(withdrawn))
 
     def silver(self, dataset: Dataset) -> Table:
-        """The table of a dataset's cleaned rows. Read it with ``read_silver``."""
+        """The table of a dataset's cleaned rows."""
         return self.table("silver", dataset.silver_table)
 
     def gold(self, name: str) -> Table:
@@ -63,6 +80,10 @@ class Warehouse:
         return self.table("models", name)
 
 
+def _exported_on(days: Iterable[str]) -> Column:
+    return is_among(EXPORT_DATE, [date.fromisoformat(day) for day in days])
+
+
 def update_if_stale(
     target: Table, sources: Sequence[Table], write: Callable[[Notes], None], settings: str = ""
 ) -> None:
@@ -73,10 +94,10 @@ def update_if_stale(
     """
     versions = {source.name: source.version().number for source in sources}
     notes = {BUILT_FROM: versions, "settings": settings}
-    if target.version().notes != notes:
+    if not notes.items() <= target.version().notes.items():
         write(notes)
 
 
-def last_seen(target: Table, source: Table) -> int:
-    """The version of ``source`` that ``target`` was last built from; 0 if unknown."""
-    return target.note(BUILT_FROM, {}).get(source.name, 0)
+def last_seen(write: Version, source: Table) -> int:
+    """The version of ``source`` that a write of another table was built from; 0 if unknown."""
+    return write.notes.get(BUILT_FROM, {}).get(source.name, 0)

@@ -14,6 +14,7 @@ from orderloom.plans.warehouse import MONTH, Warehouse
 from orderloom.quality import arrivals, audits, links, places, raw_audits
 from orderloom.quality.checks import CHECKS, landed_items, run_checks, store_gold_checks
 from orderloom.session import in_parallel
+from orderloom.sources.scratch import materialize
 
 _MEMBER_IDS = [f"{member}_id" for member in MEMBERS]
 _AMOUNTS = ("item_price", "freight_cost", "total_item_value")
@@ -32,8 +33,9 @@ def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
         table.replace(data.keys(member))
         return table.read()
 
-    keys = in_parallel(spark, [partial(stored_keys, member) for member in members])
-    fact = with_dimension_keys(data.sales(*_CHECKED), dict(zip(members, keys)))
+    key_jobs = [partial(stored_keys, member) for member in members]
+    sales, *keys = in_parallel(spark, [partial(materialize, data.sales(*_CHECKED)), *key_jobs])
+    fact = with_dimension_keys(sales, dict(zip(members, keys)))
     warehouse.gold("fact_order_item").replace(fact)
     return store_gold_checks(warehouse)
 
@@ -53,7 +55,8 @@ def _at_both_stages(spark: SparkSession, folder: str, check: str, *members: str)
     """
     data = open_layers(spark, folder)
     keys = {member: data.keys(member) for member in members}
-    fact = with_dimension_keys(data.sales(*_CHECKED), keys)
+    sales = data.sales(*_CHECKED)
+    fact = with_dimension_keys(materialize(sales) if keys else sales, keys)
     stages = {
         "landed": dq_suite_landed(spark, folder, only=(check,)),
         "gold": run_checks(fact, keys.get("customer"), keys.get("product"), only=(check,)),

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import days_between
-from orderloom.functions.geo import distance_km
+from orderloom.functions.geo import distance_km, on_globe
 from orderloom.functions.measures import is_called_off, is_late, share_of
 from orderloom.operators.joins import lookup, lookup_null_safe
+from orderloom.operators.proximity import surroundings
 from orderloom.operators.ranking import running_totals
 from orderloom.plans.star import NO_REVIEW, every_day
 from orderloom.plans.warehouse import MONTH
@@ -42,6 +43,19 @@ def lane_performance(sales: DataFrame, sellers: DataFrame, customers: DataFrame)
     )
 
 
+def seller_coverage(customers: DataFrame, sellers: DataFrame, radius_km: float = 100) -> DataFrame:
+    """Per zip prefix of located customers, the sellers within ``radius_km`` and the nearest one."""
+    located = customers.where(F.col("customer_id").isNotNull() & on_globe())
+    areas = materialize(located.groupBy("zip_prefix", "latitude", "longitude").count())
+    shops = sellers.where(F.col("seller_id").isNotNull() & on_globe())
+    return areas.join(surroundings(areas, "zip_prefix", shops, radius_km), "zip_prefix", "left").select(
+        "zip_prefix",
+        F.col("count").alias("customer_count"),
+        F.coalesce("nearby", F.lit(0)).alias("nearby_sellers"),
+        F.col("nearest_km").alias("nearest_seller_km"),
+    )
+
+
 def scorecard(sales: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
     """Each listed seller's volume, revenue, buyers, punctuality and reviews; orders weigh equally.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.datasets import CUSTOMERS, EXPORT_DATE, ITEMS, ORDERS, REVIEWS, SELLERS
 from orderloom.functions.measures import money_as_double
+from orderloom.operators.versions import latest_per_key
 from orderloom.plans.layers import open_layers
 from orderloom.plans.warehouse import MONTH
 from orderloom.reports import affinity, buyers, delivery, history, reviews, sales, views
@@ -42,6 +43,14 @@ def sharpest_negative_review_rises(spark: SparkSession, folder: str) -> DataFram
     return reviews.sharpest_rises(negative_reviews_mom(spark, folder))
 
 
+def negative_review_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that set negative review comments apart in each category."""
+    data = open_layers(spark, folder)
+    versions = REVIEWS.typed(data.raw(REVIEWS), "review_comment")
+    sold = sales.with_category(data.sales("product_id"), data.product_categories())
+    return reviews.telling_words(latest_per_key(versions, REVIEWS.key, EXPORT_DATE), sold)
+
+
 def lateness_review_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How review scores fall with each day that a delivery is late."""
     data = open_layers(spark, folder)
@@ -68,6 +77,12 @@ def seller_excess_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.excess_lateness(sold, data.dimension("customer"))
 
 
+def local_seller_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """For each customer zip prefix, the sellers within 100 km and the distance to the nearest."""
+    data = open_layers(spark, folder)
+    return delivery.seller_coverage(data.dimension("customer"), data.dimension("seller"))
+
+
 def shipping_lane_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Distance, freight, speed and lateness for each pair of seller state and customer state."""
     data = open_layers(spark, folder)

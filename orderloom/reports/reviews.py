@@ -1,10 +1,11 @@
 """What drives bad reviews, and where they are rising."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import days_between, month_number
 from orderloom.functions.measures import is_negative_review, share_of
+from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import top_k
 from orderloom.plans.star import review_means
 from orderloom.sources.scratch import materialize
@@ -48,3 +49,38 @@ def sharpest_rises(negative_counts: DataFrame, k: int = 3) -> DataFrame:
     return top_k(rises, ["year_month"], order, k, "rise_rank").select(
         "year_month", "rise_rank", *rises.columns[1:]
     )
+
+
+def telling_words(reviews: DataFrame, sales: DataFrame, more_than: int = 5) -> DataFrame:
+    """Per category and word of ``more_than`` comments, its odds ratio of being in a negative one.
+
+    ``reviews`` are current ones with their comment, and ``sales`` has each item's category. A review
+    counts once for each of its words and each category of its order. Half a review is added to every
+    count, so the ratio is always finite.
+    """
+    words = F.regexp_extract_all("review_comment", F.lit(r"[\p{L}\p{M}]+"), 0)
+    judged = reviews.where(F.col("review_comment").rlike(r"[\p{L}\p{M}]")).select(
+        "order_id",
+        is_negative_review("review_score").alias("is_negative"),
+        F.array_distinct(F.transform(words, lambda word: F.lower(word))).alias("words"),
+    )
+    categories = sales.select("order_id", "english_category").dropna().distinct()
+    # The null word stands for the review itself, so one aggregate also gives the category's totals.
+    counts = materialize(
+        lookup(judged.where(F.col("is_negative").isNotNull()), categories, "order_id", "inner")
+        .withColumn("word", F.explode(F.array_append("words", None)))
+        .groupBy("english_category", "word")
+        .agg(
+            F.count_if("is_negative").alias("negative_reviews"),
+            F.count_if(~F.col("is_negative")).alias("other_reviews"),
+        )
+    )
+    totals = counts.where(F.isnull("word")).drop("word").toDF("english_category", "negative", "other")
+    is_common = F.col("negative_reviews") + F.col("other_reviews") > more_than
+
+    def odds(kind: str) -> Column:
+        return (F.col(f"{kind}_reviews") + 0.5) / (F.col(kind) - F.col(f"{kind}_reviews") + 0.5)
+
+    return lookup(counts.dropna().where(is_common), totals, "english_category", "inner").select(
+        *counts.columns, (odds("negative") / odds("other")).alias("odds_ratio")
+    )

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from orderloom.datasets import EXPORT_DATE
 from orderloom.operators.joins import lookup
-from orderloom.sources.csv_files import BYTE_ORDER_MARK, EVERY_CSV_FILE, SOURCE_FILE, with_origin
+from orderloom.sources.csv_files import EVERY_CSV_FILE, with_origin
+from orderloom.sources.csv_records import (
+    BYTE_ORDER_MARK,
+    SOURCE_FILE,
+    is_valid,
+    leading_fields,
+    unquoted,
+)
 from orderloom.sources.scratch import materialize
 
 LOADED = "loaded"
 MALFORMED = "malformed"
 
-# A field and its comma: wholly quoted with inner quotes doubled, or without any quote.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name``, ``line_no``, ``line_text`` and export date of all lines below ``path``.
@@ -49,20 +53,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", line_no, "line_text", EXPORT_DATE)
 
 
-def _leading_fields(line: str) -> Column:
-    """The fields as written, up to the first invalid one."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-
-
-def _is_valid(line: str, fields: str) -> Column:
-    return F.concat_ws(",", fields) == F.col(line)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give every line after a file's first an ``outcome`` and, if it loads, its values by name.
 
@@ -74,36 +64,36 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     given = lines.columns
     lines = lines.withColumn("text", F.regexp_replace("line_text", r"\r\z", ""))
     first_line = F.regexp_replace(F.min_by("text", "line_no"), f"^{BYTE_ORDER_MARK}", "")
-    names = F.transform("fields", _unquoted)
+    names = F.transform("fields", unquoted)
     places = [F.array_position(names, name).alias(name) for name in columns]
     headers = (
         lines.groupBy("file_name")
         .agg(F.min("line_no").alias("header_no"), first_line.alias("header"))
-        .withColumn("fields", _leading_fields("header"))
+        .withColumn("fields", leading_fields("header"))
         .select(
             "file_name",
             "header_no",
             "header",
-            F.when(_is_valid("header", "fields"), F.size("fields")).alias("width"),
+            F.when(is_valid("header", "fields"), F.size("fields")).alias("width"),
             F.struct(*places).alias("places"),
         )
     )
     outcome = (
         F.when(F.col("text") == "", "blank")
         .when(F.col("text") == F.col("header"), "repeated_header")
-        .when(_is_valid("text", "fields") & (F.size("fields") == F.col("width")), LOADED)
+        .when(is_valid("text", "fields") & (F.size("fields") == F.col("width")), LOADED)
         .otherwise(MALFORMED)
     )
     judged = (
         lookup(lines, headers, "file_name", "inner")
         .where(F.col("line_no") > F.col("header_no"))
-        .withColumn("fields", _leading_fields("text"))
+        .withColumn("fields", leading_fields("text"))
         .withColumn("outcome", outcome)
     )
 
     def value(name: str) -> Column:
         place = F.col("places")[name].cast("int")
-        field = F.nullif(_unquoted(F.get("fields", place - 1)), F.lit(""))
+        field = F.nullif(unquoted(F.get("fields", place - 1)), F.lit(""))
         return F.when(F.col("outcome") == LOADED, field).alias(name)
 
     return judged.select(*given, "outcome", *map(value, columns))

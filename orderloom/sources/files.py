@@ -61,6 +61,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry. A folder that meets an existing one is merged into it."""
+        source, destination = self._at(name), self._at(target)
+        if self._fs.isDirectory(destination):
+            for child in self.names(f"{name}/*"):
+                self.move(f"{name}/{child}", f"{target}/{child}")
+            return
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(source, destination):
+            raise OSError(f"Could not move {name} to {target} in {self.path}")
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder inside ``parent`` that goes away when the application ends.

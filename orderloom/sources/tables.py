@@ -1,21 +1,23 @@
-"""Parquet tables that readers never see half written.
+"""Plain Parquet folders that a failed write cannot harm.
 
-Spark's own overwrite empties a folder before it has the new rows, so a failure loses the table, and
-a job cannot overwrite a table that it is reading. Here every write goes to a new folder and is then
-published by a small JSON file that lists the folders making up the table::
+Any Spark job can read a table by its path. But Spark's own overwrite empties a folder before it has
+the new rows, and cannot overwrite what it is reading. So a write first goes to a hidden folder, is
+then recorded, and only then moved into place::
 
-    orders/write=v1-5f0c.../part-*.parquet
-    orders/_published/0000000001.json
+    orders/part-*.parquet               the table
+    orders/_staged/<write>/             new files on their way in
+    orders/_retired/<write>/            the files that a write replaced
+    orders/_published/0000000001.json   what a write moved, with the schema and the job's notes
 
-A write that stops early is never listed. Nothing is ever deleted: :meth:`Table.unused_folders`
-tells a retention job what may go. Each table expects one writer at a time.
+A write that stops before its record leaves no trace in the table, and one that stops after it is
+completed by the next job. Nothing is deleted: :meth:`Table.unused_folders` tells a retention job
+what may go. Each table expects one job at a time.
 """
 
 import json
 import logging
-import re
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -26,19 +28,21 @@ from pyspark.sql.types import StructType
 
 from orderloom.sources.files import Folder
 from orderloom.sources.literals import no_rows
+from orderloom.sources.origins import traced
 
 Notes = Mapping[str, Any]
 
+FILE = "_file"
+
 _log = logging.getLogger(__name__)
 
-_PUBLISHED = "_published"
-_SOURCES = "_sources.json"
-_WRITE = "write"
+_STAGED, _RETIRED, _PUBLISHED, _SOURCES = "_staged", "_retired", "_published", "_sources"
+_PENDING = "_pending.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(FileNotFoundError):
-    """Nothing has been published at the table's location."""
+    """Nothing has been published at the table's location, or its files are being moved."""
 
 
 class SchemaConflictError(ValueError):
@@ -47,15 +51,18 @@ class SchemaConflictError(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is the state before the first write.
+    """The record of one write. Number 0 stands for the time before the first.
 
-    ``notes`` become visible together with the rows, so jobs keep their progress in them.
+    ``leaving`` and ``entering`` are files or partition folders. ``notes`` take effect together with
+    the rows, so jobs keep their progress in them.
     """
 
     number: int = 0
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
-    folders: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
+    write: str = ""
+    leaving: Sequence[str] = ()
+    entering: Sequence[str] = ()
 
 
 class Table:
@@ -65,12 +72,15 @@ class Table:
         self.spark = spark
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
+        self._entries = f"{partition_by}=*" if partition_by else "part-*"
         self.path = self._folder.path
         self.name = self.path.rpartition("/")[2]
 
     def version(self, number: int | None = None) -> Version:
-        """The latest published state, or the one with the given number."""
+        """The record with that number, or the latest after completing a write that was stopped."""
         if number is None:
+            if self._folder.has(_PENDING):
+                self._move_into_place(Version(**json.loads(self._folder.read_text(_PENDING))))
             latest = self._folder.last_name(f"{_PUBLISHED}/*.json")
             number = int(latest.removesuffix(".json")) if latest else 0
         if number == 0:
@@ -85,65 +95,62 @@ class Table:
         """One of the notes that were published with the present rows."""
         return self.version().notes.get(name, default)
 
-    def read(self, added_since: int = 0) -> DataFrame:
-        """The table's rows, or only those written after the version ``added_since``."""
-        latest, earlier = self.version(), set(self.version(added_since).folders)
-        return self._scan(latest, [name for name in latest.folders if name not in earlier])
-
-    def split_at_last_write(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that the latest write found in the table and kept, and those that it added."""
-        latest = self.version()
-        earlier = set(self.version(max(latest.number - 1, 0)).folders)
-        return (
-            self._scan(latest, [name for name in latest.folders if name in earlier]),
-            self._scan(latest, [name for name in latest.folders if name not in earlier]),
-        )
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        if version.number == 0:
-            raise MissingTableError(self.path)
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows.select(*(quoted(name) for name in schema.names))
+    def read(self, entries: Collection[str] | None = None, with_file: bool = False) -> DataFrame:
+        """The table's rows, or those of some of its files or partition folders.
 
-    def as_sql(self) -> str:
-        """A Spark SQL query for the present rows of a table whose folders all have its columns.
-
-        Each partition's value is a literal, so the optimizer drops the folders that a filter on it
-        rules out.
+        ``with_file`` adds each row's file, relative to the table, as the column :data:`FILE`. As
+        with any Parquet folder, the result is good only until its files are replaced.
         """
-        types, root = dict(self.read().dtypes), self._folder.absolute_path()
-
-        def select(source: str, fixed: Mapping[str, str | None]) -> str:
-            values = {name: quoted(name) for name in types}
-            for name, value in fixed.items():
-                values[name] = f"CAST({_sql_text(value)} AS {types[name]}) AS {quoted(name)}"
-            return f"SELECT {', '.join(values.values())} {source}"
-
-        scans = [
-            select(
-                f"FROM parquet.{quoted(f'{root}/{name}')}",
-                {self.partition_by: _partition_value(name)} if self.partition_by else {},
-            )
-            for name in self.version().folders
-        ]
-        return "\nUNION ALL\n".join(scans) or select("WHERE false", dict.fromkeys(types))
+        if self._folder.has(_PENDING) or not (latest := self.version()).number:
+            raise MissingTableError(self.path)
+        schema = StructType.fromJson(latest.schema)
+        paths = [self.path] if entries is None else [f"{self.path}/{name}" for name in entries]
+        if not paths:
+            return no_rows(self.spark, schema.add(FILE, "string") if with_file else schema)
+        reader = self.spark.read.schema(traced(self.spark, schema, self.path))
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        ending = F.substring_index("_metadata.file_path", "/", -2 if self.partition_by else -1)
+        file = [F.url_decode(F.replace(ending, F.lit("+"), F.lit("%2B"))).alias(FILE)]
+        return rows.select(*map(quoted, schema.names), *(file if with_file else []))
+
+    def partition_folders(self, values: Collection) -> list[str]:
+        """The existing folders of these partitions. None is the partition of the null value."""
+        wanted = {None if value is None else str(value) for value in values}
+        folders = self._folder.names(self._entries)
+        return [name for name in folders if _partition_value(name) in wanted]
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows of the given partitions, None included. Other folders are not opened."""
-        return self.read().where(is_among(self.partition_by, values))
+        """The rows of the given partitions. Other folders are not opened."""
+        return self.read(self.partition_folders(values))
+
+    def appended_since(self, number: int) -> DataFrame:
+        """The rows that an append-only table gained after the write ``number``."""
+        return self.read([name for each in self._writes_after(number) for name in each.entering])
 
     def partitions_changed_since(self, number: int) -> set[str | None]:
-        """The partitions that were written or emptied after the version ``number``."""
-        differing = set(self.version().folders) ^ set(self.version(number).folders)
-        return set(map(_partition_value, differing))
+        """The partitions that gained or lost a file after the write ``number``."""
+        moves = ((*each.leaving, *each.entering) for each in self._writes_after(number))
+        return {_partition_value(name) for moved in moves for name in moved}
+
+    def _writes_after(self, number: int) -> list[Version]:
+        return [self.version(later + 1) for later in range(number, self.version().number)]
+
+    def as_sql(self) -> str:
+        """A Spark SQL query for whatever rows the table holds when the query runs."""
+        types = {quoted(name): kind for name, kind in self.read().dtypes}
+        columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        return f"SELECT {', '.join(columns)} FROM parquet.{quoted(self._folder.absolute_path())}"
+
+    def sources(self) -> DataFrame:
+        """Every ``source`` that an :meth:`append` has named."""
+        if not (self.exists() and self._folder.has(_SOURCES)):
+            return no_rows(self.spark, "source string")
+        return self.spark.read.text(f"{self.path}/{_SOURCES}/lists").toDF("source")
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table. No old row, column, partition or note remains."""
-        self._write(rows, Version(self.version().number), notes)
+        base = Version(self.version().number)
+        self._write(rows, base, self._folder.names(self._entries), notes)
 
     def append(
         self, rows: DataFrame, notes: Notes | None = None, sources: Sequence[str] = ()
@@ -152,80 +159,93 @@ class Table:
 
         ``sources`` names the files that the rows came from, for :meth:`sources`.
         """
-        self._write(rows, self.version(), notes, sources)
-
-    def sources(self) -> set[str]:
-        """The files named by the appends that are part of the table."""
-        lists = {f"{name.partition('/')[0]}/{_SOURCES}" for name in self.version().folders}
-        texts = (self._folder.read_text(name) for name in lists if self._folder.has(name))
-        return {source for text in texts for source in json.loads(text)}
+        self._write(rows, self.version(), [], notes, sources)
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection, notes: Notes | None = None
     ) -> None:
-        """Swap the partitions ``values`` for ``rows``. One that ``rows`` lacks becomes empty."""
-        base = self.version()
-        replaced = {None if value is None else str(value) for value in values}
-        kept = [name for name in base.folders if _partition_value(name) not in replaced]
-        self._write(rows, replace(base, folders=kept), notes)
+        """Swap the partitions ``values`` for ``rows``. One that ``rows`` lacks disappears."""
+        self._write(rows, self.version(), self.partition_folders(values), notes)
+
+    def replace_files(self, rows: DataFrame, files: Sequence[str], notes: Notes | None) -> None:
+        """Swap some files, as :meth:`read` names them, for ``rows``. An emptied partition goes."""
+        leaving = set(files)
+        for partition in {name.partition("/")[0] for name in files if "/" in name}:
+            inside = {f"{partition}/{name}" for name in self._folder.names(f"{partition}/part-*")}
+            if inside <= leaving:
+                leaving = leaving - inside | {partition}
+        self._write(rows, self.version(), sorted(leaving), notes)
 
     def annotate(self, notes: Notes) -> None:
         """Record progress without changing any row."""
         base = self.version()
         if any(base.notes.get(name) != value for name, value in notes.items()):
-            self.publish(replace(base, number=base.number + 1, notes={**base.notes, **notes}))
+            self.publish(Version(base.number + 1, base.schema, {**base.notes, **notes}))
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, which new readers no longer need."""
-        written = [
-            name
-            for write in self._folder.names(f"{_WRITE}=*")
-            for name in self._data_folders(write) or [write]
-        ]
-        unused = set(written) - set(self.version().folders)
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        """The folders of replaced files and of writes that failed."""
+        retired = [f"{_RETIRED}/{write}" for write in self._folder.names(f"{_RETIRED}/*")]
+        staged = [f"{_STAGED}/{write}" for write in self._folder.names(f"{_STAGED}/*")]
+        unused = [] if self._folder.has(_PENDING) else retired + staged
+        return [f"{self.path}/{name}" for name in unused]
 
     def publish(self, version: Version) -> None:
-        """The single step that makes a write visible."""
-        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        """Record a staged write, from which moment it counts, and move its files."""
+        if self._folder.has(_version_file(version.number)):
+            raise FileExistsError(f"Another job has written to {self.path}")
+        self._folder.create_text(_PENDING, json.dumps(asdict(version)))
+        self._move_into_place(version)
         _log.info("Published version %d of %s", version.number, self.path)
 
+    def _move_into_place(self, version: Version) -> None:
+        """Can be repeated from wherever it stopped."""
+        folder, staged = self._folder, f"{_STAGED}/{version.write}"
+        for name in version.leaving:
+            if not folder.has(retired := f"{_RETIRED}/{version.write}/{name}"):
+                folder.move(name, retired)
+        for name in (*version.entering, _SOURCES):
+            if folder.has(f"{staged}/{name}"):
+                folder.move(f"{staged}/{name}", name)
+        if version.write and folder.has(staged):
+            folder.move(staged, f"{_PUBLISHED}/{version.write}")
+        folder.move(_PENDING, _version_file(version.number))
+
     def _write(
-        self, rows: DataFrame, base: Version, notes: Notes | None, sources: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        base: Version,
+        leaving: Sequence[str],
+        notes: Notes | None,
+        sources: Sequence[str] = (),
     ) -> None:
-        """Publish the folders of ``base`` plus a new one holding ``rows``."""
-        schema = _widened(base, rows.schema)
-        number = base.number + 1
-        write = f"{_WRITE}=v{number}-{uuid4().hex}"
+        schema, number = _widened(base, rows.schema), base.number + 1
+        write = f"v{number}-{uuid4().hex}"
+        staged = f"{_STAGED}/{write}"
         if self.partition_by:
             # Rebalancing merges small partitions into few files and splits a large one over tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        rows.write.parquet(f"{self.path}/{staged}", partitionBy=self.partition_by)
+        entering = self._folder.names(f"{staged}/{self._entries}")
+        if not entering and set(self._folder.names(self._entries)) <= set(leaving):
+            # Readers take the columns from a file, so even an empty table needs one.
+            entering = [f"{self.partition_by}={_NULL_PARTITION}"]
+            blank = no_rows(self.spark, schema).drop(self.partition_by)
+            blank.write.parquet(f"{self.path}/{staged}/{entering[0]}")
         if sources:
-            self._folder.create_text(f"{write}/{_SOURCES}", json.dumps(sources))
-        folders = [*base.folders, *self._data_folders(write)]
-        self.publish(Version(number, schema.jsonValue(), folders, {**base.notes, **(notes or {})}))
-
-    def _data_folders(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        partitions = self._folder.names(f"{write}/{self.partition_by}=*")
-        return [f"{write}/{name}" for name in partitions]
+            self._folder.create_text(f"{staged}/{_SOURCES}/lists/{write}.txt", "\n".join(sources))
+        notes = {**base.notes, **(notes or {})}
+        self.publish(Version(number, schema.jsonValue(), notes, write, leaving, entering))
 
 
 def _version_file(number: int) -> str:
     return f"{_PUBLISHED}/{number:010d}.json"
 
 
-def _partition_value(folder: str) -> str | None:
-    text = unquote(folder.rpartition("=")[2])
+def _partition_value(entry: str) -> str | None:
+    text = unquote(entry.partition("/")[0].partition("=")[2])
     return None if text == _NULL_PARTITION else text
 
 
-def _sql_text(value: str | None) -> str:
-    return "NULL" if value is None else "'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'"
-
-
 def _widened(base: Version, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. Names match as in Spark, ignoring case."""
     schema = StructType.fromJson(base.schema)
@@ -244,6 +264,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_values(rows: DataFrame, column: Column | str) -> set:
+    """The values of a column that has few, such as the months that a table is partitioned by."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
+
+
 def is_among(column: str, values: Collection) -> Column:
     """Like ``isin``, except that None matches null and the answer is never null."""
     known = F.col(column).isin([value for value in values if value is not None])

@@ -1,116 +1,52 @@
 """Upserts into stored tables."""
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.datasets import EXPORT_DATE
-from orderloom.operators.joins import join_null_safe, lookup, stack
-from orderloom.operators.versions import latest_per_key, scd1_upsert
+from orderloom.operators.joins import join_null_safe, lookup_null_safe, matching
 from orderloom.sources.scratch import materialized
-from orderloom.sources.tables import Notes, Table, is_among
-
-
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
+from orderloom.sources.tables import FILE, Notes, Table
+
+
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    notes: Notes | None = None,
+    *,
+    within: Collection | None = None,
+    complete_for: DataFrame | None = None,
+) -> None:
     """Insert or replace ``rows``, one per key. Only a missing table makes this a first load.
 
-    In a partitioned table just the partitions that gain, lose or change a row are rewritten. If
-    anything fails, the stored rows stay as they were.
+    Just the files in which a row really changes are rewritten, so new keys cost no more than an
+    append. If anything fails, the stored rows stay as they were.
+
+    If the stored rows of these keys can lie only in the partitions ``within``, no other is read.
+    ``complete_for`` has values of some key columns for which ``rows`` is all there is, such as the
+    orders of these items. Other stored rows with those values are deleted.
     """
     if not table.exists():
         table.replace(rows, notes)
-    elif table.partition_by is None:
-        table.replace(scd1_upsert(table.read(), rows, key), notes)
-    else:
-        with materialized(rows) as incoming:
-            _upsert_partitions(table, incoming, key, notes or {})
-
-
-def _upsert_partitions(table: Table, rows: DataFrame, key: Sequence[str], notes: Notes) -> None:
-    partitions = _changed_partitions(table, rows, key)
-    if not partitions:
-        table.annotate(notes)
         return
-    relevant = rows.where(is_among(table.partition_by, partitions))
-    merged = scd1_upsert(table.read_partitions(partitions), relevant, key)
-    table.replace_partitions(merged, partitions, notes)
-
-
-def _changed_partitions(table: Table, rows: DataFrame, key: Sequence[str]) -> list:
-    """The partitions in which upserting ``rows`` would add, change or remove a row.
-
-    Every incoming row counts as a change of its partition. If it is stored exactly so, that is
-    taken back; if it is stored otherwise, the partition that it leaves changes too. This needs only
-    an inner join, in which Spark can broadcast a small batch instead of shuffling the table. Of
-    the partitions that receive no row, just the keys are read.
-    """
-    changes = Counter(dict(rows.groupBy(table.partition_by).count().collect()))
-    is_target, whole_row = is_among(table.partition_by, changes), F.struct(*rows.columns)
-    stored = table.read()
-    in_targets = stored.where(is_target).withColumn("_stored", whole_row)
-    matches = join_null_safe(
-        stack([in_targets, stored.where(~is_target)]),
-        rows.select(*key, whole_row.alias("_incoming")),
-        key,
-        "inner",
-    )
-    correction = F.when(F.col("_stored") == F.col("_incoming"), -1).otherwise(1)
-    changes.update(dict(matches.groupBy(table.partition_by).agg(F.sum(correction)).collect()))
-    return [partition for partition, count in changes.items() if count > 0]
-
-
-class CurrentRows:
-    """A table that shows the current row of each key and takes new versions in any order.
-
-    Corrections reach keys of any age, so rewriting the files they touch would rewrite the table for
-    every batch. An upsert therefore appends only its own rows, stamped with their export date, and
-    reading picks each key's winner. After ``max_loads`` loads the table is merged into one again.
-    Repeating an upsert, or sending an outdated version, changes nothing.
-    """
-
-    def __init__(self, table: Table, key: Sequence[str], max_loads: int = 16):
-        self.table = table
-        self.key = key
-        self.max_loads = max_loads
-
-    def replace(self, versions: DataFrame, notes: Notes | None = None) -> None:
-        """Start over from the current rows among ``versions``."""
-        self.table.replace(self._winners(versions), notes)
-
-    def upsert(self, versions: DataFrame, notes: Notes | None = None) -> None:
-        """Let ``versions`` compete with the stored rows. Creates the table if it is missing."""
-        stored = self.table.version()
-        if len(stored.folders) >= self.max_loads:
-            self.replace(self.table.read(), stored.notes)
-        self.table.append(self._winners(versions), notes)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``.
-
-        ``matching`` has some of the key columns.
-        """
-        rows = self.table.read()
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi").select(*rows.columns)
-        if len(self.table.version().folders) > 1:
-            rows = self._winners(rows)
-        return rows.drop(EXPORT_DATE)
-
-    def last_change(self, by: str) -> DataFrame:
-        """The rows of every ``by`` value in the latest upsert, as they were before and after it.
-
-        The added column ``sign`` is -1 for the former and 1 for the latter, so a sum weighted with
-        it is the change of that sum. The earlier loads are read once for both.
-        """
-        earlier, latest = self.table.split_at_last_write()
-        latest = latest.where(F.col(by).isNotNull())
-        rivals = lookup(earlier, latest.select(by).distinct(), by, "left_semi")
-        contenders = latest.withColumn("sign", F.lit(1)).unionByName(
-            rivals.withColumn("sign", F.explode(F.lit([-1, 1])))
+    with materialized(rows) as incoming:
+        scope = incoming.select(*key) if complete_for is None else complete_for
+        stored = table.read(None if within is None else table.partition_folders(within), True)
+        whole_row = F.struct(*incoming.columns)
+        compared = join_null_safe(
+            matching(stored, scope).select(*key, FILE, whole_row.alias("_stored")),
+            incoming.select(*key, whole_row.alias("_incoming")),
+            key,
         )
-        return latest_per_key(contenders, [*self.key, "sign"], EXPORT_DATE).drop(EXPORT_DATE)
-
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.key, EXPORT_DATE)
+        is_current = F.every(F.col("_stored").eqNullSafe(F.col("_incoming")))
+        files = compared.groupBy(FILE).agg(is_current).collect()
+        outdated = [name for name, current in files if not current]
+        staying = table.read([name for name, current in files if current]).select(*key)
+        missing = join_null_safe(incoming, matching(staying, scope), key, "left_anti")
+        if outdated or not missing.isEmpty():
+            others = lookup_null_safe(table.read(outdated), scope, scope.columns, "left_anti")
+            table.replace_files(others.unionByName(missing), outdated, notes)
+        else:
+            table.annotate(notes or {})

@@ -1,7 +1,6 @@
 """Jobs that keep tables current while export files arrive.
 
 A correction can come months after its row and must still count, so no watermark could ever release
-state. Where that state is one row per product, it lives in Spark's state store. Where it would be
-the whole order history, it lives in Parquet tables on shared storage, and each micro-batch is
-folded in with ordinary batch operators, which can also split a hot order.
+state. Spark's state store holds the winning version of every key. Each micro-batch upserts the
+winners that it touched into plain Parquet tables, with batch operators that can split a hot order.
 """

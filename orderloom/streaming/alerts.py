@@ -15,7 +15,7 @@ from orderloom.operators.ranking import exact_quantile
 from orderloom.operators.versions import first_per_key
 from orderloom.sources.literals import no_rows
 from orderloom.sources.scratch import materialized
-from orderloom.sources.tables import Notes
+from orderloom.sources.tables import Notes, distinct_values
 from orderloom.sources.upserts import upsert
 from orderloom.streaming.job import FoldingJob, StreamJob, write_once
 
@@ -23,14 +23,14 @@ _ALERT_SCHEMA = """
     order_id string, alerted_on date, est_delivery_date timestamp_ntz, resolved_on date
 """
 _LAST_TICK = "last_tick"
-_OPEN_EXPORT = "open_export"
+_OPEN_EXPORTS = "open_exports"
 
 
 class OverdueOrders(FoldingJob):
     """One alert for each order that passes its promised day undelivered, closed once that ends.
 
-    Exports must arrive in date order, but may span batches. The clock ticks at an export's date
-    when that export is complete: when a later one begins, or on :meth:`close_export`. Orders that
+    Exports must land in date order, but may span batches. The clock ticks at an export's date when
+    that export is complete: when a later one has begun, or on :meth:`close_export`. Orders that
     still await delivery stay on a watch list, so they raise an alert without any further row.
     Settled orders leave it, which keeps the list at the size of the backlog.
     """
@@ -39,47 +39,56 @@ class OverdueOrders(FoldingJob):
         super().__init__(spark, root)
         self.watched = self.table("watched")
         self.alerts = self.table("alerts")
+        self._is_catching_up = False
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Spark batches waiting files by their age, not by export, so the clock waits for them all."""
+        self._is_catching_up = True
+        try:
+            super().catch_up(stream)
+        finally:
+            self._is_catching_up = False
+        self._advance(leaving_open=1)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         write_once(self.watched, batch_id, partial(self._take, batch))
+        if not self._is_catching_up:
+            self._advance(leaving_open=1)
 
     def close_export(self) -> None:
         """Declare the latest export complete. Call it while the stream is stopped."""
-        notes = self.watched.version().notes
-        if day := notes.get(_OPEN_EXPORT):
-            self._tick(self.watched.read(), [day], {**notes, _OPEN_EXPORT: None})
+        self._advance(leaving_open=0)
 
     def result(self) -> DataFrame:
         return self.alerts.read() if self.alerts.exists() else no_rows(self.spark, _ALERT_SCHEMA)
 
     def _take(self, batch: DataFrame, notes: Notes) -> None:
         progress = self.watched.version().notes
-        arrived = {day.isoformat() for (day,) in batch.select(EXPORT_DATE).distinct().collect()}
-        days = sorted({*arrived, progress.get(_OPEN_EXPORT)} - {None})
-        if days and days[0] <= progress.get(_LAST_TICK, ""):
-            raise ValueError(f"Rows of the export of {days[0]} arrived after it was complete")
-        notes = {**notes, _OPEN_EXPORT: days.pop() if days else None}
+        arrived = sorted(map(date.isoformat, distinct_values(batch, EXPORT_DATE)))
+        if arrived and arrived[0] <= progress.get(_LAST_TICK, ""):
+            raise ValueError(f"Rows of the export of {arrived[0]} arrived after it was complete")
+        days = sorted({*arrived, *progress.get(_OPEN_EXPORTS, ())})
         versions = ORDERS.typed(batch).where(F.col("order_id").isNotNull())
-        if not days:
-            self.watched.append(versions, notes)
-        elif self.watched.exists():
-            self._tick(self.watched.read().unionByName(versions), days, notes)
-        else:
-            self._tick(versions, days, notes)
-
-    def _tick(self, versions: DataFrame, days: Sequence[str], notes: Notes) -> None:
-        """Advance the clock over ``days``. Alerts go first, as writing them twice is harmless."""
+        self.watched.append(versions, {**notes, _OPEN_EXPORTS: days})
+
+    def _advance(self, leaving_open: int) -> None:
+        """Tick at all open exports but the last few. Alerts go first, as repeating that is harmless."""
+        notes = self.watched.version().notes
+        waiting = notes.get(_OPEN_EXPORTS, [])
+        if not (days := waiting[: len(waiting) - leaving_open]):
+            return
         ticks = [date.fromisoformat(day) for day in days]
         complete = F.col(EXPORT_DATE) <= ticks[-1]
         timeline = Window.partitionBy("order_id").orderBy(EXPORT_DATE)
         replaced_on = F.lead(F.when(complete, F.col(EXPORT_DATE))).over(timeline)
-        per_export = first_per_key(versions, ["order_id", EXPORT_DATE])
+        per_export = first_per_key(self.watched.read(), ["order_id", EXPORT_DATE])
 
         with materialized(per_export.withColumn("replaced_on", replaced_on)) as states:
             upsert(self.alerts, _alerts(states.where(complete), ticks, self.result()), ["order_id"])
             still_open = F.isnull("replaced_on") & _awaits_delivery()
             remaining = states.where(~complete | still_open).drop("replaced_on")
-            self.watched.replace(remaining, {**notes, _LAST_TICK: days[-1]})
+            progress = {_LAST_TICK: days[-1], _OPEN_EXPORTS: waiting[len(days) :]}
+            self.watched.replace(remaining, {**notes, **progress})
 
 
 def _awaits_delivery() -> Column:

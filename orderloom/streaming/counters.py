@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.datasets import EXPORT_DATE, ITEMS, ORDERS, REVIEWS
+from orderloom.functions.dates import year_month
 from orderloom.functions.measures import (
     amount_rules,
     is_late,
@@ -14,11 +15,15 @@ from orderloom.functions.measures import (
     is_rare,
     item_value,
 )
-from orderloom.operators.joins import flag_unknown, join_null_safe, stack
+from orderloom.operators.joins import flag_unknown, join_null_safe, lookup, matching, stack
+from orderloom.operators.versions import latest_per_key, scd1_upsert
+from orderloom.plans.warehouse import MONTH
 from orderloom.reports.sales import with_category
-from orderloom.sources.tables import Notes, Table
-from orderloom.sources.upserts import CurrentRows
-from orderloom.streaming.job import FoldingJob, write_once
+from orderloom.sources.scratch import materialized
+from orderloom.sources.tables import Notes, Table, distinct_values
+from orderloom.sources.upserts import upsert
+from orderloom.streaming.job import FoldingJob, WinnersJob, write_once
+from orderloom.streaming.months import months_of, months_so_far
 
 
 def _only_if(condition: Column, amount: Column) -> Column:
@@ -33,39 +38,68 @@ def _counts_after(table: Table, changes: DataFrame, group: Sequence[str]) -> Dat
     return totals.where(F.greatest(*counters, F.lit(0)) > 0)
 
 
-class DailyOrderStatus(FoldingJob):
-    """Orders and late orders per purchase day and status. A new version moves its order."""
+def _signed(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Both states of some rows with a ``sign``, so that a sum weighted with it is that sum's change."""
+    sides = ((before, -1), (after, 1))
+    return stack([rows.withColumn("sign", F.lit(sign)) for rows, sign in sides if rows is not None])
+
+
+def _stored(table: Table, months: set, orders: DataFrame) -> DataFrame | None:
+    """The rows that ``table`` has so far for ``orders``, all of which lie in ``months``."""
+    return matching(table.read_partitions(months), orders) if table.exists() else None
+
+
+class DailyOrderStatus(WinnersJob):
+    """Orders and late orders per purchase day and status. A new version moves its order.
+
+    The table ``counted`` says where each order is counted. It is written after the counts, so a
+    batch that stops between the two still finds what it has to take back.
+    """
 
     _GROUP = ("purchase_date", "order_status")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.orders = CurrentRows(self.table("orders"), ORDERS.key)
+        self.counted = self.table("counted", MONTH)
         self.counts = self.table("counts")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        versions = ORDERS.typed(batch).where(F.col("order_id").isNotNull())
-        write_once(self.orders.table, batch_id, partial(self.orders.upsert, versions))
-        write_once(self.counts, batch_id, self._count)
+    def winners(self, raw: DataFrame) -> DataFrame:
+        versions = ORDERS.typed(raw).where(F.col("order_id").isNotNull())
+        return latest_per_key(versions, ORDERS.key, EXPORT_DATE, months=months_so_far())
 
-    def _count(self, notes: Notes) -> None:
-        changes = self.orders.last_change("order_id").select(
+    def store(self, winners: DataFrame, batch_id: int) -> None:
+        months = months_of(winners)
+        orders = winners.select(
+            "order_id",
             F.to_date("purchased_at").alias("purchase_date"),
             "order_status",
-            F.col("sign").alias("order_count"),
-            _only_if(is_late(), F.col("sign")).alias("late_orders"),
+            is_late().alias("is_late"),
+            year_month("purchased_at").alias(MONTH),
         )
-        self.counts.replace(_counts_after(self.counts, changes, self._GROUP), notes)
+
+        def count(notes: Notes) -> None:
+            before = _stored(self.counted, months, orders.select("order_id"))
+            changes = _signed(before, orders).select(
+                *self._GROUP,
+                F.col("sign").alias("order_count"),
+                _only_if(F.col("is_late"), F.col("sign")).alias("late_orders"),
+            )
+            self.counts.replace(_counts_after(self.counts, changes, self._GROUP), notes)
+
+        write_once(self.counts, batch_id, count)
+        remember = partial(upsert, self.counted, orders, ORDERS.key, within=months)
+        write_once(self.counted, batch_id, remember)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-class NegativeReviews(FoldingJob):
+class NegativeReviews(WinnersJob):
     """Reviewed and negatively reviewed items per category and month, from a stream of reviews.
 
     An edit or a second review can make an order negative, or undo that. ``sales`` and ``products``
-    are fixed; the first batch reduces them to each order's number of items per category.
+    are fixed; the first batch reduces them to each order's number of items per category. The
+    reviews behind the counts are kept in ``counted``, which is written after the counts.
     """
 
     _GROUP = ("english_category", "year_month")
@@ -74,23 +108,33 @@ class NegativeReviews(FoldingJob):
         super().__init__(spark, root)
         self.sold = with_category(sales.where(F.col("purchased_at").isNotNull()), products)
         self.contents = self.table("order_contents")
-        self.reviews = CurrentRows(self.table("reviews"), REVIEWS.key)
+        self.counted = self.table("counted", "year_month")
         self.counts = self.table("counts")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def winners(self, raw: DataFrame) -> DataFrame:
+        return latest_per_key(REVIEWS.typed(raw), REVIEWS.key, EXPORT_DATE).drop(EXPORT_DATE)
+
+    def store(self, winners: DataFrame, batch_id: int) -> None:
         if not self.contents.exists():
             self.contents.replace(self.sold.groupBy("order_id", *self._GROUP).count())
-        write_once(self.reviews.table, batch_id, partial(self.reviews.upsert, REVIEWS.typed(batch)))
-        write_once(self.counts, batch_id, self._count)
-
-    def _count(self, notes: Notes) -> None:
+        orders = winners.select("order_id").distinct()
+        with materialized(matching(self.contents.read(), orders)) as contents:
+            months = distinct_values(contents, "year_month")
+            dated = contents.select("order_id", "year_month").distinct()
+            reviews = lookup(winners, dated, "order_id", "inner")
+            before = _stored(self.counted, months, orders)
+            both = _signed(before, scd1_upsert(before, reviews, REVIEWS.key))
+            write_once(self.counts, batch_id, partial(self._count, both, contents))
+            remember = partial(upsert, self.counted, reviews, REVIEWS.key, within=months)
+            write_once(self.counted, batch_id, remember)
+
+    def _count(self, reviews: DataFrame, contents: DataFrame, notes: Notes) -> None:
         negative, items = is_negative_review("score"), F.col("sign") * F.col("count")
         changes = (
-            self.reviews.last_change("order_id")
-            .groupBy("order_id", "sign")
+            reviews.groupBy("order_id", "sign")
             .agg(F.avg("review_score").alias("score"))
             .where(negative.isNotNull())
-            .join(self.contents.read(), "order_id")
+            .join(contents, "order_id")
             .select(
                 *self._GROUP,
                 items.alias("reviewed_items"),
@@ -111,7 +155,7 @@ class QualityMonitor(FoldingJob):
     def __init__(self, spark: SparkSession, root: str, products: DataFrame):
         super().__init__(spark, root)
         self.products = products
-        self.tallies = self.table("tallies")
+        self.seen = self.table("seen_keys", EXPORT_DATE)
         self.report = self.table("report")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -127,20 +171,17 @@ class QualityMonitor(FoldingJob):
                 *(F.count_if(broken).alias(name) for name, broken in rules.items()),
             )
         )
-        write_once(self.tallies, batch_id, partial(self.tallies.append, per_key))
-        write_once(self.report, batch_id, self._report)
-
-    def _report(self, notes: Notes) -> None:
-        """Add the latest batch. A key that an earlier batch of its export had is one more repeat.
-
-        Files that hold only other exports are skipped by their Parquet statistics.
-        """
-        earlier, latest = self.tallies.split_at_last_write()
-        exports = [day for (day,) in latest.select(EXPORT_DATE).distinct().collect()]
-        candidates = earlier.where(F.col(EXPORT_DATE).isin(exports)).select(*self._KEY)
-        seen_before = join_null_safe(candidates, latest.select(*self._KEY), self._KEY, "inner")
-        repeats = seen_before.distinct().select(EXPORT_DATE, F.lit(1).alias("duplicate_rows"))
-        changes = stack([latest.drop(*ITEMS.key), repeats])
+        with materialized(per_key) as latest:
+            write_once(self.report, batch_id, partial(self._report, latest))
+            write_once(self.seen, batch_id, partial(self.seen.append, latest.select(*self._KEY)))
+
+    def _report(self, latest: DataFrame, notes: Notes) -> None:
+        """Add the latest batch. A key that an earlier batch of its export had is one more repeat."""
+        changes = latest.drop(*ITEMS.key)
+        if self.seen.exists():
+            earlier = self.seen.read_partitions(distinct_values(latest, EXPORT_DATE))
+            again = join_null_safe(earlier, latest.select(*self._KEY), self._KEY, "inner").distinct()
+            changes = stack([changes, again.select(EXPORT_DATE, F.lit(1).alias("duplicate_rows"))])
         alert = ~is_rare(F.col("excessive_freight"), F.col("row_count"))
         totals = _counts_after(self.report, changes, [EXPORT_DATE])
         self.report.replace(totals.withColumn("freight_alert", alert), notes)

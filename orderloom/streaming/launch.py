@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from orderloom.datasets import CATEGORIES, DATASETS, ITEMS, ORDERS, PRODUCTS, REVIEWS, Dataset
 from orderloom.plans.layers import StoredLayers
 from orderloom.plans.warehouse import Warehouse
+from orderloom.sources.scratch import materialize
 from orderloom.streaming.alerts import AnomalousItems, OverdueOrders
 from orderloom.streaming.counters import DailyOrderStatus, NegativeReviews, QualityMonitor
 from orderloom.streaming.job import StreamJob, arriving_csv
@@ -30,7 +31,7 @@ def open_stream(
     """One of :data:`STREAMS` and the stream to start it with. ``options`` go to the file source.
 
     The job lives under ``<warehouse>/streams/<name>``. Whatever it holds fixed, such as the product
-    list, comes from the warehouse as it is now.
+    list, is copied from the warehouse as it is now.
     """
     spark, data, root = warehouse.spark, StoredLayers(warehouse), f"{warehouse.root}/streams/{name}"
 
@@ -39,7 +40,8 @@ def open_stream(
 
     match name:
         case "products":
-            job = ProductUpsert(spark, root, data.silver(CATEGORIES), warehouse.silver(PRODUCTS))
+            tables = warehouse.silver(PRODUCTS), warehouse.bronze(PRODUCTS)
+            job = ProductUpsert(spark, root, materialize(data.silver(CATEGORIES)), *tables)
             return job, arriving(PRODUCTS)
         case "sales":
             return FactJoin(spark, root), FactJoin.combine(arriving(ORDERS), arriving(ITEMS))
@@ -49,7 +51,8 @@ def open_stream(
             job = NegativeReviews(spark, root, data.sales(), data.dimension("product"))
             return job, arriving(REVIEWS)
         case "item_quality":
-            return QualityMonitor(spark, root, data.silver(PRODUCTS)), arriving(ITEMS)
+            products = materialize(data.silver(PRODUCTS).select("product_id"))
+            return QualityMonitor(spark, root, products), arriving(ITEMS)
         case "overdue_orders":
             return OverdueOrders(spark, root), arriving(ORDERS)
         case "anomalous_items":

@@ -1,6 +1,8 @@
 """From CSV files to bronze. The file contents, damaged ones included, are made up."""
 
+import csv
 import gzip
+import io
 import os
 from datetime import date, datetime, time
 
@@ -12,14 +14,16 @@ from orderloom.cli import main
 from orderloom.datasets import PAYMENTS, REVIEWS
 from orderloom.plans.bronze import ingest, ingest_lines
 from orderloom.plans.warehouse import Warehouse
+from orderloom.sources import csv_files
 from orderloom.sources.csv_files import (
-    BYTE_ORDER_MARK,
     HeaderError,
+    MalformedFileError,
     read_by_header,
     read_inferred,
     write_csv,
 )
 from orderloom.sources.csv_lines import read_lines
+from orderloom.sources.csv_records import BYTE_ORDER_MARK
 from orderloom.sources.literals import small_table
 from tests.samples import FEBRUARY, JANUARY, awkward_lines
 from tests.support import assert_rows
@@ -115,14 +119,73 @@ def test_a_missing_landing_zone_is_an_error(tmp_path, warehouse):
         ingest(tmp_path / "nowhere", warehouse)
 
 
-def test_a_large_file_is_split_between_tasks_unless_values_span_lines(spark, configure, tmp_path):
+@pytest.fixture(params=["whole", "in blocks"])
+def either_reader(request, configure, monkeypatch):
+    """Have files with multi-line records read as small ones are, and then as large ones."""
+    if request.param == "in blocks":
+        monkeypatch.setattr(csv_files, "_WHOLE_FILE_BYTES", 0)
+        configure({"spark.sql.files.maxPartitionBytes": "2000"})
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_line_endings_inside_quotes_survive(tmp_path, warehouse, either_reader, ending):
+    values = ["a\r\nb", "a\nb", "ends\r", "\n\n", 'say "\r\n"', "long\n" * 1000, "plain"]
+    rows = [(f"o{at}", values[at % 7], values[at % 5]) for at in range(14)]
+    content = io.StringIO()
+    writer = csv.writer(content, lineterminator=ending, quoting=csv.QUOTE_ALL)
+    writer.writerows([PAYMENTS.csv_columns, *rows])
+    land(tmp_path, "order_payments.csv", f"{content.getvalue()}{ending}last,,unquoted{ending}")
+    ingest(tmp_path, warehouse, [PAYMENTS])
+    stored = warehouse.raw(PAYMENTS).select(PAYMENTS.csv_columns)
+    assert_rows(stored, [*rows, ("last", None, "unquoted")])
+
+
+DAMAGE = {
+    "unclosed quote": 'o,1,"5\n',
+    "two stray quotes": 'o,1,"5\no,2,5\no,"3,5\n',
+    "text after a quote": 'o,"1"x,5\n',
+    "surplus field": "o,1,12,50\n",
+    "missing field": "o,1\n",
+    "surplus field beside a line break": 'o,1,"a\nb"\no,1,12,50\n',
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_a_malformed_file_is_refused_and_loads_once_it_is_mended(
+    tmp_path, warehouse, either_reader, damage
+):
+    name, sound = "order_payments/2024-01-01/a.csv", "o,1,5\n" * 500
+    land(tmp_path, name, HEADER + sound + DAMAGE[damage] + sound)
+    with pytest.raises(MalformedFileError, match=name):
+        ingest(tmp_path, warehouse, [PAYMENTS])
+    assert not warehouse.bronze(PAYMENTS).exists()
+    land(tmp_path, name, HEADER + sound + sound)
+    assert ingest(tmp_path, warehouse, [PAYMENTS]) == {"order_payments": 1}
+    assert warehouse.raw(PAYMENTS).count() == 1000
+
+
+@pytest.mark.parametrize("damage", ["unclosed quote", "surplus field"])
+def test_a_stream_stops_at_a_malformed_file_until_it_is_mended(tmp_path, warehouse, capsys, damage):
+    name = "order_payments/2024-01-01/a.csv"
+    command = ["stream", "bronze_order_payments", str(tmp_path), warehouse.root]
+    land(tmp_path, name, HEADER + DAMAGE[damage] + "o,2,5\n")
+    assert main(command) == 1 and name in capsys.readouterr().err
+    land(tmp_path, name, HEADER.replace("\n", "\r\n") + 'o,1,"a\r\nb"\r\n')
+    assert main(command) == 0
+    assert_rows(warehouse.raw(PAYMENTS).select(PAYMENTS.csv_columns), [("o", "1", "a\r\nb")])
+
+
+@pytest.mark.parametrize("last_value", ['"a,b"', '"a\nb"'])
+def test_a_large_file_is_split_between_tasks(spark, configure, monkeypatch, tmp_path, last_value):
+    monkeypatch.setattr(csv_files, "_WHOLE_FILE_BYTES", 1000)
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    for name, last_value, is_split in (("plain", '"a,b"', True), ("broken", '"a\nb"', False)):
-        content = HEADER + "order_id,1,5\n" * 500 + f"o,2,{last_value}\n"
-        path = land(tmp_path, f"{name}.csv", content)
-        rows = read_by_header(spark, [f"file:{path}"], PAYMENTS.csv_columns)
-        assert rows.count() == 501
-        assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    path = land(tmp_path, "large.csv", HEADER + "order_id,1,5\n" * 500 + f"o,2,{last_value}\n")
+    rows = read_by_header(spark, [f"file:{path}"], PAYMENTS.csv_columns)
+    inferred = read_inferred(spark, str(path))
+    assert rows.count() == inferred.count() == 501
+    tasks = [each.selectExpr("spark_partition_id()").distinct().count() for each in (rows, inferred)]
+    assert [count > 1 for count in tasks] == [True, "\n" not in last_value]
 
 
 def test_types_are_inferred_from_all_rows_of_all_files(spark, tmp_path):

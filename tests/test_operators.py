@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.components import clusters_by_shared_value
 from orderloom.operators.joins import lookup, lookup_null_safe
 from orderloom.operators.keys import KeyCollisionError, assign_keys, hashed_key
+from orderloom.operators.proximity import surroundings
 from orderloom.operators.ranking import exact_quantile, quantile_bands, running_totals
 from orderloom.operators.shares import apportion
 from orderloom.operators.versions import differences, latest_per_key, scd1_upsert
@@ -143,6 +144,24 @@ def test_clusters_follow_long_chains_and_hubs(spark):
     assert_rows(found, [(node, label) for node, label in labels.items() if node != label])
 
 
+def test_surroundings_are_exact_across_poles_and_the_date_line(spark):
+    draw = random.Random(0)
+    centres = [(89.0, 0.0), (89.0, 179.0), (10.0, 179.0), (10.0, -179.0), (-23.0, -46.0)]
+    spots = [tuple(c + draw.uniform(-1, 1) for c in draw.choice(centres)) for _ in range(300)]
+    targets, points = spots[:200] + spots[:20], [*spots[190:], (-60.0, 100.0)]
+
+    def km(a, b):
+        lat_a, lng_a, lat_b, lng_b = map(math.radians, (*a, *b))
+        east = math.cos(lat_a) * math.cos(lat_b) * math.sin((lng_b - lng_a) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + east))
+
+    distances = [[km(point, target) for target in targets] for point in points]
+    expected = [(at, sum(d <= 100 for d in row), min(row)) for at, row in enumerate(distances)]
+    schema = "latitude double, longitude double"
+    keyed = small_table(spark, [(*point, at) for at, point in enumerate(points)], f"{schema}, key int")
+    assert_rows(surroundings(keyed, "key", small_table(spark, targets, schema), 100), expected)
+
+
 def members(spark, count):
     return small_table(spark, [(None,), *((f"id{at}",) for at in range(count))], "id string")
 
@@ -159,6 +178,14 @@ def test_contested_keys_are_settled_and_earlier_keys_stay(spark):
     assert set(first.collect()) <= set(second)
 
 
+def test_a_rehash_is_logged_checked_and_can_be_forbidden(spark, caplog):
+    assign_keys(members(spark, 400), "id", "sk", bits=13)
+    needed = caplog.text.count("Rehash")
+    assert assign_keys(members(spark, 400), "id", "sk", rehashes=needed, bits=13).count() == 401
+    with pytest.raises(KeyCollisionError):
+        assign_keys(members(spark, 400), "id", "sk", rehashes=0, bits=13)
+
+
 def test_a_collision_that_cannot_be_settled_fails(spark):
     with pytest.raises(KeyCollisionError):
-        assign_keys(members(spark, 5), "id", "sk", attempts=2, bits=2)
+        assign_keys(members(spark, 5), "id", "sk", rehashes=2, bits=2)

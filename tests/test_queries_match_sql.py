@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "copurchase_product_rank",
     "delivery_days_estimate",
     "delivery_zones",
+    "export_withdrawal",
     "fact_order_item",
     "freight_cost_estimate",
     "geolocation_trimmed_centroids",
@@ -27,7 +28,9 @@ WITHOUT_SQL = {
     "product_family_imputation",
     "raw_column_profile",
     "rolling_distinct_buyers",
+    "silver_incremental_merge",
     "surrogate_keys",
+    "warehouse_republish",
 }
 
 # A job's SQL has the job's name, unless the job returns a summary of what it stored.
@@ -36,6 +39,7 @@ SQL_NAMES = {
     "csv_header_drift_ingest": "landing_line_outcomes",
     "gold_build": "gold_totals",
     "gold_gated_publish": "publish_verdicts",
+    "late_dimension_repair": "repaired_key_totals",
     "overwrite_refresh": "rolled_back_monthly_totals",
     "partitioned_fact_write": "last_quarter_daily_sales",
     "scd1_first_load": "silver_products",

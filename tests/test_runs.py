@@ -1,22 +1,31 @@
 """Whole runs: stopped and resumed, incremental, and from the command line."""
 
+import os
 import shutil
-from datetime import date
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 
 from orderloom.cli import main
-from orderloom.datasets import DATASETS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from orderloom.datasets import DATASETS, ITEMS, ORDER_DATASETS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from orderloom.named_jobs import named_queries
+from orderloom.plans import refresh
+from orderloom.plans.bronze import ingest
+from orderloom.plans.catalog import publish_views
 from orderloom.plans.refresh import apply_export
-from orderloom.plans.run import run_warehouse
-from orderloom.plans.silver import read_silver
+from orderloom.plans.run import load_to_gold, run_warehouse
+from orderloom.plans.silver import clean
 from orderloom.plans.star import Star
 from orderloom.plans.warehouse import Warehouse
 from orderloom.quality.checks import QualityError
 from orderloom.sources.exports import Exports
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Table
+from orderloom.sources.upserts import upsert
 from orderloom.streaming.launch import STREAMS
 from tests.samples import (
     FEBRUARY,
@@ -42,11 +51,12 @@ def half(start):
 
 
 def contents(warehouse):
-    tables = {name: warehouse.gold(name).read() for name in GOLD}
+    """Every table's rows. Silver and gold are read by path, as any Spark job would read them."""
+    tables = {name: warehouse.spark.read.parquet(warehouse.gold(name).path) for name in GOLD}
     tables["checks"] = warehouse.quality("gold_checks").read()
     for each in DATASETS:
         tables[each.raw_table] = warehouse.bronze(each).read().select(each.raw_schema.names)
-        tables[each.silver_table] = read_silver(warehouse, each)
+        tables[each.silver_table] = warehouse.spark.read.parquet(warehouse.silver(each).path)
     return {name: rows.collect() for name, rows in tables.items()}
 
 
@@ -106,6 +116,14 @@ def test_a_run_from_csv_stores_the_star_of_the_exports(spark, finished, archive)
     assert_rows(customers.drop("customer_sk"), star.dimension("customer"))
 
 
+def test_stored_silver_has_only_the_current_rows_and_their_columns(spark, finished, archive):
+    for dataset in DATASETS:
+        stored = spark.read.parquet(finished.silver(dataset).path)
+        expected = clean(Exports(spark, archive).raw, dataset)
+        assert stored.dtypes == expected.dtypes and "export_date" not in stored.columns
+        assert_rows(stored, expected)
+
+
 @pytest.mark.parametrize("incremental", [False, True])
 def test_starting_a_finished_run_again_writes_nothing(landing, finished, incremental):
     root = Path(finished.root.removeprefix("file:"))
@@ -125,7 +143,7 @@ def test_a_second_load_that_keeps_stopping_ends_like_one_whole_run(
     publish = Table.publish
     payments, products = warehouse.silver(PAYMENTS), warehouse.silver(PRODUCTS)
     fact = warehouse.gold("fact_sales")
-    middle = [[payments], [fact], [products]] if incremental else [[payments, products], [fact]]
+    middle = [[payments, products], [fact]]
     for doomed in [[warehouse.bronze(ORDERS)], *middle, [warehouse.gold("fact_order_item")]]:
         before = {table.path: table.read().collect() for table in doomed}
 
@@ -161,15 +179,38 @@ def test_an_export_rewrites_only_the_months_that_it_changes(spark, warehouse, tm
         PAYMENTS: [raw_row(PAYMENTS, "quiet", "1", "9.90", on=april)],
     }
     exports, fact = Exports(spark, write_exports(tmp_path, rows)), warehouse.gold("fact_sales")
-    apply_export(warehouse, exports.on(JANUARY).raw)
-    steps = {FEBRUARY: ["moves"], MARCH: ["awaited"], april: ["quiet"], JANUARY: []}
-    for day, rewritten in steps.items():
+    apply_export(warehouse, exports.on(JANUARY).raw, exports.on(JANUARY).raw)
+    steps = {FEBRUARY: {"2023-10", "2023-11"}, MARCH: {None}, april: {"2023-09"}, JANUARY: set()}
+    for (day, rewritten), latest in zip(steps.items(), accumulate(steps, max)):
         before = fact.version().number
-        apply_export(warehouse, exports.on(day).raw)
-        assert [row.order_id for row in fact.read(added_since=before).collect()] == rewritten
+        apply_export(warehouse, exports.on(day).raw, exports.through(latest).raw)
+        assert fact.partitions_changed_since(before) == rewritten
     assert_rows(fact.read(), Star.of(exports).fact_sales)
 
 
+def test_none_of_twenty_refreshes_joins_an_untouched_order(warehouse, tmp_path, monkeypatch):
+    joined = []
+
+    def recording(table, rows, *arguments, **options):
+        if table.name == "fact_sales":
+            rows = materialize(rows)
+            joined.append([row.order_id for row in rows.collect()])
+        upsert(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(refresh, "upsert", recording)
+    for number in range(20):
+        day = JANUARY + timedelta(days=number)
+        rows = {ORDERS: [raw_row(ORDERS, f"o{number}", None, None, "2023-12-05", on=day)]}
+        if number == 0:
+            rows[ITEMS] = [raw_row(ITEMS, f"o{each}", "1") for each in range(20)]
+        ingest(write_landing(tmp_path, rows), warehouse, [ORDERS] if number else ORDER_DATASETS)
+        refresh.refresh_silver(warehouse, ORDER_DATASETS)
+        refresh.refresh_sales_fact(warehouse)
+    assert joined == [[f"o{number}"] for number in range(1, 20)]
+    assert warehouse.gold("fact_sales").read().count() == 20
+    assert warehouse.gold("fact_sales").unused_folders() == []
+
+
 def test_a_late_product_gets_its_key_in_just_the_months_that_sold_it(warehouse, tmp_path):
     rows = {
         ORDERS: [raw_row(ORDERS, "a", None, None, "2023-10-05"), raw_row(ORDERS, "b")],
@@ -224,11 +265,73 @@ def copy_of_finished(finished, warehouse):
     return warehouse
 
 
+DECEMBER, DUE = datetime(2023, 12, 5), datetime(2024, 1, 15)
+STORY = {
+    ORDERS: [
+        ("open", "c", "shipped", "2023-12-05", None, None, None, "2024-01-15", JANUARY),
+        ("done", "c", "shipped", "2023-12-05", None, None, None, "2024-01-15", JANUARY),
+        ("done", "c", "delivered", "2023-12-05", None, None, "2024-01-20", "2024-01-15", FEBRUARY),
+    ],
+    ITEMS: [
+        ("done", "1", "p", "s", "900", "0", JANUARY),
+        ("done", "1", "p", "s", "10", "0", FEBRUARY),
+        ("open", "1", "unlisted", "s", "1", "6", JANUARY),
+    ],
+    REVIEWS: [("r", "done", "5", None, JANUARY), ("r", "done", "2", "too\r\nlate", FEBRUARY)],
+    PRODUCTS: [raw_row(PRODUCTS, "p", "casa", None, None, None, "460")],
+}
+# For each stream, the columns to compare and the rows that the story gives.
+STREAMED = {
+    "products": ("product_id english_category product_weight_g", [("p", "casa", 460.0)]),
+    "sales": (
+        "order_id order_status purchased_at total_item_value",
+        [("done", "DELIVERED", DECEMBER, Decimal(10)), ("open", "SHIPPED", DECEMBER, Decimal(7))],
+    ),
+    "order_status": ("*", [(DECEMBER.date(), "DELIVERED", 1, 1), (DECEMBER.date(), "SHIPPED", 1, 0)]),
+    "negative_reviews": ("*", [("casa", "2023-12", 1, 1)]),
+    "item_quality": ("*", [(JANUARY, 2, 0, 0, 0, 1, 1, True), (FEBRUARY, 1, 0, 0, 0, 0, 0, False)]),
+    "overdue_orders": ("*", []),
+    "anomalous_items": ("*", [("done", 1, JANUARY, "casa", Decimal(900), Decimal(10))]),
+}
+
+
+@pytest.fixture(scope="module")
+def story(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("story")
+    load_to_gold(write_landing(folder / "landing", STORY), Warehouse(spark, folder / "warehouse"))
+    return folder
+
+
+@pytest.fixture
+def stream_story(spark, story, warehouse, tmp_path_factory):
+    shutil.copytree(story / "warehouse", warehouse.root)
+
+    def run(name, landing, *options):
+        output = str(tmp_path_factory.mktemp("stream") / "result")
+        assert main(["stream", name, str(landing), warehouse.root, "--output", output, *options]) == 0
+        return spark.read.parquet(output).select(STREAMED[name][0].split())
+
+    return run
+
+
 @pytest.mark.parametrize("name", [name for name in STREAMS if not name.startswith("bronze")])
-def test_the_command_line_runs_a_stream(spark, landing, copy_of_finished, tmp_path, name):
-    output = str(tmp_path / "result")
-    assert main(["stream", name, landing, copy_of_finished.root, "--output", output]) == 0
-    assert spark.read.parquet(output).count() > 0
+def test_the_command_line_runs_a_stream(story, stream_story, name):
+    assert_rows(stream_story(name, story / "landing"), STREAMED[name][1])
+
+
+def test_an_old_streamed_product_does_not_overwrite_a_batch_built_one(stream_story, tmp_path):
+    for day, streamed, stored in [(date(2020, 1, 1), "1", 460.0), (MARCH, "500", 500.0)]:
+        rows = {PRODUCTS: [raw_row(PRODUCTS, "p", "casa", None, None, None, streamed, on=day)]}
+        landing = write_landing(tmp_path / "other", rows)
+        assert_rows(stream_story("products", landing), [("p", "casa", stored)])
+
+
+def test_closing_the_last_export_alerts_in_whatever_order_files_were_written(stream_story, tmp_path):
+    landing = write_landing(tmp_path / "landing", STORY)
+    for age, path in enumerate(sorted(Path(landing, ORDERS.name).rglob("*.csv"))):
+        os.utime(path, (path.stat().st_mtime - 60 * age,) * 2)
+    alerts = stream_story("overdue_orders", landing, "--batch-bytes", "1", "--close-export")
+    assert_rows(alerts, [("open", FEBRUARY, DUE, None)])
 
 
 def test_streaming_into_bronze_gives_the_rows_of_the_batch_load(landing, finished, warehouse):
@@ -237,6 +340,24 @@ def test_streaming_into_bronze_gives_the_rows_of_the_batch_load(landing, finishe
     assert_rows(*(each.raw(ORDERS).drop("_bronze_loaded_at") for each in (warehouse, finished)))
 
 
+def test_a_withdrawn_export_stays_in_bronze_and_out_of_later_runs(spark, copy_of_finished, archive):
+    warehouse, day = copy_of_finished, date(2024, 12, 1)
+    fact, loaded = warehouse.gold("fact_sales"), warehouse.bronze(ORDERS).read().inputFiles()
+    command = ["withdraw", warehouse.root, str(day), "--dataset", "orders"]
+    assert main(command) == 0
+    number = fact.version().number
+    assert main(command) == main(["silver", warehouse.root]) == main(["gold", warehouse.root]) == 0
+    assert fact.version().number == number
+    assert warehouse.bronze(ORDERS).read().inputFiles() == loaded
+
+    def without_export(dataset):
+        rows = Exports(spark, archive).raw(dataset)
+        return rows.where(rows.export_date != day) if dataset.name == ORDERS.name else rows
+
+    expected = Star(partial(clean, without_export)).fact_sales
+    assert_rows(warehouse.gold("fact_order_item").read().select(expected.columns), expected)
+
+
 def test_a_stored_model_scores_without_learning_again(spark, copy_of_finished):
     job, root = named_queries()["delivery_days_estimate"], copy_of_finished.root
     learnt = job(spark, root, retrain=False).collect()
@@ -245,7 +366,7 @@ def test_a_stored_model_scores_without_learning_again(spark, copy_of_finished):
 
 
 def test_lasting_views_serve_other_sessions_unless_a_check_is_enforced(
-    spark, landing, finished, tmp_path
+    spark, landing, finished, tmp_path, capsys
 ):
     spark.sql(f"CREATE DATABASE marketplace LOCATION '{tmp_path}'")
     with pytest.raises(QualityError):
@@ -258,8 +379,22 @@ def test_lasting_views_serve_other_sessions_unless_a_check_is_enforced(
     assert_rows(fact, finished.gold("fact_order_item").read())
     lags = analyst.table("marketplace.gold_vw_delivery_lag_by_state")
     assert_rows(lags, named_queries()["delivery_lag_by_state"](spark, finished.root))
-    undated = fact.where("partition_year_month IS NULL").inputFiles()
-    assert len({Path(file).parent for file in undated}) == 1
+    fact.where("partition_year_month IS NULL").explain()
+    assert "PartitionFilters: [isnull(partition_year_month" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("database", [None, "following"])
+def test_views_and_paths_follow_a_replaced_fact(spark, copy_of_finished, tmp_path, database):
+    if database:
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/catalog'")
+    publish_views(copy_of_finished, database)
+    prefix, fact = f"{database}." if database else "", copy_of_finished.gold("fact_order_item")
+    counted = f"SELECT sum(delivered_order_count) FROM {prefix}gold_vw_delivery_lag_by_state"
+    assert spark.sql(counted).first()[0] > 3
+    fact.replace(fact.read().where("customer_sk >= 0 AND delivered_at > purchased_at").limit(3))
+    assert spark.sql(counted).first()[0] == 3
+    assert spark.table(f"{prefix}gold_fact_order_item").count() == 3
+    assert spark.read.parquet(fact.path).count() == 3
 
 
 def test_unused_folders_can_go_without_harming_a_table(copy_of_finished, capsys):

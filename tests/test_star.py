@@ -15,8 +15,9 @@ from orderloom.datasets import (
     REVIEWS,
 )
 from orderloom.functions.measures import money_as_double
+from orderloom.operators.keys import assign_keys
 from orderloom.plans import queries
-from orderloom.plans.star import FACT_KEY, Star
+from orderloom.plans.star import FACT_KEY, Star, with_dimension_keys
 from orderloom.reports import views
 from orderloom.sources.exports import Exports
 from orderloom.sources.literals import small_table
@@ -95,6 +96,17 @@ def test_a_column_is_the_same_whether_or_not_later_ones_are_read(spark, awkward,
     assert_rows(star.sales(column), star.sales().select(*FACT_KEY, column))
 
 
+def test_the_fact_gets_the_dimension_key_even_where_it_is_not_the_hash(spark):
+    ids = small_table(spark, [("usual",), ("moved",), (None,)], "seller_id string")
+    earlier = small_table(spark, [("moved", 7)], "seller_id string, seller_sk long")
+    sellers = assign_keys(ids, "seller_id", "seller_sk", earlier)
+    sold = [(seller, None) for seller in ("usual", "moved", "unknown", None)]
+    sales = small_table(spark, sold, "seller_id string, purchase_date date")
+    fact = with_dimension_keys(sales, {"seller": sellers}).select("seller_sk", "seller_id")
+    usual = sellers.where("seller_id = 'usual'").first()
+    assert_rows(fact, [usual, (7, "moved"), (-1, "unknown"), (-1, None)])
+
+
 @pytest.fixture
 def products(spark):
     rows = [(1, "home"), (2, "toys"), (3, None)]
@@ -143,8 +155,9 @@ def test_only_values_strictly_above_a_named_category_percentile_are_anomalous(sp
     sizes = {1: 20, 2: 19, 3: 40}
     rows = [("o", product, value + 1.0) for product in sizes for value in range(sizes[product])]
     fact = small_table(spark, rows, "order_id string, product_sk int, total_item_value double")
-    anomalies = views.ANOMALOUS_ORDER_VALUES(fact, dim_product=products)
-    assert_rows(anomalies, [("o", "home", 20.0, 19.0)])
+    for salting in ({}, {"items_per_task": 3}):
+        anomalies = views.ANOMALOUS_ORDER_VALUES(fact, dim_product=products, **salting)
+        assert_rows(anomalies, [("o", "home", 20.0, 19.0)])
 
 
 def test_registered_views_follow_the_tables_beneath_them(spark, awkward):

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.sources.files import Folder
 from orderloom.sources.literals import small_table
 from orderloom.sources.scratch import materialize, materialized, scratch_folder
 from orderloom.sources.tables import MissingTableError, SchemaConflictError, Table
-from orderloom.sources.upserts import CurrentRows, upsert
-from tests.samples import FEBRUARY, JANUARY, MARCH
+from orderloom.sources.upserts import upsert
 from tests.support import assert_rows
 
 
@@ -41,7 +41,7 @@ def test_an_append_widens_the_schema_and_keeps_earlier_files(spark, table):
     table.append(small_table(spark, [("", "y")], "`b.c` string, a string"))
     assert table.read().columns == ["a", "b.c"]
     assert_rows(table.read(), [("x", None), ("y", "")])
-    assert_rows(table.read(added_since=1), [("y", "")])
+    assert_rows(table.appended_since(1), [("y", "")])
     assert first_files < set(table.read().inputFiles())
 
 
@@ -57,7 +57,8 @@ def test_replacing_leaves_no_old_partition(monthly, rows):
     monthly.replace(rows((1, "2024-01"), (2, "2024-02"), (3, None)))
     monthly.replace(rows((4, "2024-01")))
     assert_rows(monthly.read(), [(4, "2024-01")])
-    assert len(monthly.unused_folders()) == 3
+    [retired] = monthly.unused_folders()
+    assert len(list(Path(retired).iterdir())) == 3
     monthly.replace(rows())
     assert monthly.read().dtypes == rows().dtypes
     assert monthly.read().isEmpty()
@@ -70,19 +71,41 @@ def test_partitions_can_be_swapped_or_emptied(monthly, rows):
 
 
 @pytest.mark.parametrize("values", [[], [(1, "it's \\ 007"), (2, "007"), (3, None)]])
-def test_a_table_can_be_read_with_plain_sql(spark, table, monthly, rows, values):
+def test_a_replaced_table_can_be_read_by_path_and_with_plain_sql(spark, table, monthly, rows, values):
     for each in (table, monthly):
+        each.replace(rows((8, "old"), (9, "007")))
+        statement = each.as_sql()
         each.replace(rows(*values))
-        selected = spark.sql(each.as_sql())
-        assert selected.dtypes == rows().dtypes
-        assert_rows(selected, values)
+        assert spark.sql(statement).dtypes == rows().dtypes
+        assert_rows(spark.sql(statement), values)
+        assert_rows(spark.read.parquet(each.path), values)
+
+
+@pytest.mark.parametrize("moves", range(6))
+def test_a_write_that_stops_between_moves_is_completed(spark, monthly, rows, monkeypatch, moves):
+    monthly.replace(rows((1, "jan"), (2, "feb")))
+    move, allowed = Folder.move, iter(range(moves))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_or_stop)
+        monthly.replace(rows((3, "feb"), (4, "mar")), {"load": 2})
+    with pytest.raises(MissingTableError):
+        monthly.read()
+    assert monthly.unused_folders() == []
+    assert monthly.note("load") == 2
+    assert_rows(spark.read.parquet(monthly.path), [(3, "feb"), (4, "mar")])
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_change(monthly, rows):
     upsert(monthly, rows((1, "jan"), (2, "feb"), (3, None), (None, "mar")), ["key"])
     upsert(monthly, rows((1, "jan"), (3, "apr"), (None, "mar")), ["key"])
     assert_rows(monthly.read(), [(1, "jan"), (2, "feb"), (3, "apr"), (None, "mar")])
-    assert_rows(monthly.read(added_since=1), [(3, "apr")])
+    assert monthly.partitions_changed_since(1) == {None, "apr"}
     upsert(monthly, rows((3, "apr")), ["key"])
     assert monthly.version().number == 2
 
@@ -112,19 +135,18 @@ def test_two_writers_cannot_publish_the_same_version(table, rows):
         table.publish(table.version())
 
 
-def test_current_rows_take_versions_in_any_order_and_stay_compact(spark, table):
-    current = CurrentRows(table, ["key"], max_loads=2)
-    loads = [
-        [("a", 1, FEBRUARY), (None, 5, JANUARY)],
-        [("a", 0, JANUARY), ("b", 2, JANUARY)],
-        [("a", 0, JANUARY), (None, 6, MARCH)],
-        [("b", None, MARCH), ("c", 3, MARCH)],
-    ]
-    for load in loads:
-        current.upsert(small_table(spark, load, "key string, value int, export_date date"))
-        assert len(table.version().folders) <= 2
-    assert_rows(current.read(), [("a", 1), ("b", None), ("c", 3), (None, 6)])
-    assert_rows(current.last_change("key"), [("b", 2, -1), ("b", None, 1), ("c", 3, 1)])
+@pytest.mark.parametrize("month", ["jan", "a+b 50%/c"])
+def test_an_upsert_keeps_one_row_per_key_and_the_files_it_does_not_change(
+    spark, table, monthly, rows, month
+):
+    for each in (table, monthly):
+        upsert(each, rows((1, month)), ["key"])
+        first_files = set(each.read().inputFiles())
+        upsert(each, rows((2, month), (None, month)).coalesce(1), ["key"])
+        upsert(each, rows((1, month), (2, None), (3, month)), ["key"])
+        expected = [(1, month), (2, None), (3, month), (None, month)]
+        assert_rows(spark.read.parquet(each.path), expected)
+        assert first_files < set(each.read().inputFiles())
 
 
 def test_intermediate_rows_go_to_the_checkpoint_folder(spark, rows):
