@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.bpe import encode_texts
-from orderloom.llm.frames import HAS_WORD, unpack_row, whole_row
+from orderloom.llm.frames import has_word, unpack_row, whole_row
 from orderloom.llm.language_id import keep_languages, train_language_model
 from orderloom.llm.line_dedup import remove_repeated_lines
 from orderloom.llm.mixing import mix_sources
@@ -30,7 +30,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove repeated lines and recount ``n_chars``. A text that is left without a word goes."""
     cleaned = remove_repeated_lines(docs.select(whole_row(), "doc_id", "text"))
     return unpack_row(
-        cleaned.where(F.col("text").rlike(HAS_WORD)),
+        cleaned.where(has_word("text")),
         text=F.col("text"),
         n_chars=F.length("text").cast("long"),
     )

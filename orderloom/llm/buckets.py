@@ -4,9 +4,8 @@ Nearly every band key is unique, and a row for each would outweigh the texts. So
 arrays, one per slot of the key space, and only those that meet another become rows.
 """
 
-import math
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from orderloom.llm.arrays import Ragged
 from orderloom.llm.minhash import Shingling, band_keys
 from orderloom.session import shuffle_partitions
 
-_KEYS_PER_SLOT = 250_000
+_TEXT_BYTES_PER_SLOT = 4 * 2**20
 _BATCHES_PER_PARCEL = 8
 # The most texts of one bucket that a parcel sends to the bucket's slot.
 _CROWD = 16
@@ -30,22 +29,25 @@ def handle(text: Column | str) -> Column:
 
 
 def shared_buckets(
-    texts: DataFrame, count: int, shingling: Shingling, bands: int, band_size: int
+    texts: DataFrame, text_bytes: int, shingling: Shingling, bands: int, band_size: int
 ) -> DataFrame:
     """Per ``handle``, the ``buckets`` that its text shares with a different text.
 
-    ``texts`` has about ``count`` rows, each with a word in its ``text``.
+    The ``text`` column holds about ``text_bytes``. A text without a word is in no bucket.
     """
-    slots = max(math.ceil(count * bands / _KEYS_PER_SLOT), shuffle_partitions(texts.sparkSession))
+    slots = max(text_bytes // _TEXT_BYTES_PER_SLOT, shuffle_partitions(texts.sparkSession))
 
-    def sign(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         handles, firsts = np.unique(batch["handle"].to_numpy(), return_index=True)
-        shingles = map(shingling.hashes, arrays.chunks(batch["text"].take(firsts)))
-        return handles, np.concatenate([band_keys(each, bands, band_size) for each in shingles])
+        for chunk in arrays.chunks(batch["text"].take(firsts)):
+            shingles = shingling.hashes(chunk)
+            worded = np.flatnonzero(shingles.lengths)
+            yield handles[worded], band_keys(shingles, bands, band_size)[worded]
+            handles = handles[len(chunk) :]
 
     def send_band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for signed in batched(map(sign, batches), _BATCHES_PER_PARCEL):
-            handles, keys = map(np.concatenate, zip(*signed))
+        for signed in batched((list(sign(batch)) for batch in batches), _BATCHES_PER_PARCEL):
+            handles, keys = map(np.concatenate, zip(*chain(*signed)))
             handles, firsts = np.unique(handles, return_index=True)
             yield from _parcel(np.repeat(handles, bands), keys[firsts].ravel(), slots)
 

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import chunks, utf8, word_spans
 
-# Matches in a text that has at least one word.
-HAS_WORD = r"[^\x20\x09-\x0D]"
-
+_WHITE_SPACE = " \t\n\v\f\r"
 _LAST_ID = 2**63 - 1
 
 
@@ -20,6 +18,17 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def has_word(text: Column | str) -> Column:
+    """Whether a text has a word. Most texts show that by their first character."""
+    begins_with_word = ~F.substring(text, 1, 1).isin("", *_WHITE_SPACE)
+    return begins_with_word | F.regexp_like(text, F.lit(f"[^{_WHITE_SPACE}]"))
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, with one byte more for each."""
+    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+
+
 def digest(text: Column | str) -> Column:
     """128 bits that stand for a text in shuffles."""
     return F.unhex(F.md5(text))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import HAS_WORD, digest, id_order, text_or_empty, unpack_row, whole_row
+from orderloom.llm.frames import id_order, text_bytes, text_or_empty, unpack_row, whole_row
 from orderloom.llm.minhash import Shingling
-from orderloom.llm.near_copies import Similarity, first_of_copies
+from orderloom.llm.near_copies import with_first_copy
+from orderloom.llm.stars import Similarity
 from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import materialize
 
 # These bands find 99.8% of the pairs of similarity 0.8, and 99.99% of those of 0.85.
 LINE_SIMILARITY = Similarity(Shingling("character", 5), threshold=0.8, bands=20, band_size=6)
@@ -25,14 +25,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: Similarity = LINE_SIMILAR
     keyed = docs.select(whole_row(), id_order(), F.xxhash64("text")).toDF("row", *key)
     all_lines = F.split(text_or_empty("row.text"), "\n")
     lines = keyed.select(*key, F.posexplode(all_lines).alias("line_no", "text"))
-    places = materialize(
-        lines.where(F.col("text").rlike(HAS_WORD)).select(
-            F.struct(*key, "line_no").alias("place"), digest("text").alias("digest")
-        )
-    )
-    firsts = first_of_copies(places, lines.select("text"), similarity)
+    items = lines.select(F.struct(*key, "line_no").alias("place"), "text")
     removals = (
-        lookup(places, firsts, "digest", "inner")
+        with_first_copy(items, text_bytes(docs), similarity)
         .where("place <> first")
         .select("place.*")
         .groupBy(*key)

@@ -11,6 +11,8 @@ from orderloom.llm.arrays import Ragged
 
 EMPTY_BIN = np.uint64(2**64 - 1)
 
+_TRIES_PER_ROUND = 2_048
+
 
 class Shingling(NamedTuple):
     """How a text becomes a set: its runs of ``width`` words or characters, A to Z in lower case.
@@ -28,19 +30,27 @@ class Shingling(NamedTuple):
         units = arrays.word_hashes(data) if self.unit == "word" else arrays.code_points(data)
         lengths = units.lengths
         hashes = arrays.window_hashes(units.values, self.width)
-        fits = np.ones(len(hashes), bool)
-        for length in range(1, self.width):
-            fits[units.bounds[1:][lengths > length] - length] = False
+        for length in set(lengths[(0 < lengths) & (lengths < self.width)].tolist()):
             starts = units.bounds[:-1][lengths == length]
             whole = units.values[starts[:, None] + np.arange(length)].ravel()
             hashes[starts] = arrays.scramble(arrays.window_hashes(whole, length)[::length]) + length
-        counts = np.maximum(lengths - self.width + 1, lengths > 0)
-        return Ragged(arrays.scramble(hashes[fits]), arrays.bounds_of(counts))
+        fits = np.ones(len(hashes), bool)
+        for length in range(1, self.width):
+            fits[units.bounds[1:][lengths > length] - length] = False
+        hashes = hashes[fits]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= arrays.GOLDEN
+        return Ragged(hashes, arrays.bounds_of(np.maximum(lengths - self.width + 1, lengths > 0)))
 
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+    def sets(self, texts: pa.Array) -> Ragged:
         """The distinct shingles of each text, sorted."""
-        ordered = (np.sort(row) for row in self.hashes(texts).rows())
-        return [row[arrays.run_bounds(row)[:-1]] for row in ordered]
+        hashes = self.hashes(texts)
+        for row in hashes.rows():
+            row.sort()
+        is_new = np.ones(len(hashes.values) + 1, bool)
+        is_new[1:-1] = hashes.values[1:] != hashes.values[:-1]
+        is_new[hashes.bounds] = True
+        return Ragged(hashes.values[is_new[:-1]], arrays.bounds_of(hashes.totals(is_new[:-1])))
 
 
 def signatures(hashes: Ragged, bins: int) -> np.ndarray:
@@ -61,20 +71,22 @@ def _densified(minima: np.ndarray, has_values: np.ndarray) -> np.ndarray:
     """Optimal densification (Shrivastava, 2017).
 
     An empty bin tries other bins in a random order of its own, the same for all sets, and copies
-    the first that is filled. The tries per round double, so that tiny sets need few rounds.
+    the first that is filled. Once few bins are left, they make many tries in each round.
     """
-    bins = minima.shape[1]
-    dense, is_filled = minima.copy(), minima != EMPTY_BIN
-    rows, columns = np.nonzero(~is_filled & has_values[:, None])
-    tries = 1
-    while len(rows):
-        draws = arrays.scramble(np.arange(tries * bins, 2 * tries * bins, dtype=np.uint64))
-        donors = arrays.scale(draws, bins).reshape(tries, bins).take(columns, axis=1) + rows * bins
-        first = donors[is_filled.take(donors).argmax(axis=0), np.arange(len(rows))]
-        dense[rows, columns] = minima.take(first)
-        still_empty = np.flatnonzero(~is_filled.take(first))
-        rows, columns, tries = rows[still_empty], columns[still_empty], 2 * tries
-    return dense
+    bins, is_empty = minima.shape[1], minima == EMPTY_BIN
+    cells = np.flatnonzero(is_empty & has_values[:, None])
+    columns, done = cells % bins, 1
+    while len(cells):
+        tries = min(done, 1 + _TRIES_PER_ROUND // len(cells))
+        draws = arrays.scramble(np.arange(done * bins, (done + tries) * bins, dtype=np.uint64))
+        steps = arrays.scale(draws, bins).reshape(tries, bins) - np.arange(bins)
+        donors = steps.take(columns, axis=1) + cells
+        if tries > 1:
+            donors[0] = donors[is_empty.take(donors).argmin(axis=0), np.arange(len(cells))]
+        minima.put(cells, minima.take(donors[0]))
+        unlucky = np.flatnonzero(is_empty.take(donors[0]))
+        cells, columns, done = cells[unlucky], columns[unlucky], done + tries
+    return minima
 
 
 def band_keys(hashes: Ragged, bands: int, band_size: int) -> np.ndarray:

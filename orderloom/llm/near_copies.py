@@ -2,214 +2,86 @@
 
 1. Texts that agree on a band of their signatures share a bucket.
 2. Each bucket proposes a star, from its most central text to the others, and not all its pairs.
-3. The full shingle sets confirm or refute each edge, and union-find joins the confirmed ones.
-4. A star misses links between two of its leaves. So wherever the leaves still lie in different
-   groups, those outside the bucket's main group get stars of their own. Buckets where that would be
-   too many edges are first broken up by prefix filtering, which loses no link.
+3. The full shingle sets confirm or refute each edge. A refuted leaf is also held against the other
+   leaves of its star, so no link within a bucket is lost.
+4. Union-find joins the links.
+5. A star too large for one task is checked in parts. If its leaves then still lie in different
+   groups, prefix filtering finds the links between the parts.
 """
 
-from collections.abc import Iterator
-from fractions import Fraction
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm import arrays
 from orderloom.llm.buckets import handle, shared_buckets
-from orderloom.llm.frames import HAS_WORD, digest, map_texts, with_fields
-from orderloom.llm.minhash import Shingling
+from orderloom.llm.frames import digest, has_word
+from orderloom.llm.rare_shingles import possible_links
+from orderloom.llm.stars import Similarity, confirmed_links, split_stars
 from orderloom.llm.union_find import union_find
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import flag_probable_matches, hot_keys, lookup
 from orderloom.sources.scratch import materialize, materialize_and_count
 
-# A bucket with more texts than this outside its main group is broken up before they get stars.
-_MAX_STARS = 16
-# Sizes of the two broadcast tables, as powers of two. Overfilling either only costs time.
-_BITMAP_WORD_BITS = 20
-_FREQUENCY_CELL_BITS = 18
-
-
-class Similarity(NamedTuple):
-    """When two texts are near copies, and the bands that look for them.
-
-    A pair of Jaccard similarity ``j`` is overlooked with probability ``(1 - j**band_size)**bands``.
-    """
-
-    shingling: Shingling
-    threshold: float
-    bands: int
-    band_size: int
 
-    def is_reached(self, common: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets with so many shingles in common reach the threshold, without rounding."""
-        share = Fraction(self.threshold).limit_denominator(10**6)
-        return common * share.denominator >= (size + other_size - common) * share.numerator
+def with_first_copy(items: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
+    """``items`` with their ``text`` replaced by the ``first`` place among its exact and near copies.
 
-
-def first_of_copies(places: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``digest`` of a text with an exact or near copy, the ``first`` place in its group.
-
-    ``places`` is a stored table of the ``digest`` and sortable ``place`` of each of the ``texts``
-    that has a word. Groups are transitive: a chain of near copies is one group.
+    Each item has a sortable ``place``. Groups are transitive, so a chain of near copies is one, and
+    a text without a word is in none. ``text_bytes`` is about the size of all texts.
     """
-    seen = materialize(
-        places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    )
-    groups = near_copy_groups(texts.where(F.col("text").rlike(HAS_WORD)), places.count(), similarity)
-    firsts = seen.join(groups, "digest").groupBy("group").agg(F.min("first").alias("first"))
-    near = lookup(groups, firsts, "group", "inner").select("digest", "first")
-    exact = seen.where(F.col("copies") > 1).select("digest", "first")
-    return near.union(exact).groupBy("digest").agg(F.min("first").alias("first"))
-
-
-def near_copy_groups(texts: DataFrame, count: int, similarity: Similarity) -> DataFrame:
-    """The ``group`` of each distinct text that shares a bucket with another, by its ``digest``."""
-    candidates = _candidates(texts, count, similarity)
-    seats = candidates.select(
-        "node", "size", F.size("buckets").alias("reach"), F.explode("buckets").alias("bucket")
-    )
-    # The text that others are variants of shares the most buckets.
-    centres = seats.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("centre"))
-    leaves = materialize(lookup(seats, centres, "bucket", "inner").where("node <> centre"))
-    roots = union_find(_confirmed(leaves, candidates, similarity))
-
-    edges = _edges_between_leaves(_with_group(leaves.drop("centre"), roots), candidates, similarity)
-    if edges is not None:
-        roots = union_find(roots.union(_confirmed(edges, candidates, similarity)))
-    return _with_group(candidates.select("node", "digest"), roots).select("digest", "group")
-
-
-def _candidates(texts: DataFrame, count: int, similarity: Similarity) -> DataFrame:
-    """A stored, numbered row for each distinct text in a shared bucket, with its set's ``size``."""
     shingling, _, bands, band_size = similarity
-    members = materialize(shared_buckets(texts, count, shingling, bands, band_size))
-
-    def count_shingles(chunk: pa.Array) -> pa.Array:
-        return pa.array(map(len, shingling.sets(chunk)), pa.int64())
-
-    # A bitmap of the members' handles keeps most other texts out of the shuffle.
-    word = F.shiftrightunsigned("handle", 64 - _BITMAP_WORD_BITS).alias("word")
-    bit = F.expr("shiftleft(1L, int(handle & 63))")
-    bitmap = members.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    likely = texts.select(handle("text"), "text").select("*", word).join(F.broadcast(bitmap), "word")
-    distinct = likely.where(bit.bitwiseAND(F.col("bits")) != 0).select("handle", "text").distinct()
-    return materialize(
-        distinct.join(members, "handle").select(
-            F.monotonically_increasing_id().alias("node"),
-            digest("text").alias("digest"),
-            map_texts(count_shingles, "long", "text").alias("size"),
-            "buckets",
-            "text",
+    named = items.withColumn("handle", F.when(has_word("text"), handle("text")))
+    members = materialize(shared_buckets(items, text_bytes, shingling, bands, band_size))
+    # One more pass stores every place, and the texts that probably share a bucket.
+    places = materialize(
+        flag_probable_matches(named, members.select("handle"), "is_candidate").withColumns(
+            {
+                "digest": F.when(F.col("handle").isNotNull(), digest("text")),
+                "handle": F.when(F.col("is_candidate"), F.col("handle")),
+                "bytes": F.when(F.col("is_candidate"), F.octet_length("text")),
+                "text": F.when(F.col("is_candidate"), F.col("text")),
+            }
         )
     )
-
-
-def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-
-
-def _confirmed(edges: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct edges from ``centre`` to ``node`` whose full sets reach the threshold."""
-
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        return (each for chunk in arrays.chunks(texts) for each in similarity.shingling.sets(chunk))
-
-    def count_common(texts: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(sets(texts), sets(others))
-        return pa.array((len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs), "int64")
-
-    ends = candidates.select("node", "size", "text")
-    centres = ends.toDF("centre", "centre_size", "centre_text")
-    # The centre's text is joined last, so its many copies are never shuffled.
-    half = lookup(edges.select("centre", "node").distinct(), ends, "node", "inner")
-    common = F.arrow_udf(count_common, "long")("text", "centre_text").alias("common")
-    measured = with_fields(lookup(half, centres, "centre", "inner"), F.struct(common))
-    is_link = similarity.is_reached(F.col("common"), F.col("size"), F.col("centre_size"))
-    return measured.where(is_link).select("centre", "node")
-
-
-def _edges_between_leaves(
-    leaves: DataFrame, candidates: DataFrame, similarity: Similarity
-) -> DataFrame | None:
-    """Every pair of leaves of a bucket that could still join two groups, or None if none can."""
-    unsettled, count = materialize_and_count(_in_mixed_buckets(leaves.withColumn("rest", F.col("size"))))
-    if count == 0:
-        return None
-    outsiders = unsettled.where("is_outsider").groupBy("bucket").count()
-    crowded, count = materialize_and_count(outsiders.where(F.col("count") > _MAX_STARS))
-    if count == 0:
-        return _outsider_stars(unsettled, similarity)
-    crowd = lookup(unsettled, crowded, "bucket", "left_semi").select("node", "group").distinct()
-    regrouped = _by_rare_shingles(materialize(candidates.join(crowd, "node")), similarity)
-    seats = lookup(unsettled, crowded, "bucket", "left_anti").unionByName(_in_mixed_buckets(regrouped))
-    return _outsider_stars(materialize(seats), similarity)
-
-
-def _in_mixed_buckets(seats: DataFrame) -> DataFrame:
-    """The seats of buckets that hold several groups, marked if outside the largest of them."""
-    tally = seats.groupBy("bucket", "group").count().groupBy("bucket")
-    main = F.max(F.struct("count", "group"))["group"]
-    mixed = tally.agg(main.alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    is_outsider = (F.col("group") != F.col("main")).alias("is_outsider")
-    return lookup(seats, mixed, "bucket", "inner").select(
-        "bucket", "node", "group", "size", "rest", is_outsider
-    )
-
-
-def _outsider_stars(seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges from each outsider to the texts of other groups in its bucket that it could match.
-
-    ``rest`` is the most shingles that a text can have in common with one that it first meets in
-    this bucket. Of two near copies, the smaller has enough of them to match a text of its own size.
-    Texts that have not are therefore never paired with each other.
-    """
-    can_lead = similarity.is_reached(F.col("rest"), F.col("size"), F.col("size"))
-    roles = F.when(can_lead, F.lit([True, False])).otherwise(F.lit([True]))
-    members = seats.withColumn("centre_leads", F.explode(roles))
-    centres = seats.where("is_outsider").select(
-        "bucket", can_lead.alias("centre_leads"), F.struct("node", "group", "size", "rest").alias("c")
+    roots = _roots(members, places.where(F.col("handle").isNotNull()), similarity)
+
+    others = [name for name in items.columns if name != "text"]
+    worded = places.where(F.col("digest").isNotNull()).select("digest", *others)
+    grouped = lookup(worded, roots.toDF("digest", "root"), "digest")
+    grouped = materialize(grouped.select(F.coalesce("root", "digest").alias("group"), *others))
+    firsts = grouped.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("items"))
+    found = lookup(grouped, firsts.where("items > 1"), "group").select(*others, "first")
+    wordless = places.where(F.col("digest").isNull()).select(*others, "place")
+    return found.withColumn("first", F.coalesce("first", "place")).union(wordless)
+
+
+def _roots(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For the digest of each text with a near copy, the smallest digest of its group, if another."""
+    seats = members.select(
+        "handle", F.size("buckets").alias("reach"), F.explode("buckets").alias("bucket")
     )
-    at_most = F.least("rest", "c.rest")
-    return (
-        lookup(members, centres, ["bucket", "centre_leads"], "inner")
-        .where("group <> c.group AND (NOT is_outsider OR c.node < node)")
-        .where(similarity.is_reached(at_most, F.col("size"), F.col("c.size")))
-        .select(F.col("c.node").alias("centre"), "node")
-    )
-
-
-def _by_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seats in new buckets, one for each of a text's rarest shingles (Bayardo et al., 2007).
-
-    With all sets in one order, near copies must share one of their first ``1 - threshold`` shingles.
-    Rarest first, pages of one template begin with their own content and so never meet. Any order
-    gives the same links, so a fixed number of hashed counters is enough to tell rare from common.
-    """
-    shingling, cells = similarity.shingling, 2**_FREQUENCY_CELL_BITS
-
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
-        for chunk in (each for batch in batches for each in arrays.chunks(batch["text"])):
-            np.add.at(counts, arrays.scale(np.concatenate(shingling.sets(chunk)), cells), 1)
-        repeated = np.flatnonzero(counts > 1)
-        yield pa.record_batch({"cell": repeated, "n": counts[repeated]})
-
-    counted = crowd.select("text").mapInArrow(count_cells, "cell long, n long")
-    cell, total = counted.groupBy("cell").sum("n").toArrow().columns
-    frequencies = np.bincount(cell.to_numpy(), total.to_numpy(), cells)
-    shared = crowd.sparkSession.sparkContext.broadcast(frequencies)
-
-    def rarest_shingles(chunk: pa.Array) -> pa.Array:
-        prefixes = []
-        for shingles in shingling.sets(chunk):
-            order = np.argsort(shared.value[arrays.scale(shingles, cells)], kind="stable")
-            length = len(shingles) - int(similarity.threshold * len(shingles)) + 1
-            prefixes.append(shingles[order[:length]].view(np.int64))
-        return pa.array(prefixes, pa.list_(pa.int64()))
-
-    prefix = F.posexplode(map_texts(rarest_shingles, "array<long>", "text"))
-    seats = crowd.select("node", "group", "size", prefix.alias("position", "bucket"))
-    return materialize(seats.withColumn("rest", F.col("size") - F.col("position")))
+    # The text that others are variants of shares the most buckets.
+    centre = F.max(F.struct("reach", "handle"))["handle"].alias("centre")
+    centres, hot = seats.groupBy("bucket").agg(centre), hot_keys(seats, "bucket")
+    stars = lookup(seats, centres, "bucket", "inner", hot).where("handle <> centre")
+    spokes = materialize(stars.select("centre", "handle").distinct())
+    split = split_stars(spokes, texts)
+    roots = union_find(confirmed_links(spokes, split, texts, similarity))
+    if split.isEmpty():
+        return roots
+
+    leaves = lookup(spokes, split, "centre", "left_semi")
+    crowd, count = materialize_and_count(_in_mixed_stars(leaves, texts, roots))
+    if count == 0:
+        return roots
+    spokes = materialize(possible_links(crowd, similarity))
+    more = confirmed_links(spokes, split_stars(spokes, crowd), crowd, similarity)
+    return union_find(roots.union(more))
+
+
+def _in_mixed_stars(spokes: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The leaves, with text and ``group``, of the stars whose leaves are not all in one group."""
+    distinct = texts.select("handle", "bytes", "text", F.col("digest").alias("node")).distinct()
+    leaves = distinct.join(spokes, "handle", "left_semi").join(roots, "node", "left")
+    leaves = materialize(leaves.withColumn("group", F.coalesce("root", "node")))
+    groups = spokes.join(leaves, "handle").groupBy("centre")
+    mixed = groups.agg((F.min("group") != F.max("group")).alias("is_mixed")).where("is_mixed")
+    return leaves.join(lookup(spokes, mixed, "centre", "left_semi"), "handle", "left_semi")

@@ -4,11 +4,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import digest, id_order, map_texts, text_or_empty, unpack_row, whole_row
+from orderloom.llm.frames import (
+    digest,
+    id_order,
+    map_texts,
+    text_bytes,
+    text_or_empty,
+    unpack_row,
+    whole_row,
+)
 from orderloom.llm.minhash import Shingling
-from orderloom.llm.near_copies import Similarity, first_of_copies
-from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import materialize
+from orderloom.llm.near_copies import with_first_copy
+from orderloom.llm.stars import Similarity
 
 
 def document_similarity(shingle_words: int = 5, threshold: float = 0.8) -> Similarity:
@@ -49,15 +56,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row, its ``place``, its ``n_shingles`` and the ``first`` place in its component."""
 
     def count_shingles(chunk: pa.Array) -> pa.Array:
-        return pa.array(map(len, similarity.shingling.sets(chunk)), pa.int64())
-
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    places = materialize(
-        texts.withColumn("digest", digest("text")).select(
-            F.struct(id_order().alias("id_order"), "digest", "doc_id").alias("place"),
-            "digest",
-            map_texts(count_shingles, "long", "text").alias("n_shingles"),
-        )
+        return pa.array(similarity.shingling.sets(chunk).lengths)
+
+    items = docs.select("doc_id", text_or_empty().alias("text")).select(
+        F.struct(id_order().alias("id_order"), digest("text").alias("digest"), "doc_id").alias("place"),
+        map_texts(count_shingles, "long", "text").alias("n_shingles"),
+        "text",
     )
-    firsts = first_of_copies(places.where("n_shingles > 0"), texts.select("text"), similarity)
-    return lookup(places, firsts, "digest").withColumn("first", F.coalesce("first", "place"))
+    return with_first_copy(items, text_bytes(docs), similarity)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
 from orderloom.llm.arrays import Ragged
-from orderloom.llm.frames import text_or_empty
+from orderloom.llm.frames import text_bytes, text_or_empty
 from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import materialize
 
@@ -50,8 +50,8 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     and each is stored as one run of rows in the order of its keys.
     """
     texts = docs.select(text_or_empty().alias("text"))
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    slots = max(math.ceil(size * order / _BYTES_PER_SLOT), shuffle_partitions(docs.sparkSession))
+    needed = math.ceil(text_bytes(docs) * order / _BYTES_PER_SLOT)
+    slots = max(needed, shuffle_partitions(docs.sparkSession))
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (chunk for batch in batches for chunk in arrays.chunks(batch["text"]))

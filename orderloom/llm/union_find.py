@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from orderloom.sources.scratch import materialize, materialize_and_count
 def union_find(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """The ``root``, the smallest of its component, of every ``node`` that is not itself a root.
 
-    ``links`` has two columns of non-null longs. In each round, every task reduces its share of the
+    ``links`` has two columns of non-null ids. In each round, every task reduces its share of the
     links to a forest of stars, and each node then skips to its root's root. The first round deals
     the links evenly, which leaves even a hub with one link upwards per task. Later rounds deal them
     by node, so that a node's rival roots meet.
@@ -24,7 +25,7 @@ def union_find(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     dealt_by = ["node", "root"]
     while True:
         shares = forest.withColumn("task", F.pmod(F.xxhash64(*dealt_by), tasks)).groupBy("task")
-        forest = materialize(shares.applyInArrow(_local_forest, "node long, root long"))
+        forest = materialize(shares.applyInArrow(_local_forest, forest.schema))
         if tasks == 1 or _is_flat(forest):
             return forest
         above = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next_root"))
@@ -34,16 +35,16 @@ def union_find(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
 
 def _local_forest(links: pa.Table) -> pa.Table:
     """Union-find on whole arrays: hook roots under smaller ones, compress all paths, and repeat."""
-    ends = np.stack([links["node"].to_numpy(), links["root"].to_numpy()])
-    nodes, ends = np.unique(ends, return_inverse=True)
-    ends, parents = ends.reshape(2, -1), np.arange(len(nodes))
+    named = pa.chunked_array([*links["node"].chunks, *links["root"].chunks])
+    nodes = named.unique().sort()
+    ends, parents = pc.index_in(named, nodes).to_numpy().reshape(2, -1), np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
         while ((grandparents := parents[parents]) != parents).any():
             parents = grandparents
         ends = parents[ends]
-    below_root = nodes != nodes[parents]
-    return pa.table({"node": nodes[below_root], "root": nodes[parents[below_root]]})
+    below_root = np.flatnonzero(parents != np.arange(len(nodes)))
+    return pa.table({"node": nodes.take(below_root), "root": nodes.take(parents[below_root])})
 
 
 def _is_flat(forest: DataFrame) -> bool:

@@ -31,7 +31,7 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
 @repeatable
 @given(batches, st.sampled_from(["word", "character"]), st.integers(1, 5))
 def test_shingle_sets_overlap_as_the_plain_ones_do(texts, unit, width):
-    found = Shingling(unit, width).sets(pa.array(texts, pa.string()))
+    found = list(Shingling(unit, width).sets(pa.array(texts, pa.string())).rows())
     plain = [shingles(text, unit, width) for text in texts]
     overlaps = [[len(np.intersect1d(a, b)) for a in found] for b in found]
     assert overlaps == [[len(a & b) for a in plain] for b in plain]
