@@ -1,7 +1,9 @@
 """Starting and sizing a Spark session, and keeping it busy with independent jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +24,10 @@ _PARTITIONS_WORTH_SALTING = 100
 _INPUT_BYTES_PER_PARTITION = 128 * 2**20
 _MAX_PARTITIONS = 200_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = Lock()
+_cleanup_users: list[SparkSession] = []
+
 START_SETTINGS = {"spark.ui.enabled": "false", _SKEWED_BLOCK_FACTOR: "5"}
 
 # Applied unless spark-submit says otherwise. RocksDB keeps streaming state off the heap.
@@ -75,6 +81,28 @@ def hot_keys_need_salt(spark: SparkSession) -> bool:
     return not (splits and (has_exact_sizes or keeps_skewed_sizes))
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the queries in a ``with`` block as soon as they end.
+
+    Otherwise they fill the executors' disks until some garbage collection happens to find them. A
+    session's own choice of this setting is left alone.
+    """
+    with _cleanup_lock:
+        is_ours = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _cleanup_users.append(spark)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if is_ours:
+                _cleanup_users.remove(spark)
+                if spark not in _cleanup_users:
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def in_parallel[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs together and return their results in order.
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.session import dropping_shuffle_files
 from orderloom.sources.files import TemporaryFolder
 from orderloom.sources.origins import traced
 
@@ -31,7 +32,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def _stored_copy(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
-    rows.write.parquet(path)
+    with dropping_shuffle_files(spark):
+        rows.write.parquet(path)
     return spark.read.schema(traced(spark, rows.schema, path)).parquet(path)
 
 

@@ -12,7 +12,12 @@ from orderloom.operators import baskets, joins
 from orderloom.operators.joins import join_null_safe, lookup, lookup_null_safe
 from orderloom.reports.queries import shipping_lane_performance
 from orderloom.reports.views import ANOMALOUS_ORDER_VALUES
-from orderloom.session import START_SETTINGS, hot_keys_need_salt, size_shuffles
+from orderloom.session import (
+    START_SETTINGS,
+    dropping_shuffle_files,
+    hot_keys_need_salt,
+    size_shuffles,
+)
 from orderloom.sources.scratch import materialize
 from tests.support import assert_rows
 
@@ -49,12 +54,26 @@ def test_shuffles_are_sized_by_the_input_unless_a_size_was_given(submitted, inpu
     assert chosen.get(PARTITIONS) == expected
 
 
+def test_dropping_shuffle_files_leaves_the_session_as_it_was(spark, configure):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with dropping_shuffle_files(spark):
+        with dropping_shuffle_files(spark):
+            pass
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting, None) is None
+    configure({setting: "false"})
+    with dropping_shuffle_files(spark):
+        assert spark.conf.get(setting) == "false"
+
+
 @pytest.fixture
 def needing_salt(configure, monkeypatch):
     monkeypatch.setattr(joins, "_ROWS_PER_SALT", 150)
     no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     one_file_per_task = {"spark.sql.files.maxPartitionBytes": "4m"}
-    return partial(configure, {PARTITIONS: "100", ADAPTIVE: "false"} | no_broadcast | one_file_per_task)
+    return partial(
+        configure, {PARTITIONS: "100", ADAPTIVE: "false"} | no_broadcast | one_file_per_task
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -108,7 +127,9 @@ def test_the_anomaly_view_spreads_a_hot_product_in_any_session(spark, needing_sa
     fact = spark.range(6000, numPartitions=4).selectExpr(
         "id AS order_id", "if(id % 2 = 0, 0, id) AS product_sk", "id AS total_item_value"
     )
-    products = spark.range(6000, numPartitions=2).selectExpr("id AS product_sk", "'a' english_category")
+    products = spark.range(6000, numPartitions=2).selectExpr(
+        "id AS product_sk", "'a' english_category"
+    )
     needing_salt()
     rows = ANOMALOUS_ORDER_VALUES(fact, dim_product=products, percentile=0.0, items_per_task=150)
     tasks = Counter(rows.select(F.spark_partition_id()).collect())
