@@ -76,7 +76,7 @@ def flag_unknown(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
 
 
 def flag_probable_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``, true for all :func:`matching` rows and a few others, without shuffling ``rows``.
+    """Add ``flag``, true for all :func:`matching` rows and a few others, without a shuffle.
 
     The keys set bits in a broadcast bitmap of fixed size. More keys only flag more others.
     """
@@ -111,7 +111,8 @@ def hot_keys(source: DataFrame, key: str | Sequence[str]) -> DataFrame | None:
         return None
     wanted = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), F.lit(shuffle_partitions(spark)))
     sizes = source.groupBy(*_names(key)).agg(wanted.cast("int").alias("_salts"))
-    return sizes.where(F.col("_salts") > 1).sort(F.desc("_salts"), *_names(key)).limit(_MAX_SALTED_KEYS)
+    hottest_first = sizes.where(F.col("_salts") > 1).sort(F.desc("_salts"), *_names(key))
+    return hottest_first.limit(_MAX_SALTED_KEYS)
 
 
 def _salted(

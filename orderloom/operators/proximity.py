@@ -29,7 +29,9 @@ def surroundings(points: DataFrame, key: str, targets: DataFrame, radius_km: flo
         F.array(*(F.floor((F.col(axis) + EARTH_RADIUS_KM) / side) * 1.0 for axis in _AXES))
         for side in _CUBE_SIDES_KM
     ]
-    gaps = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
+    gaps = [
+        (F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES
+    ]
     least_km = _arc_km([F.greatest(below, above, F.lit(0.0)) for below, above in gaps])
     most_km = _arc_km([F.least(below, above) for below, above in gaps])
     own = Window.partitionBy(key)

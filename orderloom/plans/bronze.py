@@ -33,8 +33,8 @@ def ingest(
     other file, such as ``<landing_root>/<dataset>.csv``, counts as exported on the day it was
     written, and is loaded again whenever a new export overwrites it.
 
-    A malformed file raises :class:`~orderloom.sources.csv_files.MalformedFileError`, and none of its
-    dataset's waiting files counts as loaded. Mend it, or take it out and :func:`salvage` it.
+    A malformed file raises :class:`~orderloom.sources.csv_files.MalformedFileError`, and none of
+    its dataset's waiting files counts as loaded. Mend it, or take it out and :func:`salvage` it.
     """
     jobs = [partial(_ingest_dataset, landing_root, warehouse, dataset) for dataset in datasets]
     return dict(zip((dataset.name for dataset in datasets), in_parallel(warehouse.spark, jobs)))

@@ -10,9 +10,9 @@ STAR_TABLES = ("fact_order_item", "dim_customer", "dim_seller", "dim_product", "
 def publish_views(warehouse: Warehouse, database: str | None = None) -> None:
     """Name the keyed star ``gold_<table>`` and the business views ``gold_vw_<view>``.
 
-    All are stored as SQL over the tables' folders, so they hold no rows and show whatever the tables
-    hold when they are queried. Given an existing ``database``, they last in the catalog, where any
-    SQL client can query them without this library. Otherwise they belong to this session.
+    All are stored as SQL over the tables' folders, so they hold no rows and show whatever the
+    tables hold when they are queried. Given an existing ``database``, they last in the catalog,
+    where any SQL client can query them without this library. Otherwise they belong to this session.
     """
     prefix = "".join(f"{quoted(part)}." for part in database.split(".")) if database else ""
     names = {table: f"{prefix}gold_{table}" for table in STAR_TABLES}

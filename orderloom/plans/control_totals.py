@@ -162,7 +162,7 @@ def monthly_losses(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def unknown_key_totals(fact: DataFrame) -> DataFrame:
-    """Per dimension and month of the keyed fact: its items, those keyed -1 and their distinct ids."""
+    """Per dimension and month of the keyed fact: items, those keyed -1 and their distinct ids."""
     members = [
         F.struct(
             F.lit(member).alias("dimension"),

@@ -175,7 +175,7 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
 def silver_incremental_merge(
     spark: SparkSession, folder: str, first_load: date = date(2024, 10, 1)
 ) -> DataFrame:
-    """Merge each export after ``first_load`` into all of silver; return what it did to each table."""
+    """Merge each export after ``first_load`` into silver; return what it did to each table."""
     exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
     build_silver(warehouse, exports.through(first_load).raw)
 
@@ -322,7 +322,9 @@ def warehouse_republish(
     exports, warehouse = Exports(spark, folder), Warehouse.temporary(spark)
     tables = [*map(warehouse.silver, DATASETS), *map(warehouse.gold, (*STAR_TABLES, "fact_sales"))]
     exact_views = [view for view in BUSINESS_VIEWS if view is not ANOMALOUS_ORDER_VALUES]
-    names = [f"gold_{name}" for name in (*STAR_TABLES, *(f"vw_{view.name}" for view in exact_views))]
+    names = [
+        f"gold_{name}" for name in (*STAR_TABLES, *(f"vw_{view.name}" for view in exact_views))
+    ]
 
     def publish(source: Exports) -> None:
         build_silver(warehouse, source.raw)

@@ -91,7 +91,8 @@ def refresh_sales_fact(warehouse: Warehouse) -> None:
 
     def unseen(dataset: Dataset) -> DataFrame:
         bronze, silver = warehouse.bronze(dataset), warehouse.silver(dataset)
-        return warehouse.changes(dataset, last_seen(silver.version(last_seen(built, silver)), bronze))
+        joined = silver.version(last_seen(built, silver))
+        return warehouse.changes(dataset, last_seen(joined, bronze))
 
     _rejoin_orders(warehouse, unseen, warehouse.raw)
 

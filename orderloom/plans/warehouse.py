@@ -57,7 +57,7 @@ class Warehouse:
         bronze.annotate({_WITHDRAWN: sorted({*bronze.note(_WITHDRAWN, ()), day.isoformat()})})
 
     def changes(self, dataset: Dataset, since: int) -> DataFrame:
-        """The rows that were loaded or withdrawn after the version ``since`` of their bronze table."""
+        """The rows that were loaded or withdrawn after the bronze version ``since``."""
         bronze = self.bronze(dataset)
         earlier = bronze.version(since).notes.get(_WITHDRAWN, ())
         withdrawn = _exported_on(set(bronze.note(_WITHDRAWN, ())).difference(earlier))

@@ -48,7 +48,8 @@ def seller_coverage(customers: DataFrame, sellers: DataFrame, radius_km: float =
     located = customers.where(F.col("customer_id").isNotNull() & on_globe())
     areas = materialize(located.groupBy("zip_prefix", "latitude", "longitude").count())
     shops = sellers.where(F.col("seller_id").isNotNull() & on_globe())
-    return areas.join(surroundings(areas, "zip_prefix", shops, radius_km), "zip_prefix", "left").select(
+    found = surroundings(areas, "zip_prefix", shops, radius_km)
+    return areas.join(found, "zip_prefix", "left").select(
         "zip_prefix",
         F.col("count").alias("customer_count"),
         F.coalesce("nearby", F.lit(0)).alias("nearby_sellers"),

@@ -54,9 +54,9 @@ def sharpest_rises(negative_counts: DataFrame, k: int = 3) -> DataFrame:
 def telling_words(reviews: DataFrame, sales: DataFrame, more_than: int = 5) -> DataFrame:
     """Per category and word of ``more_than`` comments, its odds ratio of being in a negative one.
 
-    ``reviews`` are current ones with their comment, and ``sales`` has each item's category. A review
-    counts once for each of its words and each category of its order. Half a review is added to every
-    count, so the ratio is always finite.
+    ``reviews`` are current ones with their comment, and ``sales`` has each item's category. A
+    review counts once for each of its words and each category of its order. Half a review is added
+    to every count, so the ratio is always finite.
     """
     words = F.regexp_extract_all("review_comment", F.lit(r"[\p{L}\p{M}]+"), 0)
     judged = reviews.where(F.col("review_comment").rlike(r"[\p{L}\p{M}]")).select(
@@ -75,7 +75,9 @@ def telling_words(reviews: DataFrame, sales: DataFrame, more_than: int = 5) -> D
             F.count_if(~F.col("is_negative")).alias("other_reviews"),
         )
     )
-    totals = counts.where(F.isnull("word")).drop("word").toDF("english_category", "negative", "other")
+    totals = counts.where(F.isnull("word")).drop("word").toDF(
+        "english_category", "negative", "other"
+    )
     is_common = F.col("negative_reviews") + F.col("other_reviews") > more_than
 
     def odds(kind: str) -> Column:

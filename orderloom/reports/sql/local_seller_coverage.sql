@@ -1,6 +1,7 @@
 -- For each customer zip prefix, the sellers within 100 km and the distance to the nearest.
 WITH areas AS (
-    SELECT zip_prefix, radians(latitude) AS lat, radians(longitude) AS lng, count(*) AS customer_count
+    SELECT zip_prefix, radians(latitude) AS lat, radians(longitude) AS lng,
+        count(*) AS customer_count
     FROM dim_customer
     WHERE customer_id IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
     GROUP BY ALL

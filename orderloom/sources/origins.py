@@ -20,8 +20,11 @@ def traced(spark: SparkSession, schema: StructType, folder: str) -> StructType:
     """The schema to read ``folder`` with. Origins are added only in sessions that will use them."""
     if not hot_keys_need_salt(spark):
         return schema
-    origins = ({**each.metadata, _FOLDER: folder, _COLUMN: each.name} for each in schema)
-    return StructType([StructField(f.name, f.dataType, metadata=o) for f, o in zip(schema, origins)])
+    marked = StructType()
+    for column in schema:
+        origin = {_FOLDER: folder, _COLUMN: column.name}
+        marked.add(column.name, column.dataType, metadata=column.metadata | origin)
+    return marked
 
 
 def stored_origin(rows: DataFrame, columns: Sequence[str]) -> DataFrame | None:

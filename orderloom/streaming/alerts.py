@@ -42,7 +42,7 @@ class OverdueOrders(FoldingJob):
         self._is_catching_up = False
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Spark batches waiting files by their age, not by export, so the clock waits for them all."""
+        """Spark batches waiting files by age, not by export, so the clock waits for them all."""
         self._is_catching_up = True
         try:
             super().catch_up(stream)
@@ -72,7 +72,7 @@ class OverdueOrders(FoldingJob):
         self.watched.append(versions, {**notes, _OPEN_EXPORTS: days})
 
     def _advance(self, leaving_open: int) -> None:
-        """Tick at all open exports but the last few. Alerts go first, as repeating that is harmless."""
+        """Tick at all open exports but the last few. Alerts go first, as they can be repeated."""
         notes = self.watched.version().notes
         waiting = notes.get(_OPEN_EXPORTS, [])
         if not (days := waiting[: len(waiting) - leaving_open]):

@@ -39,7 +39,7 @@ def _counts_after(table: Table, changes: DataFrame, group: Sequence[str]) -> Dat
 
 
 def _signed(before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """Both states of some rows with a ``sign``, so that a sum weighted with it is that sum's change."""
+    """Both states of some rows with a ``sign``, which turns a sum into the change of that sum."""
     sides = ((before, -1), (after, 1))
     return stack([rows.withColumn("sign", F.lit(sign)) for rows, sign in sides if rows is not None])
 
@@ -176,12 +176,13 @@ class QualityMonitor(FoldingJob):
             write_once(self.seen, batch_id, partial(self.seen.append, latest.select(*self._KEY)))
 
     def _report(self, latest: DataFrame, notes: Notes) -> None:
-        """Add the latest batch. A key that an earlier batch of its export had is one more repeat."""
+        """Add the latest batch. A key that its export has had before is one more repeat."""
         changes = latest.drop(*ITEMS.key)
         if self.seen.exists():
             earlier = self.seen.read_partitions(distinct_values(latest, EXPORT_DATE))
-            again = join_null_safe(earlier, latest.select(*self._KEY), self._KEY, "inner").distinct()
-            changes = stack([changes, again.select(EXPORT_DATE, F.lit(1).alias("duplicate_rows"))])
+            again = join_null_safe(earlier, latest.select(*self._KEY), self._KEY, "inner")
+            repeats = again.distinct().select(EXPORT_DATE, F.lit(1).alias("duplicate_rows"))
+            changes = stack([changes, repeats])
         alert = ~is_rare(F.col("excessive_freight"), F.col("row_count"))
         totals = _counts_after(self.report, changes, [EXPORT_DATE])
         self.report.replace(totals.withColumn("freight_alert", alert), notes)

@@ -184,7 +184,9 @@ def test_a_large_file_is_split_between_tasks(spark, configure, monkeypatch, tmp_
     rows = read_by_header(spark, [f"file:{path}"], PAYMENTS.csv_columns)
     inferred = read_inferred(spark, str(path))
     assert rows.count() == inferred.count() == 501
-    tasks = [each.selectExpr("spark_partition_id()").distinct().count() for each in (rows, inferred)]
+    tasks = [
+        each.selectExpr("spark_partition_id()").distinct().count() for each in (rows, inferred)
+    ]
     assert [count > 1 for count in tasks] == [True, "\n" not in last_value]
 
 

@@ -22,7 +22,9 @@ def built_from(tmp_path_factory):
     """A reader of the tables that SQL makes of the awkward exports whose day is wanted."""
 
     def build(is_wanted):
-        rows = {each: [r for r in rows if is_wanted(r[-1])] for each, rows in awkward_rows(1).items()}
+        rows = {
+            each: [r for r in rows if is_wanted(r[-1])] for each, rows in awkward_rows(1).items()
+        }
         folder = write_exports(tmp_path_factory.mktemp("exports"), rows)
 
         def read(name):
@@ -40,11 +42,15 @@ def test_each_merged_export_leaves_silver_as_a_full_build_would(spark, awkward,
         states = [built_from(is_wanted) for is_wanted in (day.__gt__, day.__eq__, day.__ge__)]
         for dataset in DATASETS:
             tables = [read(dataset.silver_table) for read in states]
-            known, sent, _ = ({tuple(map(row.get, silver_key(dataset))) for row in t} for t in tables)
+            known, sent, _ = (
+                {tuple(map(row.get, silver_key(dataset))) for row in t} for t in tables
+            )
             cells = [cell for row in tables[2] for cell in row.values()]
             characters = sum(len(cell) for cell in cells if isinstance(cell, str))
             stored = len(tables[2]), cells.count(None), characters
-            expected.append((dataset.silver_table, day, len(sent & known), len(sent - known), *stored))
+            expected.append(
+                (dataset.silver_table, day, len(sent & known), len(sent - known), *stored)
+            )
     assert_rows(queries.silver_incremental_merge(spark, awkward, JUNE), expected)
 
 

@@ -158,7 +158,9 @@ def test_surroundings_are_exact_across_poles_and_the_date_line(spark):
     distances = [[km(point, target) for target in targets] for point in points]
     expected = [(at, sum(d <= 100 for d in row), min(row)) for at, row in enumerate(distances)]
     schema = "latitude double, longitude double"
-    keyed = small_table(spark, [(*point, at) for at, point in enumerate(points)], f"{schema}, key int")
+    keyed = small_table(
+        spark, [(*point, at) for at, point in enumerate(points)], f"{schema}, key int"
+    )
     assert_rows(surroundings(keyed, "key", small_table(spark, targets, schema), 100), expected)
 
 

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, lookup_null_safe
+from orderloom.operators.joins import flag_probable_matches, lookup, lookup_null_safe, matching
+from orderloom.operators.keys import assign_keys
 from orderloom.operators.ranking import top_k
 from orderloom.plans import queries as warehouse_queries
+from orderloom.plans.star import MEMBERS, with_dimension_keys
 from orderloom.quality.checks import run_checks
 from orderloom.reports import queries as report_queries
 from orderloom.sources.tables import Table
@@ -80,6 +82,27 @@ def test_versions_are_reduced_before_their_only_shuffle(spark, final_plan, awkwa
     assert re.search(r"Exchange.*\n.*(partial_min|Partial)", plan)
 
 
+def test_the_fact_gets_its_keys_without_a_shuffle(spark, configure, final_plan):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20KB"})
+    ids = spark.range(20_000, numPartitions=2).selectExpr("md5(string(id)) AS id")
+    dimensions = {
+        member: assign_keys(ids.limit(19_990).toDF(f"{member}_id"), f"{member}_id", f"{member}_sk")
+        for member in MEMBERS
+    }
+    sales = ids.selectExpr(
+        *(f"id AS {member}_id" for member in MEMBERS), "date(NULL) purchase_date"
+    )
+    plan = final_plan(with_dimension_keys(sales, dimensions))
+    assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 3
+
+
+def test_a_few_keys_are_found_without_shuffling_the_other_rows(spark, configure, skewed):
+    configure(NO_BROADCAST)
+    keys = spark.range(1, 1_000, 3).toDF("key")
+    assert flag_probable_matches(skewed, keys, "likely").where("likely").count() < 400
+    assert matching(skewed, keys).count() == keys.count()
+
+
 def test_a_quarter_is_read_from_its_own_folders(spark, final_plan, awkward):
     plan = final_plan(warehouse_queries.partitioned_fact_write(spark, awkward))
     assert re.search(r"PartitionFilters: \[[^\]]*>= 2024-10[^\]]*<= 2024-12", plan)

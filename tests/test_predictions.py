@@ -157,12 +157,16 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, exports):
 
 def test_weeks_older_than_a_year_reach_the_trend(spark):
     products = small_table(
-        spark, [("p", "a", "A")], "product_id string, english_category string, category_family string"
+        spark, [
+            ("p", "a", "A")
+        ], "product_id string, english_category string, category_family string"
     )
 
     def first_forecast(volumes):
         days = [CUTOFF - timedelta(weeks=age) for age, n in enumerate(volumes, 1) for _ in range(n)]
-        sales = small_table(spark, zip(days), "purchase_date date").withColumn("product_id", F.lit("p"))
+        sales = small_table(
+            spark, zip(days), "purchase_date date"
+        ).withColumn("product_id", F.lit("p"))
         return forecast_demand(sales, products, CUTOFF, weeks=1).first().forecast_items
 
     last_year = [60] * 52

@@ -287,7 +287,10 @@ STREAMED = {
         "order_id order_status purchased_at total_item_value",
         [("done", "DELIVERED", DECEMBER, Decimal(10)), ("open", "SHIPPED", DECEMBER, Decimal(7))],
     ),
-    "order_status": ("*", [(DECEMBER.date(), "DELIVERED", 1, 1), (DECEMBER.date(), "SHIPPED", 1, 0)]),
+    "order_status": (
+        "*",
+        [(DECEMBER.date(), "DELIVERED", 1, 1), (DECEMBER.date(), "SHIPPED", 1, 0)],
+    ),
     "negative_reviews": ("*", [("casa", "2023-12", 1, 1)]),
     "item_quality": ("*", [(JANUARY, 2, 0, 0, 0, 1, 1, True), (FEBRUARY, 1, 0, 0, 0, 0, 0, False)]),
     "overdue_orders": ("*", []),
@@ -308,7 +311,9 @@ def stream_story(spark, story, warehouse, tmp_path_factory):
 
     def run(name, landing, *options):
         output = str(tmp_path_factory.mktemp("stream") / "result")
-        assert main(["stream", name, str(landing), warehouse.root, "--output", output, *options]) == 0
+        assert main(
+            ["stream", name, str(landing), warehouse.root, "--output", output, *options]
+        ) == 0
         return spark.read.parquet(output).select(STREAMED[name][0].split())
 
     return run
@@ -326,7 +331,7 @@ def test_an_old_streamed_product_does_not_overwrite_a_batch_built_one(stream_sto
         assert_rows(stream_story("products", landing), [("p", "casa", stored)])
 
 
-def test_closing_the_last_export_alerts_in_whatever_order_files_were_written(stream_story, tmp_path):
+def test_closing_the_last_export_alerts_whatever_the_ages_of_the_files(stream_story, tmp_path):
     landing = write_landing(tmp_path / "landing", STORY)
     for age, path in enumerate(sorted(Path(landing, ORDERS.name).rglob("*.csv"))):
         os.utime(path, (path.stat().st_mtime - 60 * age,) * 2)

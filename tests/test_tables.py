@@ -71,7 +71,9 @@ def test_partitions_can_be_swapped_or_emptied(monthly, rows):
 
 
 @pytest.mark.parametrize("values", [[], [(1, "it's \\ 007"), (2, "007"), (3, None)]])
-def test_a_replaced_table_can_be_read_by_path_and_with_plain_sql(spark, table, monthly, rows, values):
+def test_a_replaced_table_can_be_read_by_path_and_with_plain_sql(
+    spark, table, monthly, rows, values
+):
     for each in (table, monthly):
         each.replace(rows((8, "old"), (9, "007")))
         statement = each.as_sql()

@@ -42,7 +42,9 @@ def run(spark, tmp_path):
     return run_job
 
 
-def order(name, bought=None, delivered=None, promised=None, status=None, customer="c", handoff=None):
+def order(
+    name, bought=None, delivered=None, promised=None, status=None, customer="c", handoff=None
+):
     return name, customer, status, bought, None, handoff, delivered, promised
 
 
@@ -114,7 +116,10 @@ def test_equal_times_are_in_order_and_one_second_is_not(run):
 def test_payments_are_reconciled_to_the_cent(run):
     names = ("exact", "over", "under", "unpaid", "gap", None)
     exports = {
-        ITEMS: [*((name, "1", "p", "s", "0.10", "0.20") for name in names), ("gap", "2", "p", "s", "7")],
+        ITEMS: [
+            *((name, "1", "p", "s", "0.10", "0.20") for name in names),
+            ("gap", "2", "p", "s", "7"),
+        ],
         PAYMENTS: [
             *[("exact", "1", "0.3")] * 2,
             ("over", "1", "0.305"),
@@ -149,7 +154,12 @@ def test_only_rivals_in_the_latest_export_conflict(run):
 def test_null_references_are_not_orphans_but_empty_text_is(run):
     exports = {
         ORDERS: [order("o"), order("itemless", customer=None)],
-        ITEMS: [("o", "1", "p", "s"), ("O", "1", "", None), ("O", "2", "", "s"), (None, "1", "p", "t")],
+        ITEMS: [
+            ("o", "1", "p", "s"),
+            ("O", "1", "", None),
+            ("O", "2", "", "s"),
+            (None, "1", "p", "t"),
+        ],
         CUSTOMERS: [("c", "b", " 01037 ")] * 2,
         SELLERS: [("s", "1037")],
         PRODUCTS: [("p", "casa ")],
@@ -182,7 +192,11 @@ def test_accents_override_a_city_and_case_does_not(run):
         ],
         SELLERS: [("s", "1", "serra", None)],
     }
-    expected = [("customer", "AA", 3, 1, 1, 0), ("customer", "", 1, 0, 0, 1), ("seller", None, 1, 0, 1, 0)]
+    expected = [
+        ("customer", "AA", 3, 1, 1, 0),
+        ("customer", "", 1, 0, 0, 1),
+        ("seller", None, 1, 0, 1, 0),
+    ]
     assert_rows(run("geolocation_overrides", exports), expected)
 
 
@@ -191,7 +205,11 @@ def test_a_key_is_timed_by_its_first_export(run):
         ORDERS: [order("o", "2023-12-31 23:59:59"), order("undated")],
         ITEMS: [("o", "1"), ("o", "1", MARCH), ("o", "2"), ("o", "3", MARCH), ("undated", "1")],
     }
-    expected = [("raw_orders", 1, 1, 1.0), ("raw_order_items", 1, 2, 2 / 3), ("raw_order_items", 3, 1, 1.0)]
+    expected = [
+        ("raw_orders", 1, 1, 1.0),
+        ("raw_order_items", 1, 2, 2 / 3),
+        ("raw_order_items", 3, 1, 1.0),
+    ]
     assert_rows(run("export_arrival_delays", exports), expected)
 
 
@@ -200,7 +218,9 @@ def test_rises_count_from_the_calendar_month_before_and_tie_by_name(run):
     exports = {
         PRODUCTS: [*((name, name) for name in "aBcde"), ("N", None)],
         ORDERS: [order(month, f"{month}-15") for month in sold],
-        ITEMS: [row for month in sold for row in items(month, *((each, "1") for each in sold[month]))],
+        ITEMS: [
+            row for month in sold for row in items(month, *((each, "1") for each in sold[month]))
+        ],
         REVIEWS: [("r", month, "2") for month in sold],
     }
     january = [(1, "c", 2, 0, 2), (2, "a", 4, 3, 1), (3, "d", 1, 0, 1)]
@@ -209,19 +229,36 @@ def test_rises_count_from_the_calendar_month_before_and_tie_by_name(run):
 
 
 def test_lateness_is_in_calendar_days_and_each_order_counts_once(run):
-    arrivals = {"a": "10 23:59:59", "b": "10 00:00:00", "c": "09 23:59:59", "unscored": "12 08:00:00"}
+    arrivals = {
+        "a": "10 23:59:59",
+        "b": "10 00:00:00",
+        "c": "09 23:59:59",
+        "unscored": "12 08:00:00",
+    }
     exports = {
         ORDERS: [order(name, None, f"2024-01-{at}", "2024-01-10") for name, at in arrivals.items()],
-        REVIEWS: [("1", "a", "2"), ("2", "a", "3"), ("1", "b", "2"), ("1", "c", "5"), ("1", "unscored")],
+        REVIEWS: [
+            ("1", "a", "2"),
+            ("2", "a", "3"),
+            ("1", "b", "2"),
+            ("1", "c", "5"),
+            ("1", "unscored"),
+        ],
     }
-    assert_rows(run("lateness_review_impact", exports), [(0, 2, 2.25, 1, 0.5), (-1, 1, 5.0, 0, 0.0)])
+    assert_rows(
+        run("lateness_review_impact", exports), [(0, 2, 2.25, 1, 0.5), (-1, 1, 5.0, 0, 0.0)]
+    )
 
 
 def test_the_trailing_window_holds_thirty_days(run):
     arrivals = {"a": "2024-01-01 00:00:01", "b": "2024-01-30", "c": "2024-01-31"}
     exports = {
         ORDERS: [order(name, None, at, at[:10]) for name, at in arrivals.items()],
-        ITEMS: [*((name, "1", "p", "s") for name in arrivals), ("a", "2", "p", "s"), ("a", "3", "p", "x")],
+        ITEMS: [
+            *((name, "1", "p", "s") for name in arrivals),
+            ("a", "2", "p", "s"),
+            ("a", "3", "p", "x"),
+        ],
     }
     expected = [
         ("s", date(2024, 1, 1), 2, 2, 2, 1.0),
@@ -233,14 +270,22 @@ def test_the_trailing_window_holds_thirty_days(run):
 
 def test_each_lane_mean_uses_the_rows_that_have_its_values(run):
     exports = {
-        GEOLOCATION: [("1", "0", "0", "x", "AA"), ("2", "0", "90", "x", "BB"), ("3", "95", "0", "x", "BB")],
+        GEOLOCATION: [
+            ("1", "0", "0", "x", "AA"),
+            ("2", "0", "90", "x", "BB"),
+            ("3", "95", "0", "x", "BB"),
+        ],
         SELLERS: [("s", "1")],
         CUSTOMERS: [("c", "b", "2"), ("off", "b", "3")],
         ORDERS: [
             order("o", "2024-01-01 23:00:00", "2024-01-06", "2024-01-05", handoff="2024-01-02"),
             order("back", "2024-01-05", customer="off", handoff="2024-01-03"),
         ],
-        ITEMS: [("o", "1", "p", "s", "1", "4"), ("back", "1", "p", "s", "1", "5"), ("o", "2", "p", "x")],
+        ITEMS: [
+            ("o", "1", "p", "s", "1", "4"),
+            ("back", "1", "p", "s", "1", "5"),
+            ("o", "2", "p", "x"),
+        ],
     }
     expected = [("AA", "BB", 2, 6371 * math.pi / 2, 4.5, -0.5, 4.0, 1.0)]
     assert_rows(run("shipping_lane_performance", exports), expected)
@@ -262,7 +307,9 @@ def test_a_null_group_differs_from_a_subtotal_and_orders_count_once(run):
     exports = {
         PRODUCTS: [("p", "a"), ("none", None)],
         ORDERS: [order("o", "2024-01-05"), order("undated")],
-        ITEMS: items("o", ("p", "1"), ("none", "2"), ("unlisted", "4")) + items("undated", ("p", None)),
+        ITEMS: items(
+            "o", ("p", "1"), ("none", "2"), ("unlisted", "4")
+        ) + items("undated", ("p", None)),
     }
     expected = [
         ("month", "Unassigned", "a", "2024-01", 1, 1, 1.0, None),
@@ -283,15 +330,28 @@ def test_tied_products_rank_by_code_point_and_the_sixth_is_cut(run):
         ORDERS: [order("o", "2024-01-05")],
         ITEMS: items("o", *sold),
     }
-    ranked = [(1, "e", 6.0, 2), *((rank, name, 5.0, 1) for rank, name in enumerate("Zabc", start=2))]
+    ranked = [
+        (1, "e", 6.0, 2),
+        *((rank, name, 5.0, 1) for rank, name in enumerate("Zabc", start=2)),
+    ]
     assert_rows(run("top_products_per_category", exports), [(None, "2024-01", *r) for r in ranked])
 
 
 def test_exactly_eighty_and_ninety_five_percent_start_the_next_class(run):
-    sold = [("a", "79.99"), ("a", "0.01"), ("b", "15"), ("d", "2.5"), ("c", "2.5"), ("c", "-9"), ("z", "0")]
+    sold = [
+        ("a", "79.99"),
+        ("a", "0.01"),
+        ("b", "15"),
+        ("d", "2.5"),
+        ("c", "2.5"),
+        ("c", "-9"),
+        ("z", "0"),
+    ]
     expected = [("a", 80.0, 1, 0.8, "A"), ("b", 15.0, 2, 0.95, "B")]
     expected += [("c", 2.5, 3, 0.975, "C"), ("d", 2.5, 4, 1.0, "C")]
-    assert_rows(run("product_abc_classes", {ORDERS: [order("o")], ITEMS: items("o", *sold)}), expected)
+    assert_rows(
+        run("product_abc_classes", {ORDERS: [order("o")], ITEMS: items("o", *sold)}), expected
+    )
 
 
 def test_the_audit_sample_takes_the_twenty_smallest_draws_of_a_stratum(run):
@@ -307,7 +367,12 @@ def test_the_audit_sample_takes_the_twenty_smallest_draws_of_a_stratum(run):
 
 def test_one_night_can_be_a_month_of_retention(run):
     exports = {
-        CUSTOMERS: [("home", "returns"), ("office", "returns"), ("c", "leaves"), ("anonymous", None)],
+        CUSTOMERS: [
+            ("home", "returns"),
+            ("office", "returns"),
+            ("c", "leaves"),
+            ("anonymous", None),
+        ],
         ORDERS: [
             order("1", "2023-12-31 23:59:59", customer="home"),
             order("2", "2024-01-01", customer="office", status="canceled"),
@@ -334,7 +399,12 @@ def test_a_return_to_earlier_values_is_a_new_version(run):
 
 
 def test_a_word_counts_once_per_review_and_needs_six_reviews(run):
-    comments = [("1", "Late, LATE! five")] * 5 + [("3", "late"), ("5", "fine"), ("1", "42"), ("0", "late")]
+    comments = [("1", "Late, LATE! five")] * 5 + [
+        ("3", "late"),
+        ("5", "fine"),
+        ("1", "42"),
+        ("0", "late"),
+    ]
     exports = {
         PRODUCTS: [("p", "casa")],
         ORDERS: [order("o")],
