@@ -5,10 +5,11 @@ arrays, one per slot of the key space, and only those that meet another become r
 """
 
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from orderloom.llm.arrays import Ragged
 from orderloom.llm.minhash import Shingling, band_keys
 from orderloom.session import shuffle_partitions
 
+HANDLE_BITS = 56
+
 _TEXT_BYTES_PER_SLOT = 4 * 2**20
 _BATCHES_PER_PARCEL = 8
 # The most texts of one bucket that a parcel sends to the bucket's slot.
@@ -25,31 +28,35 @@ _CROWD = 16
 
 def handle(text: Column | str) -> Column:
     """A short name for a text. Should two texts share one, they only gain needless candidates."""
-    return F.xxhash64(text).alias("handle")
+    return F.shiftrightunsigned(F.xxhash64(text), 64 - HANDLE_BITS).alias("handle")
 
 
 def shared_buckets(
     texts: DataFrame, text_bytes: int, shingling: Shingling, bands: int, band_size: int
 ) -> DataFrame:
-    """Per ``handle``, the ``buckets`` that its text shares with a different text.
+    """Per ``handle`` of a repeated or similar text, the ``buckets`` it shares with different ones.
 
     The ``text`` column holds about ``text_bytes``. A text without a word is in no bucket.
     """
     slots = max(text_bytes // _TEXT_BYTES_PER_SLOT, shuffle_partitions(texts.sparkSession))
 
-    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        handles, firsts = np.unique(batch["handle"].to_numpy(), return_index=True)
-        for chunk in arrays.chunks(batch["text"].take(firsts)):
-            shingles = shingling.hashes(chunk)
-            worded = np.flatnonzero(shingles.lengths)
-            yield handles[worded], band_keys(shingles, bands, band_size)[worded]
-            handles = handles[len(chunk) :]
+    def sign(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        handles, firsts, copies = np.unique(batch["handle"], return_index=True, return_counts=True)
+        shingles = map(shingling.hashes, arrays.chunks(batch["text"].take(firsts)))
+        keys, sizes = zip(*((band_keys(each, bands, band_size), each.lengths) for each in shingles))
+        worded = np.flatnonzero(np.concatenate(sizes))
+        return handles[worded], copies[worded], np.concatenate(keys)[worded]
 
     def send_band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for signed in batched((list(sign(batch)) for batch in batches), _BATCHES_PER_PARCEL):
-            handles, keys = map(np.concatenate, zip(*chain(*signed)))
-            handles, firsts = np.unique(handles, return_index=True)
-            yield from _parcel(np.repeat(handles, bands), keys[firsts].ravel(), slots)
+        for signed in batched(map(sign, batches), _BATCHES_PER_PARCEL):
+            handles, copies, keys = map(np.concatenate, zip(*signed))
+            handles, firsts, kinds = np.unique(handles, return_index=True, return_inverse=True)
+            keys, repeated = keys[firsts] & ~np.uint64(1), np.bincount(kinds, copies) > 1
+            # The first band's keys are odd. They also reveal exact copies, so those send them
+            # twice.
+            keys[:, 0] |= np.uint64(1)
+            senders = np.append(handles.repeat(bands), handles[repeated])
+            yield from _parcel(senders, np.append(keys, keys[repeated, 0]), slots)
 
     return (
         texts.select(handle("text"), "text")
@@ -88,12 +95,17 @@ def _parcel(handles: np.ndarray, keys: np.ndarray, slots: int) -> Iterator[pa.Re
 
 
 def _meetings(entries: pa.Table) -> pa.Table:
-    """The entries of one slot whose key has two handles or more."""
-    keys, handles = (entries[name].combine_chunks().flatten().to_numpy() for name in ("keys", "handles"))
+    """Of one slot, the entries whose key has several handles, and exact copies without a bucket."""
+    keys, handles = (pc.list_flatten(entries[name]).to_numpy() for name in ("keys", "handles"))
     order = np.argsort(keys)
     keys, handles = keys[order], handles[order]
     runs = Ragged(handles, arrays.run_bounds(keys))
-    strangers = runs.totals(handles != np.repeat(handles[runs.bounds[:-1]], runs.lengths))
-    shared = np.repeat(strangers > 0, runs.lengths)
-    buckets = np.int64(entries["slot"][0].as_py() << 32) | keys[shared].view(np.uint32)
-    return pa.table({"bucket": buckets, "handle": handles[shared]})
+    starts = runs.bounds[:-1]
+    strangers = runs.totals(handles != handles[starts].repeat(runs.lengths))
+    is_shared = (strangers > 0).repeat(runs.lengths)
+    wanted = is_shared.copy()
+    wanted[starts[(runs.lengths > 1) & (keys[starts] & 1 == 1)]] = True
+    buckets = np.int64(entries["slot"][0].as_py() << 32) | keys[wanted].view(np.uint32)
+    return pa.table(
+        {"bucket": pa.array(buckets, mask=~is_shared[wanted]), "handle": handles[wanted]}
+    )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import id_order, text_bytes, text_or_empty, unpack_row, whole_row
+from orderloom.llm.frames import id_order, text_bytes, unpack_row, whole_row
 from orderloom.llm.minhash import Shingling
-from orderloom.llm.near_copies import with_first_copy
+from orderloom.llm.near_copies import later_copies
 from orderloom.llm.stars import Similarity
 from orderloom.operators.joins import lookup
 
@@ -23,12 +23,11 @@ def remove_repeated_lines(docs: DataFrame, similarity: Similarity = LINE_SIMILAR
     """
     key = ["id_order", "version"]
     keyed = docs.select(whole_row(), id_order(), F.xxhash64("text")).toDF("row", *key)
-    all_lines = F.split(text_or_empty("row.text"), "\n")
+    all_lines = F.split("row.text", "\n")
     lines = keyed.select(*key, F.posexplode(all_lines).alias("line_no", "text"))
     items = lines.select(F.struct(*key, "line_no").alias("place"), "text")
     removals = (
-        with_first_copy(items, text_bytes(docs), similarity)
-        .where("place <> first")
+        later_copies(items, text_bytes(docs), similarity)
         .select("place.*")
         .groupBy(*key)
         .agg(F.collect_set("line_no").alias("removed"))

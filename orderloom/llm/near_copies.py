@@ -12,7 +12,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.buckets import handle, shared_buckets
+from orderloom.llm.buckets import HANDLE_BITS, handle, shared_buckets
 from orderloom.llm.frames import digest, has_word
 from orderloom.llm.rare_shingles import possible_links
 from orderloom.llm.stars import Similarity, confirmed_links, split_stars
@@ -21,49 +21,47 @@ from orderloom.operators.joins import flag_probable_matches, hot_keys, lookup
 from orderloom.sources.scratch import materialize, materialize_and_count
 
 
-def with_first_copy(items: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
-    """``items`` with their ``text`` replaced by the ``first`` place among its exact and near copies.
+def later_copies(items: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
+    """The ``place`` of every item with an earlier exact or near copy, and its group's ``first``.
 
-    Each item has a sortable ``place``. Groups are transitive, so a chain of near copies is one, and
-    a text without a word is in none. ``text_bytes`` is about the size of all texts.
+    Each item has a ``text`` and a sortable ``place``. Groups are transitive, so a chain of near
+    copies is one, and a text without a word is in none. ``text_bytes`` is about the size of all
+    texts.
     """
     shingling, _, bands, band_size = similarity
-    named = items.withColumn("handle", F.when(has_word("text"), handle("text")))
     members = materialize(shared_buckets(items, text_bytes, shingling, bands, band_size))
-    # One more pass stores every place, and the texts that probably share a bucket.
+    # A second pass stores the members' places, and their texts if they may have a near copy.
+    named = items.select("place", "text", handle("text"))
+    likely = flag_probable_matches(named, members.select("handle"), "is_member").where("is_member")
+    candidates = members.where(F.size("buckets") > 0).select("handle")
+    flagged = flag_probable_matches(likely.where(has_word("text")), candidates, "is_candidate")
+    details = {"handle": F.col("handle"), "bytes": F.octet_length("text"), "text": F.col("text")}
     places = materialize(
-        flag_probable_matches(named, members.select("handle"), "is_candidate").withColumns(
-            {
-                "digest": F.when(F.col("handle").isNotNull(), digest("text")),
-                "handle": F.when(F.col("is_candidate"), F.col("handle")),
-                "bytes": F.when(F.col("is_candidate"), F.octet_length("text")),
-                "text": F.when(F.col("is_candidate"), F.col("text")),
-            }
+        flagged.select(
+            "place",
+            digest("text").alias("digest"),
+            *(F.when(F.col("is_candidate"), value).alias(name) for name, value in details.items()),
         )
     )
     roots = _roots(members, places.where(F.col("handle").isNotNull()), similarity)
 
-    others = [name for name in items.columns if name != "text"]
-    worded = places.where(F.col("digest").isNotNull()).select("digest", *others)
-    grouped = lookup(worded, roots.toDF("digest", "root"), "digest")
-    grouped = materialize(grouped.select(F.coalesce("root", "digest").alias("group"), *others))
-    firsts = grouped.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("items"))
-    found = lookup(grouped, firsts.where("items > 1"), "group").select(*others, "first")
-    wordless = places.where(F.col("digest").isNull()).select(*others, "place")
-    return found.withColumn("first", F.coalesce("first", "place")).union(wordless)
+    rooted = lookup(places.select("place", "digest"), roots.toDF("digest", "root"), "digest")
+    grouped = materialize(rooted.select("place", F.coalesce("root", "digest").alias("group")))
+    firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
+    return lookup(grouped, firsts, "group", "inner").where("place <> first").drop("group")
 
 
 def _roots(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For the digest of each text with a near copy, the smallest digest of its group, if another."""
-    seats = members.select(
-        "handle", F.size("buckets").alias("reach"), F.explode("buckets").alias("bucket")
-    )
-    # The text that others are variants of shares the most buckets.
-    centre = F.max(F.struct("reach", "handle"))["handle"].alias("centre")
-    centres, hot = seats.groupBy("bucket").agg(centre), hot_keys(seats, "bucket")
+    """The smallest digest in each group of near copies, for every other digest of the group."""
+    # The text that others are variants of shares the most buckets. Its handle settles ties.
+    reach = F.least(F.size("buckets"), F.lit(2 ** (63 - HANDLE_BITS) - 1)).cast("long")
+    claim = F.shiftleft(reach, HANDLE_BITS) + F.col("handle")
+    seats = members.select("handle", claim.alias("claim"), F.explode("buckets").alias("bucket"))
+    centres = seats.groupBy("bucket").agg((F.max("claim") % 2**HANDLE_BITS).alias("centre"))
+    hot = hot_keys(seats, "bucket")
     stars = lookup(seats, centres, "bucket", "inner", hot).where("handle <> centre")
     spokes = materialize(stars.select("centre", "handle").distinct())
-    split = split_stars(spokes, texts)
+    split = split_stars(spokes, texts, similarity)
     roots = union_find(confirmed_links(spokes, split, texts, similarity))
     if split.isEmpty():
         return roots
@@ -73,7 +71,7 @@ def _roots(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     if count == 0:
         return roots
     spokes = materialize(possible_links(crowd, similarity))
-    more = confirmed_links(spokes, split_stars(spokes, crowd), crowd, similarity)
+    more = confirmed_links(spokes, split_stars(spokes, crowd, similarity), crowd, similarity)
     return union_find(roots.union(more))
 
 

@@ -14,8 +14,11 @@ from orderloom.llm.frames import (
     whole_row,
 )
 from orderloom.llm.minhash import Shingling
-from orderloom.llm.near_copies import with_first_copy
+from orderloom.llm.near_copies import later_copies
 from orderloom.llm.stars import Similarity
+from orderloom.operators.joins import lookup
+
+_KEY = ["id_order", "digest"]
 
 
 def document_similarity(shingle_words: int = 5, threshold: float = 0.8) -> Similarity:
@@ -31,11 +34,22 @@ def find_near_duplicates(
     A component is named after its smallest id, and that document is kept. A text without words is
     linked with nothing. A null id counts as the largest, and repeated rows get the same answer.
     """
-    return _components(docs, similarity).select(
-        "place.doc_id",
+
+    def count_shingles(chunk: pa.Array) -> pa.Array:
+        return pa.array(similarity.shingling.sets(chunk).lengths)
+
+    items = _items(docs)
+    sized = items.select("place.*", map_texts(count_shingles, "long", "text").alias("n_shingles"))
+    copies = later_copies(items, text_bytes(docs), similarity).distinct()
+    firsts = copies.select(
+        "place.id_order", "place.digest", F.col("first.doc_id").alias("first_id")
+    )
+    component = F.coalesce("first_id", "doc_id")
+    return lookup(sized, firsts, _KEY).select(
+        "doc_id",
         "n_shingles",
-        F.col("first.doc_id").alias("component_id"),
-        F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")).alias("kept"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
@@ -44,23 +58,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each component of :func:`find_near_duplicates`.
 
-    That holds even where ids are null or repeated: of rows with the same id and text, any one stays.
+    That holds even where ids are null or repeated: of rows with the same id and text, any one
+    stays.
     """
-    key = ["id_order", "digest"]
-    losers = _components(docs, similarity).where("place <> first").select("place.*").select(key)
-    keyed = docs.select(whole_row(), id_order(), digest(text_or_empty())).toDF("row", *key)
-    return unpack_row(keyed.dropDuplicates(key).join(losers.distinct(), key, "left_anti"))
+    copies = later_copies(_items(docs), text_bytes(docs), similarity)
+    losers = copies.select("place.*").select(_KEY).distinct()
+    keyed = docs.select(whole_row(), id_order(), digest(text_or_empty())).toDF("row", *_KEY)
+    return unpack_row(keyed.dropDuplicates(_KEY).join(losers, _KEY, "left_anti"))
 
 
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row, its ``place``, its ``n_shingles`` and the ``first`` place in its component."""
-
-    def count_shingles(chunk: pa.Array) -> pa.Array:
-        return pa.array(similarity.shingling.sets(chunk).lengths)
-
-    items = docs.select("doc_id", text_or_empty().alias("text")).select(
-        F.struct(id_order().alias("id_order"), digest("text").alias("digest"), "doc_id").alias("place"),
-        map_texts(count_shingles, "long", "text").alias("n_shingles"),
-        "text",
-    )
-    return with_first_copy(items, text_bytes(docs), similarity)
+def _items(docs: DataFrame) -> DataFrame:
+    place = F.struct(id_order().alias("id_order"), digest("text").alias("digest"), "doc_id")
+    return docs.select("doc_id", text_or_empty().alias("text")).select(place.alias("place"), "text")

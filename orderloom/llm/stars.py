@@ -15,9 +15,10 @@ from orderloom.llm.minhash import Shingling
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
-# A star is checked in parts of about this size. Each text also counts with a fixed amount.
-_BYTES_PER_PART = 4 * 2**20
-_BYTES_PER_TEXT = 256
+# A star is checked in parts of about this many shingles. Each text also counts with a fixed amount.
+_SHINGLES_PER_PART = 4_000_000
+_SHINGLES_PER_TEXT = 256
+_BYTES_PER_SHINGLE = {"character": 1, "word": 4}
 _MILLION = 1_000_000
 
 
@@ -40,13 +41,15 @@ class Similarity(NamedTuple):
         return common * _MILLION >= (size + other_size - common) * round(self.threshold * _MILLION)
 
 
-def split_stars(spokes: DataFrame, texts: DataFrame) -> DataFrame:
+def split_stars(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The stored ``centre`` and number of ``parts`` of each star that is too large for one.
 
-    ``spokes`` pairs a centre's handle with a leaf's ``handle``; ``texts`` has each handle's ``bytes``.
+    ``spokes`` pairs a centre's handle with a leaf's ``handle``; ``texts`` has each handle's
+    ``bytes``.
     """
     weighed = spokes.join(texts.select("handle", "bytes").distinct(), "handle")
-    parts = F.ceil(F.sum(F.col("bytes") + _BYTES_PER_TEXT) / _BYTES_PER_PART).alias("parts")
+    shingles = F.expr(f"bytes div {_BYTES_PER_SHINGLE[similarity.shingling.unit]}")
+    parts = F.ceil(F.sum(shingles + _SHINGLES_PER_TEXT) / _SHINGLES_PER_PART).alias("parts")
     return materialize(weighed.groupBy("centre").agg(parts).where("parts > 1"))
 
 
