@@ -74,8 +74,8 @@ def utf8(texts: pa.Array) -> Ragged:
 
 def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, each of about ``size`` bytes plus at most one text."""
-    # Once a large block has been freed, the C allocator keeps the memory of smaller arrays for reuse
-    # instead of returning it to the system and faulting it in again for every chunk.
+    # Once a large block has been freed, the C allocator keeps the memory of smaller arrays for
+    # reuse instead of returning it to the system and faulting it in again for every chunk.
     np.empty(_ALLOCATOR_BLOCK, np.uint8)
     begins = bounds_of(utf8(texts).lengths + _BYTES_PER_ROW)[:-1]
     return (texts[start:stop] for start, stop in pairwise(run_bounds(begins // size).tolist()))

@@ -36,8 +36,8 @@ class CountFilter(NamedTuple):
     """The bits of a filter, in 64-bit cells.
 
     All bits of a probe lie in one cell, and a key's levels in consecutive cells, so a read costs
-    about one cache miss. Cells follow the order of the keys, which lets tasks that each hold a range
-    of keys build their stretches of the filter independently.
+    about one cache miss. Cells follow the order of the keys, which lets tasks that each hold a
+    range of keys build their stretches of the filter independently.
     """
 
     cells: np.ndarray

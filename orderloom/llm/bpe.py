@@ -24,7 +24,7 @@ from orderloom.sources.scratch import materialized
 
 # The rank of every word outside the broadcast table, whose first row is a blank.
 _RARE = 0
-_REPLACEMENT = "�".encode()
+_REPLACEMENT = "\ufffd".encode()
 
 
 def encode_texts(
@@ -57,7 +57,7 @@ def encode_texts(
 
     keyed = texts.withColumn("digest", digest("text"))
     # A text waits for its rare words as the ranks of its frequent ones, a third of its size.
-    waiting = keyed.select("row", "digest", F.arrow_udf(rank_words, "binary")("text").alias("ranks"))
+    waiting = keyed.withColumn("ranks", F.arrow_udf(rank_words, "binary")("text")).drop("text")
     joined = lookup(waiting, _rare_ids(keyed.drop("row"), vocabulary, words), "digest")
     token_ids = F.arrow_udf(reassemble, "array<int>")("ranks", "rare_ids")
     return unpack_row(joined, token_ids=token_ids).drop("text")

@@ -53,7 +53,8 @@ class ByteNetwork(NamedTuple):
         errors /= len(windows)
         at_peaks = (errors @ self.output.T) * (features > 0)
 
-        covered = self._padded(windows)[window[:, :, None], peaks[:, :, None] + np.arange(self._span)]
+        positions = peaks[:, :, None] + np.arange(self._span)
+        covered = self._padded(windows)[window[:, :, None], positions]
         at_bytes = at_peaks[:, :, None] * self.filters.T
         at_embedding = np.zeros_like(self.embedding)
         np.add.at(at_embedding, covered.ravel(), at_bytes.reshape(-1, _EMBEDDING_SIZE))

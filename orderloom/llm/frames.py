@@ -78,6 +78,6 @@ def whole_row() -> Column:
 
 def unpack_row(rows: DataFrame, **outputs: Column) -> DataFrame:
     """The columns that :func:`whole_row` packed, with ``outputs`` added or put in their place."""
-    row, added = F.col("row"), dict(outputs)
-    own = [added.pop(name.lower(), row[name]).alias(name) for name in rows.schema["row"].dataType.names]
+    names, added = rows.schema["row"].dataType.names, dict(outputs)
+    own = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
     return rows.select(*own, *(column.alias(name) for name, column in added.items()))

@@ -88,7 +88,9 @@ def mix_sources(
         )
     )
 
-    streams = running_totals(tickets.where("size > 0"), ["source"], SHUFFLED, {"end": F.col("size")})
+    streams = running_totals(
+        tickets.where("size > 0"), ["source"], SHUFFLED, {"end": F.col("size")}
+    )
     # A document belongs where its middle word lies.
     middle = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size") / 2
     blocks = (
@@ -98,7 +100,9 @@ def mix_sources(
         .select("source_no", F.floor(middle / block_words).alias("block"), "epoch", *SHUFFLED)
     )
     dealt = blocks.join(_deal_blocks(spark, quotas, shards, seed), ["source_no", "block"])
-    local_order = Window.partitionBy("shard").orderBy(F.xxhash64("draw", "epoch", "block"), *SHUFFLED)
+    local_order = Window.partitionBy("shard").orderBy(
+        F.xxhash64("draw", "epoch", "block"), *SHUFFLED
+    )
     slot = (F.row_number().over(local_order) - 1).cast("long")
     draws = materialize(dealt.select("ticket", "row_key", "epoch", "shard", slot.alias("slot")))
 
@@ -180,5 +184,6 @@ def _deal_blocks(spark: SparkSession, quotas: list[int], shards: int, seed: int)
             columns = [source, block, np.full(len(source), shard, np.int32)]
             yield pa.record_batch(columns, ["source_no", "block", "shard"])
 
-    numbers = spark.range(shards if quotas else 0, numPartitions=min(shards, shuffle_partitions(spark)))
+    tasks = min(shards, shuffle_partitions(spark))
+    numbers = spark.range(shards if quotas else 0, numPartitions=tasks)
     return numbers.mapInArrow(draw_blocks, "source_no int, block long, shard int")

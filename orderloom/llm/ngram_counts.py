@@ -7,7 +7,6 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
 from orderloom.llm.arrays import Ragged

@@ -52,7 +52,7 @@ def possible_links(crowd: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """A stored row per text and early ``shingle``, with the set's ``size`` and how much is ``left``."""
+    """A stored row per text and early ``shingle``, with the set's ``size`` and what is ``left``."""
     shingling = similarity.shingling
 
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +78,8 @@ def _prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
         columns = [sets.lengths, pa.array(prefixes, pa.list_(pa.int64()))]
         return pa.StructArray.from_arrays(columns, ["size", "prefix"])
 
-    ordered = with_fields(crowd, map_texts(rarest_shingles, "size long, prefix array<long>", "text"))
+    ordered = with_fields(
+        crowd, map_texts(rarest_shingles, "size long, prefix array<long>", "text")
+    )
     seats = ordered.select("handle", "group", "size", F.posexplode("prefix").alias("at", "shingle"))
     return materialize(seats.withColumn("left", F.col("size") - F.col("at")))

@@ -27,7 +27,7 @@ def issue_tickets(docs: DataFrame, seed: int, **measures: Column) -> DataFrame:
 
 
 def with_documents(placed: DataFrame, docs: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Add to rows made from ``tickets`` the document that each stands for, as the struct ``row``."""
+    """Give rows that were made from ``tickets`` their documents, as the struct ``row``."""
     keyed = docs.select(whole_row(), _row_key(docs))
     if not tickets.groupBy("row_key").count().where(F.col("count") > 1).isEmpty():
         keyed = keyed.groupBy("row_key").agg(F.first("row").alias("row"))
@@ -35,7 +35,7 @@ def with_documents(placed: DataFrame, docs: DataFrame, tickets: DataFrame) -> Da
 
 
 def _row_key(docs: DataFrame) -> Column:
-    """128 bits that depend on every column. Hashes skip nulls, so each column's nullness is added."""
+    """128 bits that depend on every column. Hashes skip nulls, so nullness is hashed too."""
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
     parts = [part for column in columns for part in (column.isNull(), column.cast("string"))]
     halves = (F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low"))

@@ -94,7 +94,7 @@ def apply_edits(
     words_per_leaf: int = _WORDS_PER_LEAF,
     edits_per_pass: int = 20_000,
 ) -> DataFrame:
-    """The rows of :func:`index_tokens` after ``edits``, with the ``reencoded_chars`` that they cost.
+    """The rows of :func:`index_tokens` after ``edits``, with their ``reencoded_chars``.
 
     An edit replaces ``length`` characters from ``start``, counted from 0, by ``replacement``, in
     every row of its ``doc_id``. A document's edits apply one after another in the order of

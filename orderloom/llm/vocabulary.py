@@ -65,7 +65,7 @@ class Vocabulary:
         return ids.take(distinct.indices)
 
     def split(self, texts: pa.Array) -> PreTokens:
-        """The matches of :data:`SPLIT_PATTERN`, found from character classes for all texts at once."""
+        """The matches of :data:`SPLIT_PATTERN`, found by character class in all texts at once."""
         data = arrays.utf8(texts)
         points, bounds = arrays.code_points(data)
         classes = self._classes.value.take(points)
@@ -103,7 +103,7 @@ def _encoding(pattern: str, ranks: Mapping[bytes, int]) -> tiktoken.Encoding:
 
 
 def _character_classes() -> np.ndarray:
-    """The class of every code point, by the version of Unicode that tiktoken itself matches with."""
+    """The class of every code point, by the version of Unicode that tiktoken itself uses."""
     single_bytes = {bytes([value]): value for value in range(256)}
     points = np.fromiter(chain(range(0xD800), range(0xE000, 0x110000)), "<u4")
     everything = points.tobytes().decode("utf-32-le")

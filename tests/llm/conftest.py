@@ -18,7 +18,9 @@ def vocabulary(spark, ranks):
 @pytest.fixture(scope="session")
 def tokens_of(ranks):
     """The ids that tiktoken itself gives for a whole text."""
-    whole = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: whole.encode_ordinary(text or "")
 
 

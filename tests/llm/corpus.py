@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "one",
     "One  TWO\r\nthree\n\n",
     "12 34 !!! ###",
-    "non breaking spaces\x85stay\x1cin\x00words",
+    "non\u00a0breaking\u2003spaces\x85stay\x1cin\x00words",
     "ÉCOLE école İ ß 漢字とカナ \U0001f600\U0001f600",
     "it's we'LL I'd've 'tis ''s <|endoftext|>",
     "x" * 5_000,

@@ -27,7 +27,7 @@ ROWS = [
     (3, "y" * 400_000 + " " * 400_000, "aa", "s", 0),
     (4, "broken", "aa", "s", 0),
 ]
-WORKING_NAMES = "row digest place ticket draw count lines queue rank _record_0 _key_hash _salt".split()
+WORKING_NAMES = "row digest place ticket draw count lines queue _record_0 _key_hash _salt".split()
 OUTPUT_NAMES = "score n_lines n_words kept shard SLOT n_tokens token_ids fingerprint".split()
 
 
@@ -54,7 +54,7 @@ OPERATORS = {
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     # Bytes that are not UTF-8, made up for the test.
-    text = F.when(F.col("doc_id") == 4, F.unhex(F.lit("61FFC3")).cast("string")).otherwise(F.col("text"))
+    text = F.expr("if(doc_id = 4, string(X'61FFC3'), text)")
     extras = dict.fromkeys([*WORKING_NAMES, *OUTPUT_NAMES, "a.b"], F.lit("mine"))
     docs = small_table(spark, ROWS, SCHEMA).withColumns(
         {"text": text, "tags": F.create_map(F.lit("k"), F.lit(1)), **extras}

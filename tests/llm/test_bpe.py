@@ -16,7 +16,9 @@ from orderloom.sources.literals import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows
 
-pieces = st.sampled_from([*"'''   \n\t \x1c\x85stmdS1²é漢.́\U0001f600", "re", "ve", "ll", "l"])
+pieces = st.sampled_from(
+    [*"'''   \n\t\u00a0\x1c\x85stmdS1²é漢.\u0301\U0001f600", "re", "ve", "ll", "l"]
+)
 
 
 @settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
@@ -29,7 +31,9 @@ def test_pre_tokens_are_the_matches_of_the_pattern(vocabulary, texts):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 3_000, 2**24])
-def test_ids_are_those_of_tiktoken_whatever_is_broadcast(spark, vocabulary, tokens_of, broadcast_bytes):
+def test_ids_are_those_of_tiktoken_whatever_is_broadcast(
+    spark, vocabulary, tokens_of, broadcast_bytes
+):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 90_000), *(prose(at, 40, "cc") for at in range(50))]
     encoded = encode_texts(documents(spark, texts), vocabulary, broadcast_bytes)
     found = encoded.select("doc_id", "token_ids", decoded_bytes("token_ids", vocabulary))
@@ -48,4 +52,4 @@ def test_the_sample_has_the_digests_of_tiktoken(spark, sample, sample_docs, toke
 def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary, ranks):
     lists = [(None,), ([],), ([ranks[b"a"], None, -1, 10**6, ranks[b"\xc3"]],)]
     decoded = small_table(spark, lists, "ids array<int>").select(decoded_bytes("ids", vocabulary))
-    assert_rows(decoded, [(b"",), (b"",), ("a���".encode() + b"\xc3",)])
+    assert_rows(decoded, [(b"",), (b"",), ("a\ufffd\ufffd\ufffd".encode() + b"\xc3",)])

@@ -17,7 +17,10 @@ FOOTER = prose(500, 15)
 def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, tokens_of):
     languages = ["aa", "bb"] * 15
     clean = [prose(at, 80, lang) for at, lang in enumerate(languages)]
-    rows = [(at, f"{clean[at]}\n{FOOTER} {at}", lang, f"s{at % 3}", 0) for at, lang in enumerate(languages)]
+    rows = [
+        (at, f"{clean[at]}\n{FOOTER} {at}", lang, f"s{at % 3}", 0)
+        for at, lang in enumerate(languages)
+    ]
     words = clean[5].split()
     wrapped_copy = "\n".join(" ".join(words[start : start + 20]) for start in range(0, 80, 20))
     rows += [(40, "12345", "aa", "s0", 5), (41, None, None, None, None)]
@@ -45,8 +48,10 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, tokens_of):
     assert all(row.n_chars == len(row.text) for row in without_lines)
     assert_rows(distinct, [row for row in without_lines if row.doc_id != 43])
     assert set(mixed) <= set(distinct)
-    shares = Counter(row.source for row in mixed)
-    assert shares == pytest.approx({"s0": 30 * 5 / 8, "s1": 30 * 2 / 8, "s2": 30 / 8}, abs=0.7)
+    sizes = [len(row.text.split()) for row in distinct]
+    targets = {f"s{at}": sum(sizes) * weight / 8 for at, weight in enumerate([5, 2, 1])}
+    taken = Counter(row.source for row in mixed for _ in row.text.split())
+    assert taken == pytest.approx(targets, abs=max(sizes) / 2)
     expected = [(row.doc_id, tokens_of(row.text)) for row in mixed]
     assert_rows(encoded.select("doc_id", "token_ids"), expected)
 

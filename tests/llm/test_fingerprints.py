@@ -17,7 +17,8 @@ def test_likeness_estimates_the_similarity_of_the_phrase_sets(spark):
     others = [text[:kept] + prose(1, 3_000)[kept:] for kept in (0, 7_000, 15_000, 21_000)]
     pairs = [(text, other) for other in [*others, text, prose(2, 3_000, "cc"), "k", ""]]
     estimate = likeness(fingerprint("a", bins=1_024), fingerprint("b", bins=1_024))
-    for a, b, found in small_table(spark, pairs, "a string, b string").select("*", estimate).collect():
+    compared = small_table(spark, pairs, "a string, b string").select("*", estimate)
+    for a, b, found in compared.collect():
         exact = len(phrases(a) & phrases(b)) / len(phrases(a) | phrases(b))
         assert found == pytest.approx(exact, abs=0.05)
 

@@ -49,7 +49,9 @@ def test_the_filter_keeps_wanted_and_clear_languages(spark, model):
 
 def test_order_copies_and_unlabelled_rows_do_not_change_the_model(spark, model):
     rows = [*LABELLED[::-1], *[LABELLED[0]] * 40, ("no label", None), (None, "dd"), ("42", "ee")]
-    again = train_language_model(small_table(spark, rows, "text string, lang string").repartition(3))
+    again = train_language_model(
+        small_table(spark, rows, "text string, lang string").repartition(3)
+    )
     assert again.languages == model.languages
     assert all(map(np.array_equal, again.network, model.network))
 

@@ -6,7 +6,14 @@ import pytest
 
 from orderloom.llm.line_dedup import remove_repeated_lines
 from orderloom.sources.literals import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, shingles, similar_groups, with_words_replaced
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    shingles,
+    similar_groups,
+    with_words_replaced,
+)
 from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("interpreted")
@@ -15,7 +22,9 @@ pytestmark = pytest.mark.usefixtures("interpreted")
 def brute_force(texts: list) -> list[tuple]:
     split = [[] if text is None else text.split("\n") for text in texts]
     lines = {(at, no): line for at, each in enumerate(split) for no, line in enumerate(each)}
-    firsts = similar_groups({place: shingles(line, "character", 5) for place, line in lines.items()})
+    firsts = similar_groups(
+        {place: shingles(line, "character", 5) for place, line in lines.items()}
+    )
     rows = []
     for at, each in enumerate(split):
         staying = [line for no, line in enumerate(each) if firsts[at, no] == (at, no)]
@@ -24,7 +33,8 @@ def brute_force(texts: list) -> list[tuple]:
 
 
 def test_the_first_line_of_each_component_stays(spark):
-    draw, notices = random.Random(0), [prose(seed, 30, lang) for seed, lang in enumerate(["aa", "cc"] * 3)]
+    draw = random.Random(0)
+    notices = [prose(seed, 30, lang) for seed, lang in enumerate(["aa", "cc"] * 3)]
 
     def line(number: int) -> str:
         places = draw.sample(range(30), draw.randint(0, 4))

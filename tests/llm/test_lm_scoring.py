@@ -52,9 +52,14 @@ def brute_force(training: list, texts: list, order: int, prior: float) -> list[t
     return rows
 
 
-@pytest.mark.parametrize(("order", "broadcast_bytes"), [(2, 2**20), (3, 2**20), (3, 12_000), (2, 0)])
+@pytest.mark.parametrize(
+    ("order", "broadcast_bytes"), [(2, 2**20), (3, 2**20), (3, 12_000), (2, 0)]
+)
 def test_scores_follow_the_counts_whatever_fits_the_broadcast(spark, order, broadcast_bytes):
-    training = [*(f"{sentences(seed, 20)} {prose(seed, 10, 'bb')}" for seed in range(60)), *ODD_TEXTS]
+    training = [
+        *(f"{sentences(seed, 20)} {prose(seed, 10, 'bb')}" for seed in range(60)),
+        *ODD_TEXTS,
+    ]
     texts = [*training[:3], sentences(99, 30), prose(99, 30, "cc"), *ODD_TEXTS, *ODD_TEXTS]
     model = train_ngram_model(documents(spark, training), order, broadcast_bytes)
     assert (model.overflow is None) == (broadcast_bytes == 2**20)

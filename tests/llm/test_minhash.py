@@ -14,7 +14,7 @@ from orderloom.llm.near_dedup import document_similarity
 from tests.llm.corpus import shingles, words_of
 
 repeatable = settings(max_examples=200, deadline=None, database=None, derandomize=True)
-pieces = st.sampled_from([*"aAb é\n\t\x0b\x00\x1c \U0001f600", "c" * 7, "d" * 31])
+pieces = st.sampled_from([*"aAb é\n\t\x0b\x00\x1c\u00a0\U0001f600", "c" * 7, "d" * 31])
 batches = st.lists(st.none() | st.lists(pieces, max_size=14).map("".join), min_size=1, max_size=8)
 
 

@@ -39,7 +39,9 @@ def test_targets_are_those_of_resharing_the_excess_again_and_again(amounts):
 @pytest.mark.parametrize("shards", [1, 5, 64])
 def test_shards_get_even_and_disjoint_parts_of_exact_quotas(shards):
     quotas = np.array([400_000_000, 0, 3, 977])
-    earlier, own = map(np.array, zip(*(shard_quotas(quotas, shards, at, 0) for at in range(shards))))
+    earlier, own = map(
+        np.array, zip(*(shard_quotas(quotas, shards, at, 0) for at in range(shards)))
+    )
     assert (own.sum(axis=0) == quotas).all() and np.ptp(own.sum(axis=1)) <= 1
     assert (earlier == own.cumsum(axis=0) - own).all()
 

@@ -18,7 +18,10 @@ def test_random_edits_give_the_counts_of_the_edited_texts(
     spark, vocabulary, tokens_of, words_per_leaf, edits_per_pass
 ):
     draw = random.Random(words_per_leaf)
-    texts = [*ODD_TEXTS, *("".join(draw.choices(PIECES, k=draw.randrange(300))) for _ in range(300))]
+    texts = [
+        *ODD_TEXTS,
+        *("".join(draw.choices(PIECES, k=draw.randrange(300))) for _ in range(300)),
+    ]
     edits, expected = [], []
     for doc_id, text in enumerate(texts):
         for number in range(draw.randrange(11)):
