@@ -37,7 +37,7 @@ def assign_keys(
     An id keeps the key it has in ``earlier``, the dimension's previous load, and a new id gets its
     hash. Among billions of ids some 63-bit hashes do coincide, so uniqueness is always validated.
     The earlier member, or else the smallest id, keeps a contested key and the others hash again.
-    Each such round is logged, and a collision that outlasts ``rehashes`` of them raises
+    Each rehash is logged, and a collision that outlasts ``rehashes`` of them raises
     :class:`KeyCollisionError`; with 0, any collision does.
     """
     if earlier is None:
