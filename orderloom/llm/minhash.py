@@ -11,7 +11,7 @@ from orderloom.llm.arrays import Ragged
 
 EMPTY_BIN = np.uint64(2**64 - 1)
 
-_TRIES_PER_ROUND = 2_048
+_TRIES_AT_ONCE = 2_048
 
 
 class Shingling(NamedTuple):
@@ -71,13 +71,13 @@ def _densified(minima: np.ndarray, has_values: np.ndarray) -> np.ndarray:
     """Optimal densification (Shrivastava, 2017).
 
     An empty bin tries other bins in a random order of its own, the same for all sets, and copies
-    the first that is filled. Once few bins are left, they make many tries in each round.
+    the first that is filled. Once few bins are left, they make many tries at once.
     """
     bins, is_empty = minima.shape[1], minima == EMPTY_BIN
     cells = np.flatnonzero(is_empty & has_values[:, None])
     columns, done = cells % bins, 1
     while len(cells):
-        tries = min(done, 1 + _TRIES_PER_ROUND // len(cells))
+        tries = min(done, 1 + _TRIES_AT_ONCE // len(cells))
         draws = arrays.scramble(np.arange(done * bins, (done + tries) * bins, dtype=np.uint64))
         steps = arrays.scale(draws, bins).reshape(tries, bins) - np.arange(bins)
         donors = steps.take(columns, axis=1) + cells

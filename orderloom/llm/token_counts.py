@@ -131,7 +131,7 @@ def _edited(
         texts, spent = stored_texts.to_pylist(), [0] * len(stored_texts)
         trees = [TokenTree(sums.copy()) for sums in arrays.from_lists(stored_trees).rows()]
         waiting = {row: queue for row, queue in enumerate(queues.to_pylist()) if queue}
-        # Each round takes the next edit of every document, so that their regions encode together.
+        # Each turn takes the next edit of every document, so that their regions encode together.
         while waiting:
             regions, places = [], []
             for row, queue in waiting.items():

@@ -15,9 +15,9 @@ from orderloom.sources.scratch import materialize, materialize_and_count
 def union_find(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """The ``root``, the smallest of its component, of every ``node`` that is not itself a root.
 
-    ``links`` has two columns of non-null ids. In each round, every task reduces its share of the
-    links to a forest of stars, and each node then skips to its root's root. The first round deals
-    the links evenly, which leaves even a hub with one link upwards per task. Later rounds deal them
+    ``links`` has two columns of non-null ids. In each pass, every task reduces its share of the
+    links to a forest of stars, and each node then skips to its root's root. The first pass deals
+    the links evenly, which leaves even a hub with one link upwards per task. Later passes deal them
     by node, so that a node's rival roots meet.
     """
     forest, count = materialize_and_count(links.toDF("node", "root"))
