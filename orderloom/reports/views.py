@@ -112,7 +112,7 @@ ANOMALOUS_ORDER_VALUES = View(
         LIMIT 10000
     ), items AS (
         SELECT /*+ BROADCAST(hot) */ order_id, product_sk, total_item_value,
-            pmod(hash(total_item_value, spark_partition_id()), coalesce(salts, 1)) AS salt
+            pmod(hash(order_id, order_item_id), coalesce(salts, 1)) AS salt
         FROM {fact_order_item} LEFT JOIN hot USING (product_sk)
     ), products AS (
         SELECT /*+ BROADCAST(hot) */ product_sk, english_category,

@@ -125,7 +125,7 @@ def test_page_rank_looks_for_hot_keys_once(spark, needing_salt, monkeypatch):
 
 def test_the_anomaly_view_spreads_a_hot_product_in_any_session(spark, needing_salt):
     fact = spark.range(6000, numPartitions=4).selectExpr(
-        "id AS order_id", "if(id % 2 = 0, 0, id) AS product_sk", "id AS total_item_value"
+        "0 order_id", "id order_item_id", "if(id % 2 = 0, 0, id) product_sk", "id total_item_value"
     )
     products = spark.range(6000, numPartitions=2).selectExpr(
         "id AS product_sk", "'a' english_category"

@@ -153,8 +153,9 @@ def test_negative_reviews_compare_with_the_last_month_that_had_any(spark, produc
 
 def test_only_values_strictly_above_a_named_category_percentile_are_anomalous(spark, products):
     sizes = {1: 20, 2: 19, 3: 40}
-    rows = [("o", product, value + 1.0) for product in sizes for value in range(sizes[product])]
-    fact = small_table(spark, rows, "order_id string, product_sk int, total_item_value double")
+    rows = [("o", no, product, no + 1.0) for product in sizes for no in range(sizes[product])]
+    schema = "order_id string, order_item_id int, product_sk int, total_item_value double"
+    fact = small_table(spark, rows, schema)
     for salting in ({}, {"items_per_task": 3}):
         anomalies = views.ANOMALOUS_ORDER_VALUES(fact, dim_product=products, **salting)
         assert_rows(anomalies, [("o", "home", 20.0, 19.0)])
