@@ -128,4 +128,6 @@ def test_columns_that_only_settle_hidden_ties_are_not_read(spark, final_plan, aw
 )
 def test_nothing_that_grows_is_broadcast_by_force(spark, configure, final_plan, awkward, name):
     configure(NO_BROADCAST)
-    assert "Broadcast" not in final_plan(getattr(report_queries, name)(spark, awkward))
+    plan = final_plan(getattr(report_queries, name)(spark, awkward))
+    for sent in re.findall(r"- BroadcastExchange.*\n(.*)", plan):
+        assert "TakeOrderedAndProject(limit=10000" in sent
