@@ -2,7 +2,8 @@
 
 The operators take DataFrames with a ``text`` column, and ``doc_id``, ``source`` or ``lang`` where
 they say so. Other columns pass through, except that an output replaces a column of its name. A
-null text counts as an empty one, and a word is a run of characters other than ASCII white space.
+null text counts as an empty one, and a word is a run of characters other than ASCII white space. An
+empty table gives an empty result with the usual columns.
 """
 
 import sys

@@ -27,7 +27,7 @@ _CROWD = 16
 
 
 def handle(text: Column | str) -> Column:
-    """A short name for a text. Should two texts share one, they only gain needless candidates."""
+    """A short name for a text. Links are made between full texts, so a shared name makes none."""
     return F.shiftrightunsigned(F.xxhash64(text), 64 - HANDLE_BITS).alias("handle")
 
 
@@ -52,8 +52,7 @@ def shared_buckets(
             handles, copies, keys = map(np.concatenate, zip(*signed))
             handles, firsts, kinds = np.unique(handles, return_index=True, return_inverse=True)
             keys, repeated = keys[firsts] & ~np.uint64(1), np.bincount(kinds, copies) > 1
-            # The first band's keys are odd. They also reveal exact copies, so those send them
-            # twice.
+            # Only the first band's keys are odd. A repeated text sends that key twice.
             keys[:, 0] |= np.uint64(1)
             senders = np.append(handles.repeat(bands), handles[repeated])
             yield from _parcel(senders, np.append(keys, keys[repeated, 0]), slots)
@@ -106,6 +105,5 @@ def _meetings(entries: pa.Table) -> pa.Table:
     wanted = is_shared.copy()
     wanted[starts[(runs.lengths > 1) & (keys[starts] & 1 == 1)]] = True
     buckets = np.int64(entries["slot"][0].as_py() << 32) | keys[wanted].view(np.uint32)
-    return pa.table(
-        {"bucket": pa.array(buckets, mask=~is_shared[wanted]), "handle": handles[wanted]}
-    )
+    shared = pa.array(buckets, mask=~is_shared[wanted])
+    return pa.table({"bucket": shared, "handle": handles[wanted]})

@@ -61,10 +61,10 @@ def mix_sources(
     """Draw ``total_words``, by default as many as there are, from the sources by their weights.
 
     ``weights`` is a mapping, or a function from the sorted sources to one. Null is a source, and
-    sorts last; a source without a weight gives nothing. No document is drawn more than
-    ``max_epochs`` times, nor twice more than another of its source. Documents are never cut, so a
-    source misses its target by at most half a document. Rows without a word are not drawn, and
-    repeated rows are drawn independently. The same rows and ``seed`` give the same mix.
+    sorts last; a source without a weight gives nothing. A source is used up before it repeats, and
+    is used at most ``max_epochs`` times. Documents are never cut, so a source misses its target by
+    at most half a document. Rows without a word are not drawn, and repeated rows are drawn
+    independently. The same rows and ``seed`` give the same mix.
 
     By default there is a shard for every two million words. More than :data:`MAX_SOURCES` sources
     are refused.
