@@ -78,7 +78,16 @@ def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
     # reuse instead of returning it to the system and faulting it in again for every chunk.
     np.empty(_ALLOCATOR_BLOCK, np.uint8)
     begins = bounds_of(utf8(texts).lengths + _BYTES_PER_ROW)[:-1]
-    return (texts[start:stop] for start, stop in pairwise(run_bounds(begins // size).tolist()))
+    release_memory()
+    for start, stop in pairwise(run_bounds(begins // size).tolist()):
+        yield texts[start:stop]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers live long, and would each stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:

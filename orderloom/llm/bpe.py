@@ -7,6 +7,7 @@ encoded, and sent back to their texts, where both parts are put together by posi
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
 from orderloom.llm.arrays import Ragged
-from orderloom.llm.frames import digest, text_or_empty, unpack_row, whole_row
-from orderloom.llm.vocabulary import Vocabulary
+from orderloom.llm.frames import digest, map_texts, text_or_empty, unpack_row, whole_row
+from orderloom.llm.vocabulary import PreTokens, Vocabulary
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialized
 
-# The rank of every word outside the broadcast table, whose first row is a blank.
+# The rank of every word outside the broadcast table, whose first row is null.
 _RARE = 0
+_CHUNKS_PER_COUNT = 64
 _REPLACEMENT = "\ufffd".encode()
 
 
@@ -36,12 +38,14 @@ def encode_texts(
     repeated. ``broadcast_bytes`` bounds the table of frequent words and does not affect the ids.
     """
     texts = docs.select(whole_row(), text_or_empty().alias("text"))
-    frequent = _frequent_words(texts.select("text"), vocabulary, broadcast_bytes)
     context = docs.sparkSession.sparkContext
-    words, ids = (context.broadcast(column.combine_chunks()) for column in frequent.columns)
+    frequent = _frequent_words(texts.select("text"), vocabulary, broadcast_bytes)
+    words, ids = map(context.broadcast, frequent)
+    del frequent
+    arrays.release_memory()
 
-    def rank_words(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_pack(ranks) for _, ranks in _ranked(batch, vocabulary, words)])
+    def rank_words(chunk: pa.Array) -> pa.Array:
+        return _pack(_ranks(vocabulary.split(chunk), words))
 
     def reassemble(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
         table = pa.concat_arrays([ids.value, rare_ids.flatten().cast(ids.value.type)])
@@ -53,11 +57,12 @@ def encode_texts(
             next_rare += len(gaps)
             by_word = arrays.from_lists(table.take(ranks.values))
             encoded.append(Ragged(by_word.values, by_word.bounds[ranks.bounds]).to_lists())
+        del table
         return pa.concat_arrays(encoded)
 
     keyed = texts.withColumn("digest", digest("text"))
     # A text waits for its rare words as the ranks of its frequent ones, a third of its size.
-    waiting = keyed.withColumn("ranks", F.arrow_udf(rank_words, "binary")("text")).drop("text")
+    waiting = keyed.withColumn("ranks", map_texts(rank_words, "binary", "text")).drop("text")
     joined = lookup(waiting, _rare_ids(keyed.drop("row"), vocabulary, words), "digest")
     token_ids = F.arrow_udf(reassemble, "array<int>")("ranks", "rare_ids")
     return unpack_row(joined, token_ids=token_ids).drop("text")
@@ -91,13 +96,19 @@ def _ids_of_word(vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(encode_words, "array<int>")("word").alias("ids")
 
 
-def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Table:
-    """The commonest repeated words and their ids, commonest first, after a row of nulls."""
+def _frequent_words(
+    texts: DataFrame, vocabulary: Vocabulary, max_bytes: int
+) -> tuple[tuple[pa.Array, np.ndarray, np.ndarray], pa.Array]:
+    """The commonest repeated words and their ids, commonest first, after a null.
+
+    The words come with their sorted hashes and the rank of each hash.
+    """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [vocabulary.split(chunk).words for chunk in arrays.chunks(batch["text"])]
-            yield pa.record_batch(pa.chunked_array(words).value_counts().flatten(), ["word", "n"])
+            words = (vocabulary.split(chunk).words for chunk in arrays.chunks(batch["text"]))
+            for some in map(pa.chunked_array, batched(words, _CHUNKS_PER_COUNT)):
+                yield pa.record_batch(some.value_counts().flatten(), ["word", "n"])
 
     counted = texts.mapInArrow(count_words, "word string, n long")
     repeated = counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
@@ -110,19 +121,32 @@ def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) ->
                 fitting.append(number)
                 max_bytes -= tier_bytes
         table = stored.where(tier.isin(fitting)).select("*", _ids_of_word(vocabulary)).toArrow()
-    ranked = table.sort_by([("n", "descending")]).select(["word", "ids"])
-    return pa.concat_tables([pa.Table.from_pylist([{}], ranked.schema), ranked])
-
-
-def _ranked(
-    texts: pa.Array, vocabulary: Vocabulary, frequent: Broadcast
-) -> Iterator[tuple[pa.Array, Ragged]]:
-    """Per chunk of texts, the pre-tokens and their ranks among the frequent words."""
-    splits = map(vocabulary.split, arrays.chunks(texts))
-    words, bounds = zip(*((split.words, split.chars.bounds) for split in splits))
-    ranks = pc.index_in(pa.chunked_array(words), frequent.value).fill_null(_RARE).to_numpy()
-    by_chunk = Ragged(ranks, arrays.bounds_of([len(each) for each in words]))
-    return zip(words, map(Ragged, by_chunk.rows(), bounds))
+    table = table.sort_by([("n", "descending")])
+    words, ids = (
+        pa.concat_arrays([pa.nulls(1, table[name].type), *table[name].chunks])
+        for name in ("word", "ids")
+    )
+    hashes = np.concatenate([_hashes(chunk) for chunk in arrays.chunks(words)])
+    ranks = hashes.argsort().astype(np.int32)
+    return (words, hashes[ranks], ranks), ids
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data = arrays.utf8(words)
+    return arrays.hash_spans(data.values, data.bounds[:-1], data.lengths)
+
+
+def _ranks(split: PreTokens, frequent: Broadcast) -> Ragged:
+    """The rank of each pre-token among the frequent words, found by hash and then compared."""
+    words, hashes, ranks = frequent.value
+    distinct = split.words.dictionary_encode()
+    wanted = _hashes(distinct.dictionary)
+    in_order, found = wanted.argsort(), np.empty(len(wanted), np.int32)
+    found[in_order] = ranks.take(hashes.searchsorted(wanted[in_order]), mode="clip")
+    is_same = pc.equal(words.take(found), distinct.dictionary).fill_null(False)
+    return Ragged(
+        pc.if_else(is_same, found, _RARE).take(distinct.indices).to_numpy(), split.chars.bounds
+    )
 
 
 def _rare_ids(texts: DataFrame, vocabulary: Vocabulary, frequent: Broadcast) -> DataFrame:
@@ -131,11 +155,12 @@ def _rare_ids(texts: DataFrame, vocabulary: Vocabulary, frequent: Broadcast) ->
     def explode_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests = batch["digest"]
-            for words, ranks in _ranked(batch["text"], vocabulary, frequent):
+            for split in map(vocabulary.split, arrays.chunks(batch["text"])):
+                ranks = _ranks(split, frequent)
                 rare = np.flatnonzero(ranks.values == _RARE)
                 owners = np.searchsorted(ranks.bounds, rare, side="right") - 1
                 positions = pa.array(rare - ranks.bounds[owners], pa.int32())
-                columns = [digests.take(owners), positions, words.take(rare)]
+                columns = [digests.take(owners), positions, split.words.take(rare)]
                 yield pa.record_batch(columns, ["digest", "position", "word"])
                 digests = digests[len(ranks.lengths) :]
 

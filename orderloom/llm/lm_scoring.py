@@ -1,10 +1,11 @@
-"""Scoring texts with an n-gram model whose counts live in a broadcast log-frequency Bloom filter."""
+"""Scoring texts by an n-gram model whose counts are in a broadcast log-frequency Bloom filter."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class ExactCounts(NamedTuple):
         if not len(self.keys):
             return np.zeros(len(wanted), np.int64)
         places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[places] == wanted, self.counts[places], 0)
+        return np.where(self.keys[places] == wanted, self.counts[places].astype(np.int64), 0)
 
 
 class NgramModel(NamedTuple):
@@ -180,7 +181,9 @@ def _filter_cells(counts: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             keys, levels = batch["key"].to_numpy(), bloom.quantise(batch["count"].to_numpy())
             starts, stretches = zip(*bloom.build_stretches(keys.view(np.uint64), levels, size))
-            yield pa.record_batch({"start": starts, "cells": [each.tobytes() for each in stretches]})
+            yield pa.record_batch(
+                {"start": starts, "cells": [each.tobytes() for each in stretches]}
+            )
 
     cells = np.zeros(size, np.uint64)
     built = counts.select("key", "count").mapInArrow(build, "start long, cells binary").toArrow()
@@ -192,6 +195,13 @@ def _filter_cells(counts: DataFrame, size: int) -> np.ndarray:
 
 def _word_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     words = counts.where("n = 1").select("key", "count").toArrow()
-    keys = words["key"].to_numpy().view(np.uint64)
-    in_order = np.argsort(keys)
-    return keys[in_order], words["count"].to_numpy()[in_order]
+    narrowest = np.min_scalar_type(pc.max(words["count"]).as_py() or 0)
+    keys, totals = np.empty(len(words), np.uint64), np.empty(len(words), narrowest)
+    done = 0
+    for batch in words.to_batches():
+        stretch, done = slice(done, done + len(batch)), done + len(batch)
+        keys[stretch], totals[stretch] = batch["key"].to_numpy(), batch["count"].to_numpy()
+    del words
+    totals = totals[keys.argsort()]
+    keys.sort()
+    return keys, totals
