@@ -75,10 +75,13 @@ class Regression:
     def predict(
         self, model: Table, examples: DataFrame, details: DataFrame | None = None
     ) -> DataFrame:
-        """Add the stored model's ``prediction``, which is never null, to every example."""
+        """Add the stored model's ``prediction``, which is never null, to every example.
+
+        The result has its own copy of the model, so later training does not change it.
+        """
         evidence, fitted, rows = model.read(), model.version().notes, examples
         if self.tags:
-            known = lookup(self._tags(details), evidence, _TAG, "inner")
+            known = lookup(self._tags(details), materialize(evidence), _TAG, "inner")
             rows = self._with_effects(examples, known, _effect(F.col("total"), F.col("examples")))
         linear = F.lit(fitted["intercept"])
         for name, term in fitted["terms"].items():
