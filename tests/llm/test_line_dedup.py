@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from orderloom.llm.line_dedup import remove_repeated_lines
+from orderloom.llm import near_copies, stars
+from orderloom.llm.line_dedup import LINE_SIMILARITY, remove_repeated_lines
 from orderloom.sources.literals import small_table
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -53,3 +56,31 @@ def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     docs = small_table(spark, [*rows, (8, long_text)], "doc_id long, text string")
     expected = [(None, "mine", 2, 1), (5, "shared", 2, 1), (5, "shared", 2, 1), (6, "", 1, 1)]
     assert_rows(remove_repeated_lines(docs), [*expected, (8, "again\nend", 30_001, 29_999)])
+
+
+def family(size: int, edits: list[int]) -> list[str]:
+    """Variants of one line of made-up prose."""
+    draw, base = random.Random(0), prose(0, 80)
+    places = (draw.sample(range(80), draw.choice(edits)) for _ in range(size))
+    return [with_words_replaced(base, each, at) for at, each in enumerate(places)]
+
+
+def test_the_strays_of_a_large_family_are_settled_without_a_join_on_shingles(spark, monkeypatch):
+    monkeypatch.setattr(stars, "_SHINGLES_PER_PART", 60_000)
+    monkeypatch.setattr(near_copies, "possible_links", lambda *_: pytest.fail("Joined on shingles"))
+    texts = family(300, [1, 1, 2, 2, 3, 5, 7, 9])
+    cleaned = remove_repeated_lines(documents(spark, texts).select("doc_id", "text"))
+    assert_rows(cleaned, brute_force(texts))
+
+
+def test_leaves_of_one_group_are_not_screened_against_each_other(monkeypatch):
+    lines, screened, count_bits = family(1_000, [1]), [], np.bitwise_count
+
+    def counting(masks):
+        screened.append(len(masks))
+        return count_bits(masks)
+
+    monkeypatch.setattr(np, "bitwise_count", counting)
+    sets = LINE_SIMILARITY.shingling.sets(pa.array([*lines, prose(1, 80)]))
+    assert len(list(stars._links_in_star(list(sets.rows()), LINE_SIMILARITY))) == len(lines) - 1
+    assert sum(screened) < 10 * len(lines)
