@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import running_totals, top_k
+from orderloom.operators.skew import split_large_groups
 from orderloom.reports.buyers import BUYER, with_buyer
 from orderloom.sources.scratch import materialize
 
@@ -15,6 +16,7 @@ _PRIOR_PURCHASES = 3
 _WHOLE_CATALOGUE = "*"
 _PAGE_SIZE = 16
 _PAGES_PER_TASK = 65_536
+_OFFERS_PER_TASK = 1_000_000
 
 
 def recommend(
@@ -30,21 +32,37 @@ def recommend(
     owns ``n`` products of a shelf needs only its first ``n + k``, as ``k`` of those beat the rest.
     """
     owned = materialize(_purchases(sales, customers, products, cutoff))
-    shelf = F.explode(F.array("category", F.lit(_WHOLE_CATALOGUE)))
-
     popularity = owned.groupBy("product_id", "category").agg(F.sum("recency").alias("popularity"))
     most_popular = [F.desc("popularity"), "product_id"]
-    shelved = popularity.withColumn("shelf", shelf)
+    shelved = popularity.withColumn("shelf", _shelf())
     shelves = running_totals(shelved, ["shelf"], most_popular, {"place": F.lit(1)})
     sizes = shelves.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
     shelves = lookup(shelves, sizes, "shelf", "inner").withColumn("page", _page(F.col("place")))
 
-    visits = owned.select(BUYER, shelf.alias("shelf"))
+    prior = _PRIOR_PURCHASES / owned.agg(F.sum("recency")).scalar()
+    usual, bulk = split_large_groups(owned, BUYER)
+    best = _best_offers(usual, shelves, prior, k, [BUYER])
+    if bulk is None:
+        return best
+    return best.union(_best_offers(bulk, shelves, prior, k, [BUYER, "product_id"]))
+
+
+def _best_offers(
+    owned: DataFrame, shelves: DataFrame, prior: Column, k: int, dealt_by: list[str]
+) -> DataFrame:
+    """The ranked lists of the buyers in ``owned``, whose offers go to tasks by ``dealt_by``.
+
+    Offers far outnumber the rows they are made from, by which Spark would size its tasks. So the
+    tasks are counted here: an owned product brings itself and at most ``k + 1`` offers per shelf.
+    """
+    needed = owned.count() * (2 * k + 3) // _OFFERS_PER_TASK + 1
+    tasks = max(needed, owned.sparkSession.sparkContext.defaultParallelism)
+    visits = owned.select(BUYER, _shelf().alias("shelf"))
     visits = visits.groupBy(BUYER, "shelf").agg(F.count("*").alias("owns"))
     depth = F.col("owns") + k
     is_category = F.col("shelf") != _WHOLE_CATALOGUE
     taste = F.when(is_category, F.col("owns") / F.col("shelf_popularity")).otherwise(0)
-    score = F.col("popularity") * (taste + _PRIOR_PURCHASES / owned.agg(F.sum("recency")).scalar())
+    score = F.col("popularity") * (taste + prior)
     offers = (
         lookup(_with_pages(visits, _page(depth)), shelves, ["shelf", "page"], "inner")
         .where(F.col("place") <= depth)
@@ -53,6 +71,7 @@ def recommend(
     # A product met on both its shelves keeps the higher score; one the buyer owns gets a null.
     candidates = (
         offers.unionByName(owned.select(BUYER, "product_id"), allowMissingColumns=True)
+        .repartition(tasks, *dealt_by)
         .groupBy(BUYER, "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where(~F.col("is_owned"))
@@ -77,6 +96,10 @@ def _purchases(
     return with_source.select(BUYER, "product_id", category, "recency")
 
 
+def _shelf() -> Column:
+    return F.explode(F.array("category", F.lit(_WHOLE_CATALOGUE)))
+
+
 def _page(place: Column) -> Column:
     return F.floor((place - 1) / _PAGE_SIZE)
 

@@ -1,6 +1,8 @@
 """Jobs shuffle, write and broadcast no more than they need. All rows are made up for the tests."""
 
 import re
+from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.datasets import ITEMS, ORDERS
 from orderloom.operators import joins
+from orderloom.operators.skew import split_large_groups
+from orderloom.predictions import recommendations
 from orderloom.sources.literals import small_table
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Table
@@ -75,3 +79,23 @@ def test_a_streamed_item_is_joined_without_the_rest_of_its_order(spark, tmp_path
         raw = (small_table(spark, part, of.raw_schema) for part, of in zip(sides, (ORDERS, ITEMS)))
         job.store(job.winners(job.combine(*raw)), number)
     assert joined == [9, 1] and job.result().count() == 10
+
+
+def test_recommendations_take_more_tasks_for_more_offers(spark, monkeypatch):
+    sales = spark.range(100).selectExpr(
+        "string(id) AS order_id",
+        "timestamp_ntz'2024-01-01' AS purchased_at",
+        "string(least(id % 20, 12)) AS customer_id",
+        "string(id) AS product_id",
+        "date'2024-01-01' + int(id) AS purchase_date",
+    )
+    buyers = sales.selectExpr("customer_id", "customer_id AS customer_unique_id").distinct()
+    products = spark.range(100).selectExpr("string(id) product_id", "string(id%3) source_category")
+    recommend = partial(recommendations.recommend, sales, buyers, products, date(2024, 7, 1))
+    expected = recommend().collect()
+    monkeypatch.setattr(recommendations, "_OFFERS_PER_TASK", 2)
+    assert re.search(r"hashpartitioning\(customer_unique_id#\d+, 1151\)", plan_of(recommend()))
+    monkeypatch.undo()
+    with_bulk_buyer = partial(split_large_groups, rows_per_task=10)
+    monkeypatch.setattr(recommendations, "split_large_groups", with_bulk_buyer)
+    assert_rows(recommend(), expected)
