@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import names_that_hold
-from orderloom.operators.joins import join_null_safe, lookup
+from orderloom.operators.joins import flag_probable_matches, join_null_safe, lookup
 
 
 def first_per_key(
@@ -36,6 +36,19 @@ def latest_per_key(
     return first_per_key(rows, key, rank=-F.unix_date(dated_by), **aggregates)
 
 
+def latest_of_mostly_unique(rows: DataFrame, key: Sequence[str], dated_by: str) -> DataFrame:
+    """:func:`latest_per_key` for stored rows, most of which are the only version of their key.
+
+    A first pass shuffles just the keys' hashes. Rows whose hash is not repeated stay in place.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    flagged = flag_probable_matches(hashed, repeated, "_repeated")
+    single = flagged.where("NOT _repeated").select(*rows.columns)
+    rivals = flagged.where("_repeated").select(*rows.columns)
+    return single.union(latest_per_key(rivals, key, dated_by))
+
+
 def scd1_upsert(stored: DataFrame | None, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Type 1 upsert: incoming rows replace or join the stored ones, and nothing is deleted.
 

@@ -74,6 +74,7 @@ def build_marts(warehouse: Warehouse) -> None:
 
     def build(name: str) -> None:
         table, (rows, sources) = warehouse.gold(name), marts[name]
-        update_if_stale(table, sources, partial(table.replace, rows))
+        # What is read from the sales fact already lies together by month.
+        update_if_stale(table, sources, partial(table.replace, rows, clustered=sales in sources))
 
     in_parallel(warehouse.spark, [partial(build, name) for name in marts])

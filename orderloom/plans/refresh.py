@@ -18,7 +18,14 @@ from orderloom.functions.dates import year_month
 from orderloom.operators.joins import matching, stack
 from orderloom.operators.keys import UNKNOWN_KEY
 from orderloom.plans.gold import build_sales_fact, dimension_tables, order_tables, with_stored_keys
-from orderloom.plans.silver import RowSource, clean, read_silver, silver_inputs, silver_key
+from orderloom.plans.silver import (
+    RowSource,
+    clean,
+    clean_to_store,
+    read_silver,
+    silver_inputs,
+    silver_key,
+)
 from orderloom.plans.star import FACT_COLUMNS, FACT_KEY, Star
 from orderloom.plans.warehouse import MONTH, Warehouse, last_seen, update_if_stale
 from orderloom.quality.checks import QualityError
@@ -51,7 +58,7 @@ def merge_into_silver(
     """
     table = warehouse.silver(dataset)
     if not table.exists():
-        table.replace(clean(history, dataset), notes)
+        table.replace(clean_to_store(history, dataset), notes)
         return
     name = "order_id" if dataset in ORDER_DATASETS else dataset.fields[0].name
     [typed_id] = (field.value() for field in dataset.fields if field.name == name)

@@ -10,9 +10,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.datasets import CATEGORIES, DATASETS, EXPORT_DATE, GEOLOCATION, PRODUCTS, Dataset
+from orderloom.datasets import (
+    CATEGORIES,
+    CUSTOMERS,
+    DATASETS,
+    EXPORT_DATE,
+    GEOLOCATION,
+    ORDER_DATASETS,
+    PRODUCTS,
+    Dataset,
+)
 from orderloom.operators.joins import hot_keys, lookup
-from orderloom.operators.versions import first_per_key, latest_per_key, validity_periods
+from orderloom.operators.versions import (
+    first_per_key,
+    latest_of_mostly_unique,
+    latest_per_key,
+    validity_periods,
+)
 from orderloom.plans.warehouse import Warehouse, update_if_stale
 from orderloom.session import in_parallel
 from orderloom.sources.tables import Notes, Table
@@ -81,6 +95,14 @@ def clean(raw: RowSource, dataset: Dataset) -> DataFrame:
     return current_rows(raw, dataset)
 
 
+def clean_to_store(raw: RowSource, dataset: Dataset) -> DataFrame:
+    """:func:`clean` for writing a whole table: large datasets shuffle only their repeated keys."""
+    if dataset not in (*ORDER_DATASETS, CUSTOMERS):
+        return clean(raw, dataset)
+    versions = dataset.typed(raw(dataset))
+    return latest_of_mostly_unique(versions, dataset.key, EXPORT_DATE).drop(EXPORT_DATE)
+
+
 def silver_key(dataset: Dataset) -> tuple[str, ...]:
     """The columns that identify a silver row."""
     return ("zip_prefix",) if dataset is GEOLOCATION else dataset.key
@@ -100,7 +122,7 @@ def store_silver(
     if dataset is PRODUCTS:
         upsert(table, clean(raw, dataset), dataset.key, notes)
     else:
-        table.replace(clean(raw, dataset), notes)
+        table.replace(clean_to_store(raw, dataset), notes)
 
 
 def read_silver(warehouse: Warehouse, dataset: Dataset) -> DataFrame:

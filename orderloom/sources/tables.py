@@ -148,10 +148,14 @@ class Table:
             return no_rows(self.spark, "source string")
         return self.spark.read.text(f"{self.path}/{_SOURCES}/lists").toDF("source")
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make ``rows`` the whole table. No old row, column, partition or note remains."""
+    def replace(self, rows: DataFrame, notes: Notes | None = None, clustered: bool = False) -> None:
+        """Make ``rows`` the whole table. No old row, column, partition or note remains.
+
+        ``clustered`` rows already lie together by partition, and are written without a shuffle.
+        """
+        rows = rows if clustered else self._clustered(rows)
         base = Version(self.version().number)
-        self._write(self._clustered(rows), base, self._folder.names(self._entries), notes)
+        self._write(rows, base, self._folder.names(self._entries), notes)
 
     def append(
         self, rows: DataFrame, notes: Notes | None = None, sources: Sequence[str] = ()

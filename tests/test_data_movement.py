@@ -9,9 +9,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom.datasets import ITEMS, ORDERS
-from orderloom.operators import joins
+from orderloom.operators import joins, versions
 from orderloom.operators.skew import split_large_groups
+from orderloom.plans.gold import build_gold, build_marts
+from orderloom.plans.silver import build_silver, store_silver
+from orderloom.plans.warehouse import Warehouse
 from orderloom.predictions import recommendations
+from orderloom.sources.exports import Exports
 from orderloom.sources.literals import small_table
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Table
@@ -99,3 +103,32 @@ def test_recommendations_take_more_tasks_for_more_offers(spark, monkeypatch):
     with_bulk_buyer = partial(split_large_groups, rows_per_task=10)
     monkeypatch.setattr(recommendations, "split_large_groups", with_bulk_buyer)
     assert_rows(recommend(), expected)
+
+
+def writes_to(table: str, written: dict[str, str]) -> list[str]:
+    return [plan for path, plan in written.items() if f"/{table}/" in path]
+
+
+def test_the_keyed_fact_is_published_without_regrouping_its_months(spark, awkward, written):
+    warehouse = Warehouse.temporary(spark)
+    build_silver(warehouse, Exports(spark, awkward).raw)
+    build_gold(warehouse)
+    build_marts(warehouse)
+    [sales], [keyed] = writes_to("fact_sales", written), writes_to("fact_order_item", written)
+    assert "REBALANCE" in sales and "REBALANCE" not in keyed
+
+
+def test_only_repeated_keys_are_shuffled_to_store_silver(spark, warehouse, monkeypatch):
+    compared, latest = [], versions.latest_per_key
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return latest(rows, *arguments)
+
+    monkeypatch.setattr(versions, "latest_per_key", counting)
+    items = [raw_row(ITEMS, "o", str(at), "p") for at in range(20)]
+    items += [raw_row(ITEMS, None, None, product) for product in "ba"]
+    store_silver(warehouse, lambda _: small_table(spark, items, ITEMS.raw_schema), ITEMS)
+    stored = warehouse.silver(ITEMS).read().select(*ITEMS.key, "product_id")
+    assert_rows(stored, [(None, None, "a"), *(("o", at, "p") for at in range(20))])
+    assert compared == [2]
