@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.datasets import CATEGORIES, DATASETS, ORDER_DATASETS, ORDERS, PRODUCTS, Dataset
 from orderloom.functions.dates import year_month
-from orderloom.operators.joins import matching, stack
+from orderloom.operators.joins import matching, probably_matching, stack
 from orderloom.operators.keys import UNKNOWN_KEY
 from orderloom.plans.gold import build_sales_fact, dimension_tables, order_tables, with_stored_keys
 from orderloom.plans.silver import (
@@ -166,7 +166,13 @@ def _rejoin_orders(warehouse: Warehouse, export: RowSource, history: RowSource)
             # An order's stored rows lie in the purchase month of one of its versions.
             versions = stack([export(ORDERS), matching(history(ORDERS), orders)])
             months = distinct_values(ORDERS.typed(versions), year_month("purchased_at"))
-            star = Star(lambda each: matching(read_silver(warehouse, each), orders))
+            star = Star(partial(_silver_of_orders, warehouse, orders))
             upsert(fact, star.fact_sales, FACT_KEY, notes, within=months, complete_for=orders)
 
     update_if_stale(fact, order_tables(warehouse), write)
+
+
+def _silver_of_orders(warehouse: Warehouse, orders: DataFrame, dataset: Dataset) -> DataFrame:
+    """Only the orders need an exact choice: the join to them drops the other datasets' surplus."""
+    choose = matching if dataset.name == ORDERS.name else probably_matching
+    return choose(read_silver(warehouse, dataset), orders)

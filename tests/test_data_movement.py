@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from orderloom.datasets import ITEMS, ORDERS
+from orderloom.datasets import ITEMS, ORDER_DATASETS, ORDERS
 from orderloom.operators import joins, versions
 from orderloom.operators.skew import split_large_groups
 from orderloom.plans.gold import build_gold, build_marts
+from orderloom.plans.refresh import apply_export
 from orderloom.plans.silver import build_silver, store_silver
+from orderloom.plans.star import Star
 from orderloom.plans.warehouse import Warehouse
 from orderloom.predictions import recommendations
 from orderloom.sources.exports import Exports
@@ -132,3 +134,15 @@ def test_only_repeated_keys_are_shuffled_to_store_silver(spark, warehouse, monke
     stored = warehouse.silver(ITEMS).read().select(*ITEMS.key, "product_id")
     assert_rows(stored, [(None, None, "a"), *(("o", at, "p") for at in range(20))])
     assert compared == [2]
+
+
+def test_a_refresh_shuffles_items_only_to_join_them(spark, awkward, written, monkeypatch):
+    monkeypatch.setattr(joins, "_BITMAP_WORD_BITS", 1)
+    exports, warehouse = Exports(spark, awkward), Warehouse.temporary(spark)
+    *_, before, last = exports.dates(ORDER_DATASETS)
+    apply_export(warehouse, exports.through(before).raw, exports.through(before).raw)
+    written.clear()
+    apply_export(warehouse, exports.on(last).raw, exports.raw)
+    rejoined = next(plan for plan in written.values() if "AS total_item_value" in plan)
+    assert rejoined.count("LeftSemi") == 1
+    assert_rows(warehouse.gold("fact_sales").read(), Star.of(exports).fact_sales)
