@@ -17,6 +17,7 @@ from orderloom.plans.silver import build_silver, store_silver
 from orderloom.plans.star import Star
 from orderloom.plans.warehouse import Warehouse
 from orderloom.predictions import recommendations
+from orderloom.sources.csv_files import write_csv
 from orderloom.sources.exports import Exports
 from orderloom.sources.literals import small_table
 from orderloom.sources.scratch import materialize
@@ -146,3 +147,9 @@ def test_a_refresh_shuffles_items_only_to_join_them(spark, awkward, written, mon
     rejoined = next(plan for plan in written.values() if "AS total_item_value" in plan)
     assert rejoined.count("LeftSemi") == 1
     assert_rows(warehouse.gold("fact_sales").read(), Star.of(exports).fact_sales)
+
+
+def test_csv_folders_can_be_written_by_the_tasks_that_hold_the_rows(spark, tmp_path):
+    rows = spark.range(30, numPartitions=3).withColumn("day", F.lit("first"))
+    write_csv(rows, str(tmp_path), "day", rebalance=False)
+    assert [len(file.read_text().split()) for file in tmp_path.glob("day=first/*.csv")] == [11] * 3
