@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.datasets import ITEMS, ORDER_DATASETS, ORDERS
 from orderloom.operators import joins, versions
 from orderloom.operators.skew import split_large_groups
+from orderloom.plans.bronze import ingest
 from orderloom.plans.gold import build_gold, build_marts
 from orderloom.plans.refresh import apply_export
 from orderloom.plans.silver import build_silver, store_silver
@@ -153,3 +154,12 @@ def test_csv_folders_can_be_written_by_the_tasks_that_hold_the_rows(spark, tmp_p
     rows = spark.range(30, numPartitions=3).withColumn("day", F.lit("first"))
     write_csv(rows, str(tmp_path), "day", rebalance=False)
     assert [len(file.read_text().split()) for file in tmp_path.glob("day=first/*.csv")] == [11] * 3
+
+
+def test_compressed_landing_files_are_loaded_whole_and_once(spark, tmp_path, warehouse):
+    items = [raw_row(ITEMS, "o", str(at), 'p, "q"', " s", "1", "1") for at in range(10)]
+    rows, landing = small_table(spark, items, ITEMS.raw_schema), tmp_path / "landing"
+    write_csv(rows, f"{landing}/{ITEMS.name}", "export_date", compression="gzip")
+    assert len(list(landing.rglob("*.csv.gz"))) == 1
+    assert [ingest(str(landing), warehouse, [ITEMS])[ITEMS.name] for _ in range(2)] == [1, 0]
+    assert_rows(warehouse.raw(ITEMS).select(*rows.columns), items)
