@@ -350,7 +350,7 @@ def late_dimension_repair(
     lagging, fact = exports.through(dimensions_as_of), warehouse.gold("fact_order_item")
     build_silver(warehouse, lambda each: (exports if each in ORDER_DATASETS else lagging).raw(each))
     build_gold(warehouse)
-    fact.replace(with_stored_keys(warehouse, warehouse.gold("fact_sales").read()))
+    fact.replace(with_stored_keys(warehouse, warehouse.gold("fact_sales").read()), clustered=True)
     before = materialize(control_totals.unknown_key_totals(fact.read()))
 
     behind = [dataset for dataset in DATASETS if dataset not in ORDER_DATASETS]

@@ -124,7 +124,7 @@ def refresh_keyed_fact(warehouse: Warehouse) -> None:
         months = sales.partitions_changed_since(last_seen(keyed.version(), sales))
         months |= _months_with_late_members(warehouse)
         rows = with_stored_keys(warehouse, sales.read_partitions(months))
-        keyed.replace_partitions(rows, months, notes)
+        keyed.replace_partitions(rows, months, notes, clustered=True)
 
     if keyed.exists():
         update_if_stale(keyed, [sales, *dimension_tables(warehouse).values()], write)
@@ -138,7 +138,7 @@ def repair_keys(warehouse: Warehouse) -> None:
     keyed = warehouse.gold("fact_order_item")
     if months := _months_with_late_members(warehouse):
         sales = keyed.read_partitions(months).select(*FACT_KEY, *FACT_COLUMNS)
-        keyed.replace_partitions(with_stored_keys(warehouse, sales), months)
+        keyed.replace_partitions(with_stored_keys(warehouse, sales), months, clustered=True)
     for member, dimension in dimension_tables(warehouse).items():
         key = f"{member}_sk"
         used = keyed.read().select(key).where(F.col(key) != UNKNOWN_KEY).distinct()

@@ -167,10 +167,15 @@ class Table:
         self._write(self._clustered(rows), self.version(), [], notes, sources)
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection, notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        values: Collection,
+        notes: Notes | None = None,
+        clustered: bool = False,
     ) -> None:
         """Swap the partitions ``values`` for ``rows``. One that ``rows`` lacks disappears."""
-        self._write(self._clustered(rows), self.version(), self.partition_folders(values), notes)
+        rows = rows if clustered else self._clustered(rows)
+        self._write(rows, self.version(), self.partition_folders(values), notes)
 
     def replace_files(
         self,

@@ -13,6 +13,7 @@ from orderloom.operators import joins, versions
 from orderloom.operators.skew import split_large_groups
 from orderloom.plans.bronze import ingest
 from orderloom.plans.gold import build_gold, build_marts
+from orderloom.plans.queries import late_dimension_repair
 from orderloom.plans.refresh import apply_export
 from orderloom.plans.silver import build_silver, store_silver
 from orderloom.plans.star import Star
@@ -163,3 +164,9 @@ def test_compressed_landing_files_are_loaded_whole_and_once(spark, tmp_path, war
     assert len(list(landing.rglob("*.csv.gz"))) == 1
     assert [ingest(str(landing), warehouse, [ITEMS])[ITEMS.name] for _ in range(2)] == [1, 0]
     assert_rows(warehouse.raw(ITEMS).select(*rows.columns), items)
+
+
+def test_repaired_months_are_not_regrouped(spark, awkward, written):
+    late_dimension_repair(spark, awkward, dimensions_as_of=date(2000, 1, 1))
+    first, repaired = writes_to("fact_order_item", written)
+    assert "REBALANCE" not in first + repaired
