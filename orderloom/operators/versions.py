@@ -92,6 +92,13 @@ def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, day: str) -> Dat
     return lookup(rows, history, key).where(F.isnull("version_no") | (has_begun & still_holds))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that stand for the values of some plain, unnested columns in a shuffle."""
+    # A hash skips nulls, so their places are hashed too.
+    values = [*columns, *map(F.isnull, columns)]
+    return F.struct(*(F.xxhash64(F.lit(seed), *values) for seed in range(2)))
+
+
 def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose row is not the same in two states of a table, each with one row per key.
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 from orderloom.datasets import DATASETS, EXPORT_DATE, Dataset
 from orderloom.operators.joins import join_null_safe, lookup, stack
 from orderloom.operators.keys import UNKNOWN_KEY
-from orderloom.operators.versions import differences
+from orderloom.operators.versions import row_digest
 from orderloom.plans.gold import dimension_tables
 from orderloom.plans.silver import read_silver
 from orderloom.plans.star import FACT_KEY, MEMBERS, NO_REVIEW
@@ -146,8 +146,14 @@ def monthly_change(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def monthly_losses(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per month, the items of two states of the fact, and how many of the first went or changed."""
-    fates = join_null_safe(before, differences(before, after, FACT_KEY), FACT_KEY)
-    first = fates.select(MONTH, F.coalesce("change", F.lit("none")).alias("change"))
+    digest = row_digest([name for name in after.columns if name not in FACT_KEY])
+    fates = join_null_safe(
+        before.select(*FACT_KEY, MONTH, digest.alias("old")),
+        after.select(*FACT_KEY, digest.alias("new")),
+        FACT_KEY,
+    )
+    change = F.when(F.isnull("new"), "deleted").when(F.col("old") != F.col("new"), "updated")
+    first = fates.select(MONTH, change.otherwise("none").alias("change"))
     return (
         stack([first, after.select(MONTH, "total_item_value")])
         .groupBy(MONTH)

@@ -12,12 +12,13 @@ from orderloom.datasets import ITEMS, ORDER_DATASETS, ORDERS
 from orderloom.operators import joins, versions
 from orderloom.operators.skew import split_large_groups
 from orderloom.plans.bronze import ingest
+from orderloom.plans.control_totals import monthly_losses
 from orderloom.plans.gold import build_gold, build_marts
 from orderloom.plans.queries import late_dimension_repair
 from orderloom.plans.refresh import apply_export
 from orderloom.plans.silver import build_silver, store_silver
 from orderloom.plans.star import Star
-from orderloom.plans.warehouse import Warehouse
+from orderloom.plans.warehouse import MONTH, Warehouse
 from orderloom.predictions import recommendations
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.exports import Exports
@@ -170,3 +171,14 @@ def test_repaired_months_are_not_regrouped(spark, awkward, written):
     late_dimension_repair(spark, awkward, dimensions_as_of=date(2000, 1, 1))
     first, repaired = writes_to("fact_order_item", written)
     assert "REBALANCE" not in first + repaired
+
+
+def test_two_states_of_the_fact_are_compared_by_digests_that_tell_nulls_apart(spark):
+    schema = f"order_id string, order_item_id int, a string, b string, {MONTH} string"
+    same = ("o", None, "x", "y", "jan")
+    before = [same, ("o", 1, "x", None, "jan"), ("o", 2, "x", "y", "jan"), ("o", 3, "", "", "jan")]
+    after = [same, ("o", 1, None, "x", "jan"), ("o", 2, "x", "y", None)]
+    states = (small_table(spark, rows, schema) for rows in (before, after))
+    losses = monthly_losses(*(materialize(s.selectExpr("*", "1 total_item_value")) for s in states))
+    assert "FullOuter" not in plan_of(losses) and "xxhash64" in plan_of(losses)
+    assert_rows(losses, [("jan", 4, 2, 1, 2, 2.0), (None, 0, 1, 0, 0, 1.0)])
