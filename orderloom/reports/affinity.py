@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.baskets import baskets_of, frequent_pairs, neighbour_counts, page_rank
 from orderloom.operators.joins import lookup
 from orderloom.session import in_parallel
+from orderloom.sources.scratch import materialize
 
 
 def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
@@ -29,9 +30,18 @@ def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
 
 def product_centrality(sales: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """For each product bought with others: how many others, and its PageRank among them."""
-    baskets = baskets_of(sales)
+    # Every step shuffles the ids again, so numbers stand in for them.
+    baskets, numbers = baskets_of(sales).where(F.col("basket_size") > 1), {}
+    for name in ("order_id", "product_id"):
+        ids = baskets.select(name).distinct()
+        numbers[name] = materialize(ids.withColumn("number", F.monotonically_increasing_id()))
+    for name, numbered in numbers.items():
+        baskets = lookup(baskets, numbered, name, "inner").drop(name)
+        baskets = baskets.withColumnRenamed("number", name)
+    baskets = materialize(baskets)
     neighbours, scores = in_parallel(
         sales.sparkSession,
         [partial(neighbour_counts, baskets), partial(page_rank, baskets, iterations, damping)],
     )
-    return neighbours.join(scores, "product_id")
+    ranked = neighbours.join(scores, "product_id").withColumnRenamed("product_id", "number")
+    return numbers["product_id"].join(ranked, "number").drop("number")

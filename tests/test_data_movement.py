@@ -20,6 +20,7 @@ from orderloom.plans.silver import build_silver, store_silver
 from orderloom.plans.star import Star
 from orderloom.plans.warehouse import MONTH, Warehouse
 from orderloom.predictions import recommendations
+from orderloom.reports.affinity import product_centrality
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.exports import Exports
 from orderloom.sources.literals import small_table
@@ -182,3 +183,11 @@ def test_two_states_of_the_fact_are_compared_by_digests_that_tell_nulls_apart(sp
     losses = monthly_losses(*(materialize(s.selectExpr("*", "1 total_item_value")) for s in states))
     assert "FullOuter" not in plan_of(losses) and "xxhash64" in plan_of(losses)
     assert_rows(losses, [("jan", 4, 2, 1, 2, 2.0), (None, 0, 1, 0, 0, 1.0)])
+
+
+def test_the_steps_of_the_product_rank_shuffle_numbers_and_not_ids(spark, written):
+    sales = small_table(spark, [("o", "a"), ("o", "b")], "order_id string, product_id string")
+    ranked = product_centrality(sales, iterations=2)
+    keys = re.findall(r"Exchange hashpartitioning\((?:pool|product_id)#(\w+)", plan_of(ranked))
+    assert keys and all(key.endswith("L") for key in keys)
+    assert_rows(ranked, [("a", 1, 0.5), ("b", 1, 0.5)])
