@@ -96,14 +96,18 @@ def probably_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The few of many ``rows`` that agree with a row of ``keys``, null matching null."""
-    return lookup_null_safe(probably_matching(rows, keys), keys, keys.columns, "left_semi")
+    return _check_probable_matches(rows, keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All other rows, of which only the probable matches are shuffled. ``rows`` is read twice."""
     certain = flag_probable_matches(rows, keys, "_likely").where("NOT _likely").drop("_likely")
-    cleared = lookup_null_safe(probably_matching(rows, keys), keys, keys.columns, "left_anti")
-    return certain.unionByName(cleared)
+    return certain.unionByName(_check_probable_matches(rows, keys, "left_anti"))
+
+
+def _check_probable_matches(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The bitmap leaves so few rows that a broadcast of the keys would only burden the driver."""
+    return lookup_null_safe(probably_matching(rows, keys), keys.hint("merge"), keys.columns, how)
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

@@ -58,7 +58,7 @@ def _file_states(rivals: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
     offered = probably_matching(incoming, rivals.select(*key))
     compared = join_null_safe(
         rivals.select(*key, FILE, whole_row.alias("_stored")),
-        offered.select(*key, whole_row.alias("_incoming")),
+        offered.select(*key, whole_row.alias("_incoming")).hint("merge"),
         key,
     )
     is_current = F.every(F.col("_stored").eqNullSafe(F.col("_incoming")))

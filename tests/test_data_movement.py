@@ -191,3 +191,9 @@ def test_the_steps_of_the_product_rank_shuffle_numbers_and_not_ids(spark, writte
     keys = re.findall(r"Exchange hashpartitioning\((?:pool|product_id)#(\w+)", plan_of(ranked))
     assert keys and all(key.endswith("L") for key in keys)
     assert_rows(ranked, [("a", 1, 0.5), ("b", 1, 0.5)])
+
+
+def test_only_the_bitmap_of_a_batch_passes_through_the_driver(spark):
+    found = joins.matching(spark.range(1_000), materialize(spark.range(10)))
+    assert plan_of(found).count("BroadcastExchange") == 1
+    assert_rows(found, spark.range(10))
