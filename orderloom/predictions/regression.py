@@ -25,6 +25,7 @@ LABEL = "label"
 PREDICTION = "prediction"
 
 _TAG = ["kind", "tag"]
+_EXAMPLE = "_example"
 _EVIDENCE_SCHEMA = "kind string, tag string, total double, examples long"
 _SHRINKAGE_EXAMPLES = 20
 _RIDGE_PENALTY = 1e-3
@@ -81,8 +82,9 @@ class Regression:
         """
         evidence, fitted, rows = model.read(), model.version().notes, examples
         if self.tags:
-            known = lookup(self._tags(details), materialize(evidence), _TAG, "inner")
-            rows = self._with_effects(examples, known, _effect(F.col("total"), F.col("examples")))
+            known = lookup(self._tags(details, self.key), materialize(evidence), _TAG, "inner")
+            effect = _effect(F.col("total"), F.col("examples"))
+            rows = self._with_effects(examples, known, effect, self.key)
         linear = F.lit(fitted["intercept"])
         for name, term in fitted["terms"].items():
             linear += _standardised(name, term) * term["weight"]
@@ -91,24 +93,31 @@ class Regression:
 
     def _learn_tags(self, labelled: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The examples with the effects of their tags, and the evidence behind those effects."""
+        # The tags are shuffled several times, so they carry a number in place of the example's key.
+        labelled = materialize(labelled.withColumn(_EXAMPLE, F.monotonically_increasing_id()))
         excess = F.col(LABEL) - labelled.agg(F.avg(LABEL)).scalar()
-        outcomes = labelled.select(self.key, excess.alias("excess"))
-        seen = lookup(self._tags(details), outcomes, self.key, "inner")
+        outcomes = labelled.select(self.key, _EXAMPLE, excess.alias("excess"))
+        known = lookup(details.select(self.key, *self.tags), outcomes, self.key, "inner")
+        seen = materialize(self._tags(known, _EXAMPLE, "excess"))
         totals = [F.sum("excess").alias("total"), F.count("*").alias("examples")]
         evidence = materialize(seen.groupBy(*_TAG).agg(*totals))
         # An example is left out of its own tags' evidence, as it will be when it is predicted.
         others = _effect(F.col("total") - F.col("excess"), F.col("examples") - 1)
-        return self._with_effects(labelled, lookup(seen, evidence, _TAG, "inner"), others), evidence
+        tags = lookup(seen, evidence, _TAG, "inner")
+        return self._with_effects(labelled, tags, others, _EXAMPLE).drop(_EXAMPLE), evidence
 
-    def _tags(self, details: DataFrame) -> DataFrame:
-        as_text = details.select(self.key, *(F.col(kind).cast("string") for kind in self.tags))
-        return as_text.unpivot(self.key, list(self.tags), *_TAG).dropna().distinct()
+    def _tags(self, details: DataFrame, key: str, *carried: str) -> DataFrame:
+        as_text = details.select(key, *carried, *(F.col(kind).cast("string") for kind in self.tags))
+        tags = as_text.unpivot([key, *carried], list(self.tags), *_TAG)
+        return tags.dropna(subset=[key, "tag"]).distinct()
 
-    def _with_effects(self, examples: DataFrame, tags: DataFrame, effect: Column) -> DataFrame:
+    def _with_effects(
+        self, examples: DataFrame, tags: DataFrame, effect: Column, key: str
+    ) -> DataFrame:
         names = [f"{kind}_effect" for kind in self.tags]
         sums = [F.sum(F.when(F.col("kind") == kind, effect)) for kind in self.tags]
-        effects = tags.groupBy(self.key).agg(*sums).toDF(self.key, *names)
-        return examples.join(effects, self.key, "left").fillna(0.0, names)
+        effects = tags.groupBy(key).agg(*sums).toDF(key, *names)
+        return examples.join(effects, key, "left").fillna(0.0, names)
 
     def _fit(self, rows: DataFrame) -> dict:
         """The intercept, and the mean, spread and weight of each input that varies."""

@@ -20,6 +20,7 @@ from orderloom.plans.silver import build_silver, store_silver
 from orderloom.plans.star import Star
 from orderloom.plans.warehouse import MONTH, Warehouse
 from orderloom.predictions import recommendations
+from orderloom.predictions.regression import Regression
 from orderloom.reports.affinity import product_centrality
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.exports import Exports
@@ -197,3 +198,11 @@ def test_only_the_bitmap_of_a_batch_passes_through_the_driver(spark):
     found = joins.matching(spark.range(1_000), materialize(spark.range(10)))
     assert plan_of(found).count("BroadcastExchange") == 1
     assert_rows(found, spark.range(10))
+
+
+def test_training_lists_the_tags_once(spark, tmp_path, written):
+    examples = spark.range(4).selectExpr("id", "double(id) AS label")
+    details = spark.range(8).selectExpr("id % 4 AS id", "nullif(id % 4 div 2, 1) AS shop")
+    Regression("id", (), ("shop",)).train(Table(spark, tmp_path), examples, details)
+    assert sum("Expand" in plan for plan in written.values()) == 1
+    assert_rows(Table(spark, tmp_path).read(), [("shop", "0", -2.0, 2)])
