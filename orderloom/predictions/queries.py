@@ -26,8 +26,9 @@ _PURCHASE = ("customer_id", "product_id", "purchased_at", "purchase_date")
 
 
 def _routed(data: Layers, sales: DataFrame, products: DataFrame) -> DataFrame:
-    routes = with_route(sales, data.dimension("seller"), data.dimension("customer"))
-    return lookup(routes, products, "product_id")
+    # Products come first, so that their long ids need not travel through the other two joins.
+    described = lookup(sales, products, "product_id")
+    return with_route(described, data.dimension("seller"), data.dimension("customer"))
 
 
 def _shipments(data: Layers, *amounts: str) -> DataFrame:

@@ -19,6 +19,7 @@ from orderloom.plans.refresh import apply_export
 from orderloom.plans.silver import build_silver, store_silver
 from orderloom.plans.star import Star
 from orderloom.plans.warehouse import MONTH, Warehouse
+from orderloom.predictions import queries as models
 from orderloom.predictions import recommendations
 from orderloom.predictions.regression import Regression
 from orderloom.reports.affinity import product_centrality
@@ -206,3 +207,10 @@ def test_training_lists_the_tags_once(spark, tmp_path, written):
     Regression("id", (), ("shop",)).train(Table(spark, tmp_path), examples, details)
     assert sum("Expand" in plan for plan in written.values()) == 1
     assert_rows(Table(spark, tmp_path).read(), [("shop", "0", -2.0, 2)])
+
+
+def test_product_ids_do_not_travel_through_the_route_joins(spark, awkward, written):
+    models.late_delivery_risk(spark, awkward)
+    routed = next(plan for plan in written.values() if "AS distance_km" in plan)
+    last_first = re.findall(r"Join \[_key_hash#\d+, (customer|seller|product)_id", routed)
+    assert last_first == ["customer", "seller", "product"]
