@@ -214,3 +214,8 @@ def test_product_ids_do_not_travel_through_the_route_joins(spark, awkward, writt
     routed = next(plan for plan in written.values() if "AS distance_km" in plan)
     last_first = re.findall(r"Join \[_key_hash#\d+, (customer|seller|product)_id", routed)
     assert last_first == ["customer", "seller", "product"]
+
+
+def test_the_review_model_lists_sellers_and_products_once_to_learn(spark, awkward, written):
+    models.negative_review_risk(spark, awkward)
+    assert sum("Expand" in plan for plan in written.values()) == 1
