@@ -29,7 +29,7 @@ def anomaly_scores(sales: DataFrame) -> DataFrame:
     out too. Most items score under 3; above 5 is worth a look. ``main_signal`` is the one that the
     others explain least. Without any signal the score is 0.
     """
-    deviations = materialize(_deviations(sales))
+    deviations = _deviations(sales)
     present = [F.col(name).isNotNull().cast("int") for name in SIGNALS]
     pattern = sum(flag * 2**place for place, flag in enumerate(present))
     # One matrix for each of the 32 combinations of present signals.
@@ -78,6 +78,7 @@ def _deviations(sales: DataFrame) -> DataFrame:
     owed = items.groupBy("order_id").agg(order_value.alias("owed"))
     overpaid = F.col("paid") - magnitude("owed")
     signals = lookup(items, owed, "order_id").withColumn("payment", overpaid)
+    signals = materialize(signals.select(*FACT_KEY, "english_category", *SIGNALS))
     quartiles = signals.groupBy("english_category").agg(
         *(F.percentile_approx(name, _QUARTILES, 1000).alias(f"usual_{name}") for name in SIGNALS)
     )
@@ -87,7 +88,8 @@ def _deviations(sales: DataFrame) -> DataFrame:
         spread = F.greatest((high - low) / _QUARTILE_SPAN_IN_DEVIATIONS, F.lit(_SMALLEST_SPREAD))
         return ((F.col(name) - median) / spread).alias(name)
 
-    return lookup_null_safe(signals, quartiles, "english_category").select(
+    # Stored, the quartiles have a known size, and the items are not shuffled to meet a few rows.
+    return lookup_null_safe(signals, materialize(quartiles), "english_category").select(
         *FACT_KEY, "english_category", *map(deviation, SIGNALS)
     )
 

@@ -21,6 +21,7 @@ from orderloom.plans.star import Star
 from orderloom.plans.warehouse import MONTH, Warehouse
 from orderloom.predictions import queries as models
 from orderloom.predictions import recommendations
+from orderloom.predictions.anomalies import anomaly_scores
 from orderloom.predictions.regression import Regression
 from orderloom.reports.affinity import product_centrality
 from orderloom.sources.csv_files import write_csv
@@ -219,3 +220,16 @@ def test_product_ids_do_not_travel_through_the_route_joins(spark, awkward, writt
 def test_the_review_model_lists_sellers_and_products_once_to_learn(spark, awkward, written):
     models.negative_review_risk(spark, awkward)
     assert sum("Expand" in plan for plan in written.values()) == 1
+
+
+def test_items_are_not_shuffled_by_category_to_meet_their_quartiles(spark, configure, written):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20KB"})
+    amounts = "item_price freight_cost total_item_value total_payment_value product_weight_g"
+    sales = spark.range(20_000).selectExpr(
+        "md5(string(id)) AS order_id",
+        "1 AS order_item_id",
+        "string(id % 3) AS english_category",
+        *(f"double(id) AS {name}" for name in (*amounts.split(), "distance_km")),
+    )
+    plans = [plan_of(anomaly_scores(sales)), *written.values()]
+    assert not any("hashpartitioning(coalesce(english_category" in plan for plan in plans)
