@@ -1,6 +1,7 @@
 """Integer surrogate keys that need no global numbering."""
 
 import logging
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,19 @@ def hashed_key(natural_key: str, attempt: int = 0, bits: int = 63) -> Column:
     return F.shiftrightunsigned(F.xxhash64(natural_key, F.lit(attempt)), 64 - bits)
 
 
+def id_shortener(members: DataFrame, natural_key: str) -> Callable[[str], Column]:
+    """What to shuffle in place of a column of ids, all of which are among the distinct ``members``.
+
+    That is their hash, and null for null. If two members share a hash, the ids stay as they are.
+    """
+
+    def hashed(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), hashed_key(name))
+
+    contested = members.groupBy(hashed(natural_key)).count().where(F.col("count") > 1)
+    return F.col if contested.count() else hashed
+
+
 def assign_keys(
     members: DataFrame,
     natural_key: str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.datasets import Dataset
 from orderloom.operators.keys import assign_keys
-from orderloom.plans.silver import RowSource, clean, current_rows, read_silver
+from orderloom.plans.silver import Cleaner, RowSource, clean, current_rows, read_silver
 from orderloom.plans.star import FACT_KEY, MEMBERS, Star
 from orderloom.plans.warehouse import Warehouse
 from orderloom.sources.exports import Exports
@@ -51,8 +51,8 @@ class ComputedLayers(Layers):
     Spark then reads and cleans only the columns that the query needs. Outputs are temporary.
     """
 
-    def __init__(self, exports: Exports):
-        super().__init__(exports.raw, partial(clean, exports.raw))
+    def __init__(self, exports: Exports, cleaner: Cleaner = clean):
+        super().__init__(exports.raw, partial(cleaner, exports.raw))
         self._spark = exports.spark
 
     @cached_property
@@ -97,8 +97,11 @@ class StoredLayers(Layers):
         return fact.select(*FACT_KEY, *columns) if columns else fact
 
 
-def open_layers(spark: SparkSession, folder: str) -> Layers:
-    """The data in ``folder``, which is the root of a warehouse or an archive of exports."""
+def open_layers(spark: SparkSession, folder: str, cleaner: Cleaner = clean) -> Layers:
+    """The data in ``folder``, which is the root of a warehouse or an archive of exports.
+
+    An archive's silver rows are worked out by ``cleaner``.
+    """
     if Folder(spark, folder).has("bronze"):
         return StoredLayers(Warehouse(spark, folder))
-    return ComputedLayers(Exports(spark, folder))
+    return ComputedLayers(Exports(spark, folder), cleaner)

@@ -16,8 +16,10 @@ from orderloom.datasets import (
     DATASETS,
     EXPORT_DATE,
     GEOLOCATION,
+    ITEMS,
     ORDER_DATASETS,
     PRODUCTS,
+    REVIEWS,
     Dataset,
 )
 from orderloom.operators.joins import hot_keys, lookup
@@ -33,6 +35,7 @@ from orderloom.sources.tables import Notes, Table
 from orderloom.sources.upserts import upsert
 
 RowSource = Callable[[Dataset], DataFrame]
+Cleaner = Callable[[RowSource, Dataset], DataFrame]
 
 # The family of a product whose category has none.
 UNASSIGNED_FAMILY = "Unassigned"
@@ -99,6 +102,17 @@ def clean_to_store(raw: RowSource, dataset: Dataset) -> DataFrame:
     """:func:`clean` for writing a whole table: large datasets shuffle only their repeated keys."""
     if dataset not in (*ORDER_DATASETS, CUSTOMERS):
         return clean(raw, dataset)
+    return _current_rows_in_place(raw, dataset)
+
+
+def clean_to_regroup(raw: RowSource, dataset: Dataset) -> DataFrame:
+    """:func:`clean` ahead of a shuffle by order: items and reviews shuffle only repeated keys."""
+    if dataset.name not in (ITEMS.name, REVIEWS.name):
+        return clean(raw, dataset)
+    return _current_rows_in_place(raw, dataset)
+
+
+def _current_rows_in_place(raw: RowSource, dataset: Dataset) -> DataFrame:
     versions = dataset.typed(raw(dataset))
     return latest_of_mostly_unique(versions, dataset.key, EXPORT_DATE).drop(EXPORT_DATE)
 

@@ -1,8 +1,8 @@
 """Predictions for an order: how long it will take, and whether it will be late or reviewed badly.
 
 Each function learns from the orders before the cutoff of ``training``, stores its model and scores
-the orders from that day on with the stored model. ``sales`` are the sold items with their products'
-measures and, for the delivery models, their routes.
+the orders from that day on with the stored model. ``sales`` are the items of ``orders`` with their
+products' measures and, for the delivery models, their routes.
 """
 
 from datetime import date
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import days_between, seconds_between
 from orderloom.functions.measures import is_late, is_negative_review
+from orderloom.operators.keys import id_shortener
 from orderloom.predictions.regression import LABEL, PREDICTION, Regression, Training
 from orderloom.sources.scratch import materialize
 
@@ -58,28 +59,40 @@ def _before(time: str, cutoff: date) -> Column:
 
 
 def _learn_and_score(
-    regression: Regression, label: Column, orders: DataFrame, sales: DataFrame, training: Training
+    regression: Regression,
+    label: Column,
+    outcome: Column,
+    orders: DataFrame,
+    sales: DataFrame,
+    training: Training,
 ) -> DataFrame:
+    """The id, the ``outcome`` and the predicted ``label`` of each order from the cutoff on."""
     is_past, learns = _before("purchased_at", training.cutoff), training.is_due
     if not learns:
         orders, sales = orders.where(~is_past), sales.where(~is_past)
-    wanted = {"order_id", "purchased_at", "seller_id", "product_weight_g", "distance_km"}
+    # Items are shuffled by order several times, and only the orders returned need their full id.
+    short = id_shortener(orders, "order_id")
+    marks = {"order_id": short("order_id"), "is_past": is_past}
+    orders = orders.withColumn("full_id", F.when(~is_past, F.col("order_id"))).withColumns(marks)
+    wanted = {"order_id", "is_past", "seller_id", "product_weight_g", "distance_km"}
     wanted.update(regression.tags)
-    sales = sales.withColumn("month_of_year", F.month("purchase_date"))
+    sales = sales.withColumn("month_of_year", F.month("purchase_date")).withColumns(marks)
     sales = materialize(sales.select(*(name for name in sales.columns if name in wanted)))
-    examples = materialize(order_features(orders, sales))
+    known = ["full_id", label.cast("double").alias(LABEL), outcome.alias("outcome")]
+    examples = order_features(orders, sales).select(*marks, *known, *regression.numbers)
+    examples = materialize(examples)
     if learns:
-        past = examples.where(is_past).withColumn(LABEL, label.cast("double"))
-        regression.train(training.model, past, sales.where(is_past))
-    return regression.predict(training.model, examples.where(~is_past), sales.where(~is_past))
+        regression.train(training.model, examples.where("is_past"), sales.where("is_past"))
+    later = (rows.where("NOT is_past") for rows in (examples, sales))
+    scored = regression.predict(training.model, *later)
+    return scored.select(F.col("full_id").alias("order_id"), "outcome", PREDICTION)
 
 
 def late_risk(orders: DataFrame, sales: DataFrame, training: Training) -> DataFrame:
     """The probability of arriving after the promise, learnt from deliveries before the cutoff."""
     label = F.when(_before("delivered_at", training.cutoff), is_late())
-    return _learn_and_score(LATE_DELIVERY, label, orders, sales, training).select(
-        "order_id", is_late().alias("is_late"), F.col(PREDICTION).alias("late_probability")
-    )
+    scored = _learn_and_score(LATE_DELIVERY, label, is_late(), orders, sales, training)
+    return scored.toDF("order_id", "is_late", "late_probability")
 
 
 def delivery_days(orders: DataFrame, sales: DataFrame, training: Training) -> DataFrame:
@@ -87,14 +100,14 @@ def delivery_days(orders: DataFrame, sales: DataFrame, training: Training) -> Da
     days = days_between("purchased_at", "delivered_at")
     label = F.when(_before("delivered_at", training.cutoff), F.log1p(F.greatest(days, F.lit(0))))
     predicted = F.greatest(F.expm1(PREDICTION), F.lit(0.0))
-    return _learn_and_score(LOG_DELIVERY_DAYS, label, orders, sales, training).select(
-        "order_id", days.alias("actual_days"), predicted.alias("predicted_days")
+    scored = _learn_and_score(LOG_DELIVERY_DAYS, label, days, orders, sales, training)
+    return scored.select(
+        "order_id", F.col("outcome").alias("actual_days"), predicted.alias("predicted_days")
     )
 
 
 def review_risk(orders: DataFrame, sales: DataFrame, training: Training) -> DataFrame:
     """The probability of a bad review, given how delivery went. ``orders`` has ``review_score``."""
     negative = is_negative_review("review_score")
-    return _learn_and_score(NEGATIVE_REVIEW, negative, orders, sales, training).select(
-        "order_id", negative.alias("is_negative"), F.col(PREDICTION).alias("negative_probability")
-    )
+    scored = _learn_and_score(NEGATIVE_REVIEW, negative, negative, orders, sales, training)
+    return scored.toDF("order_id", "is_negative", "negative_probability")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.datasets import CATEGORIES, ORDERS, PRODUCTS, REVIEWS
 from orderloom.operators.joins import lookup
 from orderloom.plans.layers import Layers, open_layers
-from orderloom.plans.silver import with_translation
+from orderloom.plans.silver import clean_to_regroup, with_translation
 from orderloom.plans.star import with_review_score
 from orderloom.predictions import anomalies, demand, families, freight, orders, zones
 from orderloom.predictions.recommendations import recommend
@@ -40,7 +40,7 @@ def late_delivery_risk(
     spark: SparkSession, folder: str, cutoff: date = CUTOFF, retrain: bool = True
 ) -> DataFrame:
     """The probability, as of its purchase, that each later order arrives after its promise."""
-    data = open_layers(spark, folder)
+    data = open_layers(spark, folder, clean_to_regroup)
     training = Training(data.warehouse.model("late_delivery"), cutoff, retrain)
     return orders.late_risk(data.silver(ORDERS), _shipments(data), training)
 
@@ -49,7 +49,7 @@ def delivery_days_estimate(
     spark: SparkSession, folder: str, cutoff: date = CUTOFF, retrain: bool = True
 ) -> DataFrame:
     """The days that each later order is expected to take, as of its purchase."""
-    data = open_layers(spark, folder)
+    data = open_layers(spark, folder, clean_to_regroup)
     training = Training(data.warehouse.model("delivery_days"), cutoff, retrain)
     return orders.delivery_days(data.silver(ORDERS), _shipments(data), training)
 
@@ -58,7 +58,7 @@ def negative_review_risk(
     spark: SparkSession, folder: str, cutoff: date = CUTOFF, retrain: bool = True
 ) -> DataFrame:
     """The probability that each later order is reviewed badly, given its delivery and contents."""
-    data = open_layers(spark, folder)
+    data = open_layers(spark, folder, clean_to_regroup)
     training = Training(data.warehouse.model("negative_review"), cutoff, retrain)
     scored = with_review_score(data.silver(ORDERS), data.silver(REVIEWS))
     sales = lookup(data.sales(*_PURCHASE, "seller_id"), data.current(PRODUCTS), "product_id")

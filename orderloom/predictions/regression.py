@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
+from orderloom.operators.keys import id_shortener
 from orderloom.sources.literals import no_rows
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Table
@@ -82,7 +83,8 @@ class Regression:
         """
         evidence, fitted, rows = model.read(), model.version().notes, examples
         if self.tags:
-            known = lookup(self._tags(details, self.key), materialize(evidence), _TAG, "inner")
+            tags = self._tags(self._as_text(details), self.key)
+            known = lookup(tags, materialize(evidence), _TAG, "inner")
             effect = _effect(F.col("total"), F.col("examples"))
             rows = self._with_effects(examples, known, effect, self.key)
         linear = F.lit(fitted["intercept"])
@@ -93,22 +95,33 @@ class Regression:
 
     def _learn_tags(self, labelled: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The examples with the effects of their tags, and the evidence behind those effects."""
-        # The tags are shuffled several times, so they carry a number in place of the example's key.
+        # The tags are shuffled several times, so numbers stand in for them and the example's key.
+        details, names = self._shortened(self._as_text(details))
         labelled = materialize(labelled.withColumn(_EXAMPLE, F.monotonically_increasing_id()))
         excess = F.col(LABEL) - labelled.agg(F.avg(LABEL)).scalar()
         outcomes = labelled.select(self.key, _EXAMPLE, excess.alias("excess"))
-        known = lookup(details.select(self.key, *self.tags), outcomes, self.key, "inner")
+        known = lookup(details, outcomes, self.key, "inner")
         seen = materialize(self._tags(known, _EXAMPLE, "excess"))
         totals = [F.sum("excess").alias("total"), F.count("*").alias("examples")]
         evidence = materialize(seen.groupBy(*_TAG).agg(*totals))
         # An example is left out of its own tags' evidence, as it will be when it is predicted.
         others = _effect(F.col("total") - F.col("excess"), F.col("examples") - 1)
         tags = lookup(seen, evidence, _TAG, "inner")
-        return self._with_effects(labelled, tags, others, _EXAMPLE).drop(_EXAMPLE), evidence
+        named = evidence.join(names, "tag").selectExpr("kind", "name AS tag", "total", "examples")
+        return self._with_effects(labelled, tags, others, _EXAMPLE).drop(_EXAMPLE), named
+
+    def _as_text(self, details: DataFrame) -> DataFrame:
+        return details.select(self.key, *(F.col(kind).cast("string") for kind in self.tags))
+
+    def _shortened(self, details: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The details with short tags, and the full ``name`` of each short ``tag``."""
+        names = materialize(details.select(F.explode(F.array(*self.tags)).alias("name")).distinct())
+        short = id_shortener(names, "name")
+        details = details.withColumns({kind: short(kind) for kind in self.tags})
+        return details, names.withColumn("tag", short("name"))
 
     def _tags(self, details: DataFrame, key: str, *carried: str) -> DataFrame:
-        as_text = details.select(key, *carried, *(F.col(kind).cast("string") for kind in self.tags))
-        tags = as_text.unpivot([key, *carried], list(self.tags), *_TAG)
+        tags = details.unpivot([key, *carried], list(self.tags), *_TAG)
         return tags.dropna(subset=[key, "tag"]).distinct()
 
     def _with_effects(

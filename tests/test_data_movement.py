@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from orderloom.datasets import ITEMS, ORDER_DATASETS, ORDERS
+from orderloom.datasets import ITEMS, ORDER_DATASETS, ORDERS, REVIEWS
 from orderloom.operators import joins, versions
+from orderloom.operators.keys import hashed_key, id_shortener
 from orderloom.operators.skew import split_large_groups
 from orderloom.plans.bronze import ingest
 from orderloom.plans.control_totals import monthly_losses
 from orderloom.plans.gold import build_gold, build_marts
 from orderloom.plans.queries import late_dimension_repair
 from orderloom.plans.refresh import apply_export
-from orderloom.plans.silver import build_silver, store_silver
+from orderloom.plans.silver import build_silver, clean, clean_to_regroup, store_silver
 from orderloom.plans.star import Star
 from orderloom.plans.warehouse import MONTH, Warehouse
 from orderloom.predictions import queries as models
@@ -31,7 +32,7 @@ from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Table
 from orderloom.sources.upserts import upsert
 from orderloom.streaming import loads
-from tests.samples import raw_row
+from tests.samples import raw_row, write_exports
 from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("interpreted")
@@ -222,6 +223,52 @@ def test_the_review_model_lists_sellers_and_products_once_to_learn(spark, awkwar
     assert sum("Expand" in plan for plan in written.values()) == 1
 
 
+def test_the_review_model_learns_by_shuffling_numbers_and_not_ids(spark, awkward, written):
+    models.negative_review_risk(spark, awkward)
+    listed = next(plan for plan in written.values() if "Expand" in plan)
+    shuffles = " ".join(re.findall(r"Exchange hashpartitioning.*", listed))
+    keys = re.findall(r"(order_id|tag)#\d+(L?)", shuffles)
+    assert set(keys) == {("order_id", "L"), ("tag", "L")}
+
+
+def test_the_review_model_compares_only_repeated_items_and_reviews(spark, tmp_path, monkeypatch):
+    compared, latest = {}, versions.first_per_key
+
+    def counting(rows, key, **options):
+        compared[key] = rows.count()
+        return latest(rows, key, **options)
+
+    monkeypatch.setattr(versions, "first_per_key", counting)
+    rows = {
+        ORDERS: [raw_row(ORDERS, "o", "c", "delivered", "2024-08-01")],
+        ITEMS: [raw_row(ITEMS, "o", str(at), "p", "s") for at in (*range(20), 0)],
+        REVIEWS: [raw_row(REVIEWS, name, "o", score) for name, score in ("a1", "b5", "b2")],
+    }
+    [scored] = models.negative_review_risk(spark, write_exports(tmp_path, rows)).collect()
+    assert scored[:2] == ("o", True)
+    assert compared[ITEMS.key] == compared[REVIEWS.key] == 2
+
+
+@pytest.mark.parametrize("dataset", [ITEMS, ITEMS.narrowed_to(["seller_id"]), REVIEWS])
+def test_cleaning_ahead_of_a_regrouping_gives_the_same_rows(spark, awkward, dataset):
+    raw = Exports(spark, awkward).raw
+    assert_rows(clean_to_regroup(raw, dataset), clean(raw, dataset))
+
+
+def test_shortened_ids_stay_apart_and_null_stays_null(spark):
+    members = small_table(spark, [("a",), ("A",), ("",), (None,)], "id string")
+    short = dict(members.select("id", id_shortener(members, "id")("id")).collect())
+    assert short.pop(None) is None
+    assert len(set(short.values())) == 3 and all(isinstance(key, int) for key in short.values())
+
+
+def test_ids_that_share_a_hash_change_no_prediction(spark, awkward, monkeypatch):
+    expected = models.negative_review_risk(spark, awkward).collect()
+    monkeypatch.setattr("orderloom.operators.keys.hashed_key", partial(hashed_key, bits=1))
+    assert expected
+    assert_rows(models.negative_review_risk(spark, awkward), expected)
+
+
 def test_items_are_not_shuffled_by_category_to_meet_their_quartiles(spark, configure, written):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20KB"})
     amounts = "item_price freight_cost total_item_value total_payment_value product_weight_g"
